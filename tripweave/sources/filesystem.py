@@ -1,0 +1,59 @@
+"""Folder listings and small metadata files on whichever file system Spark is set up to reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file rather than a folder."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.isFile(target)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if the folder is missing."""
+    filesystem, target = _resolve(spark, folder)
+    if not filesystem.exists(target):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, target = _resolve(spark, path)
+    stream = filesystem.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears under its name only once it is complete."""
+    filesystem, target = _resolve(spark, path)
+    _, pending = _resolve(spark, f"{path}.pending")
+    stream = filesystem.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not filesystem.rename(pending, target):
+        raise OSError(f"could not create {path}")
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder that lasts until the application ends. An existing path is refused."""
+    filesystem, target = _resolve(spark, path)
+    if filesystem.exists(target) or not filesystem.mkdirs(target):
+        raise OSError(f"could not make a new folder at {path}")
+    filesystem.deleteOnExit(target)

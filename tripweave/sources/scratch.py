@@ -1,0 +1,46 @@
+"""Intermediate tables in the cluster's shared folder, where they survive the loss of an executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tripweave.sources import filesystem
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder all executors can reach. Only a one-machine session may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one, removed again when the application ends."""
+    folder = f"{shared_folder(spark)}/tripweave-{uuid4().hex}"
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows once and read them back.
+
+    This cuts the lineage of a result that is used several times or grown in a loop, and gives later
+    joins its real size to plan with.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """Like :func:`materialize`, also giving one aggregate of the rows, taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"] or 0

@@ -1,0 +1,86 @@
+"""Joins that stay parallel when one key holds much of the data, and joins on time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripweave.operators.sizing import is_small
+
+SALTS = 8
+
+# Widths of the time buckets: about one hop between stops, and about one wait for a departure.
+BUCKET_S = 300
+WAIT_BUCKET_S = 1800
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner, left, semi or anti join in which one key may hold much of ``facts``.
+
+    A lookup that is checked to be small is broadcast. Otherwise each key's facts are dealt over
+    ``SALTS`` partitions by the hash of ``spread_by``, which a retried task reproduces. The salt also
+    gives the join a shuffle of its own on both sides, the only shape in which adaptive execution
+    goes on to split the partitions that are still too large.
+    """
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def interval_join(
+    points: DataFrame,
+    intervals: DataFrame,
+    on: Sequence[str],
+    at: Column,
+    start: Column,
+    end: Column,
+    how: str = "inner",
+    bucket_s: int = BUCKET_S,
+) -> DataFrame:
+    """Match each point with the intervals of its key for which ``start <= at < end``.
+
+    An interval is listed under every time bucket it touches and a point under its own, so this is an
+    equi-join that meets no pair twice and spreads a busy key over the buckets of the day.
+    """
+    buckets = F.when(start < end, F.sequence(F.floor(start / bucket_s), F.ceil(end / bucket_s) - 1))
+    listed = intervals.withColumns({"_start": start, "_end": end}).withColumn("_bucket", F.explode(buckets))
+    listed = listed.withColumnsRenamed({key: f"_{key}" for key in on})
+    matches = [
+        *(F.col(key) == F.col(f"_{key}") for key in on),
+        F.floor(F.col("_at") / bucket_s) == F.col("_bucket"),
+        F.col("_start") <= F.col("_at"),
+        F.col("_at") < F.col("_end"),
+    ]
+    points = points.withColumn("_at", at)
+    # Statistics do not see how far the intervals were multiplied, so that side is never broadcast.
+    points = F.broadcast(points) if how == "inner" and is_small(points) else points.hint("merge")
+    helpers = ["_at", "_start", "_end", "_bucket", *(f"_{key}" for key in on)]
+    return points.join(listed, matches, how).drop(*helpers)
+
+
+def join_first_after(
+    points: DataFrame,
+    timeline: DataFrame,
+    on: Sequence[str],
+    after: Column,
+    how: str = "inner",
+    *,
+    time: str = "time_s",
+) -> DataFrame:
+    """As-of join: match each point with its key's first ``timeline`` row strictly after ``after``.
+
+    ``timeline`` has one row per key and second of ``time``, which bounds the window over a key.
+    """
+    previous_s = F.lag(time, default=-1).over(Window.partitionBy(*on).orderBy(time))
+    waits = timeline.withColumn("_previous_s", previous_s)
+    at = F.when(after < 0, -1).otherwise(after)
+    return interval_join(points, waits, on, at, F.col("_previous_s"), F.col(time), how, WAIT_BUCKET_S).drop("_previous_s")
+
+
+def with_suffix(rows: DataFrame, suffix: str, *, keep: Sequence[str] = ()) -> DataFrame:
+    """Suffix all column names but ``keep``, to tell the two sides of a self-join apart."""
+    return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))

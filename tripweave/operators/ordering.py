@@ -1,0 +1,172 @@
+"""Ordered windows over groups that may be too large for one task.
+
+A plain window sorts each group in a single task. :func:`in_order` can instead cut a group into
+consecutive slices, run the window on each, and correct the results from a one-row summary of every
+slice. The answer is the same either way.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tripweave.operators.sizing import shuffle_partitions
+from tripweave.sources.scratch import materialize
+
+
+class Scan(NamedTuple):
+    """A window function, with the rule for piecing it together from slices."""
+
+    # The value within one slice, given the window over that slice.
+    local: Callable[[WindowSpec], Column]
+    # What other slices need to know of this one, given the rows' sort key.
+    summary: Callable[[Column], Column]
+    # What a slice inherits, given the summary's column name and the window over a group's slices.
+    carry: Callable[[str, WindowSpec], Column]
+    # The final value, given the local one, the inherited one and the window over the slice.
+    combine: Callable[[Column, Column, WindowSpec], Column]
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _inherited(local: Column, carried: Column, window: WindowSpec) -> Column:
+    return carried
+
+
+def position() -> Scan:
+    """The row's 1-based position in its group, as a bigint."""
+    return Scan(
+        local=lambda window: F.row_number().over(window).cast("long"),
+        summary=lambda order: F.count("*"),
+        carry=lambda name, slices: F.sum(name).over(_earlier(slices)),
+        combine=lambda local, carried, window: local + F.coalesce(carried, F.lit(0)),
+    )
+
+
+def group_total(value: Column) -> Scan:
+    """The sum of ``value`` over the whole group."""
+    return Scan(
+        local=lambda window: F.sum(value).over(_whole(window)),
+        summary=lambda order: F.sum(value),
+        carry=lambda name, slices: F.sum(name).over(_whole(slices)),
+        combine=_inherited,
+    )
+
+
+def running_max(column: str) -> Scan:
+    """The largest value up to and including the row."""
+    return Scan(
+        local=lambda window: F.max(column).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda order: F.max(column),
+        carry=lambda name, slices: F.max(name).over(_earlier(slices)),
+        combine=lambda local, carried, window: F.greatest(local, carried),
+    )
+
+
+def _end(column: str, take: Callable, pick: Callable) -> Scan:
+    return Scan(
+        local=lambda window: take(column).over(_whole(window)),
+        summary=lambda order: pick(column, order),
+        carry=lambda name, slices: take(name).over(_whole(slices)),
+        combine=_inherited,
+    )
+
+
+def first(column: str) -> Scan:
+    """The value in the group's first row."""
+    return _end(column, F.first, F.min_by)
+
+
+def last(column: str) -> Scan:
+    """The value in the group's last row."""
+    return _end(column, F.last, F.max_by)
+
+
+def _neighbour(column: str, shift: Callable, pick: Callable) -> Scan:
+    return Scan(
+        local=lambda window: shift(column).over(window),
+        summary=lambda order: pick(column, order),
+        carry=lambda name, slices: shift(name).over(slices),
+        combine=lambda local, carried, window: F.nvl2(shift(F.lit(1)).over(window), local, carried),
+    )
+
+
+def previous(column: str) -> Scan:
+    """The value in the row before."""
+    return _neighbour(column, F.lag, F.max_by)
+
+
+def following(column: str) -> Scan:
+    """The value in the row after."""
+    return _neighbour(column, F.lead, F.min_by)
+
+
+def _nearest_known(column: str, shift: str, pick: Callable) -> Scan:
+    return Scan(
+        local=lambda window: F.expr(f"{shift}({column}) IGNORE NULLS").over(window),
+        summary=lambda order: pick(column, F.when(F.col(column).isNotNull(), order)),
+        carry=lambda name, slices: F.expr(f"{shift}({name}) IGNORE NULLS").over(slices),
+        combine=lambda local, carried, window: F.coalesce(local, carried),
+    )
+
+
+def previous_known(column: str) -> Scan:
+    """The nearest non-null value before the row."""
+    return _nearest_known(column, "lag", F.max_by)
+
+
+def following_known(column: str) -> Scan:
+    """The nearest non-null value after the row."""
+    return _nearest_known(column, "lead", F.min_by)
+
+
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, split: bool, **scans: Scan
+) -> DataFrame:
+    """Add one column per scan, taken over each key's rows in ascending ``order``, nulls first.
+
+    With ``split``, groups are cut into slices of equal size by a range partitioning, so any skew is
+    evened out. The slices are stored because their bounds would differ if they were computed again.
+    """
+    if not split:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    sliced = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    return in_slices(sliced, keys, order, F.col("_range"), **scans).drop("_range")
+
+
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, **scans: Scan
+) -> DataFrame:
+    """:func:`in_order` with slices given by a non-null column that never falls along ``order``."""
+    rows = rows.withColumns({"_group": F.struct(*keys), "_slice": slice_of})
+    carried = {name: f"_carried_{name}" for name in scans}
+
+    summaries = rows.groupBy("_group", "_slice").agg(
+        *(scan.summary(F.struct(*order)).alias(carried[name]) for name, scan in scans.items())
+    )
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    carries = summaries.withColumns(
+        {carried[name]: scan.carry(carried[name], slices) for name, scan in scans.items()}
+    )
+
+    window = Window.partitionBy("_group", "_slice").orderBy(*order)
+    results = {
+        name: scan.combine(scan.local(window), F.col(carried[name]), window) for name, scan in scans.items()
+    }
+    joined = rows.join(carries, ["_group", "_slice"])
+    return joined.withColumns(results).drop("_group", "_slice", *carried.values())
+
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Each key's first ``count`` rows, with their ``rank``. Spark trims groups before it shuffles them."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

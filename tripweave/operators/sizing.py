@@ -1,0 +1,48 @@
+"""Size checks that choose between plans. They change how a job runs, never what it returns."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_GROUP_ROWS_SETTING = "spark.tripweave.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 500_000
+
+# A group at the limit shows about this many rows to the check, which sizes it to within a tenth.
+_ROWS_SEEN_AT_LIMIT = 100
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many pieces the session cuts a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's statistics put the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
+    if rows.isStreaming:
+        return False
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def has_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for one task. Give it a stored table: it reads the keys once."""
+    if is_small(rows):
+        return False
+    limit = max_group_rows(rows.sparkSession)
+    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+
+
+def use_all_cores(documents: DataFrame, key: str) -> DataFrame:
+    """Deal out a stored table of few, heavy rows if its files alone would leave cores idle."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if len(documents.inputFiles()) >= cores:
+        return documents
+    return documents.repartition(max(cores, shuffle_partitions(documents.sparkSession)), key)

@@ -1,0 +1,62 @@
+"""The steps with which many jobs begin."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripweave.operators.axes import with_area
+from tripweave.operators.calendar import active_trips, distinct_trips, services_on
+from tripweave.operators.calls import Calls
+from tripweave.operators.positions import axis_segments
+from tripweave.operators.published import PUBLISHED_KEYS, drawable_entries
+from tripweave.operators.timetables import area_timetables, merge_timetables, station_trips, trips_on_routes
+from tripweave.sources.scratch import scratch_folder
+from tripweave.sources.tables import Tables
+
+# The service date that jobs use unless they are given another.
+DEFAULT_DATE = "20161201"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that a job writes to."""
+    return output_dir or scratch_folder(spark)
+
+
+def trips_on(tables: Tables, date: str) -> DataFrame:
+    """The trips rows that run on a date."""
+    return active_trips(tables.trips, services_on(tables.calendar_dates, date))
+
+
+def route_trips_on(tables: Tables, date: str) -> DataFrame:
+    """The distinct ``route_id`` and ``trip_id`` pairs that run on a date."""
+    return distinct_trips(trips_on(tables, date), "route_id")
+
+
+def calls_on(tables: Tables, date: str) -> Calls:
+    """The calls of the trips that run on a date."""
+    return Calls.of(tables.stop_times).on(trips_on(tables, date))
+
+
+def selected_trips(feed: Tables, settings: Tables, date: str) -> DataFrame:
+    """The trips of a date that belong in each area's bus and rail timetables."""
+    trips = trips_on(feed, date)
+    buses = trips_on_routes(trips, settings.area_routes)
+    return merge_timetables(buses, station_trips(feed.stop_times, trips, settings.areas))
+
+
+def extracted_entries(feed: Tables, settings: Tables, date: str) -> DataFrame:
+    """The bus and rail entries of a date, for the areas that ``settings`` describes."""
+    return area_timetables(selected_trips(feed, settings, date), feed.stop_times, settings.stop_aliases)
+
+
+def area_entries(tables: Tables, date: str) -> DataFrame:
+    """The extracted entries of known areas, with their area's settings."""
+    return with_area(extracted_entries(tables, tables, date), tables.areas, spread_by="trip_id")
+
+
+def viewer_entries(tables: Tables) -> DataFrame:
+    """The published entries of known areas, with their area's settings."""
+    return drawable_entries(tables.timetable_files, tables.areas)
+
+
+def viewer_segments(tables: Tables) -> DataFrame:
+    """The segments of all published entries, along their map axis."""
+    return axis_segments(viewer_entries(tables), PUBLISHED_KEYS)

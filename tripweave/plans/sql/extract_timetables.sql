@@ -1,0 +1,10 @@
+-- The size of every timetable, empty ones included.
+-- uses: extracted_entries
+SELECT area_id, network, selection, count(trip_id) AS entries, coalesce(sum(len(stops)), 0)::BIGINT AS stop_events
+FROM (
+    SELECT area_id, 'bus' AS network, route_id AS selection FROM area_routes
+    UNION
+    SELECT area_id, 'rail', 'station' FROM areas
+)
+LEFT JOIN extracted_entries USING (area_id, network, selection)
+GROUP BY ALL

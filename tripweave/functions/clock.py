@@ -24,9 +24,8 @@ def whole_periods(seconds: Column | str, period_s: int) -> Column:
 
 def clock_label(seconds: Column | str, *, with_seconds: bool = True) -> Column:
     """``HH:MM:SS`` or ``HH:MM`` as a wall clock shows it: wrapped at midnight, fractions cut off."""
-    parts = [F.pmod(whole_periods(seconds, HOUR_S), 24), F.pmod(whole_periods(seconds, 60), 60)]
-    if with_seconds:
-        parts.append(F.pmod(whole_periods(seconds, 1), 60))
+    units = [(HOUR_S, 24), (60, 60), (1, 60)][: 3 if with_seconds else 2]
+    parts = [F.pmod(F.floor(as_column(seconds) / unit_s), wrap) for unit_s, wrap in units]
     label = F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
     return F.when(as_column(seconds).isNotNull(), label)
 

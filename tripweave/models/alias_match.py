@@ -11,7 +11,7 @@ from tripweave.models.holdout import is_held_out
 from tripweave.operators.joins import lookup_join, with_suffix
 from tripweave.operators.stops import stop_locations, stop_names
 from tripweave.operators.timetables import winning_aliases
-from tripweave.sources.scratch import materialize, materialize_and_measure
+from tripweave.sources.scratch import materialize
 
 ALIAS_LIST = ("area_id", "network")
 STOPS_PER_TILE = 500
@@ -66,12 +66,12 @@ def fit_alias_matches(examples: DataFrame) -> LogisticRegressionModel:
 
 def predict_alias_matches(examples: DataFrame) -> DataFrame:
     """Train on the pairs that are not ``held_out``, and give every pair its ``score`` from 0 to 1."""
-    training = ~F.col("held_out")
-    examples, count = materialize_and_measure(examples, F.count_if(training))
-    if count:
-        scored = fit_alias_matches(examples.where(training)).transform(_labelled(examples))
-        scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
-    else:
+    examples = materialize(examples)
+    training = examples.where(~F.col("held_out"))
+    if training.isEmpty():
         scored = examples.withColumn("score", F.lit(0.0))
+    else:
+        scored = fit_alias_matches(training).transform(_labelled(examples))
+        scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
     predicted = (F.col("score") >= 0.5).alias("predicted")
     return scored.select(*ALIAS_LIST, "stop_a", "stop_b", "same_stop", "held_out", "score", predicted)

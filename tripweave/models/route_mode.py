@@ -11,7 +11,7 @@ from tripweave.models.holdout import is_held_out
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import Calls
 from tripweave.operators.service_totals import route_details
-from tripweave.sources.scratch import materialize_and_measure
+from tripweave.sources.scratch import materialize
 
 FEATURES = (
     "typical_m",
@@ -76,10 +76,10 @@ def fit_route_modes(examples: DataFrame) -> PipelineModel:
 
 def predict_route_modes(examples: DataFrame) -> DataFrame:
     """Train on the typed routes that are not ``held_out``, and give every route its ``predicted_type``."""
-    training = F.col("route_type").isNotNull() & ~F.col("held_out")
-    examples, count = materialize_and_measure(examples, F.count_if(training))
-    if count:
-        scored = fit_route_modes(examples.where(training)).transform(examples)
-    else:
+    examples = materialize(examples)
+    training = examples.where(F.col("route_type").isNotNull() & ~F.col("held_out"))
+    if training.isEmpty():
         scored = examples.withColumn("predicted_type", F.lit(None).cast("string"))
+    else:
+        scored = fit_route_modes(training).transform(examples)
     return scored.select("route_id", "route_type", "held_out", "predicted_type")

@@ -11,7 +11,7 @@ from tripweave.models.holdout import is_held_out
 from tripweave.operators.calls import Calls
 from tripweave.operators.joins import lookup_join
 from tripweave.operators.service_totals import route_details, trip_routes
-from tripweave.sources.scratch import materialize, materialize_and_measure
+from tripweave.sources.scratch import materialize
 
 # GTFS route types with a curve of their own: tram, metro, rail, bus and ferry.
 MODES = ("0", "1", "2", "3", "4")
@@ -58,13 +58,12 @@ def fit_run_times(examples: DataFrame) -> LinearRegressionModel | None:
     training set at a few thousand rows however large the feed.
     """
     step = (F.round(F.col("log_m") * STEPS_PER_LOG_METRE) / STEPS_PER_LOG_METRE).alias("log_m")
-    pools, count = materialize_and_measure(
+    pools = materialize(
         examples.groupBy("route_type", "hour", step).agg(
             F.log1p(F.percentile_approx("run_s", 0.5, 100)).alias("label"), F.count("*").alias("hops")
-        ),
-        F.count("*"),
+        )
     )
-    if not count:
+    if pools.isEmpty():
         return None
     return LinearRegression(weightCol="hops", regParam=1e-4).fit(pools.withColumn("features", _features()))
 

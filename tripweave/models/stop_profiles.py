@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import HOUR_S, whole_periods
 from tripweave.operators.calls import Calls
-from tripweave.sources.scratch import materialize_and_measure
+from tripweave.sources.scratch import materialize
 
 
 def stop_profiles(calls: Calls) -> DataFrame:
@@ -23,8 +23,8 @@ def stop_profiles(calls: Calls) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     """Add each profile's k-means ``cluster``, from 0 to ``clusters - 1``."""
-    profiles, count = materialize_and_measure(profiles, F.count("*"))
-    if not count:
+    profiles = materialize(profiles)
+    if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=0, predictionCol="cluster").fit(vectors)

@@ -5,6 +5,7 @@ Each pass ends in a stored table, so plans stay short and a lost executor costs
 
 import itertools
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.joins import lookup_join
 from tripweave.operators.sizing import max_group_rows
-from tripweave.sources.scratch import materialize, materialize_and_measure
+from tripweave.sources.scratch import materialize
+
+WAVES_PER_JOB = 1
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -32,18 +35,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     hashes lowest, and the joined groups are the next pass's nodes. Long chains shrink by a constant
     factor per pass and stars vanish at once. Hubs are only ever aggregated or salted.
     """
-    graph, remaining = materialize_and_measure(_both_ways(edges), F.count("*"))
+    graph = materialize(_both_ways(edges))
     mergers = []
-    while remaining:
+    while not graph.isEmpty():
         ticket = F.struct(F.xxhash64("dst", F.lit(len(mergers))).alias("draw"), F.col("dst").alias("node"))
         with_loops = graph.select("src", F.explode(F.array("src", "dst")).alias("dst"))
         nearest = with_loops.groupBy("src").agg(F.min(ticket).alias("ticket")).toDF("dst", "ticket")
         offers = lookup_join(graph, nearest, ["dst"], spread_by=["src"])
         leaders = materialize(offers.groupBy("src").agg(F.min("ticket")["node"].alias("leader")))
         contracted = _relabel(_relabel(graph, "src", leaders, "dst"), "dst", leaders, "src")
-        graph, remaining = materialize_and_measure(
-            contracted.where(F.col("src") != F.col("dst")).distinct(), F.count("*")
-        )
+        graph = materialize(contracted.where(F.col("src") != F.col("dst")).distinct())
         mergers.append(leaders)
 
     labelled = nodes.withColumn("component", F.col("node"))
@@ -62,29 +63,37 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     Every row of ``edges`` adds a weight of 1; a row with a null ``dst`` only declares its node. Nodes
     without outgoing edges spread their score over all nodes.
+
+    An iteration hands out evenly whatever did not arrive over an edge, so the result is a weighted sum
+    of *waves*: an even spread, pushed along the edges 0, 1, 2... times. Waves need no global total, so
+    several are pushed in one job, and their weights follow at the end from one sum per wave.
     """
     weights = materialize(edges.groupBy("src", "dst").agg(F.count("dst").alias("weight")))
     totals = weights.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = lookup_join(weights.dropna(), totals, ["src"], spread_by=["dst"])
-
-    # A loop without weight keeps every node in the result, whether or not anything flows into it.
-    nodes = weights.select(F.explode(F.array("src", "dst")).alias("node")).dropna().distinct()
-    loops = nodes.select("node", "node", F.lit(0.0))
-    links = materialize(shares.select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).union(loops))
-
-    inflows, count = materialize_and_measure(nodes.withColumn("inflow", F.lit(0.0)), F.count("*"))
-    passed_on = 0.0
-    for iteration in itertools.count():
-        # Whatever did not arrive over an edge is shared equally, so the scores keep summing to 1.
-        score = damping * F.col("inflow") + (1 - damping * passed_on) / max(count, 1)
-        scores = inflows.select("node", score.alias("score"))
-        if iteration == iterations:
-            return scores
-        flows = lookup_join(links, scores.toDF("src", "score"), ["src"], spread_by=["dst"])
-        inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
-        inflows, passed_on = materialize_and_measure(
-            flows.groupBy(F.col("dst").alias("node")).agg(inflow), F.sum("inflow")
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    links = materialize(lookup_join(weights.dropna(), totals, ["src"], spread_by=["dst"]).select("src", "dst", share))
+
+    nodes = weights.select(F.explode(F.array("src", "dst")).alias("src")).dropna().distinct()
+    wave = nodes.withColumns({"mass": F.lit(1.0), "pushes": F.lit(0)})
+    stored, pending = [], [wave]
+    for pushes in range(1, iterations + 1):
+        flows = lookup_join(links, wave, ["src"], spread_by=["dst"])
+        wave = flows.groupBy(F.col("dst").alias("src")).agg(
+            F.sum(F.col("mass") * F.col("share")).alias("mass"), (F.max("pushes") + 1).alias("pushes")
         )
+        pending.append(wave)
+        if pushes % WAVES_PER_JOB == 0 or pushes == iterations:
+            stored.append(materialize(reduce(DataFrame.union, pending)))
+            wave, pending = stored[-1].where(F.col("pushes") == pushes), []
+    waves = reduce(DataFrame.union, stored + pending)
+
+    masses = dict(waves.groupBy("pushes").sum("mass").collect())
+    factors: list[float] = []
+    for _ in range(iterations + 1):
+        carried = sum(factor * masses.get(pushes, 0.0) for pushes, factor in enumerate(factors, start=1))
+        factors.insert(0, (1 - carried) / masses.get(0, 1.0))
+    score = F.sum(F.col("mass") * F.lit(factors)[F.col("pushes")])
+    return waves.groupBy(F.col("src").alias("node")).agg(score.alias("score"))
 
 
 def _depths_within_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,8 +129,8 @@ def _depths_by_peeling(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         blocked = state.where(F.col("depth").isNull()).select(*keys, F.col("dst").alias("src")).distinct()
         marked = lookup_join(state, blocked.withColumn("blocked", F.lit(True)), [*keys, "src"], "left", spread_by=["dst"])
         peeled = marked.withColumn("depth", F.coalesce("depth", F.when(F.col("blocked").isNull(), layer)))
-        state, freed = materialize_and_measure(peeled.drop("blocked"), F.count_if(F.col("depth") == layer))
-        if not freed:
+        state = materialize(peeled.drop("blocked"))
+        if state.where(F.col("depth") == layer).isEmpty():
             return state.select(*keys, F.col("src").alias("node"), "depth").distinct()
 
 

@@ -14,7 +14,7 @@ from tripweave.operators.calls import Calls
 from tripweave.operators.joins import lookup_join
 from tripweave.operators.stops import with_place
 from tripweave.operators.timetables import station_stops
-from tripweave.sources.scratch import materialize, materialize_and_measure
+from tripweave.sources.scratch import materialize
 
 # Longer trips are ridden in several pieces, which bounds every window. Changing is free, so that can
 # cost a pass but never alters a result.
@@ -74,8 +74,8 @@ def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s:
             .groupBy(*search, "place")
             .agg(F.min("arrive_s").alias("arrive_s"), F.min("known_s").alias("known_s"))
         )
-        reached, improvements = materialize_and_measure(merged, F.count_if(improved))
-        if not improvements:
+        reached = materialize(merged)
+        if reached.where(improved).isEmpty():
             return reached.drop("known_s")
 
 
@@ -96,8 +96,8 @@ def fewest_rides(placed: Calls, sources: DataFrame) -> DataFrame:
         )
         onward = visits.join(boardings, "pattern_id").where(F.col("last_seq") > F.col("boarded"))
         merged = reached.union(onward.select("place", F.lit(rides))).groupBy("place").agg(F.min("rides").alias("rides"))
-        reached, found = materialize_and_measure(merged, F.count_if(F.col("rides") == rides))
-        if not found:
+        reached = materialize(merged)
+        if reached.where(F.col("rides") == rides).isEmpty():
             return reached
 
 
@@ -141,7 +141,7 @@ def nearest_targets(placed: Calls, targets: DataFrame) -> DataFrame:
             .groupBy("place")
             .agg(F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("known"))).alias("improved"))
         )
-        state, improvements = materialize_and_measure(merged, F.count_if("improved"))
+        state = materialize(merged)
         best, frontier = state.drop("improved"), state.where("improved").drop("improved")
-        if not improvements:
+        if frontier.isEmpty():
             return best.select("place", "label.area_id", "label.ride_s")

@@ -34,8 +34,8 @@ def _pairs_within_lists(listed: DataFrame, stops_per_tile: int) -> DataFrame:
 def pair_examples(stop_aliases: DataFrame, stops: DataFrame, stops_per_tile: int = STOPS_PER_TILE) -> DataFrame:
     """Every two located ids of an area and network: whether they are the ``same_stop``, and the ``evidence``."""
     names = stop_names(stops).select("stop_id", match_key("stop").alias("key"))
-    listed = lookup_join(winning_aliases(stop_aliases), stop_locations(stops), ["stop_id"], spread_by=["area_id"])
-    listed = lookup_join(listed, names, ["stop_id"], "left", spread_by=["area_id"]).fillna({"key": ""})
+    listed = lookup_join(winning_aliases(stop_aliases), stop_locations(stops), ["stop_id"])
+    listed = lookup_join(listed, names, ["stop_id"], "left").fillna({"key": ""})
 
     longer = F.greatest(F.length("key_a"), F.length("key_b"))
     named = (F.col("key_a") != "") & (F.col("key_b") != "")

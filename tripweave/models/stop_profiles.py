@@ -24,7 +24,8 @@ def stop_profiles(calls: Calls) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     """Add each profile's k-means ``cluster``, from 0 to ``clusters - 1``."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=0, predictionCol="cluster").fit(vectors)

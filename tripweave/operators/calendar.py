@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import parse_date, service_day
 from tripweave.operators.joins import lookup_join
+from tripweave.sources.scratch import materialize
 
 REMOVED = "2"
 
@@ -54,6 +55,10 @@ def service_dates(calendar_dates: DataFrame) -> DataFrame:
     )
 
 
+def _has_several_services() -> Column:
+    return F.min("service_id") != F.max("service_id")
+
+
 class SharedCalendars(NamedTuple):
     """Trips grouped by the dates they run on."""
 
@@ -77,7 +82,7 @@ def shared_calendars(
     """
     rows = trips.dropna(subset=list(keys))
     shared_id = F.concat(F.lit("="), F.min("service_id"))
-    several = F.min("service_id") != F.max("service_id")
+    several = _has_several_services()
     calendar_id = F.when(several, F.to_json(F.struct(*keys))).otherwise(shared_id)
     members = rows.groupBy(*keys).agg(calendar_id.alias("calendar_id"), several.alias("_several"), *extras)
 
@@ -94,10 +99,22 @@ def shared_calendars(
 
 
 def trip_dates(trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """One row per ``service_date`` and ``trip_id`` that runs on it, with its smallest ``route_id`` then."""
-    listings = trips.where(F.col("trip_id").isNotNull())
-    runs = lookup_join(listings, service_dates(calendar_dates), ["service_id"], spread_by=["trip_id"])
-    return runs.groupBy("service_date", "trip_id").agg(F.min("route_id").alias("route_id"))
+    """One row per ``service_date`` and ``trip_id`` that runs on it, with its smallest ``route_id`` then.
+
+    Only a trip with several services can meet a date twice, so the rest are not shuffled once expanded.
+    """
+    route_id = F.min("route_id").alias("route_id")
+    rows = trips.dropna(subset=["trip_id", "service_id"])
+    by_trip = rows.groupBy("trip_id").agg(
+        route_id, F.min("service_id").alias("service_id"), _has_several_services().alias("several")
+    )
+
+    def expanded(listings: DataFrame) -> DataFrame:
+        runs = lookup_join(listings, service_dates(calendar_dates), ["service_id"], spread_by=["trip_id"])
+        return runs.select("service_date", "trip_id", "route_id")
+
+    overlapping = expanded(lookup_join(rows, by_trip.where("several"), ["trip_id"], "left_semi"))
+    return expanded(by_trip.where("NOT several")).union(overlapping.groupBy("service_date", "trip_id").agg(route_id))
 
 
 def _route_trip_counts(trips: DataFrame, calendar_dates: DataFrame) -> tuple[DataFrame, SharedCalendars]:
@@ -157,31 +174,32 @@ def weekly_patterns(calendar_dates: DataFrame) -> DataFrame:
     ``same_as`` is the smallest service with the same dates. The lists hold distinct valid dates, so
     their length is bounded.
     """
-    services = service_dates(calendar_dates).groupBy("service_id").agg(
-        F.min("service_date").alias("start_date"),
-        F.max("service_date").alias("end_date"),
+    start, end = F.min("service_date"), F.max("service_date")
+
+    def is_usual(weekday: int) -> Column:
+        days_to_first = F.pmod(weekday - F.weekday(start), 7)
+        in_range = F.floor((F.datediff(end, start) - days_to_first) / 7) + 1
+        return F.when(2 * F.count_if(F.weekday("service_date") == weekday) > in_range, "1").otherwise("0")
+
+    services = service_dates(calendar_dates).groupBy("service_id")
+    services = services.agg(
+        start.alias("start_date"),
+        end.alias("end_date"),
+        F.concat(*map(is_usual, range(7))).alias("weekdays"),
         F.sort_array(F.collect_list("service_date")).alias("dates"),
     )
-
-    def days_on(dates: str, weekday: int) -> Column:
-        return F.size(F.filter(dates, lambda day: F.weekday(day) == weekday))
-
-    usual = F.array(*(2 * days_on("dates", weekday) > days_on("span", weekday) for weekday in range(7)))
-    patterns = (
-        services.withColumn("span", F.sequence(F.unix_date("start_date"), F.unix_date("end_date")))
-        .withColumn("span", F.transform("span", lambda day: F.date_from_unix_date(day)))
-        .withColumn("usual", usual)
-        .withColumn("expected", F.filter("span", lambda day: F.col("usual")[F.weekday(day)]))
-        .select(
-            "service_id",
-            "start_date",
-            "end_date",
-            F.array_join(F.col("usual").cast("array<int>").cast("array<string>"), "").alias("weekdays"),
-            F.array_except("dates", "expected").alias("added"),
-            F.array_except("expected", "dates").alias("removed"),
-        )
+    offsets = F.sequence(F.lit(0), F.datediff("end_date", "start_date"))
+    days = F.transform(offsets, lambda offset: F.date_add("start_date", offset))
+    expected = F.filter(days, lambda day: F.substr("weekdays", F.weekday(day) + 1, F.lit(1)) == "1")
+
+    services = materialize(services)
+    leaders = services.groupBy("dates").agg(F.min("service_id").alias("same_as"))
+    return lookup_join(services, leaders, ["dates"]).select(
+        "service_id",
+        "start_date",
+        "end_date",
+        "weekdays",
+        F.array_except("dates", expected).alias("added"),
+        F.array_except(expected, "dates").alias("removed"),
+        "same_as",
     )
-    pattern = patterns.columns[1:]
-    leaders = patterns.groupBy(*pattern).agg(F.min("service_id").alias("same_as"))
-    matched = lookup_join(patterns, leaders, pattern, spread_by=["service_id"])
-    return matched.select(*patterns.columns, "same_as")

@@ -9,6 +9,7 @@ from tripweave.functions.parsing import parse_integer, parse_time
 from tripweave.functions.scales import slot_of
 from tripweave.operators import ordering
 from tripweave.operators.axes import with_area
+from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import distinct_per_trip, has_oversized_trips
 from tripweave.operators.joins import lookup_join
 from tripweave.operators.sizing import has_large_groups
@@ -18,7 +19,7 @@ OK = "ok"
 RAW_CALL = ("trip_id", "stop_sequence", "stop_id", "departure_time")
 
 
-def _with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str, spread_by: list[str]) -> DataFrame:
+def _with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str, *spread_by: str) -> DataFrame:
     """Add ``flag``: whether ``table`` holds the row's ``key``."""
     present = table.select(key).dropna().distinct().withColumn(flag, F.lit(True))
     return lookup_join(rows, present, [key], "left", spread_by=spread_by).fillna({flag: False})
@@ -35,16 +36,20 @@ def validate_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFram
     The status is the first check that the call fails, or ``OK``. Calls that pass on their own but share
     a place in their trip are all in ``conflict``, so trip and ``seq`` identify an accepted call.
     """
-    rows = stop_times.select(*RAW_CALL)
-    rows = _with_presence(rows, stops, "stop_id", "known_stop", ["trip_id", "departure_time"])
+    rows = _with_presence(stop_times.select(*RAW_CALL), stops, "stop_id", "known_stop", "trip_id")
+    copies = F.count("*").alias("copies")
     split = has_large_groups(stop_times, ["trip_id"])
-    calls = (rows if split else rows.repartition("trip_id")).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    calls = _with_presence(calls, trips, "trip_id", "known_trip", list(RAW_CALL))
+    if split:
+        calls = _with_presence(rows.groupBy(*rows.columns).agg(copies), trips, "trip_id", "known_trip")
+    else:
+        # One shuffle by trip serves the count, the join and the window.
+        known = distinct_trips(trips).withColumn("known_trip", F.lit(True))
+        calls = rows.repartition("trip_id").groupBy(*rows.columns).agg(copies).join(known, "trip_id", "left")
     fault = (
         F.when(F.col("trip_id").isNull() | F.col("stop_id").isNull(), "missing_id")
         .when(F.col("seq").isNull(), "bad_sequence")
         .when(F.col("departure_time").isNotNull() & F.col("time_s").isNull(), "bad_time")
-        .when(~F.col("known_trip"), "unknown_trip")
+        .when(~F.col("known_trip").eqNullSafe(True), "unknown_trip")
         .when(~F.col("known_stop"), "unknown_stop")
     )
     typed = calls.withColumns({"seq": parse_integer("stop_sequence"), "time_s": parse_time("departure_time")})
@@ -151,9 +156,9 @@ def alias_problems(stop_aliases: DataFrame, areas: DataFrame, stops: DataFrame,
     """One row per alias and ``problem`` that would drop its stop from a drawing or misplace it."""
     aliases = stop_aliases.where(F.col("network").isin(BUS, RAIL))
     winners = winning_aliases(aliases).withColumnsRenamed({"alias_id": "winner_id", "stop": "winner"})
-    rows = lookup_join(aliases, winners, ALIAS_KEYS, spread_by=["alias_id"])
-    rows = _with_presence(rows, stops, "stop_id", "known", ["alias_id"])
-    rows = _with_presence(rows, stop_times, "stop_id", "served", ["alias_id"])
+    rows = lookup_join(aliases, winners, ALIAS_KEYS)
+    rows = _with_presence(rows, stops, "stop_id", "known")
+    rows = _with_presence(rows, stop_times, "stop_id", "served")
     beaten = F.col("alias_id") != F.col("winner_id")
     problem = _each_that_applies(
         unknown_stop=~F.col("known"),

@@ -10,10 +10,9 @@ from tripweave.sources.scratch import materialize
 from tripweave.sources.tables import Tables
 
 
-def _used_by(rows: DataFrame, users: DataFrame, key: str, spread_by: str) -> DataFrame:
-    return lookup_join(rows, users.select(key).distinct(), [key], "left_semi", spread_by=[spread_by]).select(
-        *(rows[name] for name in rows.columns)
-    )
+def _used_by(rows: DataFrame, users: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    used = lookup_join(rows, users.select(key).distinct(), [key], "left_semi", spread_by=spread_by)
+    return used.select(*rows.columns)
 
 
 def area_feed(feed: Tables, areas: DataFrame, area_routes: DataFrame) -> dict[str, DataFrame]:
@@ -27,15 +26,15 @@ def area_feed(feed: Tables, areas: DataFrame, area_routes: DataFrame) -> dict[st
     chosen = materialize(wanted.join(feed.trips, "trip_id", "left_semi"))
 
     def of_chosen_trips(rows: DataFrame) -> DataFrame:
-        return rows.join(chosen, rows["trip_id"] == chosen["trip_id"], "left_semi")
+        return lookup_join(rows, chosen, ["trip_id"], "left_semi").select(*rows.columns)
 
     trips, stop_times = of_chosen_trips(feed.trips), of_chosen_trips(feed.stop_times)
-    served = _used_by(feed.stops, stop_times, "stop_id", "stop_name")
+    served = _used_by(feed.stops, stop_times, "stop_id")
     with_parents = served.select(F.explode(F.array("stop_id", "parent_station")).alias("stop_id"))
     return {
         "trips": trips,
         "stop_times": stop_times,
-        "calendar_dates": _used_by(feed.calendar_dates, trips, "service_id", "date"),
-        "routes": _used_by(feed.routes, trips, "route_id", "route_long_name"),
-        "stops": _used_by(feed.stops, with_parents, "stop_id", "stop_name"),
+        "calendar_dates": _used_by(feed.calendar_dates, trips, "service_id"),
+        "routes": _used_by(feed.routes, trips, "route_id"),
+        "stops": _used_by(feed.stops, with_parents, "stop_id"),
     }

@@ -15,7 +15,7 @@ from tripweave.operators.joins import lookup_join
 from tripweave.operators.sizing import max_group_rows
 from tripweave.sources.scratch import materialize
 
-WAVES_PER_JOB = 1
+WAVES_PER_JOB = 5
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return proper.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")).distinct()
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
-    joined = lookup_join(rows, leaders.toDF(column, "leader"), [column], "left", spread_by=[spread_by])
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, leaders.toDF(column, "leader"), [column], "left")
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     By randomised contraction (Bögeholz et al. 2020): each node joins whichever node within two edges
     hashes lowest, and the joined groups are the next pass's nodes. Long chains shrink by a constant
-    factor per pass and stars vanish at once. Hubs are only ever aggregated or salted.
+    factor per pass and stars vanish at once. A hub is only ever pre-aggregated or looked up.
     """
     graph = materialize(_both_ways(edges))
     mergers = []
@@ -41,9 +41,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         ticket = F.struct(F.xxhash64("dst", F.lit(len(mergers))).alias("draw"), F.col("dst").alias("node"))
         with_loops = graph.select("src", F.explode(F.array("src", "dst")).alias("dst"))
         nearest = with_loops.groupBy("src").agg(F.min(ticket).alias("ticket")).toDF("dst", "ticket")
-        offers = lookup_join(graph, nearest, ["dst"], spread_by=["src"])
+        offers = lookup_join(graph, nearest, ["dst"])
         leaders = materialize(offers.groupBy("src").agg(F.min("ticket")["node"].alias("leader")))
-        contracted = _relabel(_relabel(graph, "src", leaders, "dst"), "dst", leaders, "src")
+        contracted = _relabel(_relabel(graph, "src", leaders), "dst", leaders)
         graph = materialize(contracted.where(F.col("src") != F.col("dst")).distinct())
         mergers.append(leaders)
 
@@ -52,10 +52,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # From the smallest table to the largest, so that all nodes are joined only once.
         final = mergers.pop()
         for leaders in reversed(mergers):
-            final = _relabel(leaders.toDF("node", "component"), "component", final, "node").select("node", "component")
-        labelled = materialize(_relabel(labelled, "component", final, "node"))
+            final = _relabel(leaders.toDF("node", "component"), "component", final).select("node", "component")
+        labelled = materialize(_relabel(labelled, "component", final))
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
-    return lookup_join(labelled, sizes, ["component"], spread_by=["node"])
+    return lookup_join(labelled, sizes, ["component"])
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -71,13 +71,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     weights = materialize(edges.groupBy("src", "dst").agg(F.count("dst").alias("weight")))
     totals = weights.groupBy("src").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = materialize(lookup_join(weights.dropna(), totals, ["src"], spread_by=["dst"]).select("src", "dst", share))
+    links = materialize(lookup_join(weights.dropna(), totals, ["src"]).select("src", "dst", share))
 
     nodes = weights.select(F.explode(F.array("src", "dst")).alias("src")).dropna().distinct()
     wave = nodes.withColumns({"mass": F.lit(1.0), "pushes": F.lit(0)})
     stored, pending = [], [wave]
     for pushes in range(1, iterations + 1):
-        flows = lookup_join(links, wave, ["src"], spread_by=["dst"])
+        flows = lookup_join(links, wave, ["src"])
         wave = flows.groupBy(F.col("dst").alias("src")).agg(
             F.sum(F.col("mass") * F.col("share")).alias("mass"), (F.max("pushes") + 1).alias("pushes")
         )
@@ -127,7 +127,7 @@ def _depths_by_peeling(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     state = edges.withColumn("depth", F.lit(None).cast("int"))
     for layer in itertools.count():
         blocked = state.where(F.col("depth").isNull()).select(*keys, F.col("dst").alias("src")).distinct()
-        marked = lookup_join(state, blocked.withColumn("blocked", F.lit(True)), [*keys, "src"], "left", spread_by=["dst"])
+        marked = lookup_join(state, blocked.withColumn("blocked", F.lit(True)), [*keys, "src"], "left")
         peeled = marked.withColumn("depth", F.coalesce("depth", F.when(F.col("blocked").isNull(), layer)))
         state = materialize(peeled.drop("blocked"))
         if state.where(F.col("depth") == layer).isEmpty():
@@ -147,6 +147,6 @@ def longest_path_depths(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     if large.isEmpty():
         return _depths_within_tasks(edges, keys)
     small_graphs, large_graphs = (
-        lookup_join(edges, large, keys, how, spread_by=["src", "dst"]) for how in ("left_anti", "left_semi")
+        lookup_join(edges, large, keys, how) for how in ("left_anti", "left_semi")
     )
     return _depths_within_tasks(small_graphs, keys).unionByName(_depths_by_peeling(large_graphs, keys))

@@ -15,20 +15,27 @@ WAIT_BUCKET_S = 1800
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold much of ``facts``.
 
     A lookup that is checked to be small is broadcast. Otherwise each key's facts are dealt over
-    ``SALTS`` partitions by the hash of ``spread_by``, which a retried task reproduces. The salt also
-    gives the join a shuffle of its own on both sides, the only shape in which adaptive execution
-    goes on to split the partitions that are still too large.
+    ``SALTS`` partitions by the hash of ``spread_by``, which a retried task reproduces, and the lookup
+    is copied to each. Leave ``spread_by`` out where the lookup is as large as the facts, and so too
+    large to copy.
+
+    In both cases the extra join key gives each side a shuffle of its own. Only in that shape does
+    adaptive execution split every partition that turns out too large; a plain join to an aggregated
+    lookup would reuse the aggregate's partitions and send a hot key to one task.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    if spread_by:
+        salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1).cast("long")))
+    else:
+        salt = salts = F.xxhash64(*on)
+    return facts.withColumn("_salt", salt).join(lookup.withColumn("_salt", salts), [*on, "_salt"], how).drop("_salt")
 
 
 def interval_join(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripweave.functions.digests import set_digest
 from tripweave.operators import ordering
-from tripweave.operators.calendar import trip_dates
+from tripweave.operators.calendar import service_dates
 from tripweave.operators.calls import Calls
 from tripweave.operators.joins import lookup_join
 from tripweave.sources.scratch import materialize
@@ -36,15 +37,17 @@ def duplicate_trips(calls: Calls, trips: DataFrame, calendar_dates: DataFrame) -
     Twins are never paired. Each run's smallest id is found per date, and a trip's smallest twin is the
     least of those over its dates; it leads on every date that the two share.
     """
-    content = F.to_json(F.struct(F.col("calls.stop_id"), F.col("calls.time_s")))
-    runs = calls.lists().where(F.size("calls") > 1).select("trip_id", F.unhex(F.sha2(content, 256)).alias("run"))
-    runs = materialize(runs)
+    numbered = calls.in_order(seq=ordering.position())
+    runs = numbered.groupBy("trip_id").agg(set_digest("seq", "stop_id", "time_s").alias("run"))
+    runs = materialize(runs.where(F.col("run.size") > 1))
     repeated = runs.groupBy("run").count().where(F.col("count") > 1).select("run")
-    suspects = lookup_join(runs, repeated, ["run"], "left_semi", spread_by=["trip_id"])
-    dated = trip_dates(trips.join(suspects, "trip_id", "left_semi"), calendar_dates).join(suspects, "trip_id")
+    suspects = lookup_join(runs, repeated, ["run"], "left_semi")
+    listings = lookup_join(trips, suspects, ["trip_id"])
+    dated = lookup_join(listings, service_dates(calendar_dates), ["service_id"], spread_by=["trip_id"])
+    dated = dated.select("run", "trip_id", "service_date").distinct()
     leaders = dated.groupBy("run", "service_date").agg(F.min("trip_id").alias("duplicate_of"))
     twins = (
-        lookup_join(dated, leaders, ["run", "service_date"], spread_by=["trip_id"])
+        lookup_join(dated, leaders, ["run", "service_date"])
         .where(F.col("duplicate_of") < F.col("trip_id"))
         .groupBy("trip_id", "duplicate_of")
         .agg(F.count("*").alias("shared_dates"))

@@ -29,7 +29,7 @@ def busiest_place(placed: Calls) -> DataFrame:
 
 def station_places(areas: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per ``area_id`` and ``place`` of its station."""
-    return with_place(station_stops(areas), stops, spread_by=["area_id"]).select("area_id", "place").distinct()
+    return with_place(station_stops(areas), stops).select("area_id", "place").distinct()
 
 
 def _unbroken_rides(hops: DataFrame, line: str, seq: str, usable: Column) -> DataFrame:

@@ -66,20 +66,26 @@ def run_time_outliers(hops: DataFrame, min_hops: int = 5, min_excess_s: int = 12
     return flagged.select("trip_id", "segment_no", *PAIR, "run_s", "median_s")
 
 
-def count_nested(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and distinct ``from_s`` and ``to_s``, how many of the key's rows lie strictly inside.
+def _count_nested(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key and distinct ``from_s`` and ``to_s``, how many of the key's hops lie strictly inside.
 
     No pairs are formed. One end is below another exactly if, at the highest bit in which they differ,
-    it has a 0. So for each bit, rows that agree above it form a group, in which a running sum from the
-    latest start counts the 0s for the 1s. Each window has at most two rows per second.
+    it has a 0. So for each bit, hops that agree above it form a group, in which a running sum from the
+    latest start counts the 0s for the 1s; each window has at most one row per second. A hop takes part
+    only in the few bits at which ``best_later_s`` or ``worst_earlier_s`` shows that it can matter.
     """
-    bits = F.explode(F.sequence(F.lit(0), F.lit(SERVICE_DAY_LIMIT_S.bit_length() - 1)))
-    shifted = F.call_function("shiftright", F.col("to_s"), F.col("bit"))
+
+    def leading_bits(column: str) -> Column:
+        return F.call_function("shiftright", F.col(column), F.col("bit"))
+
+    end = leading_bits("to_s")
+    matters = F.when(F.col("is_set"), leading_bits("best_later_s") < end).otherwise(end < leading_bits("worst_earlier_s"))
     digits = (
-        intervals.groupBy(*keys, *TIMES)
+        hops.groupBy(*keys, *TIMES, "best_later_s", "worst_earlier_s")
         .count()
-        .withColumn("bit", bits)
-        .withColumns({"above": F.shiftright(shifted, 1), "is_set": shifted.bitwiseAND(1) == 1})
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(SERVICE_DAY_LIMIT_S.bit_length() - 1))))
+        .withColumns({"above": F.shiftright(end, 1), "is_set": end.bitwiseAND(1) == 1})
+        .where(matters)
     )
     group = [*keys, "bit", "above"]
     starts = digits.groupBy(*group, "from_s").agg(
@@ -107,20 +113,23 @@ def overtakings(hops: DataFrame) -> DataFrame:
         starts.withColumn("best_later_s", F.min("soonest_s").over(others.orderBy(F.desc("from_s"))))
         .withColumn("worst_earlier_s", F.max("latest_s").over(others.orderBy("from_s")))
         .where((F.col("best_later_s") < F.col("latest_s")) | (F.col("soonest_s") < F.col("worst_earlier_s")))
-        .select(*PAIR, "from_s", "best_later_s")
+        .select(*PAIR, "from_s", "best_later_s", "worst_earlier_s")
     )
     involved = materialize(lookup_join(forward, contested, [*PAIR, "from_s"], spread_by=["trip_id"]))
 
     overtaken = involved.where(F.col("best_later_s") < F.col("to_s"))
-    by_any = count_nested(involved, PAIR)
-    by_itself = count_nested(involved, ["trip_id", *PAIR]).withColumnRenamed("nested", "own")
+    by_any = _count_nested(involved, PAIR)
+    # A circular trip whose times go back can seem to overtake itself.
+    lap = ["trip_id", *PAIR]
+    circling = involved.groupBy(*lap).count().where(F.col("count") > 1)
+    by_itself = _count_nested(lookup_join(involved, circling, lap, "left_semi"), lap).withColumnRenamed("nested", "own")
     counted = (
-        lookup_join(overtaken, by_any, [*PAIR, *TIMES], spread_by=["trip_id"])
-        .join(by_itself, ["trip_id", *PAIR, *TIMES], "left")
+        lookup_join(overtaken, by_any, [*PAIR, *TIMES])
+        .join(by_itself, [*lap, *TIMES], "left")
         .withColumn("overtakers", F.col("nested") - F.coalesce("own", F.lit(0)))
         .where(F.col("overtakers") > 0)
     )
-    rivals = lookup_join(counted, _soonest_later_ends(involved), [*PAIR, "from_s"], spread_by=["trip_id"])
+    rivals = lookup_join(counted, _soonest_later_ends(involved), [*PAIR, "from_s"])
     rival_s = F.when(F.col("best.trip_id") == F.col("trip_id"), F.col("second_s")).otherwise(F.col("best.to_s"))
     return rivals.select("trip_id", "segment_no", *PAIR, *TIMES, "overtakers", (F.col("to_s") - rival_s).alias("saved_s"))
 

@@ -2,70 +2,73 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripweave.functions.digests import set_digest
+from tripweave.operators import ordering
 from tripweave.operators.joins import lookup_join, with_suffix
+from tripweave.operators.sizing import has_large_groups
 from tripweave.operators.stops import with_place
 from tripweave.sources.scratch import materialize
 
 
 def route_places(stop_times: DataFrame, route_trips: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per ``route_id`` and ``place`` that any of its trips calls at."""
-    served = stop_times.select("trip_id", "stop_id").dropna().join(route_trips, "trip_id")
-    placed = with_place(served.select("route_id", "stop_id").distinct(), stops, spread_by=["route_id"])
+    served = lookup_join(stop_times.select("trip_id", "stop_id").dropna(), route_trips, ["trip_id"])
+    placed = with_place(served.select("route_id", "stop_id").distinct(), stops)
     return placed.select("route_id", "place").distinct()
 
 
-def _rarest(places: Column, overlap: Fraction) -> Column:
-    """The leading places of which one must be shared with any set that holds ``overlap`` of them all."""
-    needed = F.ceil(F.size(places).cast("long") * overlap.numerator / overlap.denominator)
-    return F.slice(places, 1, (F.size(places) - needed + 1).cast("int"))
+def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets, the larger as ``set_a``, that share one of the rare places they would have to."""
+
+    def rarest(overlap: Fraction, suffix: str) -> DataFrame:
+        # A set that shares ``overlap`` of this one's places must hold one of these.
+        size = F.col("set.size")
+        leading = (size - F.col("rank") + 1) * overlap.denominator >= size * overlap.numerator
+        return with_suffix(elements.where(leading).select("set", "place"), suffix, keep=["place"])
+
+    larger, smaller = rarest(threshold, "_a"), rarest(2 * threshold / (1 + threshold), "_b")
+    comparable = F.col("set_b.size") * threshold.denominator >= F.col("set_a.size") * threshold.numerator
+    pairs = lookup_join(larger, smaller, ["place"], spread_by=["set_a"])
+    return pairs.where((F.col("set_b") <= F.col("set_a")) & comparable).select("set_a", "set_b").distinct()
 
 
 def similar_routes(served: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All pairs of routes whose sets of places have a Jaccard similarity of at least ``threshold``.
 
-    Routes with equal sets are compared as one. Places are sorted rarest first and sets meet only on
-    their rarest few, so an interchange that every route serves brings no candidates together.
+    Routes with equal sets are compared as one. Places are ranked rarest first and sets meet only on
+    their rarest few, so an interchange that every route serves brings no candidates together. Sets
+    stay rows throughout and are never gathered.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
-    ratio = Fraction(str(threshold))
     served = materialize(served)
+    routes = materialize(served.groupBy("route_id").agg(set_digest("place").alias("set")))
     popularity = served.groupBy("place").agg(F.count("*").alias("routes"))
-    members = materialize(
-        lookup_join(served, popularity, ["place"], spread_by=["route_id"])
-        .groupBy("route_id")
-        .agg(F.sort_array(F.collect_list(F.struct("routes", "place")))["place"].alias("places"))
-        .withColumn("set_id", F.unhex(F.sha2(F.to_json("places"), 256)))
+    examples = routes.groupBy("set").agg(F.min("route_id").alias("route_id"))
+    ranked = ordering.in_order(
+        lookup_join(lookup_join(served, examples, ["route_id"]), popularity, ["place"]),
+        ["route_id"],
+        ["routes", "place"],
+        split=has_large_groups(served, ["route_id"]),
+        rank=ordering.position(),
     )
-    sets = members.select("set_id", "places").dropDuplicates(["set_id"])
+    elements = materialize(ranked.select("set", "place", "rank"))
 
-    def prefixes(overlap: Fraction, suffix: str) -> DataFrame:
-        order = F.struct(F.size("places").alias("size"), "set_id").alias(f"set{suffix}")
-        return sets.select(order, F.explode(_rarest(F.col("places"), overlap)).alias("place"))
-
-    larger, smaller = prefixes(ratio, "_a"), prefixes(2 * ratio / (1 + ratio), "_b")
-    candidates = (
-        lookup_join(larger, smaller, ["place"], spread_by=["set_a"])
-        .where(F.col("set_b") <= F.col("set_a"))
-        .where(F.col("set_b.size") / F.col("set_a.size") >= threshold)
-        .select(F.col("set_a.set_id").alias("set_id_a"), F.col("set_b.set_id").alias("set_id_b"))
-        .distinct()
-    )
-    for side, other in (("_a", "_b"), ("_b", "_a")):
-        candidates = lookup_join(candidates, with_suffix(sets, side), [f"set_id{side}"], spread_by=[f"set_id{other}"])
+    members = elements.select("set", "place")
+    checks = lookup_join(members.toDF("set_b", "place"), _candidates(elements, Fraction(threshold).limit_denominator()), ["set_b"])
     pairs = (
-        candidates.withColumn("shared", F.size(F.array_intersect("places_a", "places_b")).cast("long"))
-        .withColumn("similarity", F.col("shared") / (F.size("places_a") + F.size("places_b") - F.col("shared")))
+        lookup_join(checks, members.toDF("set_a", "place"), ["set_a", "place"], "left_semi")
+        .groupBy("set_a", "set_b")
+        .agg(F.count("*").alias("shared"))
+        .withColumn("similarity", F.col("shared") / (F.col("set_a.size") + F.col("set_b.size") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
-        .select("set_id_a", "set_id_b", "shared", "similarity")
     )
     for side in ("_a", "_b"):
-        routes = with_suffix(members.select("set_id", "route_id"), side)
-        pairs = lookup_join(routes, pairs, [f"set_id{side}"], spread_by=[f"route_id{side}"])
-    once = (F.col("set_id_a") != F.col("set_id_b")) | (F.col("route_id_a") < F.col("route_id_b"))
+        pairs = lookup_join(with_suffix(routes, side), pairs, [f"set{side}"], spread_by=[f"route_id{side}"])
+    once = (F.col("set_a") != F.col("set_b")) | (F.col("route_id_a") < F.col("route_id_b"))
     return pairs.where(once).select(
         F.least("route_id_a", "route_id_b").alias("route_a"),
         F.greatest("route_id_a", "route_id_b").alias("route_b"),

@@ -24,7 +24,7 @@ def stop_locations(stops: DataFrame) -> DataFrame:
     return _smallest(stops, parse_location("stop_lat", "stop_lon"), "location")
 
 
-def with_place(rows: DataFrame, stops: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+def with_place(rows: DataFrame, stops: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add ``place``: the smallest parent station of ``stop_id``, or else that id itself."""
     parents = _smallest(stops, F.col("parent_station"), "place")
     joined = lookup_join(rows, parents, ["stop_id"], "left", spread_by=spread_by)

@@ -15,6 +15,7 @@ from tripweave.functions.parsing import parse_integer, parse_time
 from tripweave.operators.calendar import distinct_trips, trip_ids
 from tripweave.operators.joins import lookup_join
 from tripweave.operators.stops import stop_names
+from tripweave.sources.scratch import materialize
 
 BUS, RAIL = "bus", "rail"
 STATION = "station"
@@ -39,8 +40,8 @@ def merge_timetables(*timetables: DataFrame) -> DataFrame:
 def trips_on_routes(trips: DataFrame, area_routes: DataFrame) -> DataFrame:
     """The trips of each area's chosen routes: ``ENTRY_KEYS`` and the line's ``type``."""
     chosen = area_routes.select("area_id", "route_id", "type").distinct()
-    matched = lookup_join(distinct_trips(trips, "route_id"), chosen, ["route_id"], spread_by=["trip_id"])
-    return matched.select(
+    matched = lookup_join(trips, chosen, ["route_id"], spread_by=["trip_id"])
+    return distinct_trips(matched, *chosen.columns).select(
         "area_id", F.lit(BUS).alias("network"), F.col("route_id").alias("selection"), "trip_id", "type"
     )
 
@@ -66,7 +67,7 @@ def station_trips(stop_times: DataFrame, trips: DataFrame, areas: DataFrame) ->
 
 def stop_times_for(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The stop times of the given trips, once for each row of ``trips`` and with its columns."""
-    return stop_times.select("trip_id", "stop_sequence", "stop_id", "departure_time").join(trips, "trip_id")
+    return lookup_join(stop_times.select("trip_id", "stop_sequence", "stop_id", "departure_time"), trips, ["trip_id"])
 
 
 def winning_aliases(stop_aliases: DataFrame) -> DataFrame:
@@ -84,10 +85,11 @@ def resolve_stops(stop_times: DataFrame, stop_aliases: DataFrame) -> DataFrame:
     return lookup_join(stop_times, names, ALIAS_KEYS, spread_by=["trip_id"])
 
 
-def nest_timetable(stop_times: DataFrame, keys: Sequence[str]) -> DataFrame:
+def nest_timetable(stop_times: DataFrame, keys: Sequence[str], *constants: str) -> DataFrame:
     """Gather named stop times into one entry per key; times stay as the feed wrote them.
 
     Stops are ordered by sequence as a number, malformed ones first, then by time text and stop id.
+    ``constants`` are further columns to keep, which must not vary within an entry.
     """
     stop = F.struct(parse_integer("stop_sequence").alias("seq"), "departure_time", "stop_id", "stop")
 
@@ -95,24 +97,26 @@ def nest_timetable(stop_times: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.struct(row["stop"].alias("stop"), row["departure_time"].alias("time"))
 
     stops = F.transform(F.sort_array(F.collect_list(stop)), published)
-    return stop_times.groupBy(*keys).agg(stops.alias("stops"))
+    return stop_times.groupBy(*keys).agg(*(F.first(name).alias(name) for name in constants), stops.alias("stops"))
 
 
 def area_timetables(selected: DataFrame, stop_times: DataFrame, stop_aliases: DataFrame) -> DataFrame:
-    """The entries of selected trips; a trip that calls at none of its area's stops has none."""
-    return nest_timetable(resolve_stops(stop_times_for(stop_times, selected), stop_aliases), selected.columns)
+    """The entries of selected trips; a trip that calls at none of its area's stops has none.
 
-
-def as_route_entries(bus_entries: DataFrame) -> DataFrame:
-    """Bus entries under ``ROUTE_ENTRY_KEYS``, with their ``type`` and ``stops``."""
-    return bus_entries.withColumnRenamed("selection", "route_id").select(*ROUTE_ENTRY_KEYS, "type", "stops")
+    The selection is stored first to learn its size. If it is small, as it is for a few areas of a
+    national feed, the stop times are filtered where they are read and never shuffled as a whole.
+    ``stop_times`` may be a stream.
+    """
+    rows = stop_times_for(stop_times, materialize(selected))
+    return nest_timetable(resolve_stops(rows, stop_aliases), ["trip_id", *TIMETABLE_KEYS], "type")
 
 
 def route_timetable(
     trips: DataFrame, stop_times: DataFrame, area_routes: DataFrame, stop_aliases: DataFrame
 ) -> DataFrame:
     """The entries of those ``trips`` that are on an area's chosen routes, at its named bus stops."""
-    return as_route_entries(area_timetables(trips_on_routes(trips, area_routes), stop_times, stop_aliases))
+    entries = area_timetables(trips_on_routes(trips, area_routes), stop_times, stop_aliases)
+    return entries.withColumnRenamed("selection", "route_id").select(*ROUTE_ENTRY_KEYS, "type", "stops")
 
 
 def station_timetable(

@@ -8,13 +8,7 @@ from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.corrections import CALL_KEYS, valid_updates, with_validity
 from tripweave.operators.joins import lookup_join
 from tripweave.operators.sizing import has_large_groups
-from tripweave.operators.timetables import (
-    ROUTE_ENTRY_KEYS,
-    area_timetables,
-    as_route_entries,
-    trips_on_routes,
-    with_service_seconds,
-)
+from tripweave.operators.timetables import ROUTE_ENTRY_KEYS, route_timetable, with_service_seconds
 from tripweave.sources.keyed_table import KeyedTable
 from tripweave.sources.schemas import ROUTE_ENTRIES
 from tripweave.sources.scratch import materialize
@@ -32,8 +26,7 @@ def live_route_timetable(
 ) -> MaintainedTable:
     """The entries of ``trips`` on the chosen routes. The state holds each entry's stops so far."""
     table = KeyedTable(stop_times.sparkSession, f"{folder}/entries", ROUTE_ENTRIES, ROUTE_ENTRY_KEYS)
-    selected = materialize(trips_on_routes(trips, area_routes))
-    entries = as_route_entries(area_timetables(selected, stop_times, stop_aliases))
+    entries = route_timetable(trips, stop_times, area_routes, stop_aliases)
     return MaintainedTable(entries, folder, table.merge, table.read)
 
 

@@ -1,12 +1,18 @@
-"""The session and the sets of input tables that tests share."""
+"""The sessions and the sets of input tables that tests share.
 
-from contextlib import contextmanager
+A test marked ``job(NAME)`` gets that job's ``result`` on each ``folder``. Tiny jobs keep about one core
+busy, so all the runs that the selected tests ask for are made at once, side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import shared_tables, write_tables
+from tests.plan_checks import check_plan, checking_written_plans
+from tests.support import session_with, shared_tables, write_tables
 from tripweave.operators.sizing import MAX_GROUP_ROWS_SETTING
+from tripweave.plans import catalog
 from tripweave.session import build_session
 
 
@@ -19,36 +25,20 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result which depends on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.log.level": "FATAL",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # The tables are tiny, so start-up speed counts for more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     yield session
     session.stop()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change some settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-@pytest.fixture
-def large_data_plans(spark):
-    """Make every size check fail, so that joins are salted and groups are sliced as on a large feed."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "3"}):
-        yield
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which every size check fails, so joins are salted and groups sliced as on a large feed."""
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "3"})
 
 
 @pytest.fixture(scope="session")
@@ -56,9 +46,44 @@ def odd_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def setups(spark, as_if_large, odd_folder, tmp_path_factory):
+    """A session and a folder of tables for each way in which jobs are tried."""
+    return {
+        "shared": (spark, shared_tables("sf0.001")),
+        "odd": (spark, odd_folder),
+        "odd-as-if-large": (as_if_large, odd_folder),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+    }
+
+
 @pytest.fixture(params=["shared", "odd", "odd-as-if-large"])
-def folder(request, odd_folder):
-    """Input tables: realistic ones, hostile ones, and the hostile ones under the plans for large data."""
-    if request.param == "odd-as-if-large":
-        request.getfixturevalue("large_data_plans")
-    return shared_tables("sf0.001") if request.param == "shared" else odd_folder
+def setup_name(request):
+    return request.param
+
+
+@pytest.fixture
+def folder(setups, setup_name):
+    return setups[setup_name][1]
+
+
+def _wanted_run(test) -> tuple[str, str]:
+    return test.get_closest_marker("job").args[0], test.callspec.params["setup_name"]
+
+
+@pytest.fixture(scope="session")
+def job_runs(request, setups):
+    def run(name: str, setup_name: str):
+        rows = catalog.jobs()[name](*setups[setup_name])
+        check_plan(rows)
+        return rows.toArrow()
+
+    wanted = dict.fromkeys(_wanted_run(test) for test in request.session.items if test.get_closest_marker("job"))
+    with checking_written_plans(), ThreadPoolExecutor(max_workers=6) as pool:
+        return {key: pool.submit(run, *key) for key in wanted}
+
+
+@pytest.fixture
+def result(request, job_runs, setup_name):
+    """The marked job's whole result, as an Arrow table."""
+    return job_runs[_wanted_run(request.node)].result()

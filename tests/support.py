@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripweave.plans import catalog
 from tripweave.sources.schemas import SCHEMAS
@@ -22,6 +22,14 @@ _ARROW_TYPES = {
 }
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs in some settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shared_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -59,6 +67,11 @@ def stated(folder: str, name: str) -> pa.Table:
     return run_sql(folder, catalog.statement(name))
 
 
+def named_rows(table: pa.Table) -> list[Row]:
+    """Rows whose columns can be read by name or by position."""
+    return [Row(**row) for row in table.to_pylist()]
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
@@ -106,9 +119,8 @@ def _type_name(kind: pa.DataType):
     return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
 
 
-def assert_as_stated(result: DataFrame, folder: str, name: str) -> int:
-    """The result has the columns, types and rows of its SQL statement. Gives the number of rows."""
-    actual, expected = result.toArrow(), stated(folder, name)
+def assert_as_stated(result: DataFrame | pa.Table, folder: str, name: str) -> None:
+    """The result has the columns, types and rows of its SQL statement."""
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, stated(folder, name)
     assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(expected.schema))
     assert_same_rows(actual, expected)
-    return actual.num_rows

@@ -10,10 +10,10 @@ import pytest
 
 from tests.brute_force import calls_by_trip, records
 from tests.odd_tables import clock
-from tests.support import assert_same_rows, read_rows, run_sql, shared_tables, write_tables
+from tests.support import assert_same_rows, named_rows, read_rows, run_sql, shared_tables, write_tables
 from tripweave.models import alias_match, route_mode, run_time
 from tripweave.operators.calls import Calls
-from tripweave.plans import learning, service, travel
+from tripweave.plans import learning, travel
 from tripweave.sources.tables import open_tables
 
 
@@ -21,7 +21,7 @@ def held_out(identifier):
     return zlib.crc32(identifier.encode()) % 5 == 0
 
 
-def check_direct_reach(spark, folder):
+def check_direct_reach(rows, folder):
     reach = defaultdict(set)
     for calls in calls_by_trip(folder, "trip_calls").values():
         ahead = set()
@@ -29,12 +29,12 @@ def check_direct_reach(spark, folder):
             reach[call.stop_id] |= ahead - {call.stop_id}
             ahead.add(call.stop_id)
     exact = {stop_id: len(others) for stop_id, others in reach.items() if others}
-    estimates = dict(travel.approx_direct_reach(spark, folder).collect())
-    assert estimates == pytest.approx(exact, rel=0.04, abs=1)
+    assert dict(rows) == pytest.approx(exact, rel=0.04, abs=1)
 
 
-def test_direct_reach(spark, folder):
-    check_direct_reach(spark, folder)
+@pytest.mark.job("approx_direct_reach")
+def test_direct_reach(result, folder):
+    check_direct_reach(named_rows(result), folder)
 
 
 def test_direct_reach_of_an_interchange(spark, tmp_path):
@@ -43,10 +43,12 @@ def test_direct_reach_of_an_interchange(spark, tmp_path):
         for trip in range(3000)
         for seq in range(8)
     ]
-    check_direct_reach(spark, write_tables(tmp_path, {"stop_times": stop_times}))
+    folder = write_tables(tmp_path, {"stop_times": stop_times})
+    check_direct_reach(travel.approx_direct_reach(spark, folder).collect(), folder)
 
 
-def test_headway_quantiles(spark, folder):
+@pytest.mark.job("approx_headway_quantiles")
+def test_headway_quantiles(result, folder):
     times, gaps = defaultdict(set), defaultdict(list)
     for row in records(folder, "active_route_trips"):
         for call in calls_by_trip(folder).get(row.trip_id, []):
@@ -55,7 +57,7 @@ def test_headway_quantiles(spark, folder):
         for before, after in itertools.pairwise(sorted(seconds)):
             bisect.insort(gaps[after // 3600], after - before)
 
-    rows = service.approx_headway_quantiles(spark, folder).collect()
+    rows = named_rows(result)
     assert {row.hour: row.gaps for row in rows} == {hour: len(values) for hour, values in gaps.items()}
     for hour, count, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):

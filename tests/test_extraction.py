@@ -21,6 +21,7 @@ from tripweave.sources.tables import open_tables
 from tripweave.sources.versions import current_version, published_versions
 
 
+@pytest.mark.parametrize("setup_name", ["shared", "odd"])
 def test_extraction_from_csv_replaces_its_earlier_output(spark, folder, tmp_path):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "output")
     for name in FEED_COLUMNS:

@@ -2,23 +2,24 @@
 
 import pytest
 
-from tests.support import assert_as_stated, write_tables
+from tests.support import assert_as_stated
 from tripweave.plans import catalog
 
 # The CSV entry point reads another kind of folder; test_extraction covers it.
-JOBS = {name: job for name, job in catalog.jobs().items() if name != "extract_timetables"}
+NAMES = [name for name in catalog.jobs() if name != "extract_timetables"]
 
 
-@pytest.mark.parametrize("name", list(filter(catalog.has_statement, JOBS)))
-def test_job_matches_its_statement(spark, folder, name):
-    assert assert_as_stated(JOBS[name](spark, folder), folder, name) > 0
+def each_job(names):
+    return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.job(name)) for name in names])
 
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+@each_job(filter(catalog.has_statement, NAMES))
+def test_job_matches_its_statement(result, folder, name):
+    assert result.num_rows > 0
+    assert_as_stated(result, folder, name)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    assert JOBS[name](spark, empty_folder).collect() == []
+@each_job(NAMES)
+@pytest.mark.parametrize("setup_name", ["empty"])
+def test_empty_tables_give_no_rows(result, name):
+    assert result.num_rows == 0

@@ -3,13 +3,16 @@
 import re
 from collections import defaultdict
 
+import pytest
+
 from tests.brute_force import feed_records
 from tests.support import assert_same_rows, write_tables
 from tripweave.plans import extraction
 
 
-def test_records_are_bound_by_each_files_header(spark, folder):
-    assert_same_rows(extraction.read_operator_feeds(spark, folder), feed_records(folder))
+@pytest.mark.job("read_operator_feeds")
+def test_records_are_bound_by_each_files_header(result, folder):
+    assert_same_rows(result, feed_records(folder))
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
@@ -24,7 +27,8 @@ def timetable_order(call):
     return int(valid.group()) if valid else -1, call["departure_time"] or "", call["stop_id"]
 
 
-def test_each_feed_gives_its_own_timetables(spark, folder):
+@pytest.mark.job("operator_feed_timetables")
+def test_each_feed_gives_its_own_timetables(result, folder):
     feeds = defaultdict(lambda: defaultdict(list))
     for record in feed_records(folder):
         feeds[record["feed_id"]][record["file_name"]].append(record)
@@ -42,4 +46,4 @@ def test_each_feed_gives_its_own_timetables(spark, folder):
                 stops = [(min(names[call["stop_id"]]), call["departure_time"]) for call in sorted(calls, key=timetable_order)]
                 expected.append((feed_id, route_id, trip_id, stops))
     assert expected
-    assert_same_rows(extraction.operator_feed_timetables(spark, folder), expected)
+    assert_same_rows(result, expected)

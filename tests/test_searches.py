@@ -8,15 +8,16 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import calls_by_trip, records
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, named_rows, read_rows
 from tripweave.operators import graphs, reachability
-from tripweave.plans import service, structure, travel
+from tripweave.plans import travel
 
 
-def test_earliest_arrivals(spark, folder):
+@pytest.mark.job("earliest_arrivals")
+def test_earliest_arrivals(result, folder):
     expected = brute_force.earliest_arrivals(folder, [brute_force.busiest_place(folder)], 28800)
     assert len(expected) > 5
-    assert_same_rows(travel.earliest_arrivals(spark, folder), expected.items())
+    assert_same_rows(result, expected.items())
 
 
 def expected_isochrones(folder, within_s):
@@ -31,8 +32,9 @@ def expected_isochrones(folder, within_s):
     ]
 
 
-def test_station_isochrones(spark, folder):
-    assert_same_rows(travel.station_isochrones(spark, folder), expected_isochrones(folder, 3600))
+@pytest.mark.job("station_isochrones")
+def test_station_isochrones(result, folder):
+    assert_same_rows(result, expected_isochrones(folder, 3600))
 
 
 def test_cutting_trips_into_pieces_keeps_the_isochrones(spark, odd_folder, monkeypatch):
@@ -40,22 +42,24 @@ def test_cutting_trips_into_pieces_keeps_the_isochrones(spark, odd_folder, monke
     assert_same_rows(travel.station_isochrones(spark, odd_folder, within_s=300), expected_isochrones(odd_folder, 300))
 
 
-def test_fewest_rides(spark, folder):
+@pytest.mark.job("fewest_rides")
+def test_fewest_rides(result, folder):
     rides = {(a.place, b.place) for calls in calls_by_trip(folder).values() for a, b in itertools.combinations(calls, 2)}
     expected = brute_force.relax(
         {brute_force.busiest_place(folder): 0}, lambda best: [(b, best[a] + 1) for a, b in rides if a in best]
     )
-    assert_same_rows(travel.fewest_rides(spark, folder), expected.items())
+    assert_same_rows(result, expected.items())
 
 
-def test_station_catchments(spark, folder):
+@pytest.mark.job("station_catchments")
+def test_station_catchments(result, folder):
     edges = {(a.place, b.place, b.time_s - a.time_s) for a, b in brute_force.hops(folder) if a.time_s <= b.time_s}
     targets = [(row.place, (0, row.area_id)) for row in records(folder, "station_places")]
     best = brute_force.relax(
         {}, lambda best: targets + [(a, (best[b][0] + cost, best[b][1])) for a, b, cost in edges if b in best]
     )
     expected = [(place, area_id, ride_s) for place, (ride_s, area_id) in best.items()]
-    assert_same_rows(travel.station_catchments(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
 def served_places(folder):
@@ -69,9 +73,10 @@ def assert_components(rows, expected):
     assert all(label in group_of[node] and size == len(group_of[node]) for node, label, size in rows)
 
 
-def test_network_components(spark, folder):
+@pytest.mark.job("network_components")
+def test_network_components(result, folder):
     expected = brute_force.components(served_places(folder), {(a.place, b.place) for a, b in brute_force.hops(folder)})
-    assert_components(structure.network_components(spark, folder).collect(), expected)
+    assert_components(named_rows(result), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_scraps(spark):
@@ -85,14 +90,16 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark):
     assert_components(found.select("node", "component", "size").collect(), brute_force.components(nodes, edges))
 
 
-def test_stop_rank(spark, folder):
+@pytest.mark.job("stop_rank")
+def test_stop_rank(result, folder):
     edges = [(a.place, b.place) for a, b in brute_force.hops(folder) if a.place != b.place]
-    scores = dict(structure.stop_rank(spark, folder).collect())
+    scores = dict(named_rows(result))
     assert scores == pytest.approx(brute_force.page_rank(served_places(folder), edges), rel=1e-10)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_infer_route_axis(spark, folder):
+@pytest.mark.job("infer_route_axis")
+def test_infer_route_axis(result, folder):
     nodes, edges = defaultdict(set), defaultdict(set)
     for trip in read_rows(folder, "trips"):
         line = trip["route_id"], trip["direction_id"]
@@ -102,10 +109,11 @@ def test_infer_route_axis(spark, folder):
             edges[line].update((a, b) for a, b in itertools.pairwise(stops) if a != b)
     expected = [(*line, *slot) for line in nodes for slot in brute_force.longest_paths(nodes[line], edges[line]).items()]
     assert {row[-1] for row in expected} >= {None, 0, 1, 2}
-    assert_same_rows(structure.infer_route_axis(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_minimum_fleet_is_a_minimum_path_cover(spark, folder):
+@pytest.mark.job("minimum_fleet")
+def test_minimum_fleet_is_a_minimum_path_cover(result, folder):
     spans = {span.trip_id: span for span in records(folder, "placed_spans") if span.start_s < span.end_s}
     routes = defaultdict(list)
     for row in records(folder, "active_route_trips"):
@@ -117,4 +125,4 @@ def test_minimum_fleet_is_a_minimum_path_cover(spark, folder):
         return len(trips) - brute_force.largest_matching(follow)
 
     expected = [(route_id, len(trips), vehicles(trips)) for route_id, trips in routes.items()]
-    assert_same_rows(service.minimum_fleet(spark, folder), expected)
+    assert_same_rows(result, expected)

@@ -121,5 +121,6 @@ def feed_records(folder: str) -> list[dict]:
         for number, fields in enumerate(lines[1:], start=1):
             named = dict(reversed(list(itertools.zip_longest(lines[0], fields))))
             origin = {"file_id": file["file_id"], "record_no": number, "feed_id": file["feed_id"]}
-            found.append({**origin, "file_name": file["file_name"], **{c: named.get(c) or None for c in RECORD_COLUMNS}})
+            values = {column: named.get(column) or None for column in RECORD_COLUMNS}
+            found.append({**origin, "file_name": file["file_name"], **values})
     return found

@@ -29,7 +29,8 @@ BAD_BODIES = [
     '[{"trip_id":"p1","stops":[{"stop":"Hub","time":480}]}]',
 ]
 
-STOP_IDS = [*map(str, range(1, 19)), "01", "02", " 1", "", "é", "e\N{COMBINING ACUTE ACCENT}", 'a,"b"', "\N{BUS}", "ｚ"]
+ODD_IDS = ["01", "02", " 1", "", "é", "e\N{COMBINING ACUTE ACCENT}", 'a,"b"', "\N{BUS}", "ｚ"]
+STOP_IDS = [*map(str, range(1, 19)), *ODD_IDS]
 ROUTE_IDS = ["1", "01", "r/2", "r=3", "station", "", "ř-4"]
 SERVICE_IDS = ["1", "01", "wk", "sa", "night", "twin"]
 NAMES = ["Hub", "hub", "Alpha", "Bêta", 'Old "Kiln"', "A|B", "Centre", "North", "South", "Hub|A", ""]
@@ -100,7 +101,8 @@ def _feed(dice: _Dice) -> dict[str, list[dict]]:
     for minute in (0, 10, 20, 30, 35, 40, 40, 45, 60, 70, 80, 100):
         trips.append({**trips[0], "trip_id": f"shuttle{len(trips)}", "route_id": "01", "service_id": "wk"})
         for index, stop in enumerate(["3", "4"]):
-            call = {"stop_sequence": str(index), "stop_id": stop, "departure_time": clock(36000 + 60 * (minute + index))}
+            time = clock(36000 + 60 * (minute + index))
+            call = {"stop_sequence": str(index), "stop_id": stop, "departure_time": time}
             stop_times.append({"trip_id": trips[-1]["trip_id"], **call})
     calendar = [
         {"service_id": dice.maybe(service), "date": dice.maybe(date, *BAD_DATES), "exception_type": dice.choice("1112")}
@@ -122,7 +124,11 @@ def _feed(dice: _Dice) -> dict[str, list[dict]]:
         )
     stops.append({"stop_id": "lonely", "stop_name": "Mill", "stop_lat": "0.0", "stop_lon": "-0"})
     routes = [
-        {"route_id": route, "agency_id": dice.choice(["A", "A", "B", "all", None]), "route_type": dice.choice([*"02233", None])}
+        {
+            "route_id": route,
+            "agency_id": dice.choice(["A", "A", "B", "all", None]),
+            "route_type": dice.choice([*"02233", None]),
+        }
         for route in [*ROUTE_IDS, *dice.sample(ROUTE_IDS, 3), "idle", None]
     ]
     tables = {"trips": trips, "stop_times": stop_times, "calendar_dates": calendar, "stops": stops, "routes": routes}
@@ -201,7 +207,9 @@ def _probes(dice: _Dice) -> list[dict]:
             "session_id": dice.choice([1, 1, 1, 2, 3, 4]),
             "area_id": dice.choice([1, 1, 1, 1, 1, 2, 3, 4, 99]),
             "sent_at": START + datetime.timedelta(minutes=dice.randrange(25)),
-            "probe_s": dice.maybe(28800 + 60 * dice.randrange(14) + dice.choice([0.0, 0.0, 0.25]), *odd_times, rate=0.2),
+            "probe_s": dice.maybe(
+                28800 + 60 * dice.randrange(14) + dice.choice([0.0, 0.0, 0.25]), *odd_times, rate=0.2
+            ),
             "hover_trip_id": dice.maybe(f"p{dice.randrange(14)}", rate=0.5),
         }
         for probe_id in range(90)
@@ -238,12 +246,15 @@ def _feed_files(dice: _Dice, feed: dict[str, list[dict]]) -> list[dict]:
             lines = [line(header)]
             for row in dice.sample(feed[name], len(feed[name]) * 2 // 3):
                 values = [row.get(column) for column in header[: len(columns)]]
-                lines += [line(dice.choice([values] * 8 + [values[:-2], [*values, "x", "y"]]))] * dice.choice([1] * 9 + [2])
+                fields = dice.choice([values] * 8 + [values[:-2], [*values, "x", "y"]])
+                lines += [line(fields)] * dice.choice([1] * 9 + [2])
             ending = dice.choice(["\n", "\r\n", "\n\r\n"])
-            content = dice.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]) + ending.join(lines) + dice.choice(["", ending])
+            opening = dice.choice(["", "\N{BYTE ORDER MARK}", "\n"])
+            content = opening + ending.join(lines) + dice.choice(["", ending])
             if (feed_id, name) != (3, "trips"):
                 content = "" if (feed_id, name) == (4, "stops") else content
-                files.append({"file_id": len(files), "feed_id": feed_id, "file_name": f"{name}.txt", "content": content})
+                file = {"feed_id": feed_id, "file_name": f"{name}.txt", "content": content}
+                files.append({"file_id": len(files), **file})
     return files
 
 

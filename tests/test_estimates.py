@@ -39,7 +39,12 @@ def test_direct_reach(result, folder):
 
 def test_direct_reach_of_an_interchange(spark, tmp_path):
     stop_times = [
-        {"trip_id": str(trip), "stop_sequence": str(seq), "stop_id": f"{trip}/{seq}" if seq else "hub", "departure_time": clock(seq)}
+        {
+            "trip_id": str(trip),
+            "stop_sequence": str(seq),
+            "stop_id": f"{trip}/{seq}" if seq else "hub",
+            "departure_time": clock(seq),
+        }
         for trip in range(3000)
         for seq in range(8)
     ]
@@ -138,9 +143,9 @@ def test_alias_pairs_are_complete_however_they_are_tiled(spark, odd_folder):
 @pytest.mark.parametrize(
     ("examples_of", "predict", "label", "false_label"),
     [
-        (lambda t: run_time.hop_examples(Calls.of(t.stop_times), t.trips, t.stops, t.routes), run_time.predict_run_times, "run_s", "9999"),
-        (lambda t: route_mode.route_examples(t.stop_times, t.trips, t.stops, t.routes), route_mode.predict_route_modes, "route_type", "'7'"),
-        (lambda t: alias_match.pair_examples(t.stop_aliases, t.stops), alias_match.predict_alias_matches, "same_stop", "NOT same_stop"),
+        (hop_examples, run_time.predict_run_times, "run_s", "9999"),
+        (route_examples, route_mode.predict_route_modes, "route_type", "'7'"),
+        (pair_examples, alias_match.predict_alias_matches, "same_stop", "NOT same_stop"),
     ],
     ids=["run_time", "route_mode", "alias_match"],
 )
@@ -175,4 +180,5 @@ def test_stop_profile_clusters(spark, odd_folder, scale):
 def test_fewer_profiles_than_clusters(spark, odd_folder, tmp_path):
     tables = {name: read_rows(odd_folder, name) for name in ("trips", "calendar_dates")}
     tables["stop_times"] = [row for row in read_rows(odd_folder, "stop_times") if row["stop_id"] == "3"]
-    assert [row.cluster for row in learning.stop_profile_clusters(spark, write_tables(tmp_path, tables)).collect()] == [0]
+    rows = learning.stop_profile_clusters(spark, write_tables(tmp_path, tables)).collect()
+    assert [row.cluster for row in rows] == [0]

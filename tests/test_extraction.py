@@ -78,14 +78,16 @@ def test_backfill_resumes_and_rewrites_single_dates(spark, odd_folder, tmp_path,
     write = DatedTable.write
 
     def fail_during_second_commit(table, rows, dates):
-        write(table, rows.withColumn("type", F.raise_error("simulated crash").cast("string")) if written_dates() else rows, dates)
+        poisoned = rows.withColumn("type", F.raise_error("simulated crash").cast("string"))
+        write(table, poisoned if written_dates() else rows, dates)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(DatedTable, "write", fail_during_second_commit)
         extraction.backfill_route_timetables(spark, odd_folder, str(tmp_path), dates_per_commit=5)
     assert len(written_dates()) == 5
 
-    assert_as_stated(extraction.backfill_route_timetables(spark, odd_folder, str(tmp_path)), odd_folder, "backfill_route_timetables")
+    resumed = extraction.backfill_route_timetables(spark, odd_folder, str(tmp_path))
+    assert_as_stated(resumed, odd_folder, "backfill_route_timetables")
     finished = written_dates()
     assert len(finished) == len(set(finished))
 
@@ -100,10 +102,12 @@ def test_backfill_resumes_and_rewrites_single_dates(spark, odd_folder, tmp_path,
 def test_corrections_may_be_merged_in_any_order_and_twice(spark, odd_folder, tmp_path):
     tables, store = odd_tables(seed=1), str(tmp_path / "store")
     for half in (0, 1):
-        folder = write_tables(tmp_path / str(half), {**tables, "stop_time_updates": tables["stop_time_updates"][half::2]})
+        updates = tables["stop_time_updates"][half::2]
+        folder = write_tables(tmp_path / str(half), {**tables, "stop_time_updates": updates})
         merged = extraction.apply_stop_time_updates(spark, folder, store)
     assert_as_stated(merged, odd_folder, "apply_stop_time_updates")
-    assert_as_stated(extraction.apply_stop_time_updates(spark, odd_folder, store), odd_folder, "apply_stop_time_updates")
+    merged_again = extraction.apply_stop_time_updates(spark, odd_folder, store)
+    assert_as_stated(merged_again, odd_folder, "apply_stop_time_updates")
 
 
 def test_a_refreshed_store_equals_a_full_extraction(spark, odd_folder, tmp_path):
@@ -118,7 +122,9 @@ def test_ingestion_separates_good_rows_from_bad_on_every_run(spark, odd_folder,
     for _ in range(2):
         quality.ingest_stop_times(spark, odd_folder, str(tmp_path))
     version = current_version(spark, str(tmp_path)).folder
-    accepted, quarantine = (spark.read.parquet(f"{version}/outcome={name}").collect() for name in ("accepted", "quarantine"))
-    assert {row.status for row in accepted} == {"ok"} and len({(row.trip_id, row.seq) for row in accepted}) == len(accepted)
+    accepted = spark.read.parquet(f"{version}/outcome=accepted").collect()
+    quarantine = spark.read.parquet(f"{version}/outcome=quarantine").collect()
+    assert {row.status for row in accepted} == {"ok"}
+    assert len({(row.trip_id, row.seq) for row in accepted}) == len(accepted)
     assert len({row.status for row in quarantine} - {"ok"}) == 6
     assert sum(row.copies for row in accepted + quarantine) == len(read_rows(odd_folder, "stop_times"))

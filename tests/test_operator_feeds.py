@@ -18,7 +18,8 @@ def test_records_are_bound_by_each_files_header(result, folder):
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     name = 'a "b", ' * 50_000
     content = 'stop_name,stop_id\n"' + name.replace('"', '""') + '",007'
-    folder = write_tables(tmp_path, {"feed_files": [{"file_id": 1, "feed_id": 1, "file_name": "stops.txt", "content": content}]})
+    file = {"file_id": 1, "feed_id": 1, "file_name": "stops.txt", "content": content}
+    folder = write_tables(tmp_path, {"feed_files": [file]})
     assert_same_rows(extraction.read_operator_feeds(spark, folder).select("stop_id", "stop_name"), [("007", name)])
 
 
@@ -40,10 +41,12 @@ def test_each_feed_gives_its_own_timetables(result, folder):
         for stop in files["stops.txt"]:
             if stop["stop_id"] and stop["stop_name"]:
                 names[stop["stop_id"]].append(stop["stop_name"])
-        for route_id, trip_id in {(row["route_id"], row["trip_id"]) for row in files["trips.txt"] if row["service_id"] in services}:
-            calls = [call for call in files["stop_times.txt"] if call["trip_id"] == trip_id and call["stop_id"] in names]
+        running = {(row["route_id"], row["trip_id"]) for row in files["trips.txt"] if row["service_id"] in services}
+        named_calls = sorted((row for row in files["stop_times.txt"] if row["stop_id"] in names), key=timetable_order)
+        for route_id, trip_id in running:
+            calls = [call for call in named_calls if call["trip_id"] == trip_id]
             if route_id and trip_id and calls:
-                stops = [(min(names[call["stop_id"]]), call["departure_time"]) for call in sorted(calls, key=timetable_order)]
+                stops = [(min(names[call["stop_id"]]), call["departure_time"]) for call in calls]
                 expected.append((feed_id, route_id, trip_id, stops))
     assert expected
     assert_same_rows(result, expected)

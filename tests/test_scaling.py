@@ -18,7 +18,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle
 
 def skewed_facts(session, rows=60_000):
     """Key 0 holds a third of the rows."""
-    return session.range(rows, numPartitions=8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return session.range(rows, numPartitions=8).withColumn("key", key)
 
 
 def aggregated_lookup(session):
@@ -63,8 +64,8 @@ def test_sliced_windows_equal_whole_ones(spark):
     session = session_with(spark, {"spark.sql.shuffle.partitions": "23"})
     dice = random.Random(0)
     values = [
-        (dice.choice(["hot", "hot", None, str(place % 50)]), place or None, dice.choice([None] * 5 + [dice.randrange(99)]))
-        for place in range(300)
+        (dice.choice(["hot", "hot", None, str(at % 50)]), at or None, dice.choice([None] * 5 + [dice.randrange(99)]))
+        for at in range(300)
     ]
     rows = session.createDataFrame(values, "key string, place int, value int")
     by_value = (ordering.running_max, ordering.first, ordering.last, ordering.previous, ordering.following)
@@ -89,7 +90,12 @@ def test_an_interval_join_does_not_depend_on_its_buckets(spark, bucket_s):
         *map(F.col, ("at", "start", "end")),
         bucket_s=bucket_s,
     )
-    expected = [(key, at, start, end) for key, at in points for other, start, end in intervals if key == other and start <= at < end]
+    expected = [
+        (key, at, start, end)
+        for key, at in points
+        for other, start, end in intervals
+        if key == other and start <= at < end
+    ]
     assert_same_rows(joined, expected)
 
 
@@ -112,4 +118,5 @@ def test_ordering_calls_takes_one_shuffle_of_four_columns(spark):
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
-    assert re.search("WindowGroupLimit .* Partial", physical_plan(service.busiest_stops(spark, shared_tables("sf0.001"))))
+    plan = physical_plan(service.busiest_stops(spark, shared_tables("sf0.001")))
+    assert re.search("WindowGroupLimit .* Partial", plan)

@@ -44,7 +44,8 @@ def test_cutting_trips_into_pieces_keeps_the_isochrones(spark, odd_folder, monke
 
 @pytest.mark.job("fewest_rides")
 def test_fewest_rides(result, folder):
-    rides = {(a.place, b.place) for calls in calls_by_trip(folder).values() for a, b in itertools.combinations(calls, 2)}
+    trips = calls_by_trip(folder).values()
+    rides = {(a.place, b.place) for calls in trips for a, b in itertools.combinations(calls, 2)}
     expected = brute_force.relax(
         {brute_force.busiest_place(folder): 0}, lambda best: [(b, best[a] + 1) for a, b in rides if a in best]
     )
@@ -85,7 +86,8 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark):
     edges = [*itertools.pairwise(range(600)), *((600, leaf) for leaf in range(601, 1300))]
     edges += [(dice.randrange(1300, 2000), dice.randrange(1300, 2000)) for _ in range(300)]
     found = graphs.connected_components(
-        spark.createDataFrame([(node,) for node in nodes], "node long"), spark.createDataFrame(edges, "src long, dst long")
+        spark.createDataFrame([(node,) for node in nodes], "node long"),
+        spark.createDataFrame(edges, "src long, dst long"),
     )
     assert_components(found.select("node", "component", "size").collect(), brute_force.components(nodes, edges))
 
@@ -107,7 +109,8 @@ def test_infer_route_axis(result, folder):
         if None not in line:
             nodes[line].update(stops)
             edges[line].update((a, b) for a, b in itertools.pairwise(stops) if a != b)
-    expected = [(*line, *slot) for line in nodes for slot in brute_force.longest_paths(nodes[line], edges[line]).items()]
+    slots = {line: brute_force.longest_paths(nodes[line], edges[line]) for line in nodes}
+    expected = [(*line, stop_id, slot) for line in slots for stop_id, slot in slots[line].items()]
     assert {row[-1] for row in expected} >= {None, 0, 1, 2}
     assert_same_rows(result, expected)
 
@@ -121,7 +124,10 @@ def test_minimum_fleet_is_a_minimum_path_cover(result, folder):
             routes[row.route_id].append(spans[row.trip_id])
 
     def vehicles(trips):
-        follow = {a.trip_id: [b.trip_id for b in trips if b.origin == a.destination and b.start_s >= a.end_s + 300] for a in trips}
+        follow = {
+            a.trip_id: [b.trip_id for b in trips if b.origin == a.destination and b.start_s >= a.end_s + 300]
+            for a in trips
+        }
         return len(trips) - brute_force.largest_matching(follow)
 
     expected = [(route_id, len(trips), vehicles(trips)) for route_id, trips in routes.items()]

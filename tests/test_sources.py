@@ -15,7 +15,8 @@ from tripweave.sources.versions import current_version, publish, published_versi
 
 
 def test_csv_columns_are_bound_by_name_and_stay_text(spark, tmp_path):
-    text = '\N{ZERO WIDTH NO-BREAK SPACE}service_id,extra,trip_id,trip_headsign\r\n007,x, 1,"A, ""B"""\r\n\r\n"",y,02\r\n'
+    lines = ["\N{BYTE ORDER MARK}service_id,extra,trip_id,trip_headsign", '007,x, 1,"A, ""B"""', "", '"",y,02', ""]
+    text = "\r\n".join(lines)
     (tmp_path / "trips.txt").write_bytes(text.encode())
     trips = read_feed(spark, str(tmp_path)).trips.select("trip_id", "service_id", "trip_headsign", "block_id")
     assert_same_rows(trips, [(" 1", "007", 'A, "B"', None), ("02", None, None, None)])

@@ -53,7 +53,9 @@ def fail_after_merges(monkeypatch, count):
     ("name", "merges_before_crash"),
     [*((name, 1) for name in STREAMED_TABLES), ("stream_trip_changes", 2), ("stream_timetable_uploads", 2)],
 )
-def test_restarts_and_replays_lose_and_double_nothing(spark, odd_folder, tmp_path, monkeypatch, name, merges_before_crash):
+def test_restarts_and_replays_lose_and_double_nothing(
+    spark, odd_folder, tmp_path, monkeypatch, name, merges_before_crash
+):
     job, output = getattr(streams, name), str(tmp_path / "output")
     arriving = deliveries(tmp_path / "input", STREAMED_TABLES[name], pieces=3)
     job(spark, next(arriving), output)

@@ -71,7 +71,8 @@ def probes_at(spark, *times):
 
 
 def test_any_calendar_row_activates_a_service(spark, feed):
-    assert sorted(row.trip_id for row in tracing.active_trips(spark, feed).collect()) == ["t1", "t2", "t4", "t5", "t6", "t7"]
+    trips = tracing.active_trips(spark, feed).collect()
+    assert sorted(trip.trip_id for trip in trips) == ["t1", "t2", "t4", "t5", "t6", "t7"]
 
 
 def test_route_timetable(spark, feed):
@@ -131,17 +132,19 @@ def test_points_outside_the_window_are_flagged_not_clamped(entries):
 
 def test_the_command_line_writes_timetables_that_can_be_drawn(spark, feed, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["extract_timetables", feed, "--output-dir", f"{tmp_path}/json", "--date", "20161201", "--save", f"{tmp_path}/counts"])
+    options = ["--date", "20161201", "--output-dir", f"{tmp_path}/json", "--save", f"{tmp_path}/counts"]
+    cli.main(["extract_timetables", feed, *options])
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/counts"),
         [(1, "bus", "r1", 2, 6), (1, "bus", "r2", 1, 1), (1, "bus", "r3", 0, 0), (1, "rail", "station", 1, 4)],
     )
 
     area = f"{current_version(spark, f'{tmp_path}/json').folder}/area_id=1"
-    lines = [timetables.tag_type(read_timetable(spark, f"{area}/timetable=bus-{route}"), route) for route in ("r1", "r3")]
+    lines = [timetables.tag_type(read_timetable(spark, f"{area}/timetable=bus-{line}"), line) for line in ("r1", "r3")]
     buses = timetables.merge_timetables(*lines).withColumns({"area_id": F.lit(1), "network": F.lit("bus")})
-    segments = positions.axis_segments(axes.with_area(buses, open_tables(spark, feed).areas, spread_by="trip_id"), ["trip_id"])
-    assert_same_rows(positions.vehicle_positions(segments, probes_at(spark, "08:02")).select("type", "pos"), [("r1", 0.5)])
+    buses = axes.with_area(buses, open_tables(spark, feed).areas, spread_by="trip_id")
+    found = positions.vehicle_positions(positions.axis_segments(buses, ["trip_id"]), probes_at(spark, "08:02"))
+    assert_same_rows(found.select("type", "pos"), [("r1", 0.5)])
 
 
 def test_command_line_options_follow_each_jobs_parameters():

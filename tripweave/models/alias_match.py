@@ -56,7 +56,8 @@ def pair_examples(stop_aliases: DataFrame, stops: DataFrame, stops_per_tile: int
 
 
 def _labelled(examples: DataFrame) -> DataFrame:
-    return examples.withColumns({"features": array_to_vector(F.col("evidence")), "label": F.col("same_stop").cast("double")})
+    features, label = array_to_vector(F.col("evidence")), F.col("same_stop").cast("double")
+    return examples.withColumns({"features": features, "label": label})
 
 
 def fit_alias_matches(examples: DataFrame) -> LogisticRegressionModel:

@@ -52,8 +52,8 @@ def route_examples(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, ro
         trip_count,
         F.max("from_s") - F.min("from_s"),
     )
-    schedules = calls.join_trips(hops, route_trips).groupBy("route_id")
-    schedules = schedules.agg(*(measure.cast("double").alias(name) for name, measure in zip(FEATURES, measures, strict=True)))
+    features = [measure.cast("double").alias(name) for name, measure in zip(FEATURES, measures, strict=True)]
+    schedules = calls.join_trips(hops, route_trips).groupBy("route_id").agg(*features)
     served = route_trips.join(distinct_trips(stop_times), "trip_id", "left_semi").select("route_id").distinct()
     return (
         served.join(schedules, "route_id", "left")

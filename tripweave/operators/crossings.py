@@ -26,7 +26,8 @@ def passing_times(segments: DataFrame, areas: DataFrame) -> DataFrame:
     """The time at which a trip passes each ``slot`` of its axis that it skips."""
     low, high = F.least("from_slot", "to_slot"), F.greatest("from_slot", "to_slot")
     skipping = segments.where((F.col("from_s") <= F.col("to_s")) & (high - low > 1))
-    passed = with_area(skipping, areas, spread_by="file_id").withColumn("slot", F.explode(F.sequence(low + 1, high - 1)))
+    skipped = F.explode(F.sequence(low + 1, high - 1))
+    passed = with_area(skipping, areas, spread_by="file_id").withColumn("slot", skipped)
     run_s = (F.col("to_s") - F.col("from_s")).cast("long")
     elapsed_s = run_s * (F.col("slot") - F.col("from_slot")) / (F.col("to_slot") - F.col("from_slot"))
     return passed.select(
@@ -52,7 +53,7 @@ def _crossing_lines(lines: DataFrame) -> DataFrame:
     )
     cell = [*DRAWING, "bucket", "gap"]
     near = with_suffix(cells, "_a", keep=cell).hint("merge").join(with_suffix(cells, "_b", keep=cell), cell)
-    first_common_cell = (F.col("opens_bucket_a") | F.col("opens_bucket_b")) & (F.col("opens_gap_a") | F.col("opens_gap_b"))
+    first_common_cell = F.expr("(opens_bucket_a OR opens_bucket_b) AND (opens_gap_a OR opens_gap_b)")
 
     a, b = F.col("line_a"), F.col("line_b")
 

@@ -86,7 +86,11 @@ def integrity_problems(
     value = F.col("value")
 
     def report(
-        field: str, counts: DataFrame, target: DataFrame | None = None, unmatched: str = "unknown", required: bool = True
+        field: str,
+        counts: DataFrame,
+        target: DataFrame | None = None,
+        unmatched: str = "unknown",
+        required: bool = True,
     ) -> DataFrame:
         problems = {"null": value.isNull()} if required else {}
         if "variants" in counts.columns:

@@ -85,7 +85,8 @@ def join_first_after(
     previous_s = F.lag(time, default=-1).over(Window.partitionBy(*on).orderBy(time))
     waits = timeline.withColumn("_previous_s", previous_s)
     at = F.when(after < 0, -1).otherwise(after)
-    return interval_join(points, waits, on, at, F.col("_previous_s"), F.col(time), how, WAIT_BUCKET_S).drop("_previous_s")
+    matched = interval_join(points, waits, on, at, F.col("_previous_s"), F.col(time), how, WAIT_BUCKET_S)
+    return matched.drop("_previous_s")
 
 
 def with_suffix(rows: DataFrame, suffix: str, *, keep: Sequence[str] = ()) -> DataFrame:

@@ -28,7 +28,7 @@ RECORD_COLUMNS = (
 
 # A comma and the field after it: quoted, with quotes doubled inside, or else up to the next comma.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _lines(content: Column) -> Column:

@@ -79,7 +79,8 @@ def _count_nested(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.call_function("shiftright", F.col(column), F.col("bit"))
 
     end = leading_bits("to_s")
-    matters = F.when(F.col("is_set"), leading_bits("best_later_s") < end).otherwise(end < leading_bits("worst_earlier_s"))
+    may_be_passed, may_pass = leading_bits("best_later_s") < end, end < leading_bits("worst_earlier_s")
+    matters = F.when(F.col("is_set"), may_be_passed).otherwise(may_pass)
     digits = (
         hops.groupBy(*keys, *TIMES, "best_later_s", "worst_earlier_s")
         .count()
@@ -131,7 +132,8 @@ def overtakings(hops: DataFrame) -> DataFrame:
     )
     rivals = lookup_join(counted, _soonest_later_ends(involved), [*PAIR, "from_s"])
     rival_s = F.when(F.col("best.trip_id") == F.col("trip_id"), F.col("second_s")).otherwise(F.col("best.to_s"))
-    return rivals.select("trip_id", "segment_no", *PAIR, *TIMES, "overtakers", (F.col("to_s") - rival_s).alias("saved_s"))
+    saved_s = (F.col("to_s") - rival_s).alias("saved_s")
+    return rivals.select("trip_id", "segment_no", *PAIR, *TIMES, "overtakers", saved_s)
 
 
 def _soonest_later_ends(hops: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def trip_routes(trips: DataFrame) -> DataFrame:
 
 def route_details(routes: DataFrame) -> DataFrame:
     """One ``agency_id`` and ``route_type`` per route: the smallest of each."""
-    return routes.groupBy("route_id").agg(F.min("agency_id").alias("agency_id"), F.min("route_type").alias("route_type"))
+    return routes.groupBy("route_id").agg(*(F.min(name).alias(name) for name in ("agency_id", "route_type")))
 
 
 def routed_calendars(trips: DataFrame, calendar_dates: DataFrame) -> SharedCalendars:

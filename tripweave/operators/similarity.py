@@ -58,7 +58,8 @@ def similar_routes(served: DataFrame, threshold: float = 0.5) -> DataFrame:
     elements = materialize(ranked.select("set", "place", "rank"))
 
     members = elements.select("set", "place")
-    checks = lookup_join(members.toDF("set_b", "place"), _candidates(elements, Fraction(threshold).limit_denominator()), ["set_b"])
+    candidates = _candidates(elements, Fraction(threshold).limit_denominator())
+    checks = lookup_join(members.toDF("set_b", "place"), candidates, ["set_b"])
     pairs = (
         lookup_join(checks, members.toDF("set_a", "place"), ["set_a", "place"], "left_semi")
         .groupBy("set_a", "set_b")

@@ -6,7 +6,18 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from tripweave.plans import drawing, extraction, learning, quality, schedule, service, streams, structure, tracing, travel
+from tripweave.plans import (
+    drawing,
+    extraction,
+    learning,
+    quality,
+    schedule,
+    service,
+    streams,
+    structure,
+    tracing,
+    travel,
+)
 
 JOB_MODULES = (extraction, drawing, schedule, quality, service, travel, structure, learning, streams, tracing)
 

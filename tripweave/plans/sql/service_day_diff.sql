@@ -9,7 +9,8 @@ SELECT service_date, route_id,
        count(*) FILTER (later.trip_id IS NULL) AS dropped,
        count(*) FILTER (earlier.trip_id = later.trip_id) AS kept
 FROM runs later
-FULL JOIN (SELECT * REPLACE (service_date + 7 AS service_date) FROM runs) earlier USING (service_date, route_id, trip_id)
+FULL JOIN (SELECT * REPLACE (service_date + 7 AS service_date) FROM runs) earlier
+     USING (service_date, route_id, trip_id)
 WHERE service_date IN (SELECT service_date FROM dated_services INTERSECT SELECT service_date + 7 FROM dated_services)
 GROUP BY ALL
 HAVING added + dropped > 0

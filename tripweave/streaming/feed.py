@@ -60,9 +60,11 @@ def call_history(updates: DataFrame, folder: str) -> MaintainedTable:
     table = KeyedTable(updates.sparkSession, f"{folder}/history", HISTORY, ["update_id"])
 
     def merge_batch(batch: DataFrame) -> None:
-        stored = lookup_join(table.read(), batch.select(*CALL_KEYS).distinct(), CALL_KEYS, "left_semi", spread_by=["update_id"])
+        touched = batch.select(*CALL_KEYS).distinct()
+        stored = lookup_join(table.read(), touched, CALL_KEYS, "left_semi", spread_by=["update_id"])
+        stored = stored.withColumnRenamed("valid_to", "stored_to")
         fresh = batch.distinct().join(stored, "update_id", "left_anti").withColumn("is_new", F.lit(True))
-        known = materialize(stored.withColumnRenamed("valid_to", "stored_to").unionByName(fresh, allowMissingColumns=True))
+        known = materialize(stored.unionByName(fresh, allowMissingColumns=True))
         versions = with_validity(known, split=has_large_groups(known, CALL_KEYS))
         table.merge(versions.where(F.col("is_new") | ~F.col("valid_to").eqNullSafe(F.col("stored_to"))))
 

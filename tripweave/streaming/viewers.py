@@ -34,9 +34,8 @@ def answered_probes(probes: DataFrame, segments: DataFrame, folder: str) -> Main
 
 def _trip_changes(steps: DataFrame, spans: DataFrame) -> DataFrame:
     """The trips that enter and exit between each probe's ``previous`` view and its own."""
-    views = steps.select(
-        "probe_id", "session_id", F.stack(F.lit(2), F.lit(ENTER), "view", F.lit(EXIT), "previous").alias("change", "view")
-    ).select("probe_id", "session_id", "change", "view.area_id", "view.probe_s")
+    both_views = F.stack(F.lit(2), F.lit(ENTER), "view", F.lit(EXIT), "previous").alias("change", "shown")
+    views = steps.select("*", both_views).select("probe_id", "session_id", "change", "shown.area_id", "shown.probe_s")
     running = running_trips(spans, views).select("probe_id", "area_id", "trip_id", "session_id", "change")
     return snapshot_diff(running, ["probe_id", "area_id", "trip_id"]).distinct()
 

@@ -11,8 +11,8 @@ import pytest
 from tests.odd_tables import odd_tables
 from tests.plan_checks import check_plan, checking_written_plans
 from tests.support import session_with, shared_tables, write_tables
-from tripweave.operators.sizing import MAX_GROUP_ROWS_SETTING
 from tripweave.plans import catalog
+from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING
 from tripweave.session import build_session
 
 

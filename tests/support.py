@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripweave.plans import catalog
-from tripweave.sources.schemas import SCHEMAS
+from tripweave.schemas import SCHEMAS
 
 _ARROW_TYPES = {
     "string": pa.string(),

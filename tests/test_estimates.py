@@ -140,6 +140,18 @@ def test_alias_pairs_are_complete_however_they_are_tiled(spark, odd_folder):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
 
 
+def hop_examples(tables):
+    return run_time.hop_examples(Calls.of(tables.stop_times), tables.trips, tables.stops, tables.routes)
+
+
+def route_examples(tables):
+    return route_mode.route_examples(tables.stop_times, tables.trips, tables.stops, tables.routes)
+
+
+def pair_examples(tables):
+    return alias_match.pair_examples(tables.stop_aliases, tables.stops)
+
+
 @pytest.mark.parametrize(
     ("examples_of", "predict", "label", "false_label"),
     [

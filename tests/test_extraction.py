@@ -7,16 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import records
 from tests.odd_tables import odd_tables
-from tests.support import assert_as_stated, assert_same_rows, read_rows, stated, write_tables
-from tripweave.operators.timetables import ROUTE_ENTRY_KEYS, TIMETABLE_KEYS, expected_timetables
+from tests.support import assert_as_stated, assert_same_rows, read_rows, write_tables
+from tripweave.operators.timetables import ROUTE_ENTRY_KEYS, expected_timetables
 from tripweave.plans import drawing, extraction, quality
-from tripweave.plans.inputs import DEFAULT_DATE, extracted_entries
+from tripweave.plans.steps import DEFAULT_DATE, extracted_entries
+from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
 from tripweave.sources.dated_table import DatedTable
 from tripweave.sources.feed_csv import read_feed_table, write_feed_table
 from tripweave.sources.keyed_table import KeyedTable
-from tripweave.sources.schemas import FEED_COLUMNS, ROUTE_ENTRIES
 from tripweave.sources.tables import open_tables
 from tripweave.sources.versions import current_version, published_versions
 
@@ -28,7 +29,12 @@ def test_extraction_from_csv_replaces_its_earlier_output(spark, folder, tmp_path
         write_feed_table(getattr(open_tables(spark, folder), name), feed, name)
     extraction.extract_timetables(spark, feed, output, "20161203", areas_dir=folder, verbatim=True)
     counts = extraction.extract_timetables(spark, feed, output, areas_dir=folder, verbatim=True)
-    assert_as_stated(counts, folder, "extract_timetables")
+
+    lengths = {(row["area_id"], "bus", row["route_id"]): [] for row in read_rows(folder, "area_routes")}
+    lengths |= {(row["area_id"], "rail", "station"): [] for row in read_rows(folder, "areas")}
+    for entry in records(folder, "extracted_entries"):
+        lengths[entry.area_id, entry.network, entry.selection].append(len(entry.stops))
+    assert_same_rows(counts, [(*timetable, len(stops), sum(stops)) for timetable, stops in lengths.items()])
 
 
 def test_a_large_timetable_spans_several_arrays(spark, odd_folder, tmp_path):

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.plan_checks import physical_plan
 from tests.support import assert_same_rows, session_with, shared_tables
-from tripweave.operators import ordering
-from tripweave.operators.joins import SALTS, interval_join, join_first_after, lookup_join
-from tripweave.operators.sizing import MAX_GROUP_ROWS_SETTING, has_large_groups
 from tripweave.plans import schedule, service, tracing
+from tripweave.scaling import ordering
+from tripweave.scaling.joins import SALTS, interval_join, join_first_after, lookup_join
+from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING, has_large_groups
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"}
 

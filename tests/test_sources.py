@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows
-from tripweave.sources import filesystem
+from tripweave import filesystem
+from tripweave.scaling.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tripweave.sources.keyed_table import KeyedTable
-from tripweave.sources.scratch import materialize, shared_folder
 from tripweave.sources.tables import open_tables, read_feed
 from tripweave.sources.timetable_json import read_timetable
 from tripweave.sources.versions import current_version, publish, published_versions
@@ -72,6 +72,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    after = scratch_folder(spark)
+    assert [filesystem.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

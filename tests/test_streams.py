@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_as_stated, assert_same_rows, read_rows, stated
+from tripweave import filesystem
 from tripweave.plans import streams
-from tripweave.sources.keyed_table import KeyedTable
 from tripweave.sources.tables import stream_table
 from tripweave.streaming import feed, uploads
 
@@ -38,29 +38,37 @@ def deliveries(folder, streamed, pieces):
         yield str(folder)
 
 
-def fail_after_merges(monkeypatch, count):
-    merge, merges = KeyedTable.merge, itertools.count(1)
+def crash_at_commit(monkeypatch, number, *, committed):
+    """Fail just before or just after the given commit to any of a job's tables."""
+    write_manifest, commits = filesystem.write_text, itertools.count(1)
 
-    def merge_and_fail(table, *arguments, **options):
-        merge(table, *arguments, **options)
-        if next(merges) == count:
+    def write_or_fail(*arguments):
+        crashes = next(commits) == number
+        if committed or not crashes:
+            write_manifest(*arguments)
+        if crashes:
             raise OSError("simulated crash")
 
-    monkeypatch.setattr(KeyedTable, "merge", merge_and_fail)
+    monkeypatch.setattr(filesystem, "write_text", write_or_fail)
 
 
 @pytest.mark.parametrize(
-    ("name", "merges_before_crash"),
-    [*((name, 1) for name in STREAMED_TABLES), ("stream_trip_changes", 2), ("stream_timetable_uploads", 2)],
+    ("name", "commit", "committed"),
+    [
+        *((name, 1, True) for name in STREAMED_TABLES),
+        ("stream_trip_changes", 2, True),
+        ("stream_timetable_uploads", 2, True),
+        ("stream_vehicle_positions", 1, False),
+    ],
 )
 def test_restarts_and_replays_lose_and_double_nothing(
-    spark, odd_folder, tmp_path, monkeypatch, name, merges_before_crash
+    spark, odd_folder, tmp_path, monkeypatch, name, commit, committed
 ):
     job, output = getattr(streams, name), str(tmp_path / "output")
     arriving = deliveries(tmp_path / "input", STREAMED_TABLES[name], pieces=3)
     job(spark, next(arriving), output)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        fail_after_merges(patch, merges_before_crash)
+        crash_at_commit(patch, commit, committed=committed)
         job(spark, next(arriving), output)
     assert_as_stated(job(spark, next(arriving), output), odd_folder, name)
 

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows
 from tripweave import cli
 from tripweave.operators import axes, positions, timetables, trajectories
 from tripweave.plans import extraction, tracing
-from tripweave.plans.inputs import area_entries
+from tripweave.plans.steps import area_entries
 from tripweave.sources.tables import open_tables
 from tripweave.sources.timetable_json import read_timetable
 from tripweave.sources.versions import current_version

@@ -1,5 +1,7 @@
 """Folder listings and small metadata files on whichever file system Spark is set up to reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -51,9 +53,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that lasts until the application ends. An existing path is refused."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a new folder that lasts until the application ends, and give a way to remove it sooner.
+
+    An existing path is refused, so nothing but a folder made here is ever removed.
+    """
     filesystem, target = _resolve(spark, path)
     if filesystem.exists(target) or not filesystem.mkdirs(target):
         raise OSError(f"could not make a new folder at {path}")
     filesystem.deleteOnExit(target)
+
+    def remove() -> None:
+        filesystem.delete(target, True)
+        filesystem.cancelDeleteOnExit(target)
+
+    return remove

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.geometry import distance_m
-from tripweave.functions.names import match_key
 from tripweave.models.holdout import is_held_out
-from tripweave.operators.joins import lookup_join, with_suffix
-from tripweave.operators.stops import stop_locations, stop_names
+from tripweave.operators.stops import stop_locations, stop_match_keys
 from tripweave.operators.timetables import winning_aliases
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import lookup_join, with_suffix
+from tripweave.scaling.scratch import materialize
 
 ALIAS_LIST = ("area_id", "network")
 STOPS_PER_TILE = 500
@@ -33,9 +32,8 @@ def _pairs_within_lists(listed: DataFrame, stops_per_tile: int) -> DataFrame:
 
 def pair_examples(stop_aliases: DataFrame, stops: DataFrame, stops_per_tile: int = STOPS_PER_TILE) -> DataFrame:
     """Every two located ids of an area and network: whether they are the ``same_stop``, and the ``evidence``."""
-    names = stop_names(stops).select("stop_id", match_key("stop").alias("key"))
     listed = lookup_join(winning_aliases(stop_aliases), stop_locations(stops), ["stop_id"])
-    listed = lookup_join(listed, names, ["stop_id"], "left").fillna({"key": ""})
+    listed = lookup_join(listed, stop_match_keys(stops), ["stop_id"], "left").fillna({"key": ""})
 
     longer = F.greatest(F.length("key_a"), F.length("key_b"))
     named = (F.col("key_a") != "") & (F.col("key_b") != "")

@@ -10,8 +10,8 @@ from tripweave.functions.geometry import distance_m
 from tripweave.models.holdout import is_held_out
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import Calls
-from tripweave.operators.service_totals import route_details
-from tripweave.sources.scratch import materialize
+from tripweave.operators.routes import route_details
+from tripweave.scaling.scratch import materialize
 
 FEATURES = (
     "typical_m",
@@ -57,7 +57,7 @@ def route_examples(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, ro
     served = route_trips.join(distinct_trips(stop_times), "trip_id", "left_semi").select("route_id").distinct()
     return (
         served.join(schedules, "route_id", "left")
-        .join(route_details(routes).drop("agency_id"), "route_id", "left")
+        .join(route_details(routes).select("route_id", "route_type"), "route_id", "left")
         .fillna(UNKNOWN_FEATURE, list(FEATURES))
         .withColumn("held_out", is_held_out("route_id"))
     )

@@ -9,9 +9,9 @@ from tripweave.functions.clock import HOUR_S, SERVICE_DAY_LIMIT_S, whole_periods
 from tripweave.functions.geometry import distance_m
 from tripweave.models.holdout import is_held_out
 from tripweave.operators.calls import Calls
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.service_totals import route_details, trip_routes
-from tripweave.sources.scratch import materialize
+from tripweave.operators.routes import route_details, trip_routes
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
 
 # GTFS route types with a curve of their own: tram, metro, rail, bus and ferry.
 MODES = ("0", "1", "2", "3", "4")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import HOUR_S, whole_periods
 from tripweave.operators.calls import Calls
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.scratch import materialize
 
 
 def stop_profiles(calls: Calls) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.scales import scale_slot, slot_of
-from tripweave.operators.joins import lookup_join
 from tripweave.operators.timetables import BUS, RAIL
+from tripweave.scaling.joins import lookup_join
 
 # Sizes of the drawings, in pixels.
 MAP_EXTENT = 500

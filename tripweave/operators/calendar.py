@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import parse_date, service_day
-from tripweave.operators.joins import lookup_join
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
 
 REMOVED = "2"
 

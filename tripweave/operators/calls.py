@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import is_integer, is_time, seconds_of_checked_time
-from tripweave.operators import ordering
 from tripweave.operators.calendar import trip_ids
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.sizing import has_large_groups
 from tripweave.operators.stops import stop_locations, with_place
+from tripweave.scaling import ordering
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.sizing import has_large_groups
 
 CALL_ORDER = ("stop_sequence", "time_s", "stop_id")
 

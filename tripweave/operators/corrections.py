@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import parse_integer
-from tripweave.operators import ordering
+from tripweave.scaling import ordering
 
 UPSERT, DELETE = "upsert", "delete"
 CALL_KEYS = ("trip_id", "stop_sequence")

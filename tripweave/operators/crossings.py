@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import whole_periods
 from tripweave.operators.axes import locate_stops, with_area
 from tripweave.operators.calls import trip_segments
-from tripweave.operators.joins import BUCKET_S, with_suffix
 from tripweave.operators.published import PUBLISHED_KEYS
 from tripweave.operators.timetables import timed_events
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import BUCKET_S, with_suffix
+from tripweave.scaling.scratch import materialize
 
 DRAWING = ("area_id", "network")
 LINE = ("from_s", "to_s", "from_slot", "to_slot")

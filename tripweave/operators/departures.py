@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import DAY_S, HOUR_S, SERVICE_DAY_LIMIT_S, clock_label, whole_periods
 from tripweave.functions.parsing import service_day
-from tripweave.operators import ordering
 from tripweave.operators.calendar import trip_dates
 from tripweave.operators.calls import Calls
+from tripweave.scaling import ordering
 
 BUNCHED_BELOW_S = 120
 BOARD_SLICE_S = 60

@@ -1,4 +1,4 @@
-"""Finding what is wrong with a feed and its hand-kept aliases before it is drawn."""
+"""Finding what is wrong with a feed before it is drawn."""
 
 from functools import reduce
 
@@ -6,26 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import parse_integer, parse_time
-from tripweave.functions.scales import slot_of
-from tripweave.operators import ordering
-from tripweave.operators.axes import with_area
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import distinct_per_trip, has_oversized_trips
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.sizing import has_large_groups
-from tripweave.operators.timetables import ALIAS_KEYS, BUS, RAIL, winning_aliases
+from tripweave.scaling import ordering
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.sizing import has_large_groups
 
 OK = "ok"
 RAW_CALL = ("trip_id", "stop_sequence", "stop_id", "departure_time")
 
 
-def _with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str, *spread_by: str) -> DataFrame:
+def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str, *spread_by: str) -> DataFrame:
     """Add ``flag``: whether ``table`` holds the row's ``key``."""
     present = table.select(key).dropna().distinct().withColumn(flag, F.lit(True))
     return lookup_join(rows, present, [key], "left", spread_by=spread_by).fillna({flag: False})
 
 
-def _each_that_applies(**problems: Column) -> Column:
+def each_that_applies(**problems: Column) -> Column:
     """One row per named condition that holds."""
     return F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items()))))
 
@@ -36,11 +33,11 @@ def validate_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFram
     The status is the first check that the call fails, or ``OK``. Calls that pass on their own but share
     a place in their trip are all in ``conflict``, so trip and ``seq`` identify an accepted call.
     """
-    rows = _with_presence(stop_times.select(*RAW_CALL), stops, "stop_id", "known_stop", "trip_id")
+    rows = with_presence(stop_times.select(*RAW_CALL), stops, "stop_id", "known_stop", "trip_id")
     copies = F.count("*").alias("copies")
     split = has_large_groups(stop_times, ["trip_id"])
     if split:
-        calls = _with_presence(rows.groupBy(*rows.columns).agg(copies), trips, "trip_id", "known_trip")
+        calls = with_presence(rows.groupBy(*rows.columns).agg(copies), trips, "trip_id", "known_trip")
     else:
         # One shuffle by trip serves the count, the join and the window.
         known = distinct_trips(trips).withColumn("known_trip", F.lit(True))
@@ -101,7 +98,7 @@ def integrity_problems(
             problems[unmatched] = value.isNotNull() & F.col("match").isNull()
         return counts.select(
             F.lit(field).alias("field"),
-            _each_that_applies(**problems).alias("problem"),
+            each_that_applies(**problems).alias("problem"),
             F.coalesce(value, F.lit("")).alias("value"),
             "row_count",
         )
@@ -154,23 +151,3 @@ def trip_time_faults(stop_times: DataFrame) -> DataFrame:
     }
     counts = ordered.groupBy("trip_id").agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
     return counts.where(F.greatest(*faults) > 0)
-
-
-def alias_problems(stop_aliases: DataFrame, areas: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """One row per alias and ``problem`` that would drop its stop from a drawing or misplace it."""
-    aliases = stop_aliases.where(F.col("network").isin(BUS, RAIL))
-    winners = winning_aliases(aliases).withColumnsRenamed({"alias_id": "winner_id", "stop": "winner"})
-    rows = lookup_join(aliases, winners, ALIAS_KEYS)
-    rows = _with_presence(rows, stops, "stop_id", "known")
-    rows = _with_presence(rows, stop_times, "stop_id", "served")
-    beaten = F.col("alias_id") != F.col("winner_id")
-    problem = _each_that_applies(
-        unknown_stop=~F.col("known"),
-        never_served=~F.col("served"),
-        off_axis=slot_of("stop", "axis").isNull(),
-        repeated=beaten & (F.col("stop") == F.col("winner")),
-        shadowed=beaten & (F.col("stop") != F.col("winner")),
-    )
-    return with_area(rows, areas, "left", spread_by="alias_id").select(
-        "alias_id", problem.alias("problem"), "area_id", "network", "stop", "stop_id"
-    )

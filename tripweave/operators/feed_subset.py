@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.calendar import trip_ids
-from tripweave.operators.joins import lookup_join
 from tripweave.operators.timetables import station_stops
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
 from tripweave.sources.tables import Tables
 
 

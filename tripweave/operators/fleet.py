@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators import ordering
 from tripweave.operators.stops import with_place
+from tripweave.scaling import ordering
 
 TURNAROUND_S = 300
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import clock_label
-from tripweave.operators import ordering
-from tripweave.operators.joins import lookup_join
 from tripweave.operators.positions import axis_segments, map_layouts, vehicle_positions, with_map_xy
 from tripweave.operators.published import PUBLISHED_KEYS
-from tripweave.operators.sizing import has_large_groups
 from tripweave.operators.trajectories import trip_paths
-from tripweave.sources.scratch import materialize
+from tripweave.scaling import ordering
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import has_large_groups
 
 ENTER, EXIT = "enter", "exit"
 PROBE_ORDER = ("sent_at", "probe_id")

@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.sizing import max_group_rows
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import max_group_rows
 
 WAVES_PER_JOB = 5
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators import graphs, ordering
+from tripweave.operators import graphs
 from tripweave.operators.calls import Calls
-from tripweave.sources.scratch import materialize
+from tripweave.scaling import ordering
+from tripweave.scaling.scratch import materialize
 
 
 def _moves(calls: Calls, column: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import service_day
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.sizing import use_all_cores
 from tripweave.operators.timetables import nest_timetable
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.sizing import use_all_cores
 
 FILE_NAMES = ("calendar_dates.txt", "trips.txt", "stops.txt", "stop_times.txt")
 RECORD_COLUMNS = (

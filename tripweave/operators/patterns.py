@@ -1,26 +1,33 @@
 """What trips have in common: stopping patterns, shared stretches, twins and the rides they offer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.digests import set_digest
-from tripweave.operators import ordering
 from tripweave.operators.calendar import service_dates
 from tripweave.operators.calls import Calls
-from tripweave.operators.joins import lookup_join
-from tripweave.sources.scratch import materialize
+from tripweave.scaling import ordering
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import shuffle_partitions
 
+BOARDINGS_PER_BLOCK = 128
 
-def stopping_patterns(calls: Calls, route_trips: DataFrame, *, split_routes: bool) -> DataFrame:
-    """Each route's sequences of stops, ranked by how many of its trips follow them."""
+
+def route_patterns(calls: Calls, route_trips: DataFrame) -> DataFrame:
+    """One row per route and sequence of ``stop_ids``, with its number of ``trips`` and an ``example_trip``."""
     sequences = calls.lists().select("trip_id", F.col("calls.stop_id").alias("stop_ids"))
-    patterns = (
+    return (
         sequences.join(route_trips, "trip_id")
         .groupBy("route_id", "stop_ids")
         .agg(F.count("*").alias("trips"), F.min("trip_id").alias("example_trip"))
     )
+
+
+def stopping_patterns(calls: Calls, route_trips: DataFrame, *, split_routes: bool) -> DataFrame:
+    """Each route's sequences of stops, ranked by how many of its trips follow them."""
     ranked = ordering.in_order(
-        patterns.withColumn("rarity", -F.col("trips")),
+        route_patterns(calls, route_trips).withColumn("rarity", -F.col("trips")),
         ["route_id"],
         ["rarity", "example_trip"],
         split=split_routes,
@@ -76,17 +83,13 @@ def shared_corridors(calls: Calls, route_trips: DataFrame, stops: DataFrame) ->
     )
 
 
-def direct_travel_times(calls: Calls) -> DataFrame:
-    """Per ordered pair of stops on a common trip: how many trips link them, how fast and from when to when.
-
-    Trips that differ only in their start time are folded into one profile before its rides are listed.
-    """
+def _running_profiles(calls: Calls) -> DataFrame:
+    """Fold the trips that differ only in their start: the ``profile``, its ``trips`` and their extreme starts."""
     start_s = F.col("calls")[0]["time_s"]
     relative = F.transform(
         "calls", lambda call: F.struct(call["stop_id"].alias("stop"), (call["time_s"] - start_s).alias("offset_s"))
     )
-    profile = ["profile_id", "trips", "first_s", "last_s"]
-    profiles = (
+    return (
         calls.lists()
         .where(F.size("calls") > 1)
         .groupBy(relative.alias("profile"))
@@ -97,15 +100,32 @@ def direct_travel_times(calls: Calls) -> DataFrame:
             F.max(start_s).alias("last_s"),
         )
     )
+
+
+def direct_travel_times(calls: Calls) -> DataFrame:
+    """Per ordered pair of stops on a common trip: how many trips link them, how fast and from when to when.
+
+    The result is itself a table of pairs, but they are listed once per running profile rather than per
+    trip, and reduced before they are shuffled. An oversized trip's boardings are dealt over many tasks.
+    """
+    last_boarding = F.size("profile") - 1
+    blocks = (
+        _running_profiles(calls)
+        .withColumn("block", F.explode(F.sequence(F.lit(1), last_boarding, F.lit(BOARDINGS_PER_BLOCK))))
+        .repartition(shuffle_partitions(calls.rows.sparkSession), "profile_id", *(["block"] if calls.split else []))
+    )
+    boardings = F.sequence("block", F.least(F.col("block") + BOARDINGS_PER_BLOCK - 1, last_boarding))
     rides = (
-        profiles.select("*", F.posexplode("profile").alias("index", "board"))
-        .select(*profile, "board", F.explode(F.slice("profile", F.col("index") + 2, F.size("profile"))).alias("alight"))
-        .select(
-            *profile,
-            F.col("board.stop").alias("from_stop"),
-            F.col("alight.stop").alias("to_stop"),
-            F.col("board.offset_s").alias("offset_s"),
-            (F.col("alight.offset_s") - F.col("board.offset_s")).alias("ride_s"),
+        blocks.withColumn("seq", F.explode(boardings))
+        .withColumn("board", F.element_at("profile", F.col("seq")))
+        .withColumn("alight", F.explode(F.slice("profile", F.col("seq") + 1, F.size("profile"))))
+        .withColumns(
+            {
+                "from_stop": F.col("board.stop"),
+                "to_stop": F.col("alight.stop"),
+                "offset_s": F.col("board.offset_s"),
+                "ride_s": F.col("alight.offset_s") - F.col("board.offset_s"),
+            }
         )
         .where((F.col("from_stop") != F.col("to_stop")) & (F.col("ride_s") >= 0))
     )
@@ -128,8 +148,13 @@ def direct_reach(calls: Calls, precision_bits: int = 14) -> DataFrame:
     A HyperLogLog sketch grows backwards along every pattern and the sketches are merged per stop, so
     no pairs of stops are listed. Each sketch holds the stop itself, which is subtracted at the end.
     """
-    rest = Window.partitionBy("pattern_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, 0)
-    onward = calls.patterns("stop_id").withColumn("sketch", F.hll_sketch_agg("stop_id", precision_bits).over(rest))
+    onward = ordering.in_order(
+        calls.patterns("stop_id").withColumn("from_end", -F.col("seq")),
+        ["pattern_id"],
+        ["from_end"],
+        split=calls.split,
+        sketch=ordering.running_sketch("stop_id", precision_bits),
+    )
     leaving = onward.where(F.col("stop_id") != F.col("next_stop_id"))
     others = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
     return leaving.groupBy("stop_id").agg(F.greatest(others, F.lit(1)).alias("reach"))

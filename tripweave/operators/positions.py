@@ -13,8 +13,8 @@ from tripweave.functions.clock import TEN_MINUTE_GRID, TimeGrid, clock_label
 from tripweave.functions.scales import interpolate, scale_slot, slot_of
 from tripweave.operators.axes import MAP_EXTENT, by_network, locate_stops
 from tripweave.operators.calls import Calls, trip_segments
-from tripweave.operators.joins import interval_join
 from tripweave.operators.timetables import timed_events
+from tripweave.scaling.joins import interval_join
 
 # Direction labels: of a trip that starts at its network's origin, and of any other trip.
 BUS_FROM_HUB, BUS_OTHER = "E", "W"

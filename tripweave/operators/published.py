@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.axes import with_area
-from tripweave.operators.sizing import use_all_cores
 from tripweave.operators.timetables import BUS, RAIL
-from tripweave.sources.schemas import ENTRY_TYPE
+from tripweave.scaling.sizing import use_all_cores
+from tripweave.schemas import ENTRY_TYPE
 
 PUBLISHED_KEYS = ("file_id", "entry_no")
 

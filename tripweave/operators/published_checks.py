@@ -15,8 +15,8 @@ from tripweave.operators.positions import (
     with_direction,
 )
 from tripweave.operators.published import PUBLISHED_KEYS, parse_bodies
-from tripweave.operators.sizing import use_all_cores
 from tripweave.operators.timetables import timed_events
+from tripweave.scaling.sizing import use_all_cores
 
 
 def file_reports(files: DataFrame, areas: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import SERVICE_DAY_LIMIT_S
 from tripweave.operators.calls import Calls
-from tripweave.operators.joins import lookup_join
 from tripweave.operators.stops import with_place
 from tripweave.operators.timetables import station_stops
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
 
 # Longer trips are ridden in several pieces, which bounds every window. Changing is free, so that can
 # cost a pass but never alters a result.

@@ -4,20 +4,25 @@ The statistics are exact, yet taken from histograms of whole seconds, so the bus
 brings no more rows to a task than a quiet one can.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.functions.clock import SERVICE_DAY_LIMIT_S
+from tripweave.functions.geometry import distance_m
 from tripweave.operators.calls import Calls
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.ordering import top_rows
-from tripweave.sources.scratch import materialize
+from tripweave.operators.routes import route_details
+from tripweave.operators.stops import stop_locations
+from tripweave.scaling.joins import lookup_join
 
 PAIR = ("from_stop", "to_stop")
 TIMES = ("from_s", "to_s")
 
+# The highest believable average speed in km/h, by GTFS route type: tram, metro, rail, bus and ferry.
+SPEED_LIMITS_KMH = {"0": 80, "1": 120, "2": 350, "3": 130, "4": 80}
+KMH_PER_METRE_A_SECOND = 3.6
+
+# Timetables are often given in whole minutes, so a run may really be this much longer.
+TIMING_SLACK_S = 60
+
 
 def stop_hops(calls: Calls) -> DataFrame:
     """Every hop of a trip with its stops, its times and ``run_s``, which is negative if times go back."""
@@ -66,87 +71,31 @@ def run_time_outliers(hops: DataFrame, min_hops: int = 5, min_excess_s: int = 12
     return flagged.select("trip_id", "segment_no", *PAIR, "run_s", "median_s")
 
 
-def _count_nested(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and distinct ``from_s`` and ``to_s``, how many of the key's hops lie strictly inside.
+def segment_speeds(calls: Calls, route_trips: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per route and pair of located stops, its straight-line ``mean_kmh`` and how many hops are ``too_fast``.
 
-    No pairs are formed. One end is below another exactly if, at the highest bit in which they differ,
-    it has a 0. So for each bit, hops that agree above it form a group, in which a running sum from the
-    latest start counts the 0s for the 1s; each window has at most one row per second. A hop takes part
-    only in the few bits at which ``best_later_s`` or ``worst_earlier_s`` shows that it can matter.
+    If all hops beat the limit of the route's mode, a stop is probably misplaced or the route's type is
+    wrong; if few do, their times are. A route of unknown mode gets the highest limit.
     """
+    hops = calls.join_trips(stop_hops(calls).where(F.col("run_s") >= 0), route_trips)
+    runs = hops.groupBy("route_id", *PAIR, "run_s").count()
+    for end in PAIR:
+        runs = lookup_join(runs, stop_locations(stops).toDF(end, f"{end}_at"), [end])
+    runs = lookup_join(runs, route_details(routes), ["route_id"], "left", spread_by=PAIR)
 
-    def leading_bits(column: str) -> Column:
-        return F.call_function("shiftright", F.col(column), F.col("bit"))
-
-    end = leading_bits("to_s")
-    may_be_passed, may_pass = leading_bits("best_later_s") < end, end < leading_bits("worst_earlier_s")
-    matters = F.when(F.col("is_set"), may_be_passed).otherwise(may_pass)
-    digits = (
-        hops.groupBy(*keys, *TIMES, "best_later_s", "worst_earlier_s")
-        .count()
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(SERVICE_DAY_LIMIT_S.bit_length() - 1))))
-        .withColumns({"above": F.shiftright(end, 1), "is_set": end.bitwiseAND(1) == 1})
-        .where(matters)
-    )
-    group = [*keys, "bit", "above"]
-    starts = digits.groupBy(*group, "from_s").agg(
-        F.sum(F.when(~F.col("is_set"), F.col("count"))).alias("lower"),
-        F.collect_list(F.when(F.col("is_set"), F.col("to_s"))).alias("higher_ends"),
-    )
-    later = Window.partitionBy(*group).orderBy(F.desc("from_s")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        starts.withColumn("nested", F.sum("lower").over(later))
-        .where(F.col("nested").isNotNull())
-        .withColumn("to_s", F.explode("higher_ends"))
-        .groupBy(*keys, *TIMES)
-        .agg(F.sum("nested").alias("nested"))
-    )
-
-
-def overtakings(hops: DataFrame) -> DataFrame:
-    """The hops that other trips overtake between the same stops: how many do, and the most time saved."""
-    forward = hops.where(F.col("run_s") >= 0).drop("run_s")
-
-    # Overtaking is rare, so first find the start times that take part in it at all.
-    starts = forward.groupBy(*PAIR, "from_s").agg(F.min("to_s").alias("soonest_s"), F.max("to_s").alias("latest_s"))
-    others = Window.partitionBy(*PAIR).rowsBetween(Window.unboundedPreceding, -1)
-    contested = (
-        starts.withColumn("best_later_s", F.min("soonest_s").over(others.orderBy(F.desc("from_s"))))
-        .withColumn("worst_earlier_s", F.max("latest_s").over(others.orderBy("from_s")))
-        .where((F.col("best_later_s") < F.col("latest_s")) | (F.col("soonest_s") < F.col("worst_earlier_s")))
-        .select(*PAIR, "from_s", "best_later_s", "worst_earlier_s")
-    )
-    involved = materialize(lookup_join(forward, contested, [*PAIR, "from_s"], spread_by=["trip_id"]))
-
-    overtaken = involved.where(F.col("best_later_s") < F.col("to_s"))
-    by_any = _count_nested(involved, PAIR)
-    # A circular trip whose times go back can seem to overtake itself.
-    lap = ["trip_id", *PAIR]
-    circling = involved.groupBy(*lap).count().where(F.col("count") > 1)
-    by_itself = _count_nested(lookup_join(involved, circling, lap, "left_semi"), lap).withColumnRenamed("nested", "own")
-    counted = (
-        lookup_join(overtaken, by_any, [*PAIR, *TIMES])
-        .join(by_itself, [*lap, *TIMES], "left")
-        .withColumn("overtakers", F.col("nested") - F.coalesce("own", F.lit(0)))
-        .where(F.col("overtakers") > 0)
-    )
-    rivals = lookup_join(counted, _soonest_later_ends(involved), [*PAIR, "from_s"])
-    rival_s = F.when(F.col("best.trip_id") == F.col("trip_id"), F.col("second_s")).otherwise(F.col("best.to_s"))
-    saved_s = (F.col("to_s") - rival_s).alias("saved_s")
-    return rivals.select("trip_id", "segment_no", *PAIR, *TIMES, "overtakers", saved_s)
-
+    limits = F.map_from_arrays(F.lit(list(SPEED_LIMITS_KMH)), F.lit(list(SPEED_LIMITS_KMH.values())))
+    limit_kmh = F.coalesce(limits[F.col("route_type")], F.lit(max(SPEED_LIMITS_KMH.values())))
 
-def _soonest_later_ends(hops: DataFrame) -> DataFrame:
-    """Per pair and start, the ``best`` end among later starts, and ``second_s``, that of any other trip."""
-    ends = hops.groupBy(*PAIR, "from_s", "trip_id").agg(F.min("to_s").alias("to_s"))
-    leaders = top_rows(ends, [*PAIR, "from_s"], ["to_s", "trip_id"], 2)
-    seen = Window.partitionBy(*PAIR).orderBy(F.desc("from_s"), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    def kmh(seconds: Column) -> Column:
+        return F.try_divide(KMH_PER_METRE_A_SECOND * F.col("distance_m"), seconds)
 
-    # Whenever an end meets the best so far of another trip, the later of the two is a runner-up.
-    runner_up_s = F.when(F.col("best.trip_id") != F.col("trip_id"), F.greatest("best.to_s", "to_s"))
+    too_fast = kmh(F.col("run_s") + TIMING_SLACK_S) > limit_kmh
     return (
-        leaders.withColumn("best", F.min(F.struct("to_s", "trip_id")).over(seen))
-        .withColumn("second_s", F.min(runner_up_s).over(seen))
-        .where(F.col("rank") == 1)
-        .select(*PAIR, "from_s", "best", "second_s")
+        runs.withColumn("distance_m", distance_m("from_stop_at", "to_stop_at"))
+        .groupBy("route_id", *PAIR, "distance_m")
+        .agg(
+            F.sum("count").alias("hops"),
+            kmh(F.sum(F.col("run_s") * F.col("count")) / F.sum("count")).alias("mean_kmh"),
+            F.sum(F.when(too_fast, F.col("count")).otherwise(0)).alias("too_fast"),
+        )
     )

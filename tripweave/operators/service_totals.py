@@ -9,22 +9,13 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.calendar import SharedCalendars, shared_calendars
 from tripweave.operators.calls import Calls
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.ordering import top_rows
+from tripweave.operators.routes import route_details
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.ordering import top_rows
 
 UNKNOWN, ALL = "unknown", "all"
 
 
-def trip_routes(trips: DataFrame) -> DataFrame:
-    """One ``route_id`` per trip that has any: the smallest."""
-    return trips.dropna(subset=["trip_id", "route_id"]).groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
-
-
-def route_details(routes: DataFrame) -> DataFrame:
-    """One ``agency_id`` and ``route_type`` per route: the smallest of each."""
-    return routes.groupBy("route_id").agg(*(F.min(name).alias(name) for name in ("agency_id", "route_type")))
-
-
 def routed_calendars(trips: DataFrame, calendar_dates: DataFrame) -> SharedCalendars:
     """Shared calendars whose members also have their smallest ``route_id``."""
     return shared_calendars(trips, calendar_dates, ["trip_id"], F.min("route_id").alias("route_id"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.digests import set_digest
-from tripweave.operators import ordering
-from tripweave.operators.joins import lookup_join, with_suffix
-from tripweave.operators.sizing import has_large_groups
 from tripweave.operators.stops import with_place
-from tripweave.sources.scratch import materialize
+from tripweave.scaling import ordering
+from tripweave.scaling.joins import lookup_join, with_suffix
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import has_large_groups
 
 
 def route_places(stop_times: DataFrame, route_trips: DataFrame, stops: DataFrame) -> DataFrame:

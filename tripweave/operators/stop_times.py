@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import DAY_S, clock_label, whole_periods
 from tripweave.functions.parsing import parse_integer, parse_time
-from tripweave.operators import ordering
 from tripweave.operators.calls import CALL_ORDER, distinct_per_trip, has_oversized_trips
 from tripweave.operators.timetables import with_service_seconds
+from tripweave.scaling import ordering
 
 
 def order_stops(stop_times: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.geometry import parse_location
-from tripweave.operators.joins import lookup_join
+from tripweave.functions.names import match_key
+from tripweave.scaling.joins import lookup_join
 
 
 def _smallest(stops: DataFrame, value: Column, name: str) -> DataFrame:
@@ -19,6 +20,11 @@ def stop_names(stops: DataFrame) -> DataFrame:
     return _smallest(stops, F.col("stop_name"), "stop")
 
 
+def stop_match_keys(stops: DataFrame) -> DataFrame:
+    """``stop_id`` and ``key``, its name without regard to case, spacing, punctuation or Unicode form."""
+    return stop_names(stops).select("stop_id", match_key("stop").alias("key"))
+
+
 def stop_locations(stops: DataFrame) -> DataFrame:
     """``stop_id`` and its smallest valid ``location``; stops without one are left out."""
     return _smallest(stops, parse_location("stop_lat", "stop_lon"), "location")

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import parse_integer, parse_time
 from tripweave.operators.calendar import distinct_trips, trip_ids
-from tripweave.operators.joins import lookup_join
 from tripweave.operators.stops import stop_names
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
+from tripweave.schemas import TIMETABLE_KEYS
 
 BUS, RAIL = "bus", "rail"
 STATION = "station"
 
-# ``selection`` is the route id of a bus timetable, or ``STATION``.
-TIMETABLE_KEYS = ("area_id", "network", "selection")
 ENTRY_KEYS = (*TIMETABLE_KEYS, "trip_id")
 ROUTE_ENTRY_KEYS = ("area_id", "route_id", "trip_id")
 ALIAS_KEYS = ("area_id", "network", "stop_id")

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.parsing import is_time, seconds_of_checked_time
-from tripweave.functions.scales import slot_of
-from tripweave.operators.axes import LEFT, RIGHT, by_network, sectioned_axis, side_key
+from tripweave.functions.clock import HOUR_S, whole_periods
+from tripweave.functions.parsing import parse_time
+from tripweave.functions.scales import scale_slot, slot_of
+from tripweave.operators.axes import DIAGRAM_EXTENT, LEFT, RIGHT, by_network, sectioned_axis, side_key
 from tripweave.operators.timetables import BUS, drop_empty_trips, timed_events
 
 
@@ -74,18 +75,62 @@ def trajectory_points(entries: DataFrame, time_axis: TimeAxis = WHOLE_DAY) -> Da
     return with_time_coordinate(points, time_axis)
 
 
+def _side_entries(entries: DataFrame) -> DataFrame:
+    """One row per entry and ``side``, whose ``stops`` are those drawn there, with ``seq`` and ``time_s``."""
+
+    def numbered(stop: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("seq"), stop["stop"].alias("stop"), parse_time(stop["time"]).alias("time_s"))
+
+    def on_side(side: str, section: str) -> Column:
+        stops = by_network(F.col("drawn"), stops_in_section("drawn", F.col(section)))
+        return F.struct(F.lit(side).alias("side"), stops.alias("stops"))
+
+    drawn = F.filter(F.transform("stops", numbered), lambda stop: stop["stop"].isNotNull() & stop["time_s"].isNotNull())
+    prepared = entries.withColumns({"drawn": drawn, "diagram_axis": sectioned_axis()}).drop("stops")
+    sides = F.array(on_side(LEFT, "left_stops"), on_side(RIGHT, "right_stops"))
+    return drop_empty_trips(prepared.select("*", F.inline(sides)))
+
+
+def _x(stop: Column) -> Column:
+    return slot_of(diagram_key(stop["stop"]), "diagram_axis").cast("double")
+
+
 def trip_paths(entries: DataFrame, time_axis: TimeAxis = WHOLE_DAY) -> DataFrame:
     """One row per entry and ``side`` that it has a stop on, with its ``points`` in timetable order."""
+    points = F.transform("stops", lambda stop: F.struct(_x(stop).alias("x"), time_axis.y(stop["time_s"]).alias("y")))
+    return _side_entries(entries).withColumn("points", points)
+
+
+def line_tiles(
+    entries: DataFrame, tile_s: int = HOUR_S, time_axis: TimeAxis = WHOLE_DAY, width: float = DIAGRAM_EXTENT
+) -> DataFrame:
+    """The visible parts of all lines as straight pieces ``x1``, ``y1``, ``x2``, ``y2`` in pixels.
+
+    Pieces are clipped to the window and cut where one ``tile`` of ``tile_s`` seconds meets the next, so
+    a viewer can fetch just what is on screen. A piece that ends at a stop off the axis is not drawn.
+    """
+    pieces = (
+        _side_entries(entries)
+        .select("*", F.posexplode("stops").alias("index", "here"))
+        .withColumn("next", F.get("stops", F.col("index") + 1))
+        .withColumns({"from_x": _x(F.col("here")), "to_x": _x(F.col("next")), "seq": F.col("here.seq")})
+        .dropna(subset=["from_x", "to_x"])
+    )
+    from_s, to_s = F.col("here.time_s"), F.col("next.time_s")
+    first_s = F.greatest(F.least(from_s, to_s), F.lit(time_axis.start_s))
+    last_s = F.least(F.greatest(from_s, to_s), F.lit(time_axis.end_s))
 
-    def point(stop: Column) -> Column:
-        x = slot_of(diagram_key(stop["stop"]), "diagram_axis").cast("double")
-        return F.struct(x.alias("x"), time_axis.y(seconds_of_checked_time(stop["time"])).alias("y"))
+    def tile_of(seconds: Column) -> Column:
+        return whole_periods(F.least(seconds, F.lit(time_axis.end_s - 1)) - time_axis.start_s, tile_s)
 
-    drawable = F.filter("stops", lambda stop: stop["stop"].isNotNull() & is_time(stop["time"]))
-    section = F.when(F.col("side") == LEFT, F.col("left_stops")).otherwise(F.col("right_stops"))
-    sides = (
-        entries.withColumns({"stops": drawable, "diagram_axis": sectioned_axis()})
-        .withColumn("side", F.explode(mirror_sides()))
-        .withColumn("stops", by_network(F.col("stops"), stops_in_section("stops", section)))
-    )
-    return drop_empty_trips(sides).withColumn("points", F.transform("stops", point))
+    visible = (first_s < last_s) | ((from_s == to_s) & (first_s == last_s))
+    tiles = F.when(visible, F.sequence(tile_of(first_s), tile_of(F.greatest(first_s, last_s - 1))))
+    top_s = time_axis.start_s + F.col("tile") * tile_s
+
+    def corner(name: str, seconds: Column, if_level: float) -> dict[str, Column]:
+        at_s = F.least(F.greatest(seconds, top_s), top_s + tile_s, F.lit(time_axis.end_s))
+        progress = F.coalesce(F.try_divide(at_s - from_s, to_s - from_s), F.lit(if_level))
+        slot = F.col("from_x") + progress * (F.col("to_x") - F.col("from_x"))
+        return {f"x{name}": scale_slot(slot, F.size("diagram_axis"), width), f"y{name}": time_axis.y(at_s)}
+
+    return pieces.withColumn("tile", F.explode(tiles)).withColumns(corner("1", from_s, 0.0) | corner("2", to_s, 1.0))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripweave.functions.clock import HOUR_S
 from tripweave.operators import axes, crossings, frames, positions, timetables, trajectories
 from tripweave.operators.published import PUBLISHED_KEYS, published_entries
 from tripweave.operators.timetables import ENTRY_KEYS
-from tripweave.plans.inputs import DEFAULT_DATE, area_entries, calls_on, output_folder, viewer_entries, viewer_segments
+from tripweave.plans.steps import DEFAULT_DATE, area_entries, calls_on, stored_as_lines, viewer_entries, viewer_segments
 from tripweave.sources.tables import open_tables
-from tripweave.sources.timetable_json import read_timetable_lines, write_timetable_lines
 
 _TRIP = ("area_id", "network", "type", "trip_id")
 
@@ -22,10 +22,8 @@ def load_timetables(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert published JSON arrays to JSON Lines, bus and rail apart, leaving out entries without stops."""
     entries = timetables.drop_empty_trips(published_entries(open_tables(spark, data_dir).timetable_files))
-    folder = output_folder(spark, output_dir)
     lines = entries.select(*PUBLISHED_KEYS, *_TRIP, "stops")
-    write_timetable_lines(lines, folder, ["network", *PUBLISHED_KEYS], sharded=False)
-    return read_timetable_lines(spark, folder)
+    return stored_as_lines(lines, output_dir, "network", *PUBLISHED_KEYS, sharded=False)
 
 
 def area_axes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +67,13 @@ def trajectory_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.select(*PUBLISHED_KEYS, "side", *_TRIP, "points")
 
 
+def diagram_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None, tile_s: int = HOUR_S) -> DataFrame:
+    """Clip the diagram's lines to its window and store them by area and hour, for a viewer that scrolls."""
+    pieces = trajectories.line_tiles(viewer_entries(open_tables(spark, data_dir)), tile_s)
+    tiles = pieces.select("area_id", "tile", *PUBLISHED_KEYS, "side", "seq", *_TRIP[1:], "x1", "y1", "x2", "y2")
+    return stored_as_lines(tiles, output_dir, "area_id", "tile")
+
+
 def trajectory_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where and when two published trips meet or overtake between stops."""
     return crossings.trajectory_crossings(crossings.drawn_segments(viewer_entries(open_tables(spark, data_dir))))

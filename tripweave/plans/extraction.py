@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tripweave.functions.parsing import service_day
 from tripweave.operators import calendar, corrections, operator_feeds, timetables
 from tripweave.operators.feed_subset import area_feed
-from tripweave.operators.timetables import ROUTE_ENTRY_KEYS, TIMETABLE_KEYS
-from tripweave.plans.inputs import DEFAULT_DATE, extracted_entries, output_folder, trips_on
+from tripweave.operators.timetables import ROUTE_ENTRY_KEYS
+from tripweave.plans.steps import DEFAULT_DATE, extracted_entries, output_folder, stored_as_lines, trips_on
+from tripweave.scaling.scratch import materialize
+from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
 from tripweave.sources.dated_table import DatedTable
 from tripweave.sources.feed_csv import read_feed_table, write_feed_table
 from tripweave.sources.keyed_table import KeyedTable
-from tripweave.sources.schemas import FEED_COLUMNS, ROUTE_ENTRIES
-from tripweave.sources.scratch import materialize
 from tripweave.sources.tables import open_tables, read_feed
 from tripweave.sources.versions import publish
 
@@ -26,12 +26,6 @@ STORED_CALLS = (
 )
 
 
-def _stored_as_lines(entries: DataFrame, output_dir: str | None, *by: str) -> DataFrame:
-    folder = output_folder(entries.sparkSession, output_dir)
-    timetable_json.write_timetable_lines(entries, folder, by)
-    return timetable_json.read_timetable_lines(entries.sparkSession, folder)
-
-
 def extract_timetables(
     spark: SparkSession,
     feed_dir: str,
@@ -70,7 +64,7 @@ def route_timetable(
     tables = open_tables(spark, data_dir)
     trips = trips_on(tables, date)
     entries = timetables.route_timetable(trips, tables.stop_times, tables.area_routes, tables.stop_aliases)
-    return _stored_as_lines(entries, output_dir, "area_id", "route_id")
+    return stored_as_lines(entries, output_dir, "area_id", "route_id")
 
 
 def station_timetable(
@@ -83,7 +77,7 @@ def station_timetable(
     tables = open_tables(spark, data_dir)
     trips = trips_on(tables, date)
     entries = timetables.station_timetable(trips, tables.stop_times, tables.areas, tables.stop_aliases)
-    return _stored_as_lines(entries, output_dir, "area_id")
+    return stored_as_lines(entries, output_dir, "area_id")
 
 
 def network_timetable(
@@ -92,7 +86,7 @@ def network_timetable(
     """Write the date's timetable of every route in the feed as JSON Lines, under the feed's stop names."""
     tables = open_tables(spark, data_dir)
     entries = timetables.network_timetable(trips_on(tables, date), tables.stop_times, tables.stops)
-    return _stored_as_lines(entries, output_dir, "route_id")
+    return stored_as_lines(entries, output_dir, "route_id")
 
 
 def read_operator_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +99,7 @@ def operator_feed_timetables(
 ) -> DataFrame:
     """Write the date's timetables of many operators' raw feeds, to be looked up by feed and route."""
     entries = operator_feeds.operator_timetables(open_tables(spark, data_dir).feed_files, date)
-    return _stored_as_lines(entries, output_dir, "feed_id", "route_id")
+    return stored_as_lines(entries, output_dir, "feed_id", "route_id")
 
 
 def area_feed_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

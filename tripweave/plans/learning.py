@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.models import alias_match, route_mode, run_time, stop_profiles
 from tripweave.operators.calls import Calls
-from tripweave.plans.inputs import DEFAULT_DATE, calls_on
+from tripweave.plans.steps import DEFAULT_DATE, calls_on
 from tripweave.sources.tables import open_tables
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators import calendar, feed_checks, patterns, published_checks, run_times
+from tripweave.operators import calendar, feed_checks, location_checks, patterns, published_checks, run_times
 from tripweave.operators.calls import Calls
 from tripweave.operators.published import published_entries
 from tripweave.operators.timetables import BUS, RAIL
-from tripweave.plans.inputs import DEFAULT_DATE, extracted_entries, output_folder, viewer_entries
+from tripweave.plans.steps import DEFAULT_DATE, extracted_entries, output_folder, selected_trips, viewer_entries
 from tripweave.sources.tables import open_tables
 from tripweave.sources.versions import publish
 
@@ -60,6 +60,13 @@ def alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.alias_problems(tables.stop_aliases, tables.areas, tables.stops, tables.stop_times)
 
 
+def missing_aliases(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
+    """Find the platforms and road sides that an alias list left out, and count the calls lost there."""
+    tables = open_tables(spark, data_dir)
+    selected = selected_trips(tables, tables, date)
+    return location_checks.missing_aliases(selected, tables.stop_times, tables.stop_aliases, tables.stops)
+
+
 def timetable_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every published timetable file before a viewer loads it."""
     tables = open_tables(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators import calendar, departures, stop_times
 from tripweave.operators.calls import Calls
-from tripweave.plans.inputs import DEFAULT_DATE, calls_on
+from tripweave.plans.steps import DEFAULT_DATE, calls_on
 from tripweave.sources.tables import open_tables
 
 

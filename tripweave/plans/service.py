@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.operators import departures, fleet, patterns, positions, run_times, service_totals, timetables
+from tripweave.operators import (
+    departures,
+    fleet,
+    overtaking,
+    patterns,
+    positions,
+    run_times,
+    service_totals,
+    timetables,
+)
 from tripweave.operators.axes import with_area
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import Calls
-from tripweave.operators.sizing import has_large_groups
-from tripweave.plans.inputs import DEFAULT_DATE, calls_on, route_trips_on, trips_on
+from tripweave.plans.steps import DEFAULT_DATE, calls_on, route_trips_on, trips_on
+from tripweave.scaling.sizing import has_large_groups
 from tripweave.sources.tables import open_tables
 
 
@@ -70,9 +79,16 @@ def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_times.run_time_spread(run_times.stop_hops(Calls.of(open_tables(spark, data_dir).stop_times)))
 
 
+def segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each route's speed between consecutive stops, to find slow stretches and impossible ones."""
+    tables = open_tables(spark, data_dir)
+    route_trips = distinct_trips(tables.trips, "route_id")
+    return run_times.segment_speeds(Calls.of(tables.stop_times), route_trips, tables.routes, tables.stops)
+
+
 def overtakings(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Find the trips that a later departure overtakes between the same two stops."""
-    return run_times.overtakings(run_times.stop_hops(calls_on(open_tables(spark, data_dir), date)))
+    return overtaking.overtakings(run_times.stop_hops(calls_on(open_tables(spark, data_dir), date)))
 
 
 def stopping_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

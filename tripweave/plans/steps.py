@@ -1,4 +1,4 @@
-"""The steps with which many jobs begin."""
+"""The steps that many jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +8,9 @@ from tripweave.operators.calls import Calls
 from tripweave.operators.positions import axis_segments
 from tripweave.operators.published import PUBLISHED_KEYS, drawable_entries
 from tripweave.operators.timetables import area_timetables, merge_timetables, station_trips, trips_on_routes
-from tripweave.sources.scratch import scratch_folder
+from tripweave.scaling.scratch import scratch_folder
 from tripweave.sources.tables import Tables
+from tripweave.sources.timetable_json import read_timetable_lines, write_timetable_lines
 
 # The service date that jobs use unless they are given another.
 DEFAULT_DATE = "20161201"
@@ -20,6 +21,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark)
 
 
+def stored_as_lines(rows: DataFrame, output_dir: str | None, *by: str, sharded: bool = True) -> DataFrame:
+    """Publish rows as JSON Lines that can be looked up by some columns, and give them as read back."""
+    folder = output_folder(rows.sparkSession, output_dir)
+    write_timetable_lines(rows, folder, by, sharded=sharded)
+    return read_timetable_lines(rows.sparkSession, folder)
+
+
 def trips_on(tables: Tables, date: str) -> DataFrame:
     """The trips rows that run on a date."""
     return active_trips(tables.trips, services_on(tables.calendar_dates, date))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.operators.published import PUBLISHED_KEYS
-from tripweave.plans.inputs import DEFAULT_DATE, output_folder, trips_on, viewer_segments
+from tripweave.plans.steps import DEFAULT_DATE, output_folder, trips_on, viewer_segments
 from tripweave.sources.tables import open_tables, stream_table
 from tripweave.streaming import feed, uploads, viewers
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripweave.operators import axes, calendar, frames, positions, timetables
 from tripweave.operators.published import PUBLISHED_KEYS
 from tripweave.operators.timetables import ENTRY_KEYS
-from tripweave.plans.inputs import DEFAULT_DATE, selected_trips, trips_on, viewer_entries, viewer_segments
+from tripweave.plans.steps import DEFAULT_DATE, selected_trips, trips_on, viewer_entries, viewer_segments
 from tripweave.sources.tables import open_tables
 
 

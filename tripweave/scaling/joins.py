@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators.sizing import is_small
+from tripweave.scaling.sizing import is_small
 
 SALTS = 8
 

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripweave.operators.sizing import shuffle_partitions
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import shuffle_partitions
 
 
 class Scan(NamedTuple):
@@ -70,6 +70,19 @@ def running_max(column: str) -> Scan:
     )
 
 
+def running_sketch(column: str, precision_bits: int) -> Scan:
+    """A HyperLogLog sketch of the values up to and including the row."""
+    sketch = F.hll_sketch_agg(column, precision_bits)
+    return Scan(
+        local=lambda window: sketch.over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda order: sketch,
+        carry=lambda name, slices: F.when(
+            F.lag(name).over(slices).isNotNull(), F.hll_union_agg(name).over(_earlier(slices))
+        ),
+        combine=lambda local, carried, window: F.coalesce(F.hll_union(local, carried), local),
+    )
+
+
 def _end(column: str, take: Callable, pick: Callable) -> Scan:
     return Scan(
         local=lambda window: take(column).over(_whole(window)),

@@ -1,14 +1,19 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.sources import filesystem
+from tripweave import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a one-machine session may leave it unset."""
@@ -21,12 +26,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one, removed again when the application ends."""
+    """A new, empty folder inside the shared one. It lasts as long as the application or :func:`scratch_scope`."""
     folder = f"{shared_folder(spark)}/tripweave-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if scope := _current_scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, so a long-running job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows once and read them back.
 

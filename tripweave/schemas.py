@@ -27,7 +27,10 @@ FEED_COLUMNS = {
     "routes": ("route_id", "agency_id", "route_short_name", "route_long_name", "route_type"),
 }
 
-# One trip's record in a JSON timetable.
+# What identifies a timetable. ``selection`` is the route id of a bus timetable, or "station".
+TIMETABLE_KEYS = ("area_id", "network", "selection")
+
+# One trip's record in a timetable.
 STOPS_TYPE = "array<struct<stop:string,time:string>>"
 ENTRY_TYPE = f"struct<trip_id:string,stops:{STOPS_TYPE}>"
 ROUTE_ENTRIES = f"area_id long, route_id string, trip_id string, type string, stops {STOPS_TYPE}"

@@ -34,7 +34,7 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All finished dates. A filter on ``service_date`` reads only those dates' files."""
-        rows = self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).parquet()
         superseded: set[str] = set()
         for version in published_versions(self.spark, self.path):
             live = sorted(set(version.manifest["dates"]) - superseded)

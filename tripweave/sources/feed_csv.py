@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.sources.schemas import FEED_COLUMNS
+from tripweave.schemas import FEED_COLUMNS
 
 # RFC 4180 quoting, with white space left as it is.
 _DIALECT = {

@@ -47,11 +47,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not show in the result."""
-        snapshot, merges = self._live_folders()
-        if snapshot:
-            rows = self.spark.read.schema(self.schema).parquet(snapshot)
-        else:
-            rows = self.spark.createDataFrame([], self.schema).limit(0)
+        snapshots, merges = self._live_folders()
+        rows = self.spark.read.schema(self.schema).parquet(*snapshots)
         if not merges:
             return rows
         changes = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version long").parquet(*merges)
@@ -66,10 +63,11 @@ class KeyedTable:
         fields = StructType.fromDDL(self.schema)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
-    def _live_folders(self) -> tuple[str | None, list[str]]:
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if there is one, and the merges since."""
         merges = []
         for version in published_versions(self.spark, self.path):
             if version.manifest["snapshot"]:
-                return version.folder, merges
+                return [version.folder], merges
             merges.append(version.folder)
-        return None, merges
+        return [], merges

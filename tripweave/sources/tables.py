@@ -5,9 +5,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.sources import filesystem
+from tripweave import filesystem
+from tripweave.schemas import FEED_COLUMNS, SCHEMAS
 from tripweave.sources.feed_csv import read_feed_table
-from tripweave.sources.schemas import FEED_COLUMNS, SCHEMAS
 
 
 class Tables:

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.sizing import shuffle_partitions
-from tripweave.operators.timetables import TIMETABLE_KEYS
-from tripweave.sources.schemas import ENTRY_TYPE, STOPS_TYPE
-from tripweave.sources.scratch import materialize
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import shuffle_partitions
+from tripweave.schemas import ENTRY_TYPE, STOPS_TYPE, TIMETABLE_KEYS
 from tripweave.sources.versions import current_version, publish
 
 ENTRIES_PER_FILE = 5000

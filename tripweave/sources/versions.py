@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tripweave.sources import filesystem
+from tripweave import filesystem
 
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v([0-9]{10})")

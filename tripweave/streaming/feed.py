@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import clock_label, whole_periods
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.corrections import CALL_KEYS, valid_updates, with_validity
-from tripweave.operators.joins import lookup_join
-from tripweave.operators.sizing import has_large_groups
 from tripweave.operators.timetables import ROUTE_ENTRY_KEYS, route_timetable, with_service_seconds
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import has_large_groups
+from tripweave.schemas import ROUTE_ENTRIES
 from tripweave.sources.keyed_table import KeyedTable
-from tripweave.sources.schemas import ROUTE_ENTRIES
-from tripweave.sources.scratch import materialize
 from tripweave.streaming.maintain import MaintainedTable
 
 FREQUENCIES = "stop_id string, window_s int, label string, trips long, first_s int, last_s int"
@@ -27,7 +27,7 @@ def live_route_timetable(
     """The entries of ``trips`` on the chosen routes. The state holds each entry's stops so far."""
     table = KeyedTable(stop_times.sparkSession, f"{folder}/entries", ROUTE_ENTRIES, ROUTE_ENTRY_KEYS)
     entries = route_timetable(trips, stop_times, area_routes, stop_aliases)
-    return MaintainedTable(entries, folder, table.merge, table.read)
+    return MaintainedTable.of_totals(entries, folder, table)
 
 
 def stop_frequencies(stop_times: DataFrame, trips: DataFrame, folder: str, window_s: int = 600) -> MaintainedTable:
@@ -49,7 +49,7 @@ def stop_frequencies(stop_times: DataFrame, trips: DataFrame, folder: str, windo
         F.count("trip_id").alias("trips"), F.min("time_s").alias("first_s"), F.max("time_s").alias("last_s")
     )
     labelled = counts.withColumn("label", clock_label("window_s", with_seconds=False))
-    return MaintainedTable(labelled, folder, table.merge, table.read)
+    return MaintainedTable.of_totals(labelled, folder, table)
 
 
 def call_history(updates: DataFrame, folder: str) -> MaintainedTable:
@@ -59,7 +59,7 @@ def call_history(updates: DataFrame, folder: str) -> MaintainedTable:
     """
     table = KeyedTable(updates.sparkSession, f"{folder}/history", HISTORY, ["update_id"])
 
-    def merge_batch(batch: DataFrame) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(*CALL_KEYS).distinct()
         stored = lookup_join(table.read(), touched, CALL_KEYS, "left_semi", spread_by=["update_id"])
         stored = stored.withColumnRenamed("valid_to", "stored_to")

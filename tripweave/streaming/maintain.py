@@ -2,10 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripweave.scaling.scratch import scratch_scope
+from tripweave.sources.keyed_table import KeyedTable
+
 
 @dataclass(frozen=True)
 class MaintainedTable:
@@ -17,15 +21,25 @@ class MaintainedTable:
 
     stream: DataFrame
     folder: str
-    merge_batch: Callable[[DataFrame], None]
+    merge_batch: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
 
+    @classmethod
+    def of_totals(cls, totals: DataFrame, folder: str, table: KeyedTable) -> Self:
+        """Keep a streaming aggregation in a table, by upserting the groups that each batch changes."""
+        return cls(totals, folder, lambda changed, batch_id: table.merge(changed), table.read)
+
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with any Spark trigger, such as ``processingTime="1 minute"``."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.merge_batch(batch, batch_id)
+
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.merge_batch(batch))
+            .foreachBatch(process)
             .trigger(**trigger)
             .start()
         )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.operators.published import explode_entries, parse_bodies
+from tripweave.scaling.scratch import materialize
+from tripweave.schemas import ENTRY_TYPE, SCHEMAS
 from tripweave.sources.keyed_table import KeyedTable
-from tripweave.sources.schemas import ENTRY_TYPE, SCHEMAS
-from tripweave.sources.scratch import materialize
 from tripweave.streaming.maintain import MaintainedTable
 
 LINE = ("area_id", "network", "type")
@@ -24,7 +24,7 @@ def current_timetables(uploads: DataFrame, folder: str) -> MaintainedTable:
     current = KeyedTable(spark, f"{folder}/current", CURRENT_FILES, LINE)
     quarantine = quarantined_uploads(spark, folder)
 
-    def merge_batch(batch: DataFrame) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_bodies(batch))
         readable = parsed.where(F.col("entries").isNotNull())
         quarantine.merge(batch.join(readable.select("file_id"), "file_id", "left_anti"))

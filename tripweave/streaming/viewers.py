@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import DAY_S, HOUR_S, whole_periods
-from tripweave.operators import ordering
 from tripweave.operators.frames import ENTER, EXIT, PROBE_ORDER, frames, snapshot_diff
-from tripweave.operators.joins import lookup_join
 from tripweave.operators.positions import running_trips
-from tripweave.operators.sizing import has_large_groups
 from tripweave.operators.trajectories import WHOLE_DAY, TimeAxis
+from tripweave.scaling import ordering
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import has_large_groups
+from tripweave.sources.appended_table import AppendedTable
 from tripweave.sources.keyed_table import KeyedTable
-from tripweave.sources.scratch import materialize
 from tripweave.streaming.maintain import MaintainedTable
 
 POSITIONS = (
@@ -25,11 +26,14 @@ DEMAND = "area_id long, sent_date date, service_hour int, requests long, session
 
 def answered_probes(probes: DataFrame, segments: DataFrame, folder: str) -> MaintainedTable:
     """The running vehicles in every probe's frame. A probe delivered twice is answered once."""
-    table = KeyedTable(probes.sparkSession, f"{folder}/positions", POSITIONS, ["probe_id"])
+    table = AppendedTable(probes.sparkSession, f"{folder}/positions", POSITIONS)
     segments = materialize(segments)
-    return MaintainedTable(
-        probes.dropDuplicates(["probe_id"]), folder, lambda batch: table.merge(frames(segments, batch)), table.read
-    )
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        # Storing the batch shows its size: a small one is broadcast, and the segments are not shuffled.
+        table.append(frames(segments, materialize(batch)), batch_id)
+
+    return MaintainedTable(probes.dropDuplicates(["probe_id"]), folder, merge_batch, table.read)
 
 
 def _trip_changes(steps: DataFrame, spans: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def session_trip_changes(probes: DataFrame, segments: DataFrame, folder: str) ->
     sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["probe_id"])
     spans = materialize(segments.select("area_id", "trip_id", "start_s", "end_s").dropna().distinct())
 
-    def merge_batch(batch: DataFrame) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("session_id").distinct()
         stored = lookup_join(sessions.read(), touched, ["session_id"], "left_semi", spread_by=["probe_id"])
         fresh = batch.drop("hover_trip_id").distinct().join(stored, "probe_id", "left_anti")
@@ -94,4 +98,4 @@ def probe_demand(probes: DataFrame, folder: str, window: TimeAxis = WHOLE_DAY) -
         F.count("session_id").alias("sessions"),
         F.count("hover_trip_id").alias("hovers"),
     )
-    return MaintainedTable(counts, folder, table.merge, table.read)
+    return MaintainedTable.of_totals(counts, folder, table)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators import calendar, feed_checks, location_checks, patterns, published_checks, run_times
+from tripweave.operators import alias_checks, calendar, feed_checks, patterns, published_checks, run_times
 from tripweave.operators.calls import Calls
 from tripweave.operators.published import published_entries
 from tripweave.operators.timetables import BUS, RAIL
@@ -57,14 +57,14 @@ def calendar_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stop aliases for mistakes that silently drop or misplace stops."""
     tables = open_tables(spark, data_dir)
-    return feed_checks.alias_problems(tables.stop_aliases, tables.areas, tables.stops, tables.stop_times)
+    return alias_checks.alias_problems(tables.stop_aliases, tables.areas, tables.stops, tables.stop_times)
 
 
 def missing_aliases(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Find the platforms and road sides that an alias list left out, and count the calls lost there."""
     tables = open_tables(spark, data_dir)
     selected = selected_trips(tables, tables, date)
-    return location_checks.missing_aliases(selected, tables.stop_times, tables.stop_aliases, tables.stops)
+    return alias_checks.missing_aliases(selected, tables.stop_times, tables.stop_aliases, tables.stops)
 
 
 def timetable_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

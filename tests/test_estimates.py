@@ -91,6 +91,13 @@ def test_run_time_model_scores_every_usable_hop(spark, odd_folder):
     assert all(0 <= row.predicted_s < np.inf for row in rows)
 
 
+def test_run_time_model_keeps_its_speed_beyond_the_hops_it_saw(spark):
+    schema = "distance_m double, mode string, hour int, run_s int"
+    steep = spark.createDataFrame([(float(m), "0", 8, m * m // 1000) for m in range(100, 1001, 50)], schema)
+    far = spark.createDataFrame([(50_000.0, "0", 8, None)], schema)
+    assert run_time.fit_run_times(steep).predict(far).first().predicted_s == pytest.approx(50_000, rel=0.05)
+
+
 def test_route_mode_model_halves_the_errors_on_unseen_routes(spark):
     rows = learning.route_mode_model(spark, shared_tables("sf0.01")).toPandas().dropna(subset="route_type")
     unseen = rows[rows.held_out]

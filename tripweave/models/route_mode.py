@@ -6,11 +6,11 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.geometry import distance_m
 from tripweave.models.holdout import is_held_out
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import Calls
 from tripweave.operators.routes import route_details
+from tripweave.operators.run_times import measured_hops
 from tripweave.scaling.scratch import materialize
 
 FEATURES = (
@@ -33,20 +33,14 @@ def route_examples(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, ro
     """One row per route with stop times: its listed ``route_type``, ``held_out`` and the ``FEATURES``."""
     route_trips = distinct_trips(trips, "route_id")
     calls = Calls.of(stop_times)
-    hops = (
-        calls.with_locations(stops, "left")
-        .hops(location="location")
-        .withColumn("hop_m", distance_m("from_location", "to_location"))
-        .withColumn("run_s", F.when(F.col("to_s") > F.col("from_s"), F.col("to_s") - F.col("from_s")))
-        .select("trip_id", "segment_no", "from_s", "hop_m", "run_s")
-    )
+    hops = measured_hops(calls, stops).withColumn("run_s", F.when(F.col("run_s") > 0, F.col("run_s")))
     trip_count = F.count_if(F.col("segment_no") == 1)
     measures = (
-        F.percentile_approx("hop_m", 0.5, 100),
+        F.percentile_approx("distance_m", 0.5, 100),
         F.percentile_approx("run_s", 0.5, 100),
-        F.percentile_approx(F.col("hop_m") / F.col("run_s"), 0.5, 100),
-        F.min("hop_m"),
-        F.max("hop_m"),
+        F.percentile_approx(F.col("distance_m") / F.col("run_s"), 0.5, 100),
+        F.min("distance_m"),
+        F.max("distance_m"),
         F.count_if(F.col("from_s") % 60 == 0) / F.count("*"),
         F.count("*") / trip_count,
         trip_count,

@@ -1,20 +1,23 @@
 """Predicting the running time between two stops, to draft timetables for new routes."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import HOUR_S, SERVICE_DAY_LIMIT_S, whole_periods
-from tripweave.functions.geometry import distance_m
 from tripweave.models.holdout import is_held_out
 from tripweave.operators.calls import Calls
 from tripweave.operators.routes import route_details, trip_routes
+from tripweave.operators.run_times import measured_hops
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import materialize
 
 # GTFS route types with a curve of their own: tram, metro, rail, bus and ferry.
 MODES = ("0", "1", "2", "3", "4")
+OTHER_MODE = "other"
 
 # The curve of time against distance may bend at these distances.
 BENDS_M = (500, 1500, 5000, 20000)
@@ -25,56 +28,62 @@ STEPS_PER_LOG_METRE = 50
 
 def hop_examples(calls: Calls, trips: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
     """The hops that have a route, two locations and a ``run_s`` of 0 or more, with what is known of them."""
-    hops = (
-        calls.with_locations(stops, "left")
-        .hops(location="location")
-        .select(
-            "trip_id",
-            "segment_no",
-            (F.col("to_s") - F.col("from_s")).alias("run_s"),
-            F.log1p(distance_m("from_location", "to_location")).alias("log_m"),
-            (whole_periods("from_s", HOUR_S) % 24).alias("hour"),
-        )
-        .where((F.col("run_s") >= 0) & F.col("log_m").isNotNull())
-    )
-    modes = lookup_join(trip_routes(trips), route_details(routes), ["route_id"], "left", spread_by=["trip_id"])
-    return calls.join_trips(hops, modes.select("trip_id", "route_type", is_held_out("route_id").alias("held_out")))
-
-
-def _features() -> Column:
-    log_m = F.col("log_m")
+    hops = measured_hops(calls, stops).where((F.col("run_s") >= 0) & F.col("distance_m").isNotNull())
+    described = lookup_join(trip_routes(trips), route_details(routes), ["route_id"], "left", spread_by=["trip_id"])
+    mode = F.when(F.col("route_type").isin(*MODES), F.col("route_type")).otherwise(OTHER_MODE)
+    modes = described.select("trip_id", mode.alias("mode"), is_held_out("route_id").alias("held_out"))
+    return calls.join_trips(hops, modes).withColumn("hour", whole_periods("from_s", HOUR_S) % 24).drop("from_s")
+
+
+def _features(log_m: Column) -> list[Column]:
     curve = [log_m, *(F.greatest(log_m - F.log1p(F.lit(bend)), F.lit(0.0)) for bend in BENDS_M)]
-    by_mode = [
-        F.when(F.col("route_type") == mode, term).otherwise(0.0) for mode in MODES for term in (F.lit(1.0), *curve)
-    ]
+    by_mode = [F.when(F.col("mode") == mode, term).otherwise(0.0) for mode in MODES for term in (F.lit(1.0), *curve)]
     by_hour = [(F.col("hour") == hour).cast("double") for hour in range(24)]
-    return array_to_vector(F.array(*curve, *by_mode, *by_hour))
+    return [*curve, *by_mode, *by_hour]
+
+
+@dataclass(frozen=True)
+class RunTimeModel:
+    """A regression of log time on log distance, mode and hour, and the longest hop it saw of each mode."""
+
+    intercept: float
+    weights: list[float]
+    longest_log_m: dict[str, float]
+
+    def predict(self, hops: DataFrame) -> DataFrame:
+        """Add ``predicted_s`` to rows with ``distance_m``, ``mode`` and ``hour``.
+
+        Beyond the longest hop of its mode a curve is guesswork, so there the speed is held constant.
+        """
+        log_m = F.log1p("distance_m")
+        longest = F.map_from_arrays(F.lit(list(self.longest_log_m)), F.lit(list(self.longest_log_m.values())))
+        bounded = hops.withColumn("seen_log_m", F.least(log_m, longest[F.col("mode")]))
+        # A plain sum stays in generated code, where Spark ML would build a vector for every hop.
+        terms = (weight * feature for weight, feature in zip(self.weights, _features(F.col("seen_log_m"))) if weight)
+        seconds = F.expm1(sum(terms, self.intercept) + log_m - F.col("seen_log_m"))
+        within_a_day = F.least(F.greatest(seconds, F.lit(0.0)), F.lit(float(SERVICE_DAY_LIMIT_S)))
+        return bounded.select(*hops.columns, within_a_day.alias("predicted_s"))
 
 
-def fit_run_times(examples: DataFrame) -> LinearRegressionModel | None:
-    """Regress log time on log distance, mode and hour; None without examples.
+def fit_run_times(examples: DataFrame) -> RunTimeModel | None:
+    """Fit the model to the median of each pool of like hops; None without examples.
 
-    The fit is to the median of each pool of like hops. That ignores faulty times, and keeps the
-    training set at a few thousand rows however large the feed.
+    Medians ignore faulty times, and the pools have a fixed largest number however large the feed.
     """
-    step = (F.round(F.col("log_m") * STEPS_PER_LOG_METRE) / STEPS_PER_LOG_METRE).alias("log_m")
-    pools = materialize(
-        examples.groupBy("route_type", "hour", step).agg(
-            F.log1p(F.percentile_approx("run_s", 0.5, 100)).alias("label"), F.count("*").alias("hops")
-        )
-    )
-    if pools.isEmpty():
+    step = (F.round(F.log1p("distance_m") * STEPS_PER_LOG_METRE) / STEPS_PER_LOG_METRE).alias("log_m")
+    label = F.log1p(F.percentile_approx("run_s", 0.5, 100)).alias("label")
+    pools = materialize(examples.groupBy("mode", "hour", step).agg(label, F.count("*").alias("hops")))
+    longest_log_m = dict(pools.groupBy("mode").max("log_m").collect())
+    if not longest_log_m:
         return None
-    return LinearRegression(weightCol="hops", regParam=1e-4).fit(pools.withColumn("features", _features()))
+    training = pools.withColumn("features", array_to_vector(F.array(*_features(F.col("log_m")))))
+    fitted = LinearRegression(weightCol="hops", regParam=1e-4).fit(training)
+    return RunTimeModel(fitted.intercept, fitted.coefficients.toArray().tolist(), longest_log_m)
 
 
 def predict_run_times(examples: DataFrame) -> DataFrame:
     """Train on the routes that are not ``held_out``, and give every hop its ``predicted_s``."""
     examples = materialize(examples)
     model = fit_run_times(examples.where(~F.col("held_out")))
-    if model is None:
-        scored = examples.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = model.transform(examples.withColumn("features", _features()))
-    predicted_s = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(SERVICE_DAY_LIMIT_S)))
-    return scored.select("trip_id", "segment_no", "held_out", "run_s", predicted_s.alias("predicted_s"))
+    scored = model.predict(examples) if model else examples.withColumn("predicted_s", F.lit(0.0))
+    return scored.select("trip_id", "segment_no", "held_out", "run_s", "predicted_s")

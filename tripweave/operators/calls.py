@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import is_integer, is_time, seconds_of_checked_time
 from tripweave.operators.calendar import trip_ids
-from tripweave.operators.stops import stop_locations, with_place
+from tripweave.operators.stops import with_place
 from tripweave.scaling import ordering
-from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.joins import even_join, lookup_join
 from tripweave.scaling.sizing import has_large_groups
 
 CALL_ORDER = ("stop_sequence", "time_s", "stop_id")
@@ -94,16 +94,15 @@ class Calls:
         """Add each call's ``place``: its station, or its stop if it has none."""
         return replace(self, rows=with_place(self.rows, stops, spread_by=["trip_id", "time_s"]))
 
-    def with_locations(self, stops: DataFrame, how: str = "inner") -> Calls:
-        """Add each call's ``location``; ``how="left"`` keeps the calls that have none."""
-        locations = stop_locations(stops)
-        return replace(self, rows=lookup_join(self.rows, locations, ["stop_id"], how, spread_by=["trip_id"]))
+    def with_stop_facts(self, facts: DataFrame, how: str = "inner") -> Calls:
+        """Add the columns of a table with one row per ``stop_id``; ``how="left"`` keeps calls at other stops."""
+        return replace(self, rows=lookup_join(self.rows, facts, ["stop_id"], how, spread_by=["trip_id", "time_s"]))
 
     def join_trips(self, rows: DataFrame, trips: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows derived from these calls to facts about their trips, salted only if need be."""
         if self.split:
             return lookup_join(rows, trips, ["trip_id"], how, spread_by=rows.columns)
-        return rows.join(trips, "trip_id", how)
+        return even_join(rows, trips, ["trip_id"], how)
 
     def distinct(self) -> DataFrame:
         """One row per call."""

@@ -13,6 +13,7 @@ from tripweave.functions.clock import TEN_MINUTE_GRID, TimeGrid, clock_label
 from tripweave.functions.scales import interpolate, scale_slot, slot_of
 from tripweave.operators.axes import MAP_EXTENT, by_network, locate_stops
 from tripweave.operators.calls import Calls, trip_segments
+from tripweave.operators.stops import stop_locations
 from tripweave.operators.timetables import timed_events
 from tripweave.scaling.joins import interval_join
 
@@ -99,7 +100,7 @@ def with_map_xy(positions: DataFrame, extent: float = MAP_EXTENT, lane_offset: f
 
 def geo_positions(calls: Calls, stops: DataFrame, grid: TimeGrid = TEN_MINUTE_GRID) -> DataFrame:
     """Each running trip's ``lat`` and ``lon`` at every mark; stops without a location are skipped."""
-    hops = calls.with_locations(stops).hops(stop="stop_id", location="location")
+    hops = calls.with_stop_facts(stop_locations(stops)).hops(stop="stop_id", location="location")
     degrees = [
         interpolate("probe_s", f"from_location.{part}", f"to_location.{part}").alias(part)
         for part in ("lat", "lon")

@@ -17,7 +17,7 @@ _STRICT_JSON = {
 }
 
 # Matches wherever a field other than ``stops`` may hold something that is neither text nor null.
-_NON_TEXT_VALUE = r'(?<!"stops)"\s*:\s*[^"n\s]'
+_NON_TEXT_VALUE = r'"(?<!"stops")\s*:\s*[^"n\s]'
 _UNTYPED_ENTRIES = "array<struct<trip_id:variant,stops:array<struct<stop:variant,time:variant>>>>"
 
 

@@ -64,7 +64,7 @@ def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s:
             .agg(F.min("segment_no").alias("boarded"))
         )
         arrivals = (
-            hops.join(boardings, "ride")
+            lookup_join(hops, materialize(boardings), ["ride"])
             .where(F.col("segment_no") >= F.col("boarded"))
             .select(*search, "to_place", "to_s", never)
         )

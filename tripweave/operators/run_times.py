@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.geometry import distance_m
 from tripweave.operators.calls import Calls
 from tripweave.operators.routes import route_details
-from tripweave.operators.stops import stop_locations
+from tripweave.operators.stops import stop_location_claims, stop_locations
 from tripweave.scaling.joins import lookup_join
 
 PAIR = ("from_stop", "to_stop")
@@ -30,6 +30,18 @@ def stop_hops(calls: Calls) -> DataFrame:
     return calls.hops(stop="stop_id").select("trip_id", "segment_no", *PAIR, *TIMES, run_s)
 
 
+def measured_hops(calls: Calls, stops: DataFrame) -> DataFrame:
+    """Every hop with its ``from_s``, ``run_s`` and straight ``distance_m``, null without both locations.
+
+    Where a stop's rows disagree on its location the shortest distance is taken, since a wrong location
+    is nearly always a distant one.
+    """
+    hops = calls.with_stop_facts(stop_location_claims(stops), "left").hops(claims="claims")
+    distances = [distance_m(F.get("from_claims", a), F.get("to_claims", b)) for a in (0, 1) for b in (0, 1)]
+    run_s = (F.col("to_s") - F.col("from_s")).alias("run_s")
+    return hops.select("trip_id", "segment_no", "from_s", run_s, F.least(*distances).alias("distance_m"))
+
+
 def run_time_spread(hops: DataFrame) -> DataFrame:
     """Per pair of stops, the extremes, mean and percentiles of the runs that do not go back."""
     histogram = hops.where(F.col("run_s") >= 0).groupBy(*PAIR, "run_s").count()

@@ -30,6 +30,13 @@ def stop_locations(stops: DataFrame) -> DataFrame:
     return _smallest(stops, parse_location("stop_lat", "stop_lon"), "location")
 
 
+def stop_location_claims(stops: DataFrame) -> DataFrame:
+    """``stop_id`` and its ``claims``: its smallest and largest valid location, or just one if they agree."""
+    located = stops.select("stop_id", parse_location("stop_lat", "stop_lon").alias("location")).dropna()
+    claims = F.array_distinct(F.array(F.min("location"), F.max("location")))
+    return located.groupBy("stop_id").agg(claims.alias("claims"))
+
+
 def with_place(rows: DataFrame, stops: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add ``place``: the smallest parent station of ``stop_id``, or else that id itself."""
     parents = _smallest(stops, F.col("parent_station"), "place")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.parsing import parse_integer, parse_time
 from tripweave.operators.calendar import distinct_trips, trip_ids
 from tripweave.operators.stops import stop_names
-from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.joins import even_join, lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.schemas import TIMETABLE_KEYS
 
@@ -66,7 +66,8 @@ def station_trips(stop_times: DataFrame, trips: DataFrame, areas: DataFrame) ->
 
 def stop_times_for(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The stop times of the given trips, once for each row of ``trips`` and with its columns."""
-    return lookup_join(stop_times.select("trip_id", "stop_sequence", "stop_id", "departure_time"), trips, ["trip_id"])
+    rows = stop_times.select("trip_id", "stop_sequence", "stop_id", "departure_time")
+    return even_join(rows, trips, ["trip_id"])
 
 
 def winning_aliases(stop_aliases: DataFrame) -> DataFrame:

@@ -33,16 +33,15 @@ class TimeAxis:
 WHOLE_DAY = TimeAxis()
 
 
-def split_sides(stop: Column) -> Column:
-    """The sides on which a train's stop is drawn: those that list it."""
-    left = F.when(F.array_contains("left_stops", stop), LEFT)
-    right = F.when(F.array_contains("right_stops", stop), RIGHT)
-    return F.array_compact(F.array(left, right))
+def mirror_sides(events: DataFrame) -> DataFrame:
+    """Put every stop on both sides of the diagram, as a bus is drawn."""
+    return events.withColumn("side", F.explode(F.lit([LEFT, RIGHT])))
 
 
-def mirror_sides() -> Column:
-    """The sides on which a bus's stop is drawn: both."""
-    return F.array(F.lit(LEFT), F.lit(RIGHT))
+def split_sides(mirrored: DataFrame) -> DataFrame:
+    """Keep a train's stop only on the sides that list it."""
+    section = F.when(F.col("side") == LEFT, F.col("left_stops")).otherwise(F.col("right_stops"))
+    return mirrored.where((F.col("network") == BUS) | F.array_contains(section, F.col("stop")))
 
 
 def stops_in_section(stops: Column | str, names: Column) -> Column:
@@ -68,7 +67,7 @@ def trajectory_points(entries: DataFrame, time_axis: TimeAxis = WHOLE_DAY) -> Da
     stop = F.col("stop")
     events = timed_events(entries.withColumn("diagram_axis", sectioned_axis())).where(stop.isNotNull())
     points = (
-        events.withColumn("side", F.explode(by_network(mirror_sides(), split_sides(stop))))
+        split_sides(mirror_sides(events))
         .withColumn("stop_key", diagram_key(stop))
         .withColumn("x", slot_of("stop_key", "diagram_axis").cast("double"))
     )

@@ -14,6 +14,14 @@ BUCKET_S = 300
 WAIT_BUCKET_S = 1800
 
 
+def even_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on a key whose groups all fit a task, so that what follows can reuse its shuffle.
+
+    The lookup is broadcast if it is checked to be small; the facts never are.
+    """
+    return facts.join(F.broadcast(lookup) if is_small(lookup) else lookup.hint("merge"), list(on), how)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The sessions and the sets of input tables that tests share.
 
 A test marked ``job(NAME)`` gets that job's ``result`` on each ``folder``. Tiny jobs keep about one core
-busy, so all the runs that the selected tests ask for are made at once, side by side.
+busy, so these runs are made side by side in the background, and the tests that read them come last.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -71,7 +71,11 @@ def _wanted_run(test) -> tuple[str, str]:
     return test.get_closest_marker("job").args[0], test.callspec.params["setup_name"]
 
 
-@pytest.fixture(scope="session")
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: test.get_closest_marker("job") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request, setups):
     def run(name: str, setup_name: str):
         rows = catalog.jobs()[name](*setups[setup_name])
@@ -79,8 +83,9 @@ def job_runs(request, setups):
         return rows.toArrow()
 
     wanted = dict.fromkeys(_wanted_run(test) for test in request.session.items if test.get_closest_marker("job"))
-    with checking_written_plans(), ThreadPoolExecutor(max_workers=6) as pool:
-        return {key: pool.submit(run, *key) for key in wanted}
+    with checking_written_plans(), ThreadPoolExecutor(max_workers=3) as pool:
+        yield {key: pool.submit(run, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

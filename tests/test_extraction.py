@@ -85,7 +85,7 @@ def test_backfill_resumes_and_rewrites_single_dates(spark, odd_folder, tmp_path,
 
     def fail_during_second_commit(table, rows, dates):
         poisoned = rows.withColumn("type", F.raise_error("simulated crash").cast("string"))
-        write(table, poisoned if written_dates() else rows, dates)
+        write(table, poisoned if table.path == str(tmp_path) and written_dates() else rows, dates)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(DatedTable, "write", fail_during_second_commit)

@@ -38,14 +38,14 @@ def deliveries(folder, streamed, pieces):
         yield str(folder)
 
 
-def crash_at_commit(monkeypatch, number, *, committed):
-    """Fail just before or just after the given commit to any of a job's tables."""
+def crash_at_commit(monkeypatch, folder, number, *, committed):
+    """Fail just before or just after the given commit to any of the tables in a folder."""
     write_manifest, commits = filesystem.write_text, itertools.count(1)
 
-    def write_or_fail(*arguments):
-        crashes = next(commits) == number
+    def write_or_fail(spark, path, text):
+        crashes = path.startswith(folder) and next(commits) == number
         if committed or not crashes:
-            write_manifest(*arguments)
+            write_manifest(spark, path, text)
         if crashes:
             raise OSError("simulated crash")
 
@@ -68,7 +68,7 @@ def test_restarts_and_replays_lose_and_double_nothing(
     arriving = deliveries(tmp_path / "input", STREAMED_TABLES[name], pieces=3)
     job(spark, next(arriving), output)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        crash_at_commit(patch, commit, committed=committed)
+        crash_at_commit(patch, output, commit, committed=committed)
         job(spark, next(arriving), output)
     assert_as_stated(job(spark, next(arriving), output), odd_folder, name)
 

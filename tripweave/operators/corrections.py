@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import parse_integer
 from tripweave.scaling import ordering
+from tripweave.scaling.joins import lookup_join
 
 UPSERT, DELETE = "upsert", "delete"
 CALL_KEYS = ("trip_id", "stop_sequence")
@@ -46,7 +47,7 @@ def corrected_trips(stop_times: DataFrame, latest: DataFrame) -> DataFrame:
     columns = ["trip_id", "stop_sequence", "stop_id", "departure_time"]
     replaced = latest.select("trip_id", F.col("stop_sequence").alias("number"))
     untouched = (
-        stop_times.join(replaced, "trip_id", "left_semi")
+        lookup_join(stop_times, replaced, ["trip_id"], "left_semi")
         .withColumn("number", parse_integer("stop_sequence"))
         .join(replaced, ["trip_id", "number"], "left_anti")
     )

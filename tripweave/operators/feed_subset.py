@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.calendar import trip_ids
 from tripweave.operators.timetables import station_stops
-from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.joins import even_join, lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.sources.tables import Tables
 
@@ -23,7 +23,7 @@ def area_feed(feed: Tables, areas: DataFrame, area_routes: DataFrame) -> dict[st
     on_routes = _used_by(feed.trips, area_routes, "route_id", "trip_id")
     at_stations = _used_by(feed.stop_times, station_stops(areas), "stop_id", "trip_id")
     wanted = trip_ids(on_routes).union(trip_ids(at_stations)).distinct()
-    chosen = materialize(wanted.join(feed.trips, "trip_id", "left_semi"))
+    chosen = materialize(even_join(wanted, trip_ids(feed.trips), ["trip_id"], "left_semi"))
 
     def of_chosen_trips(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, chosen, ["trip_id"], "left_semi").select(*rows.columns)

@@ -58,8 +58,8 @@ def calls_at(stop_times: DataFrame, area_stops: DataFrame) -> DataFrame:
 
 def station_trips(stop_times: DataFrame, trips: DataFrame, areas: DataFrame) -> DataFrame:
     """Those of ``trips`` that call at each area's station, whatever their mode; like ``trips_on_routes``."""
-    calls = calls_at(stop_times, station_stops(areas))
-    calling = distinct_trips(calls.join(trip_ids(trips), "trip_id", "left_semi"), "area_id")
+    on_any_date = distinct_trips(calls_at(stop_times, station_stops(areas)), "area_id")
+    calling = even_join(on_any_date, trip_ids(trips), ["trip_id"], "left_semi")
     selected = calling.withColumns({"network": F.lit(RAIL), "selection": F.lit(STATION)})
     return tag_type(selected.select(*ENTRY_KEYS), None)
 
@@ -136,8 +136,8 @@ def expected_timetables(areas: DataFrame, area_routes: DataFrame) -> DataFrame:
 def network_timetable(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """The entries of ``trips`` on every route, under the stop names of the feed itself."""
     named = lookup_join(stop_times, stop_names(stops), ["stop_id"], spread_by=["trip_id"])
-    entries = nest_timetable(named.join(trip_ids(trips), "trip_id", "left_semi"), ["trip_id"])
-    return entries.join(distinct_trips(trips, "route_id"), "trip_id").select("route_id", "trip_id", "stops")
+    entries = nest_timetable(even_join(named, trip_ids(trips), ["trip_id"], "left_semi"), ["trip_id"])
+    return even_join(entries, distinct_trips(trips, "route_id"), ["trip_id"]).select("route_id", "trip_id", "stops")
 
 
 def drop_empty_trips(entries: DataFrame) -> DataFrame:

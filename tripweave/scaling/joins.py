@@ -14,12 +14,19 @@ BUCKET_S = 300
 WAIT_BUCKET_S = 1800
 
 
+def _worth_shuffling(lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join needs each key once, so its repeats are dropped before the shuffle."""
+    return lookup.select(*on).distinct() if how in ("left_semi", "left_anti") else lookup
+
+
 def even_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on a key whose groups all fit a task, so that what follows can reuse its shuffle.
 
     The lookup is broadcast if it is checked to be small; the facts never are.
     """
-    return facts.join(F.broadcast(lookup) if is_small(lookup) else lookup.hint("merge"), list(on), how)
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return facts.join(_worth_shuffling(lookup, on, how).hint("merge"), list(on), how)
 
 
 def lookup_join(
@@ -43,7 +50,8 @@ def lookup_join(
         salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1).cast("long")))
     else:
         salt = salts = F.xxhash64(*on)
-    return facts.withColumn("_salt", salt).join(lookup.withColumn("_salt", salts), [*on, "_salt"], how).drop("_salt")
+    copies = _worth_shuffling(lookup, on, how).withColumn("_salt", salts)
+    return facts.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def interval_join(

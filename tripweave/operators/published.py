@@ -76,5 +76,5 @@ def published_entries(files: DataFrame) -> DataFrame:
 
 def drawable_entries(files: DataFrame, areas: DataFrame) -> DataFrame:
     """The published bus and rail entries of known areas, with their area's settings."""
-    drawn = files.where(F.col("network").isin(BUS, RAIL))
-    return published_entries(with_area(drawn, areas, spread_by="file_id"))
+    drawn = use_all_cores(files.where(F.col("network").isin(BUS, RAIL)), "file_id")
+    return explode_entries(parse_bodies(with_area(drawn, areas, spread_by="file_id")))

@@ -21,7 +21,7 @@ from tripweave.scaling.sizing import use_all_cores
 
 def file_reports(files: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per file: whether it is ``readable``, and if so counts of what a viewer would trip over."""
-    parsed = parse_bodies(use_all_cores(with_area(files, areas, "left", spread_by="file_id"), "file_id"))
+    parsed = parse_bodies(with_area(use_all_cores(files, "file_id"), areas, "left", spread_by="file_id"))
     lists = (
         parsed.withColumn("trip_ids", F.array_compact("entries.trip_id"))
         .withColumn("stop_lists", F.filter("entries.stops", lambda stops: F.array_size(stops) > 0))

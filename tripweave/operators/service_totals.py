@@ -62,31 +62,50 @@ def busiest_stops(calls: Calls, calendars: SharedCalendars, routes: DataFrame, c
     return best.select("agency_id", "rank", "stop_id", "calls")
 
 
-def peak_vehicles(calls: Calls, calendars: SharedCalendars, routes: DataFrame) -> DataFrame:
-    """Per date and operator, the most trips under way at once and the first second of that ``peak``.
-
-    Starts and ends are netted per second, which bounds the running sum even for the largest operator.
-    """
-    day = ["service_date", "agency_id"]
-    net = F.sum("change").alias("change")
+def _net_starts(calls: Calls, calendars: SharedCalendars, routes: DataFrame) -> DataFrame:
+    """Per calendar, operator and second, the ``change`` in trips under way: starts minus ends."""
     ends = F.create_map("start_s", F.lit(1), "end_s", F.lit(-1))
-    by_route = (
+    changes = (
         calls.spans()
         .where(F.col("start_s") < F.col("end_s"))
         .join(calendars.members, "trip_id")
         .select("calendar_id", "route_id", F.explode(ends).alias("time_s", "change"))
     )
-    by_calendar = (
-        _with_route_details(by_route, routes, "time_s")
+    return (
+        _with_route_details(changes, routes, "time_s")
         .where(F.col("agency_id").isNotNull())
         .groupBy("calendar_id", "agency_id", "time_s")
-        .agg(net)
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
     )
-    changes = calendars.on_each_date(by_calendar, spread_by=["agency_id", "time_s"]).groupBy(*day, "time_s").agg(net)
-    under_way = F.sum("change").over(Window.partitionBy(*day).orderBy("time_s"))
-    highest = F.max(F.struct("under_way", (-F.col("time_s")).alias("earliness")))
-    return (
-        changes.withColumn("under_way", under_way)
-        .groupBy(*day)
-        .agg(highest["under_way"].alias("peak"), (-highest["earliness"]).alias("peak_s"))
+
+
+def peak_vehicles(calls: Calls, calendars: SharedCalendars, routes: DataFrame) -> DataFrame:
+    """Per date and operator, the most trips under way at once and the first second of that ``peak``.
+
+    Starts and ends are netted per second, which bounds the running sum even for the largest operator.
+    A week's seven dates are swept together as seven columns, so rows multiply by weeks and not by dates.
+    """
+    days = [f"day_{weekday}" for weekday in range(7)]
+    weekday = F.weekday("service_date")
+    weeks = calendars.dates.groupBy("calendar_id", F.date_sub("service_date", weekday).alias("monday")).agg(
+        *(F.count_if(weekday == index).alias(day) for index, day in enumerate(days))
+    )
+    week = ["monday", "agency_id"]
+    so_far = Window.partitionBy(*week).orderBy("time_s").rowsBetween(Window.unboundedPreceding, 0)
+    highest = (F.max(F.struct(F.col(day).alias("peak"), (-F.col("time_s")).alias("earliness"))) for day in days)
+    peaks = (
+        lookup_join(_net_starts(calls, calendars, routes), weeks, ["calendar_id"], spread_by=["time_s"])
+        .groupBy(*week, "time_s")
+        .agg(*(F.sum(F.col("change") * F.col(day)).alias(day) for day in days))
+        .withColumns({day: F.sum(day).over(so_far) for day in days})
+        .groupBy(*week)
+        .agg(F.array(*highest).alias("peaks"))
+        .select(*week, F.posexplode("peaks").alias("weekday", "top"))
+    )
+    return peaks.where(F.col("top.peak") > 0).select(
+        F.date_add("monday", "weekday").alias("service_date"),
+        "agency_id",
+        "top.peak",
+        (-F.col("top.earliness")).alias("peak_s"),
     )

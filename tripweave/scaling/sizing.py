@@ -11,6 +11,9 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 # A group at the limit shows about this many rows to the check, which sizes it to within a tenth.
 _ROWS_SEEN_AT_LIMIT = 100
 
+# The usual size of a Parquet row group, which is the least that a scan can hand to a task.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be given."""
@@ -22,12 +25,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's statistics put the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
     if rows.isStreaming:
         return False
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def has_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -41,8 +48,6 @@ def has_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def use_all_cores(documents: DataFrame, key: str) -> DataFrame:
-    """Deal out a stored table of few, heavy rows if its files alone would leave cores idle."""
+    """Deal out a stored table of few, heavy rows if it is too small for a scan to keep all cores busy."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) >= cores:
-        return documents
-    return documents.repartition(max(cores, shuffle_partitions(documents.sparkSession)), key)
+    return documents if _estimated_bytes(documents) >= cores * _ROW_GROUP_BYTES else documents.repartition(cores, key)

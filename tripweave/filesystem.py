@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(target)
 
 
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     filesystem, target = _resolve(spark, folder)
@@ -41,12 +47,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`write_bytes` for text."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears under its name only once it is complete."""
     filesystem, target = _resolve(spark, path)
     _, pending = _resolve(spark, f"{path}.pending")
     stream = filesystem.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not filesystem.rename(pending, target):

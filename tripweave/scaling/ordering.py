@@ -60,6 +60,16 @@ def group_total(value: Column) -> Scan:
     )
 
 
+def running_total(column: str) -> Scan:
+    """The sum of the values up to and including the row."""
+    return Scan(
+        local=lambda window: F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda order: F.sum(column),
+        carry=lambda name, slices: F.sum(name).over(_earlier(slices)),
+        combine=lambda local, carried, window: local + F.coalesce(carried, F.lit(0)),
+    )
+
+
 def running_max(column: str) -> Scan:
     """The largest value up to and including the row."""
     return Scan(

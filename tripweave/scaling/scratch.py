@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripweave import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -52,3 +53,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` a small result of large shuffles, and have Spark free their files at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)

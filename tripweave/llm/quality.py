@@ -70,7 +70,7 @@ def trusted_documents(documents: DataFrame, labels: DataFrame, max_documents: in
     return documents.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
-def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = 1 << 16, prior: float = 4.0) -> np.ndarray:
+def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = 1 << 14, prior: float = 4.0) -> np.ndarray:
     """For each bucket, the logarithm of its probability in ``trusted`` over that in the whole ``corpus``.
 
     Both multinomials are smoothed towards the uniform one in the same proportion, that of ``prior`` extra
@@ -104,7 +104,7 @@ def _base_counts(text: bytes) -> tuple[int, ...]:
     )
 
 
-def judge_quality(documents: DataFrame, log_ratios: np.ndarray, threshold: float = -0.25) -> DataFrame:
+def judge_quality(documents: DataFrame, log_ratios: np.ndarray, threshold: float = -0.3) -> DataFrame:
     """Add to every document its counts, its ``score`` and the verdicts ``base_failed`` and ``kept``.
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (``SYMBOLS``),

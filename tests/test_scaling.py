@@ -32,9 +32,9 @@ def largest_partition(rows):
 
 def test_a_salted_join_deals_out_a_hot_key(spark):
     session = session_with(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
-    joined = lookup_join(skewed_facts(session), aggregated_lookup(session), ["key"], spread_by=["id"])
-    assert joined.count() == 60_000
-    assert largest_partition(joined) < 3 * 20_000 / SALTS
+    matched = lookup_join(skewed_facts(session), aggregated_lookup(session), ["key"], spread_by=["id"])
+    assert matched.count() == 60_000
+    assert largest_partition(matched) < 3 * 20_000 / SALTS
 
 
 def test_an_unsalted_lookup_lets_adaptive_execution_split_a_hot_key(spark):
@@ -45,8 +45,8 @@ def test_an_unsalted_lookup_lets_adaptive_execution_split_a_hot_key(spark):
     }
     session = session_with(spark, {**NO_BROADCAST, **small_partitions})
 
-    def is_split(joined):
-        totals = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("value")))
+    def is_split(matched):
+        totals = matched.groupBy("key").agg(F.sum(F.col("id") * F.col("value")))
         assert len(totals.collect()) == 40_001
         return "skew=true" in physical_plan(totals)
 
@@ -83,7 +83,7 @@ def test_an_interval_join_does_not_depend_on_its_buckets(spark, bucket_s):
     dice = random.Random(0)
     points = [(dice.randrange(2), dice.randrange(-4, 130) / 2) for _ in range(80)]
     intervals = [(dice.randrange(2), dice.randrange(60), dice.randrange(60)) for _ in range(40)]
-    joined = interval_join(
+    matched = interval_join(
         spark.createDataFrame([*points, (0, None), (0, float("nan")), (None, 5.0)], "key int, at double"),
         spark.createDataFrame(intervals, "key int, start int, end int"),
         ["key"],
@@ -96,14 +96,14 @@ def test_an_interval_join_does_not_depend_on_its_buckets(spark, bucket_s):
         for other, start, end in intervals
         if key == other and start <= at < end
     ]
-    assert_same_rows(joined, expected)
+    assert_same_rows(matched, expected)
 
 
 def test_an_as_of_join_takes_the_first_row_strictly_after(spark):
     points = spark.createDataFrame([(1, at) for at in (-99.0, 0.0, 9.5, 10.0, 9000.0, None)], "key int, at double")
     timeline = spark.createDataFrame([(1, 0), (1, 10), (1, 9000), (2, 5)], "key int, time_s int")
-    joined = join_first_after(points, timeline, ["key"], F.col("at"), "left").select("at", "time_s")
-    assert_same_rows(joined, [(-99.0, 0), (0.0, 10), (9.5, 10), (10.0, 9000), (9000.0, None), (None, None)])
+    matched = join_first_after(points, timeline, ["key"], F.col("at"), "left").select("at", "time_s")
+    assert_same_rows(matched, [(-99.0, 0), (0.0, 10), (9.5, 10), (10.0, 9000), (9000.0, None), (None, None)])
 
 
 def test_the_date_filter_reaches_the_scan(spark):

@@ -28,8 +28,8 @@ def by_network(bus: Column | str, rail: Column | str) -> Column:
 
 def with_area(rows: DataFrame, areas: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:
     """Add the settings of each row's area, and ``axis``, the map axis of the row's network."""
-    joined = lookup_join(rows, areas, ["area_id"], how, spread_by=[spread_by])
-    return joined.withColumn("axis", by_network(F.col("bus_axis"), F.col("rail_axis")))
+    matched = lookup_join(rows, areas, ["area_id"], how, spread_by=[spread_by])
+    return matched.withColumn("axis", by_network(F.col("bus_axis"), F.col("rail_axis")))
 
 
 def locate_stops(events: DataFrame) -> DataFrame:

@@ -24,15 +24,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, leaders.toDF(column, "leader"), [column], "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    matched = lookup_join(rows, leaders.toDF(column, "leader"), [column], "left")
+    return matched.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``, named after one member, and the component's ``size``.
 
     By randomised contraction (Bögeholz et al. 2020): each node joins whichever node within two edges
-    hashes lowest, and the joined groups are the next pass's nodes. Long chains shrink by a constant
+    hashes lowest, and the merged groups are the next pass's nodes. Long chains shrink by a constant
     factor per pass and stars vanish at once. A hub is only ever pre-aggregated or looked up.
     """
     graph = materialize(_both_ways(edges))
@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     labelled = nodes.withColumn("component", F.col("node"))
     if mergers:
-        # From the smallest table to the largest, so that all nodes are joined only once.
+        # From the smallest table to the largest, so that the table of all nodes is shuffled only once.
         final = mergers.pop()
         for leaders in reversed(mergers):
             final = _relabel(leaders.toDF("node", "component"), "component", final).select("node", "component")

@@ -40,5 +40,5 @@ def stop_location_claims(stops: DataFrame) -> DataFrame:
 def with_place(rows: DataFrame, stops: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add ``place``: the smallest parent station of ``stop_id``, or else that id itself."""
     parents = _smallest(stops, F.col("parent_station"), "place")
-    joined = lookup_join(rows, parents, ["stop_id"], "left", spread_by=spread_by)
-    return joined.withColumn("place", F.coalesce("place", "stop_id"))
+    matched = lookup_join(rows, parents, ["stop_id"], "left", spread_by=spread_by)
+    return matched.withColumn("place", F.coalesce("place", "stop_id"))

@@ -185,8 +185,8 @@ def in_slices(
     results = {
         name: scan.combine(scan.local(window), F.col(carried[name]), window) for name, scan in scans.items()
     }
-    joined = rows.join(carries, ["_group", "_slice"])
-    return joined.withColumns(results).drop("_group", "_slice", *carried.values())
+    matched = rows.join(carries, ["_group", "_slice"])
+    return matched.withColumns(results).drop("_group", "_slice", *carried.values())
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

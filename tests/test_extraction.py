@@ -27,8 +27,8 @@ def test_extraction_from_csv_replaces_its_earlier_output(spark, folder, tmp_path
     feed, output = str(tmp_path / "feed"), str(tmp_path / "output")
     for name in FEED_COLUMNS:
         write_feed_table(getattr(open_tables(spark, folder), name), feed, name)
-    extraction.extract_timetables(spark, feed, output, "20161203", areas_dir=folder, verbatim=True)
-    counts = extraction.extract_timetables(spark, feed, output, areas_dir=folder, verbatim=True)
+    extraction.extract_timetables(spark, feed, output, "20161203", areas_dir=folder)
+    counts = extraction.extract_timetables(spark, feed, output, areas_dir=folder)
 
     lengths = {(row["area_id"], "bus", row["route_id"]): [] for row in read_rows(folder, "area_routes")}
     lengths |= {(row["area_id"], "rail", "station"): [] for row in read_rows(folder, "areas")}
@@ -73,7 +73,7 @@ def test_json_lines_are_compact_complete_and_apart(spark, odd_folder, tmp_path):
 def test_the_smaller_feed_keeps_rows_unchanged(spark, odd_folder, tmp_path):
     kept = {row[:2] for row in extraction.area_feed_extract(spark, odd_folder, str(tmp_path)).collect()}
     for name, columns in FEED_COLUMNS.items():
-        written = read_feed_table(spark, current_version(spark, str(tmp_path)).folder, name, verbatim=True)
+        written = read_feed_table(spark, current_version(spark, str(tmp_path)).folder, name)
         assert_same_rows(written, [row for row in read_rows(odd_folder, name) if (name, row[columns[0]]) in kept])
 
 

@@ -4,9 +4,11 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_with
 from tripweave import filesystem
+from tripweave.operators.published import parse_bodies
 from tripweave.scaling.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tripweave.sources.keyed_table import KeyedTable
 from tripweave.sources.tables import open_tables, read_feed
@@ -14,12 +16,35 @@ from tripweave.sources.timetable_json import read_timetable
 from tripweave.sources.versions import current_version, publish, published_versions
 
 
-def test_csv_columns_are_bound_by_name_and_stay_text(spark, tmp_path):
-    lines = ["\N{BYTE ORDER MARK}service_id,extra,trip_id,trip_headsign", '007,x, 1,"A, ""B"""', "", '"",y,02', ""]
-    text = "\r\n".join(lines)
-    (tmp_path / "trips.txt").write_bytes(text.encode())
-    trips = read_feed(spark, str(tmp_path)).trips.select("trip_id", "service_id", "trip_headsign", "block_id")
-    assert_same_rows(trips, [(" 1", "007", 'A, "B"', None), ("02", None, None, None)])
+@pytest.mark.parametrize("headsign", ['A, "B"', "two\nlines"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("mark", ["", "\N{BYTE ORDER MARK}"])
+def test_csv_columns_are_bound_by_name_and_stay_text(spark, tmp_path, mark, line_end, headsign):
+    quoted = headsign.replace('"', '""')
+    lines = ['"service_id",extra,trip_headsign,trip_id,route_id', f'007,x,"{quoted}", 1,r', "", '"",y,,02,', ""]
+    (tmp_path / "trips.txt").write_bytes((mark + line_end.join(lines)).encode())
+    trips = read_feed(spark, str(tmp_path)).trips.select("trip_id", "route_id", "service_id", "trip_headsign", "block_id")
+    assert_same_rows(trips, [(" 1", "r", "007", headsign, None), ("02", None, "", None, None)])
+
+
+def test_a_missing_required_column_is_named(spark, tmp_path):
+    (tmp_path / "calendar_dates.txt").write_text("service_id,day\n1,20161201\n")
+    with pytest.raises(ValueError, match="no column date"):
+        read_feed(spark, str(tmp_path)).calendar_dates.count()
+
+
+def test_a_plain_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "stops.txt").write_text("stop_id,stop_name\n" + '1,"Mill, West"\n' * 5000)
+    stops = read_feed(session_with(spark, {"spark.sql.files.maxPartitionBytes": "10k"}), str(tmp_path)).stops
+    assert stops.count() == 5000 and stops.groupBy(F.spark_partition_id()).count().count() > 5
+
+
+def test_a_body_cannot_close_its_envelope(spark):
+    # Made up to break out of the text that is put around a body for parsing.
+    entries = '[{"trip_id":"a"}]'
+    endings = ['],"x":[[1]', '],"closed":true} junk', f",{entries}]}}", f'],"arrays":[{entries},{entries}', f",{entries}"]
+    files = spark.createDataFrame(list(enumerate(entries + ending for ending in ["", *endings])), "file_id long, body string")
+    assert_same_rows(parse_bodies(files).where("entries IS NOT NULL"), [(0, [("a", None)])])
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

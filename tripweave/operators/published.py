@@ -41,18 +41,21 @@ def _fields_are_text(body: Column) -> Column:
 def parse_bodies(files: DataFrame) -> DataFrame:
     """Replace ``body`` by ``entries``, which is null unless the body is one well-formed array of entries.
 
-    Spark alone would take a bare object for an array and ignore text after the end. Inside an envelope
-    both become errors.
+    Spark alone would take a bare object for an array and ignore text after the end. So the body is parsed
+    as the middle one of three elements. The other two hold its own hash, which it cannot imitate, so a body
+    that closes the envelope loses one of them.
     """
-    envelope = F.concat(F.lit('{"arrays":['), "body", F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"arrays array<array<{ENTRY_TYPE}>>, closed boolean, fault string", _STRICT_JSON)
+    seal = F.sha1("body")
+    guard = F.concat(F.lit('[{"trip_id":"'), seal, F.lit('"}]'))
+    envelope = F.concat(F.lit('{"arrays":['), guard, F.lit(","), "body", F.lit(","), guard, F.lit("]}"))
+    parsed = F.from_json(envelope, f"arrays array<array<{ENTRY_TYPE}>>, fault string", _STRICT_JSON)
     # The one-row generator keeps the optimizer from repeating the parse in every check below.
     rows = files.withColumn("_parsed", F.explode(F.array(parsed)))
-    entries = F.get("_parsed.arrays", 0)
+    before, entries, after = (F.get("_parsed.arrays", index) for index in range(3))
     readable = (
         F.col("_parsed.fault").isNull()
-        & F.col("_parsed.closed")
-        & (F.size("_parsed.arrays") == 1)
+        & (F.size("_parsed.arrays") == 3)
+        & (before == after)
         & F.forall(entries, lambda entry: entry.isNotNull() & _every_stop(entry, lambda stop: stop.isNotNull()))
         & _fields_are_text(F.col("body"))
     )

@@ -12,7 +12,7 @@ from tripweave.operators.feed_subset import area_feed
 from tripweave.operators.timetables import ROUTE_ENTRY_KEYS
 from tripweave.plans.steps import DEFAULT_DATE, extracted_entries, output_folder, stored_as_lines, trips_on
 from tripweave.scaling.scratch import materialize
-from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
+from tripweave.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
 from tripweave.sources.dated_table import DatedTable
 from tripweave.sources.feed_csv import read_feed_table, write_feed_table
@@ -32,15 +32,16 @@ def extract_timetables(
     output_dir: str | None = None,
     date: str = DEFAULT_DATE,
     areas_dir: str | None = None,
-    verbatim: bool = False,
 ) -> DataFrame:
     """Write a JSON timetable for every chosen bus route and every station, from a folder of GTFS files.
 
     ``areas``, ``area_routes`` and ``stop_aliases`` are read from ``areas_dir``, or else from the feed's
-    folder. ``verbatim`` reads feeds with line breaks inside values. The result counts the entries and
-    stop events of each timetable from the files written. A rerun replaces the earlier output.
+    folder. The result counts the entries and stop events of each timetable from the files written. A rerun
+    replaces the earlier output.
     """
-    feed, settings = read_feed(spark, feed_dir, verbatim=verbatim), open_tables(spark, areas_dir or feed_dir)
+    feed, settings = read_feed(spark, feed_dir), open_tables(spark, areas_dir or feed_dir)
+    # Stop times are needed twice, to choose the trains and to list their stops, but are parsed only once.
+    feed.stop_times = materialize(feed.stop_times.select(*REQUIRED_FEED_COLUMNS["stop_times"]))
     folder = output_folder(spark, output_dir)
     expected = timetables.expected_timetables(settings.areas, settings.area_routes)
     timetable_json.write_timetable_arrays(extracted_entries(feed, settings, date), expected, folder)
@@ -111,7 +112,7 @@ def area_feed_extract(spark: SparkSession, data_dir: str, output_dir: str | None
             write_feed_table(rows, version.folder, name)
 
     def written_ids(name: str) -> DataFrame:
-        rows = read_feed_table(spark, version.folder, name, verbatim=True)
+        rows = read_feed_table(spark, version.folder, name)
         return rows.select(F.lit(name).alias("table_name"), F.col(FEED_COLUMNS[name][0]).alias("id"))
 
     ids = reduce(DataFrame.union, map(written_ids, subset))

@@ -27,6 +27,15 @@ FEED_COLUMNS = {
     "routes": ("route_id", "agency_id", "route_short_name", "route_long_name", "route_type"),
 }
 
+# The columns without which a table would silently contribute nothing.
+REQUIRED_FEED_COLUMNS = {
+    "calendar_dates": ("service_id", "date"),
+    "trips": ("trip_id", "route_id", "service_id"),
+    "stop_times": ("trip_id", "stop_sequence", "stop_id", "departure_time"),
+    "stops": ("stop_id",),
+    "routes": ("route_id",),
+}
+
 # What identifies a timetable. ``selection`` is the route id of a bus timetable, or "station".
 TIMETABLE_KEYS = ("area_id", "network", "selection")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.schemas import FEED_COLUMNS
+from tripweave.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS
 
 # RFC 4180 quoting, with white space left as it is.
 _DIALECT = {
@@ -14,19 +14,30 @@ _DIALECT = {
 }
 
 # Spark reads a quoted empty field as null unless something else is named as the null marker.
-_VERBATIM = {"multiLine": True, "lineSep": "\n", "nullValue": "\x00null\x00"}
+_NULL_MARKER = "\x00null\x00"
 
 
-def read_feed_table(spark: SparkSession, folder: str, name: str, *, verbatim: bool = False) -> DataFrame:
-    """Read one table as text, binding columns by header name; a missing column is null.
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes, which leaves it with an odd number of them."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path).where(line.contains('"') & (quotes % 2 == 1)).isEmpty()
 
-    GTFS has one record per line and treats ``""`` as absent, so by default large files are split
-    across tasks. ``verbatim`` keeps line breaks and empty strings inside quotes instead, at the price
-    of one task per file; it reads back exactly what :func:`write_feed_table` wrote.
+
+def read_feed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table as text, binding columns by header name.
+
+    Lines may end in LF or CRLF, after a byte order mark or not. An empty field is null and ``""`` is the
+    empty string. A missing optional column is null, and a missing required one is an error. Files are split
+    across tasks unless a first scan finds a line break inside quotes; then each is read by one task.
     """
-    options = {**_DIALECT, **(_VERBATIM if verbatim else {})}
-    rows = spark.read.options(enforceSchema=False, **options).csv(f"{folder}/{name}.txt")
+    path = f"{folder}/{name}.txt"
+    options = {"multiLine": _has_quoted_line_breaks(spark, path), "nullValue": _NULL_MARKER, "enforceSchema": False}
+    rows = spark.read.options(**_DIALECT, **options).csv(path)
+    rows = rows.toDF(*(column.lstrip("\N{BYTE ORDER MARK}").strip(' "') for column in rows.columns))
     missing = [column for column in FEED_COLUMNS[name] if column not in rows.columns]
+    if required := [column for column in missing if column in REQUIRED_FEED_COLUMNS[name]]:
+        raise ValueError(f"{path} has no column {', '.join(required)}")
     return rows.withColumns({column: F.lit(None).cast("string") for column in missing})
 
 

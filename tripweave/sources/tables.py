@@ -35,9 +35,9 @@ class Tables:
         return self._load(name)
 
 
-def read_feed(spark: SparkSession, folder: str, *, verbatim: bool = False) -> Tables:
+def read_feed(spark: SparkSession, folder: str) -> Tables:
     """The tables of an unpacked GTFS feed; see :func:`read_feed_table`."""
-    return Tables(lambda name: read_feed_table(spark, folder, name, verbatim=verbatim))
+    return Tables(lambda name: read_feed_table(spark, folder, name))
 
 
 def open_tables(spark: SparkSession, folder: str, *, all_columns: bool = False) -> Tables:

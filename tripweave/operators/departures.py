@@ -44,8 +44,8 @@ def calls_on_calendar_day(calls: Calls, trips: DataFrame, calendar_dates: DataFr
     day = service_day(date)
     reaching = [day - datetime.timedelta(days) for days in range(SERVICE_DAY_LIMIT_S // DAY_S + 1)]
     recent = calendar_dates.where(F.col("date").isin([f"{earlier:%Y%m%d}" for earlier in reaching]))
-    runs = calls.join_trips(calls.distinct(), trip_dates(trips, recent).drop("route_id"))
-    on_day = runs.where(F.date_add("service_date", whole_periods("time_s", DAY_S)) == day)
+    runs = calls.join_trips(calls.rows, trip_dates(trips, recent).drop("route_id"))
+    on_day = runs.where(F.date_add("service_date", whole_periods("time_s", DAY_S)) == day).distinct()
     return on_day.select(
         "service_date", "trip_id", "stop_sequence", "time_s", "stop_id", clock_label("time_s").alias("clock")
     )

@@ -14,7 +14,7 @@ from tripweave.operators.calls import Calls
 from tripweave.operators.stops import with_place
 from tripweave.operators.timetables import station_stops
 from tripweave.scaling.joins import lookup_join
-from tripweave.scaling.scratch import materialize
+from tripweave.scaling.scratch import LoopState, materialize
 
 # Longer trips are ridden in several pieces, which bounds every window. Changing is free, so that can
 # cost a pass but never alters a result.
@@ -55,7 +55,8 @@ def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s:
     # ``known_s`` is the arrival before the last pass: departures from then on were already tried.
     never = F.lit(SERVICE_DAY_LIMIT_S)
     improved = F.col("arrive_s") < F.col("known_s")
-    reached = materialize(sources.select(*search, "place", F.lit(leave_s).alias("arrive_s"), never.alias("known_s")))
+    state, boarded = LoopState(), LoopState()
+    reached = state.store(sources.select(*search, "place", F.lit(leave_s).alias("arrive_s"), never.alias("known_s")))
     while True:
         boardings = (
             lookup_join(departures, reached.where(improved), ["place"], spread_by=["ride"])
@@ -64,7 +65,7 @@ def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s:
             .agg(F.min("segment_no").alias("boarded"))
         )
         arrivals = (
-            lookup_join(hops, materialize(boardings), ["ride"])
+            lookup_join(hops, boarded.store(boardings), ["ride"])
             .where(F.col("segment_no") >= F.col("boarded"))
             .select(*search, "to_place", "to_s", never)
         )
@@ -74,7 +75,7 @@ def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s:
             .groupBy(*search, "place")
             .agg(F.min("arrive_s").alias("arrive_s"), F.min("known_s").alias("known_s"))
         )
-        reached = materialize(merged)
+        reached = state.store(merged)
         if reached.where(improved).isEmpty():
             return reached.drop("known_s")
 
@@ -86,7 +87,8 @@ def fewest_rides(placed: Calls, sources: DataFrame) -> DataFrame:
         .groupBy("pattern_id", "place")
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
-    reached = materialize(sources.select("place", F.lit(0).alias("rides")))
+    state = LoopState()
+    reached = state.store(sources.select("place", F.lit(0).alias("rides")))
     for rides in itertools.count(1):
         frontier = reached.where(F.col("rides") == rides - 1)
         boardings = (
@@ -96,7 +98,7 @@ def fewest_rides(placed: Calls, sources: DataFrame) -> DataFrame:
         )
         onward = visits.join(boardings, "pattern_id").where(F.col("last_seq") > F.col("boarded"))
         merged = reached.union(onward.select("place", F.lit(rides))).groupBy("place").agg(F.min("rides").alias("rides"))
-        reached = materialize(merged)
+        reached = state.store(merged)
         if reached.where(F.col("rides") == rides).isEmpty():
             return reached
 
@@ -123,7 +125,8 @@ def nearest_targets(placed: Calls, targets: DataFrame) -> DataFrame:
         return F.struct(ride_s.cast("long").alias("ride_s"), area_id.alias("area_id"))
 
     rest_of_ride = Window.partitionBy("ride").orderBy(F.desc("seq"))
-    best = materialize(targets.groupBy("place").agg(label(F.lit(0), F.min("area_id")).alias("label")))
+    state = LoopState()
+    best = state.store(targets.groupBy("place").agg(label(F.lit(0), F.min("area_id")).alias("label")))
     frontier = best
     while True:
         # Costs are counted from the start of the ride, so the best place to get off is a running minimum.
@@ -141,7 +144,7 @@ def nearest_targets(placed: Calls, targets: DataFrame) -> DataFrame:
             .groupBy("place")
             .agg(F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("known"))).alias("improved"))
         )
-        state = materialize(merged)
-        best, frontier = state.drop("improved"), state.where("improved").drop("improved")
+        labels = state.store(merged)
+        best, frontier = labels.drop("improved"), labels.where("improved").drop("improved")
         if frontier.isEmpty():
             return best.select("place", "label.area_id", "label.ride_s")

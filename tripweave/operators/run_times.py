@@ -12,6 +12,7 @@ from tripweave.operators.calls import Calls
 from tripweave.operators.routes import route_details
 from tripweave.operators.stops import stop_location_claims, stop_locations
 from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
 
 PAIR = ("from_stop", "to_stop")
 TIMES = ("from_s", "to_s")
@@ -69,6 +70,7 @@ def run_time_spread(hops: DataFrame) -> DataFrame:
 
 def run_time_outliers(hops: DataFrame, min_hops: int = 5, min_excess_s: int = 120, spreads: float = 5.0) -> DataFrame:
     """The hops further from their pair's median than both ``min_excess_s`` and ``spreads`` median deviations."""
+    hops = materialize(hops.select("trip_id", "segment_no", *PAIR, "run_s"))
     histogram = hops.groupBy(*PAIR, "run_s").count()
     pair = Window.partitionBy(*PAIR)
     deviation = F.abs(F.col("run_s") - F.col("median_s"))

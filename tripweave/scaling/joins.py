@@ -1,14 +1,27 @@
 """Joins that stay parallel when one key holds much of the data, and joins on time."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.scaling.sizing import is_small
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import (
+    broadcast_limit,
+    hot_key_shares,
+    is_small,
+    reads_without_shuffle,
+    shuffle_partitions,
+)
 
+# How many ways every key is split where the rows cannot be counted first.
 SALTS = 8
 
+# A tile pairs about this many rows with as many others.
+TILE_ROWS = 512
+
 # Widths of the time buckets: about one hop between stops, and about one wait for a departure.
 BUCKET_S = 300
 WAIT_BUCKET_S = 1800
@@ -29,29 +42,81 @@ def even_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return facts.join(_worth_shuffling(lookup, on, how).hint("merge"), list(on), how)
 
 
+def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """How many ways a row's key is split: 1 for most, and for a hot key two to four per partition it would fill."""
+    if not reads_without_shuffle(facts):
+        return F.lit(SALTS)
+    partitions = shuffle_partitions(facts.sparkSession)
+    keys_by_salts = defaultdict(list)
+    for key, share in hot_key_shares(facts.select(F.xxhash64(*on))).items():
+        keys_by_salts[2 << math.ceil(math.log2(share * partitions))].append(key)
+    choices = (F.when(F.xxhash64(*on).isin(keys), salts) for salts, keys in keys_by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold much of ``facts``.
 
-    A lookup that is checked to be small is broadcast. Otherwise each key's facts are dealt over
-    ``SALTS`` partitions by the hash of ``spread_by``, which a retried task reproduces, and the lookup
-    is copied to each. Leave ``spread_by`` out where the lookup is as large as the facts, and so too
-    large to copy.
+    A lookup that is checked to be small is broadcast. Otherwise a hot key's facts are dealt over as many
+    partitions as their number calls for, by the hash of ``spread_by``, which a retried task reproduces. Only
+    that key's lookup rows are copied. Hot keys are found by a sample, except in streams and where it would
+    repeat a shuffle; there every key is split ``SALTS`` ways. Leave ``spread_by`` out where the lookup is as
+    large as the facts, and so too large to copy.
 
-    In both cases the extra join key gives each side a shuffle of its own. Only in that shape does
+    In all cases the extra join key gives each side a shuffle of its own. Only in that shape does
     adaptive execution split every partition that turns out too large; a plain join to an aggregated
     lookup would reuse the aggregate's partitions and send a hot key to one task.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
+    copies = _worth_shuffling(lookup, on, how)
+    salt = copy = F.lit(0)
     if spread_by:
-        salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1).cast("long")))
-    else:
-        salt = salts = F.xxhash64(*on)
-    copies = _worth_shuffling(lookup, on, how).withColumn("_salt", salts)
-    return facts.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+        salts = _salts_per_key(facts, on)
+        salt, copy = F.pmod(F.xxhash64(*spread_by), salts).cast("int"), F.explode(F.sequence(F.lit(0), salts - 1))
+    facts, copies = (
+        rows.withColumn("_salt", number).withColumn("_salt", F.xxhash64(*on, "_salt"))
+        for rows, number in ((facts, salt), (copies, copy))
+    )
+    return facts.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def likely_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most facts whose key the lookup lacks, and none whose key it has.
+
+    The lookup's keys are hashed into a bitmap that fits the broadcast limit however many they are.
+    """
+    # A word of the bitmap takes about 64 bytes in a broadcast table.
+    words = max(1024, broadcast_limit(lookup.sparkSession) // 64)
+    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(*on).bitwiseAND(63).cast("int"))
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return facts.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
+def pairs_within(rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """Each row (suffix ``_a``) with every row of the same key (``_b``), for results that are themselves pairs.
+
+    A crowded key is cut into slices, and each pair of slices is a tile with a partition of its own. The
+    partitions are fixed, because adaptive execution sees only how small the input is.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_slices"))
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = (
+        lookup_join(rows, materialize(sizes.where(F.col("_slices") > 1)), keys, "left")
+        .withColumn("_own", F.pmod(F.xxhash64(*spread_by), slices))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .drop("_slices")
+    )
+    tile = [*keys, "_row", "_column"]
+    left, right = (
+        with_suffix(dealt.withColumnsRenamed({"_own": own, "_other": other}), suffix, keep=tile)
+        .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        for suffix, own, other in (("_a", "_row", "_column"), ("_b", "_column", "_row"))
+    )
+    return left.hint("merge").join(right, tile).drop("_row", "_column")
 
 
 def interval_join(

@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import materialize
-from tripweave.scaling.sizing import shuffle_partitions
+from tripweave.scaling.sizing import max_group_rows, shuffle_partitions
 
 
 class Scan(NamedTuple):
@@ -66,7 +67,7 @@ def running_total(column: str) -> Scan:
         local=lambda window: F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)),
         summary=lambda order: F.sum(column),
         carry=lambda name, slices: F.sum(name).over(_earlier(slices)),
-        combine=lambda local, carried, window: local + F.coalesce(carried, F.lit(0)),
+        combine=lambda local, carried, window: F.coalesce(local + carried, local, carried),
     )
 
 
@@ -155,15 +156,20 @@ def in_order(
 ) -> DataFrame:
     """Add one column per scan, taken over each key's rows in ascending ``order``, nulls first.
 
-    With ``split``, groups are cut into slices of equal size by a range partitioning, so any skew is
-    evened out. The slices are stored because their bounds would differ if they were computed again.
+    With ``split``, the groups that are too large for a task are cut into slices of equal size by a range
+    partitioning. The slices are stored because their bounds would differ if they were computed again.
     """
     if not split:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    spark = rows.sparkSession
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    large = materialize(keyed.groupBy("_key").count().where(F.col("count") > max_group_rows(spark)))
+    usual, oversized = (lookup_join(keyed, large, ["_key"], how).drop("_key") for how in ("left_anti", "left_semi"))
+    ranged = oversized.repartitionByRange(shuffle_partitions(spark), *keys, *order)
     sliced = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-    return in_slices(sliced, keys, order, F.col("_range"), **scans).drop("_range")
+    stitched = in_slices(sliced, keys, order, F.col("_range"), **scans).drop("_range")
+    return in_order(usual, keys, order, split=False, **scans).unionByName(stitched)
 
 
 def in_slices(

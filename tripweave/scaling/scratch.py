@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -26,13 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It lasts as long as the application or :func:`scratch_scope`."""
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
     folder = f"{shared_folder(spark)}/tripweave-{uuid4().hex}"
     remove = filesystem.make_temporary_folder(spark, folder)
     if scope := _current_scope.get():
         scope.callback(remove)
-    return folder
+    return folder, remove
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one. It lasts as long as the application or :func:`scratch_scope`."""
+    return _new_folder(spark)[0]
 
 
 @contextmanager
@@ -43,16 +47,33 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows once and read them back.
 
     This cuts the lineage of a result that is used several times or grown in a loop, and gives later
     joins its real size to plan with.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class LoopState:
+    """A table that each pass of a loop computes from the one before, which is then removed."""
+
+    def __init__(self) -> None:
+        self._remove_previous: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the rows. What the last call returned can no longer be read."""
+        folder, remove = _new_folder(rows.sparkSession)
+        stored = _stored(rows, folder)
+        self._remove_previous()
+        self._remove_previous = remove
+        return stored
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 # A group at the limit shows about this many rows to the check, which sizes it to within a tenth.
 _ROWS_SEEN_AT_LIMIT = 100
 
+# At least a few hundred keys.
+_SAMPLED_BYTES_PER_PARTITION = 16 << 10
+
 # The usual size of a Parquet row group, which is the least that a scan can hand to a task.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -29,12 +32,32 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's statistics put the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
-    if rows.isStreaming:
-        return False
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    """Whether Spark's statistics put the rows within the :func:`broadcast_limit`."""
+    return not rows.isStreaming and _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def reads_without_shuffle(rows: DataFrame) -> bool:
+    """Whether a second look at the rows would cost no more than a scan."""
+    return not rows.isStreaming and "- Exchange " not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def hot_key_shares(keys: DataFrame) -> dict[int, float]:
+    """The values of a column without nulls that would overfill a shuffle partition, each with its share of the rows.
+
+    Judged by a sample. There cannot be more of them than partitions.
+    """
+    partitions = shuffle_partitions(keys.sparkSession)
+    fraction = min(1.0, partitions * _SAMPLED_BYTES_PER_PARTITION / max(1, _estimated_bytes(keys)))
+    counts = keys.toDF("key").sample(fraction, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    total = largest.pop(None, 0)
+    return {key: count / total for key, count in largest.items() if count * partitions > total}
 
 
 def has_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:

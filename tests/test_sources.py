@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, session_with
 from tripweave import filesystem
 from tripweave.operators.published import parse_bodies
-from tripweave.scaling.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tripweave.scaling.scratch import LoopState, materialize, scratch_folder, scratch_scope, shared_folder
+from tripweave.sources.appended_table import AppendedTable
 from tripweave.sources.keyed_table import KeyedTable
 from tripweave.sources.tables import open_tables, read_feed
 from tripweave.sources.timetable_json import read_timetable
@@ -88,10 +89,40 @@ def test_a_keyed_table_replaces_whole_keys_and_compacts(spark, tmp_path):
     table.merge(rows(("b", 8), ("b", 8)), cleared=rows((None, 0)))
     assert_same_rows(table.read(), [("a", 6), ("b", 8), ("b", 8), ("c", 5)])
     table.merge(rows())
-    assert current_version(spark, str(tmp_path)).manifest["snapshot"]
+    table.merge(rows(("b", 8), ("b", 8)))
+    assert all(len(bucket["merges"]) < 3 for bucket in current_version(spark, str(tmp_path)).manifest["buckets"])
+    assert len(table.read_near(rows(("b", 0))).inputFiles()) == 1
     assert_same_rows(table.read(), [("a", 6), ("b", 8), ("b", 8), ("c", 5)])
 
 
+def test_a_small_merge_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], merges_per_snapshot=4)
+    table.replace(spark.range(1000).withColumn("value", F.lit(0)))
+    first_files = set(table.read().inputFiles())
+    for value in range(1, 10):
+        change = spark.range(7, 8).withColumn("value", F.lit(value))
+        table.merge(change)
+    assert len(first_files) == 4 and len(first_files & set(table.read().inputFiles())) == 3
+    assert len(table.read_near(change).inputFiles()) == 2
+    assert_same_rows(table.read().agg(F.count("*"), F.sum("value")), [(1000, 9)])
+
+
+def test_an_appended_table_keeps_few_parts(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), "id long", parts_per_level=3)
+    for batch_id in [*range(10), 9]:
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    assert_same_rows(table.read(), [(batch_id,) for batch_id in range(10)])
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = LoopState()
+    first = state.store(spark.range(3))
+    first_file = first.inputFiles()[0]
+    assert state.store(first.union(first)).count() == 6
+    assert not filesystem.exists(spark, first_file)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

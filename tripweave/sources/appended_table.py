@@ -4,25 +4,45 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.sources.versions import publish, published_versions
+from tripweave.sources.versions import publish, published_versions, version_folder
 
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """Each published version of ``path`` is one batch."""
+    """Batches kept in published versions of ``path``; the newest manifest lists the parts that count.
+
+    Whenever ``parts_per_level`` parts of one level have piled up, they are rewritten as one part of the next.
+    So the number of parts, and of times that a row is rewritten, grows with the logarithm of the batches.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    parts_per_level: int = 16
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it is the last one being delivered again."""
-        newest = next(published_versions(self.spark, self.path), None)
-        if newest is None or newest.manifest["batch_id"] != batch_id:
-            with publish(self.spark, self.path, batch_id=batch_id) as version:
-                rows.write.parquet(version.folder)
+        manifest = self._manifest()
+        if manifest["batch_id"] == batch_id:
+            return
+        levels, level = manifest["levels"], 0
+        while level < len(levels) and len(levels[level]) + 1 >= self.parts_per_level:
+            rows = rows.unionByName(self._read(levels[level]))
+            levels[level], level = [], level + 1
+        if level == len(levels):
+            levels.append([])
+        with publish(self.spark, self.path, batch_id=batch_id, levels=levels) as version:
+            rows.write.parquet(version.folder)
+            levels[level].append(version.number)
 
     def read(self) -> DataFrame:
         """All batches so far."""
-        folders = [version.folder for version in published_versions(self.spark, self.path)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read([number for level in self._manifest()["levels"] for number in level])
+
+    def _manifest(self) -> dict:
+        for version in published_versions(self.spark, self.path):
+            return version.manifest
+        return {"batch_id": None, "levels": []}
+
+    def _read(self, versions: list[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(version_folder(self.path, number) for number in versions))

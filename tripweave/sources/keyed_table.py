@@ -1,21 +1,29 @@
 """A Parquet table that takes upserts and deletes without being rewritten for each of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripweave.sources.versions import publish, published_versions
+from tripweave import filesystem
+from tripweave.scaling.sizing import shuffle_partitions
+from tripweave.sources.versions import publish, published_versions, version_folder
+
+_BUCKET = "bucket_no"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus the changes merged since, each a published version of ``path``.
+    """Hash buckets, each a snapshot plus the changes merged since, kept in published versions of ``path``.
 
     A key may hold several rows, and null key values are equal. A merge replaces all rows of the keys
     it names, so merging the same thing twice is harmless: that is what makes restarts safe.
+
+    Rows are bucketed by ``bucket_by``, which must not vary within a key, or else by the keys. There are as
+    many buckets as shuffle partitions when the table is started. A merge writes and compacts only the buckets
+    that it changes, and the newest manifest lists the versions that each bucket consists of.
     """
 
     spark: SparkSession
@@ -23,23 +31,23 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     merges_per_snapshot: int = 16
+    bucket_by: Sequence[str] = ()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with publish(self.spark, self.path, snapshot=True) as version:
-            self._conform(rows).write.parquet(version.folder)
+        buckets = self._buckets()
+        self._write(self._conform(rows), buckets, "snapshot", replacing=range(len(buckets)))
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put ``rows`` in place of their keys' rows, and delete the keys found only in ``cleared``."""
         changes = self._conform(rows).withColumn("_deleted", F.lit(False))
         if cleared is not None:
-            deletions = cleared.select(*self.keys, F.lit(True).alias("_deleted"))
+            deletions = cleared.select(*dict.fromkeys([*self.keys, *self.bucket_by]), F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        with publish(self.spark, self.path, snapshot=False) as version:
-            changes.withColumn("_version", F.lit(version.number).cast("long")).write.parquet(version.folder)
-        _, merges = self._live_folders()
-        if len(merges) >= self.merges_per_snapshot:
-            self.replace(self.read())
+        buckets = self._buckets()
+        self._write(changes, buckets, "merges")
+        if due := [number for number, bucket in enumerate(buckets) if len(bucket["merges"]) >= self.merges_per_snapshot]:
+            self._write(self._read(buckets, due), buckets, "snapshot", replacing=due)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -47,27 +55,52 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not show in the result."""
-        snapshots, merges = self._live_folders()
+        buckets = self._buckets()
+        return self._read(buckets, range(len(buckets)))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """:meth:`read` only the buckets into which ``rows`` would fall."""
+        buckets = self._buckets()
+        return self._read(buckets, [row[0] for row in rows.select(self._bucket_of(len(buckets))).distinct().collect()])
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+    def _bucket_of(self, count: int) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        values = (F.col(name).cast(fields[name].dataType) for name in self.bucket_by or self.keys)
+        return F.pmod(F.xxhash64(*values), F.lit(count))
+
+    def _buckets(self) -> list[dict[str, list[int]]]:
+        """For each bucket, the numbers of the versions that hold its ``snapshot`` and its ``merges``."""
+        for version in published_versions(self.spark, self.path):
+            return version.manifest["buckets"]
+        return [{"snapshot": [], "merges": []} for _ in range(shuffle_partitions(self.spark))]
+
+    def _write(self, rows: DataFrame, buckets: list[dict], role: str, replacing: Iterable[int] = ()) -> None:
+        with publish(self.spark, self.path, buckets=buckets) as version:
+            columns = {_BUCKET: self._bucket_of(len(buckets)), "_version": F.lit(version.number).cast("long")}
+            rows.withColumns(columns).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(version.folder)
+            for number in replacing:
+                buckets[number] = {"snapshot": [], "merges": []}
+            for name in filesystem.list_names(self.spark, version.folder):
+                if name.startswith(f"{_BUCKET}="):
+                    buckets[int(name.partition("=")[2])][role].append(version.number)
+
+    def _read(self, buckets: list[dict], wanted: Sequence[int]) -> DataFrame:
+        def folders(role: str) -> list[str]:
+            parts = ((version, number) for number in wanted for version in buckets[number][role])
+            return [f"{version_folder(self.path, version)}/{_BUCKET}={number}" for version, number in parts]
+
+        snapshots, merges = folders("snapshot"), folders("merges")
         rows = self.spark.read.schema(self.schema).parquet(*snapshots)
         if not merges:
             return rows
         changes = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version long").parquet(*merges)
         changed_keys = changes.select(F.struct(*self.keys).alias("_key"))
         untouched = rows.join(changed_keys, F.struct(*self.keys) == F.col("_key"), "left_anti")
-        if len(merges) > 1:
+        if any(len(buckets[number]["merges"]) > 1 for number in wanted):
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the merges since."""
-        merges = []
-        for version in published_versions(self.spark, self.path):
-            if version.manifest["snapshot"]:
-                return [version.folder], merges
-            merges.append(version.folder)
-        return [], merges

@@ -30,7 +30,8 @@ class Version:
     manifest: dict[str, Any]
 
 
-def _folder(path: str, number: int) -> str:
+def version_folder(path: str, number: int) -> str:
+    """Where a numbered version of an output folder lies."""
     return f"{path.rstrip('/')}/v{number:010d}"
 
 
@@ -43,7 +44,7 @@ def _started_numbers(spark: SparkSession, path: str) -> list[int]:
 def publish(spark: SparkSession, path: str, **manifest: Any) -> Iterator[Version]:
     """Give the block a new version to write into, and publish it if the block ends normally."""
     number = max(_started_numbers(spark, path), default=0) + 1
-    version = Version(number, _folder(path, number), manifest)
+    version = Version(number, version_folder(path, number), manifest)
     yield version
     filesystem.write_text(spark, f"{version.folder}/{MANIFEST}", json.dumps(manifest))
 
@@ -51,7 +52,7 @@ def publish(spark: SparkSession, path: str, **manifest: Any) -> Iterator[Version
 def published_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The finished versions of an output folder, newest first."""
     for number in reversed(_started_numbers(spark, path)):
-        folder = _folder(path, number)
+        folder = version_folder(path, number)
         if filesystem.exists(spark, f"{folder}/{MANIFEST}"):
             yield Version(number, folder, json.loads(filesystem.read_text(spark, f"{folder}/{MANIFEST}")))
 

@@ -57,11 +57,11 @@ def call_history(updates: DataFrame, folder: str) -> MaintainedTable:
 
     A batch reorders only the calls that it touches, and writes only the versions that it adds or closes.
     """
-    table = KeyedTable(updates.sparkSession, f"{folder}/history", HISTORY, ["update_id"])
+    table = KeyedTable(updates.sparkSession, f"{folder}/history", HISTORY, ["update_id"], bucket_by=["trip_id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(*CALL_KEYS).distinct()
-        stored = lookup_join(table.read(), touched, CALL_KEYS, "left_semi", spread_by=["update_id"])
+        stored = lookup_join(table.read_near(touched), touched, CALL_KEYS, "left_semi", spread_by=["update_id"])
         stored = stored.withColumnRenamed("valid_to", "stored_to")
         fresh = batch.distinct().join(stored, "update_id", "left_anti").withColumn("is_new", F.lit(True))
         known = materialize(stored.unionByName(fresh, allowMissingColumns=True))

@@ -28,7 +28,7 @@ def current_timetables(uploads: DataFrame, folder: str) -> MaintainedTable:
         parsed = materialize(parse_bodies(batch))
         readable = parsed.where(F.col("entries").isNotNull())
         quarantine.merge(batch.join(readable.select("file_id"), "file_id", "left_anti"))
-        rivals = readable.select(*LINE, "file_id").union(current.read().select(*LINE, "file_id"))
+        rivals = readable.select(*LINE, "file_id").union(current.read_near(readable).select(*LINE, "file_id"))
         newest = rivals.groupBy(*LINE).agg(F.max("file_id").alias("file_id"))
         current.merge(readable.join(newest, "file_id", "left_semi"))
 

@@ -51,13 +51,13 @@ def session_trip_changes(probes: DataFrame, segments: DataFrame, folder: str) ->
     it gives a new predecessor, which is how a late probe takes its proper place.
     """
     spark = probes.sparkSession
-    changes = KeyedTable(spark, f"{folder}/changes", TRIP_CHANGES, ["probe_id"])
-    sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["probe_id"])
+    changes = KeyedTable(spark, f"{folder}/changes", TRIP_CHANGES, ["probe_id"], bucket_by=["session_id"])
+    sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["probe_id"], bucket_by=["session_id"])
     spans = materialize(segments.select("area_id", "trip_id", "start_s", "end_s").dropna().distinct())
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("session_id").distinct()
-        stored = lookup_join(sessions.read(), touched, ["session_id"], "left_semi", spread_by=["probe_id"])
+        stored = lookup_join(sessions.read_near(touched), touched, ["session_id"], "left_semi", spread_by=["probe_id"])
         fresh = batch.drop("hover_trip_id").distinct().join(stored, "probe_id", "left_anti")
         known = materialize(stored.unionByName(fresh.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
         chained = ordering.in_order(

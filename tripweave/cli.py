@@ -18,7 +18,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
         if isinstance(option.default, bool):
             command.add_argument(flag, action="store_true")
         elif option.default is None:
-            command.add_argument(flag)
+            # Without an output folder, what a job writes would be gone when the command ends.
+            command.add_argument(flag, required=option.name == "output_dir")
         else:
             command.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
     command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")

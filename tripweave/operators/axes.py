@@ -37,6 +37,11 @@ def locate_stops(events: DataFrame) -> DataFrame:
     return events.withColumn("slot", slot_of("stop", "axis"))
 
 
+def locate_segments(segments: DataFrame) -> DataFrame:
+    """Add ``from_slot`` and ``to_slot``, the slots of each segment's two stops on ``axis``."""
+    return segments.withColumns({"from_slot": slot_of("stop", "axis"), "to_slot": slot_of("to_stop", "axis")})
+
+
 def side_key(name: Column, side: Column | str) -> Column:
     """A stop's key on one side of the diagram."""
     return F.concat(name, F.lit(SIDE_SEPARATOR), F.lit(side))

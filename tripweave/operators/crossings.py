@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import whole_periods
-from tripweave.operators.axes import locate_stops, with_area
-from tripweave.operators.calls import trip_segments
+from tripweave.operators.axes import locate_segments, with_area
 from tripweave.operators.published import PUBLISHED_KEYS
-from tripweave.operators.timetables import timed_events
-from tripweave.scaling.joins import BUCKET_S, with_suffix
+from tripweave.operators.timetables import entry_segments, timed_stops
+from tripweave.scaling.joins import BUCKET_S, pairs_within, with_suffix
 from tripweave.scaling.scratch import materialize
 
 DRAWING = ("area_id", "network")
@@ -17,8 +16,8 @@ LINE = ("from_s", "to_s", "from_slot", "to_slot")
 
 def drawn_segments(entries: DataFrame) -> DataFrame:
     """The straight pieces of published trips' lines, between stops that are timed and on the axis."""
-    events = locate_stops(timed_events(entries)).where(F.col("slot").isNotNull())
-    segments = trip_segments(events, PUBLISHED_KEYS, ["seq"], {"slot": "slot"}, split=False)
+    on_axis = F.filter(timed_stops(), lambda stop: F.array_contains("axis", stop["stop"]))
+    segments = locate_segments(entry_segments(entries, on_axis))
     return segments.select(*PUBLISHED_KEYS, "seq", "trip_id", *DRAWING, *LINE)
 
 
@@ -51,8 +50,7 @@ def _crossing_lines(lines: DataFrame) -> DataFrame:
         .withColumn("gap", F.explode(F.sequence(first_gap, last_gap)))
         .withColumns({"opens_bucket": F.col("bucket") == first_bucket, "opens_gap": F.col("gap") == first_gap})
     )
-    cell = [*DRAWING, "bucket", "gap"]
-    near = with_suffix(cells, "_a", keep=cell).hint("merge").join(with_suffix(cells, "_b", keep=cell), cell)
+    near = pairs_within(cells, [*DRAWING, "bucket", "gap"], spread_by=["line"])
     first_common_cell = F.expr("(opens_bucket_a OR opens_bucket_b) AND (opens_gap_a OR opens_gap_b)")
 
     a, b = F.col("line_a"), F.col("line_b")
@@ -87,7 +85,7 @@ def trajectory_crossings(segments: DataFrame) -> DataFrame:
     """Where and when the lines of two entries of one area and network cross; touching does not count.
 
     Identical lines are tested as one, and only against lines that are between the same two stops in
-    the same few minutes.
+    the same few minutes. Where many are, their tests are dealt over several tasks.
     """
     piece = F.struct(F.col("file_id").alias("file"), F.col("entry_no").alias("entry"), "seq")
     moving = segments.where(F.col("from_s") < F.col("to_s"))

@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import clock_label
-from tripweave.operators.positions import axis_segments, map_layouts, vehicle_positions, with_map_xy
-from tripweave.operators.published import PUBLISHED_KEYS
+from tripweave.operators.axes import LEFT, RIGHT, with_area
+from tripweave.operators.positions import (
+    axis_segments,
+    map_layout,
+    segments_on_grid,
+    starts_at_origin,
+    vehicle_positions,
+    with_direction,
+    with_map_xy,
+    with_position,
+)
+from tripweave.operators.published import PUBLISHED_KEYS, explode_entries
+from tripweave.operators.timetables import ENTRY_KEYS, merge_timetables, timed_stops
 from tripweave.operators.trajectories import trip_paths
 from tripweave.scaling import ordering
 from tripweave.scaling.joins import lookup_join
@@ -30,11 +41,15 @@ def frames(segments: DataFrame, probes: DataFrame) -> DataFrame:
     return vehicle_positions(segments, distinct_probes(probes)).select(*FRAME_COLUMNS)
 
 
-def map_points(segments: DataFrame, probes: DataFrame, areas: DataFrame) -> DataFrame:
-    """The vehicles of every frame that can be placed on the map, with ``x``, ``y`` and the frame's clock."""
-    positions = vehicle_positions(segments, distinct_probes(probes).withColumn("clock", clock_label("probe_s")))
-    placed = positions.dropna(subset=["from_slot", "to_slot"])
-    points = with_map_xy(lookup_join(placed, map_layouts(areas), ["area_id"], spread_by=["probe_id"]))
+def map_points(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """The vehicles of every frame that can be placed on the map, with ``x``, ``y`` and the frame's clock.
+
+    Segments carry their area's layout, so the far larger table of positions is never shuffled.
+    """
+    layout = map_layout()
+    segments = axis_segments(entries.withColumns(layout), [*PUBLISHED_KEYS, *layout])
+    labelled = distinct_probes(probes).withColumn("clock", clock_label("probe_s"))
+    points = with_map_xy(vehicle_positions(segments.dropna(subset=["from_slot", "to_slot"]), labelled))
     return points.select("probe_id", *PUBLISHED_KEYS, "network", "type", "trip_id", "direction", "clock", "x", "y")
 
 
@@ -100,3 +115,25 @@ def hovered_trips(entries: DataFrame, probes: DataFrame) -> DataFrame:
         .withColumn("running", F.col("direction").isNotNull())
         .select(*match, "side", "trip_id", "points", "running", "pos", "direction")
     )
+
+
+def site_drawings(files: DataFrame, areas: DataFrame) -> DataFrame:
+    """All that a viewer draws of each entry in a published folder's files: direction, both lines and positions."""
+    keys = [*ENTRY_KEYS, "type"]
+    bodies = files.select("area_id", "network", "selection", "type", "entries")
+    entries = materialize(explode_entries(with_area(bodies, areas, spread_by="selection")))
+    first = F.get(timed_stops(), 0)
+    directed = with_direction(entries, starts_at_origin(first["stop"]))
+    placed = with_position(segments_on_grid(axis_segments(entries, ENTRY_KEYS)))
+    parts = merge_timetables(
+        directed.select(*keys, F.when(first.isNotNull(), F.col("direction")).alias("direction")),
+        trip_paths(entries).select(*keys, "side", "points"),
+        placed.select(*keys, F.struct("probe_s", "pos").alias("position")),
+    )
+    path_a, path_b = (F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("points")))) for side in (LEFT, RIGHT))
+    return parts.groupBy(*keys).agg(
+        F.max("direction").alias("direction"),
+        path_a.alias("path_a"),
+        path_b.alias("path_b"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+    )

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import TEN_MINUTE_GRID, TimeGrid, clock_label
 from tripweave.functions.scales import interpolate, scale_slot, slot_of
-from tripweave.operators.axes import MAP_EXTENT, by_network, locate_stops
-from tripweave.operators.calls import Calls, trip_segments
+from tripweave.operators.axes import MAP_EXTENT, by_network, locate_segments
+from tripweave.operators.calls import Calls
 from tripweave.operators.stops import stop_locations
-from tripweave.operators.timetables import timed_events
+from tripweave.operators.timetables import entry_segments, timed_stops
 from tripweave.scaling.joins import interval_join
 
 # Direction labels: of a trip that starts at its network's origin, and of any other trip.
@@ -37,12 +37,10 @@ def with_direction(trips: DataFrame, from_origin: Column) -> DataFrame:
 
 
 def axis_segments(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The segments of timetable entries that have their area's settings, in slots of the map axis."""
-    events = locate_stops(timed_events(entries)).withColumn("at_origin", starts_at_origin("stop"))
-    # An entry came from a single row, so it fits a single task.
-    segments = trip_segments(events, keys, ["seq"], {"slot": "slot", "at_origin": "at_origin"}, split=False)
+    """The segments of entries that have their area's settings, in slots of the map axis, with their ``keys``."""
+    segments = locate_segments(entry_segments(entries, timed_stops()))
     identity = dict.fromkeys([*keys, "area_id", "network", "type", "trip_id"])
-    return with_direction(segments, F.col("first_at_origin")).select(
+    return with_direction(segments, starts_at_origin("first_stop")).select(
         *identity, "direction", "stop", "start_s", "end_s", "lo_s", "from_s", "to_s", "from_slot", "to_slot"
     )
 
@@ -80,14 +78,9 @@ def vehicle_positions(segments: DataFrame, probes: DataFrame, on: Sequence[str]
     return with_position(segment_at(segments, probes, on))
 
 
-def map_layouts(areas: DataFrame) -> DataFrame:
-    """The few numbers per area that :func:`with_map_xy` needs."""
-    return areas.select(
-        "area_id",
-        F.size("bus_axis").alias("bus_slots"),
-        F.size("rail_axis").alias("rail_slots"),
-        slot_of("hub", "rail_axis").alias("hub_slot"),
-    )
+def map_layout() -> dict[str, Column]:
+    """The few numbers of an area's settings that :func:`with_map_xy` needs."""
+    return {"bus_slots": F.size("bus_axis"), "rail_slots": F.size("rail_axis"), "hub_slot": slot_of("hub", "rail_axis")}
 
 
 def with_map_xy(positions: DataFrame, extent: float = MAP_EXTENT, lane_offset: float = LANE_OFFSET) -> DataFrame:

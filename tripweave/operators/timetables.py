@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tripweave.functions.parsing import parse_integer, parse_time
 from tripweave.operators.calendar import distinct_trips, trip_ids
 from tripweave.operators.stops import stop_names
-from tripweave.scaling.joins import even_join, lookup_join
+from tripweave.scaling.joins import even_join, likely_matches, lookup_join
 from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import is_small
 from tripweave.schemas import TIMETABLE_KEYS
 
 BUS, RAIL = "bus", "rail"
@@ -25,6 +26,8 @@ ENTRY_KEYS = (*TIMETABLE_KEYS, "trip_id")
 ROUTE_ENTRY_KEYS = ("area_id", "route_id", "trip_id")
 ALIAS_KEYS = ("area_id", "network", "stop_id")
 
+_STOPS_PER_BLOCK = 256
+
 
 def tag_type(rows: DataFrame, label: str | None) -> DataFrame:
     """Label every row with one line's ``type``; trains have none."""
@@ -104,10 +107,13 @@ def area_timetables(selected: DataFrame, stop_times: DataFrame, stop_aliases: Da
     """The entries of selected trips; a trip that calls at none of its area's stops has none.
 
     The selection is stored first to learn its size. If it is small, as it is for a few areas of a
-    national feed, the stop times are filtered where they are read and never shuffled as a whole.
-    ``stop_times`` may be a stream.
+    national feed, the stop times are filtered where they are read and never shuffled as a whole. Otherwise
+    the rows at stops without any alias are dropped before the shuffle. ``stop_times`` may be a stream.
     """
-    rows = stop_times_for(stop_times, materialize(selected))
+    selected = materialize(selected)
+    if not is_small(selected):
+        stop_times = likely_matches(stop_times, stop_aliases, ["stop_id"])
+    rows = stop_times_for(stop_times, selected)
     return nest_timetable(resolve_stops(rows, stop_aliases), ["trip_id", *TIMETABLE_KEYS], "type")
 
 
@@ -128,9 +134,16 @@ def station_timetable(
 
 
 def expected_timetables(areas: DataFrame, area_routes: DataFrame) -> DataFrame:
-    """The ``TIMETABLE_KEYS`` of every timetable that the areas ask for, with or without trips."""
-    routes = area_routes.select("area_id", F.lit(BUS), "route_id").distinct()
-    return routes.union(areas.select("area_id", F.lit(RAIL), F.lit(STATION))).toDF(*TIMETABLE_KEYS)
+    """The ``TIMETABLE_KEYS`` and ``type`` of every timetable that the areas ask for, with or without trips."""
+    routes = area_routes.select("area_id", F.lit(BUS), "route_id", "type").distinct()
+    return routes.union(areas.select("area_id", F.lit(RAIL), F.lit(STATION), F.lit(None))).toDF(*TIMETABLE_KEYS, "type")
+
+
+def timetable_sizes(files: DataFrame) -> DataFrame:
+    """Count the ``entries`` and ``stop_events`` in files that each hold an array, by the files' other columns."""
+    return files.groupBy(*files.drop("entries").columns).agg(
+        F.sum(F.size("entries")).alias("entries"), F.sum(F.size(F.flatten("entries.stops"))).alias("stop_events")
+    )
 
 
 def network_timetable(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
@@ -160,3 +173,48 @@ def with_service_seconds(events: DataFrame, column: str = "time") -> DataFrame:
 def timed_events(entries: DataFrame) -> DataFrame:
     """The stop events that have a valid time, with their ``time_s``."""
     return with_service_seconds(stop_events(entries)).where(F.col("time_s").isNotNull())
+
+
+def timed_stops() -> Column:
+    """Those of an entry's ``stops`` that have a valid time, each as its ``seq``, ``stop`` and ``time_s``."""
+
+    def numbered(stop: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("seq"), stop["stop"].alias("stop"), parse_time(stop["time"]).alias("time_s"))
+
+    return F.filter(F.transform("stops", numbered), lambda stop: stop["time_s"].isNotNull())
+
+
+def each_stop(entries: DataFrame, stops: Column) -> DataFrame:
+    """One row per element of ``stops``, with its fields, its 0-based ``index`` and the whole array as ``stops``.
+
+    An entry's stops are already in order in one row, so looking at a neighbour needs no window.
+    """
+    rows = entries.withColumn("stops", stops).select("*", F.posexplode_outer("stops").alias("index", "_stop"))
+    return rows.where(F.col("index").isNotNull()).select("*", "_stop.*").drop("_stop")
+
+
+def entry_segments(entries: DataFrame, stops: Column) -> DataFrame:
+    """Pair each of an entry's timed ``stops`` with the next, without a shuffle.
+
+    A segment runs from ``stop`` at ``from_s`` to ``to_stop`` at ``to_s``, and has its entry's ``first_stop``,
+    ``start_s`` and ``end_s``. ``lo_s`` is the latest time reached so far: a vehicle is on the segment from
+    ``lo_s`` until ``to_s``, which puts it on one segment at most even if times go back.
+    """
+    # The latest time of each block of stops, so that a long entry is not searched anew for every stop.
+    blocks = F.sequence(F.lit(1), F.greatest(F.size("_times"), F.lit(1)), F.lit(_STOPS_PER_BLOCK))
+    peaks = F.transform(blocks, lambda first: F.array_max(F.slice("_times", first, _STOPS_PER_BLOCK)))
+    timed = entries.withColumn("stops", stops).withColumn("_times", F.col("stops.time_s")).withColumn("_peaks", peaks)
+
+    index = F.col("index")
+    within = index % _STOPS_PER_BLOCK
+    whole_blocks = F.slice("_peaks", 1, F.floor(index / _STOPS_PER_BLOCK).cast("int"))
+    columns = {
+        "to_stop": F.get("stops", index + 1)["stop"],
+        "to_s": F.get("_times", index + 1),
+        "lo_s": F.greatest(F.array_max(whole_blocks), F.array_max(F.slice("_times", index - within + 1, within + 1))),
+        "first_stop": F.get("stops", 0)["stop"],
+        "start_s": F.get("_times", 0),
+        "end_s": F.get("_times", F.size("_times") - 1),
+    }
+    segments = each_stop(timed, F.col("stops")).where(index < F.size("_times") - 1).withColumns(columns)
+    return segments.withColumnRenamed("time_s", "from_s").drop("stops", "index", "_times", "_peaks")

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import HOUR_S, whole_periods
-from tripweave.functions.parsing import parse_time
 from tripweave.functions.scales import scale_slot, slot_of
 from tripweave.operators.axes import DIAGRAM_EXTENT, LEFT, RIGHT, by_network, sectioned_axis, side_key
-from tripweave.operators.timetables import BUS, drop_empty_trips, timed_events
+from tripweave.operators.timetables import BUS, drop_empty_trips, timed_events, timed_stops
 
 
 @dataclass(frozen=True)
@@ -77,14 +76,11 @@ def trajectory_points(entries: DataFrame, time_axis: TimeAxis = WHOLE_DAY) -> Da
 def _side_entries(entries: DataFrame) -> DataFrame:
     """One row per entry and ``side``, whose ``stops`` are those drawn there, with ``seq`` and ``time_s``."""
 
-    def numbered(stop: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("seq"), stop["stop"].alias("stop"), parse_time(stop["time"]).alias("time_s"))
-
     def on_side(side: str, section: str) -> Column:
         stops = by_network(F.col("drawn"), stops_in_section("drawn", F.col(section)))
         return F.struct(F.lit(side).alias("side"), stops.alias("stops"))
 
-    drawn = F.filter(F.transform("stops", numbered), lambda stop: stop["stop"].isNotNull() & stop["time_s"].isNotNull())
+    drawn = F.filter(timed_stops(), lambda stop: stop["stop"].isNotNull())
     prepared = entries.withColumns({"drawn": drawn, "diagram_axis": sectioned_axis()}).drop("stops")
     sides = F.array(on_side(LEFT, "left_stops"), on_side(RIGHT, "right_stops"))
     return drop_empty_trips(prepared.select("*", F.inline(sides)))

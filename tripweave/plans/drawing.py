@@ -6,8 +6,18 @@ from tripweave.functions.clock import HOUR_S
 from tripweave.operators import axes, crossings, frames, positions, timetables, trajectories
 from tripweave.operators.published import PUBLISHED_KEYS, published_entries
 from tripweave.operators.timetables import ENTRY_KEYS
-from tripweave.plans.steps import DEFAULT_DATE, area_entries, calls_on, stored_as_lines, viewer_entries, viewer_segments
+from tripweave.plans.steps import (
+    DEFAULT_DATE,
+    area_entries,
+    calls_on,
+    output_folder,
+    publish_date,
+    stored_as_lines,
+    viewer_entries,
+    viewer_segments,
+)
 from tripweave.sources.tables import open_tables
+from tripweave.sources.timetable_site import read_site
 
 _TRIP = ("area_id", "network", "type", "trip_id")
 
@@ -40,7 +50,7 @@ def vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the vehicles of every probe on the schematic map, one lane per direction."""
     tables = open_tables(spark, data_dir)
-    return frames.map_points(viewer_segments(tables), tables.probes, tables.areas)
+    return frames.map_points(viewer_entries(tables), tables.probes)
 
 
 def map_frame_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +108,15 @@ def feed_to_trajectories(spark: SparkSession, data_dir: str, date: str = DEFAULT
     return paths.select(*ENTRY_KEYS, "side", "points")
 
 
+def draw_published_timetables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date: str = DEFAULT_DATE
+) -> DataFrame:
+    """Publish the date's timetables, and from those files give each trip's label, lines and positions."""
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, output_dir)
+    publish_date(tables, folder, date)
+    return frames.site_drawings(read_site(spark, folder), tables.areas)
+
+
 def geo_positions(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Place every running vehicle of the feed on the geographic map, each ten minutes of the service day."""
     tables = open_tables(spark, data_dir)

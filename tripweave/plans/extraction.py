@@ -1,5 +1,6 @@
 """Extracting timetables from a feed, and keeping them up to date."""
 
+import datetime
 import itertools
 from functools import reduce
 
@@ -10,7 +11,14 @@ from tripweave.functions.parsing import service_day
 from tripweave.operators import calendar, corrections, operator_feeds, timetables
 from tripweave.operators.feed_subset import area_feed
 from tripweave.operators.timetables import ROUTE_ENTRY_KEYS
-from tripweave.plans.steps import DEFAULT_DATE, extracted_entries, output_folder, stored_as_lines, trips_on
+from tripweave.plans.steps import (
+    DEFAULT_DATE,
+    extracted_entries,
+    output_folder,
+    publish_date,
+    stored_as_lines,
+    trips_on,
+)
 from tripweave.scaling.scratch import materialize
 from tripweave.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
@@ -18,6 +26,7 @@ from tripweave.sources.dated_table import DatedTable
 from tripweave.sources.feed_csv import read_feed_table, write_feed_table
 from tripweave.sources.keyed_table import KeyedTable
 from tripweave.sources.tables import open_tables, read_feed
+from tripweave.sources.timetable_site import read_site
 from tripweave.sources.versions import publish
 
 STORED_CALLS = (
@@ -45,14 +54,22 @@ def extract_timetables(
     folder = output_folder(spark, output_dir)
     expected = timetables.expected_timetables(settings.areas, settings.area_routes)
     timetable_json.write_timetable_arrays(extracted_entries(feed, settings, date), expected, folder)
-    return (
-        timetable_json.read_timetable_arrays(spark, folder)
-        .groupBy(*TIMETABLE_KEYS)
-        .agg(
-            F.sum(F.size("entries")).alias("entries"),
-            F.sum(F.size(F.flatten("entries.stops"))).alias("stop_events"),
-        )
-    )
+    return timetables.timetable_sizes(timetable_json.read_timetable_arrays(spark, folder))
+
+
+def publish_timetables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date: str = DEFAULT_DATE, days: int = 2
+) -> DataFrame:
+    """Publish each day's timetables at fixed addresses, with an index, so a viewer need not list folders.
+
+    The last ``days`` up to ``date`` are published in turn, so the result says which timetables ``changed`` from
+    the day before. A daily run needs only one day. Entries are counted from the files that the index lists.
+    """
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, output_dir)
+    for back in reversed(range(days)):
+        publish_date(tables, folder, f"{service_day(date) - datetime.timedelta(back):%Y%m%d}")
+    sizes = timetables.timetable_sizes(read_site(spark, folder))
+    return sizes.select(*TIMETABLE_KEYS, "type", "service_date", "files", "entries", "stop_events", "changed")
 
 
 def route_timetable(

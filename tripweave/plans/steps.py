@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripweave.functions.parsing import service_day
 from tripweave.operators.axes import with_area
 from tripweave.operators.calendar import active_trips, distinct_trips, services_on
 from tripweave.operators.calls import Calls
 from tripweave.operators.positions import axis_segments
 from tripweave.operators.published import PUBLISHED_KEYS, drawable_entries
-from tripweave.operators.timetables import area_timetables, merge_timetables, station_trips, trips_on_routes
+from tripweave.operators.timetables import (
+    area_timetables,
+    expected_timetables,
+    merge_timetables,
+    station_trips,
+    trips_on_routes,
+)
 from tripweave.scaling.scratch import scratch_folder
 from tripweave.sources.tables import Tables
 from tripweave.sources.timetable_json import read_timetable_lines, write_timetable_lines
+from tripweave.sources.timetable_site import publish_site
 
 # The service date that jobs use unless they are given another.
 DEFAULT_DATE = "20161201"
@@ -60,6 +68,12 @@ def area_entries(tables: Tables, date: str) -> DataFrame:
     return with_area(extracted_entries(tables, tables, date), tables.areas, spread_by="trip_id")
 
 
+def publish_date(tables: Tables, folder: str, date: str) -> None:
+    """Make a viewer's folder hold the timetables of a date."""
+    expected = expected_timetables(tables.areas, tables.area_routes)
+    publish_site(extracted_entries(tables, tables, date), expected, folder, service_day(date))
+
+
 def viewer_entries(tables: Tables) -> DataFrame:
     """The published entries of known areas, with their area's settings."""
     return drawable_entries(tables.timetable_files, tables.areas)

@@ -23,13 +23,11 @@ def read_timetable(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"trip_id string, stops {STOPS_TYPE}").json(path, multiLine=True, mode="FAILFAST")
 
 
-def write_timetable_arrays(
-    entries: DataFrame, timetables: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE
-) -> None:
-    """Publish each of ``timetables`` in a folder ``area_id=ID/timetable=NETWORK-SELECTION``.
+def timetable_arrays(entries: DataFrame, timetables: DataFrame, entries_per_file: int) -> DataFrame:
+    """Deal each of ``timetables`` over JSON arrays of about ``entries_per_file``, which different tasks make.
 
-    Every file is one JSON array. A large timetable is dealt over files of about ``entries_per_file``
-    entries, which different tasks write, and a timetable without entries is ``[]``.
+    Gives the keys, ``file_no``, the array as ``value``, and a ``digest`` whose XOR over a timetable's files
+    depends on its entries alone. A timetable gets at least ``min_files``, and an array without entries is ``[]``.
     """
     keys = list(TIMETABLE_KEYS)
     text = F.to_json(F.struct("trip_id", "stops"), _KEEP_NULLS)
@@ -38,14 +36,23 @@ def write_timetable_arrays(
     dealt = lookup_join(entries, sizes, keys, spread_by=["trip_id"]).select(
         *keys, F.pmod(F.xxhash64("trip_id"), "files").alias("file_no"), "entry"
     )
-    first_files = timetables.select(*keys, F.lit(0).alias("file_no"))
+    required = timetables.select(*keys, F.explode(F.sequence(F.lit(0), F.col("min_files") - 1)).alias("file_no"))
     array = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("entry")), ","), F.lit("]"))
-    arrays = (
-        dealt.unionByName(first_files, allowMissingColumns=True)
+    digest = F.bit_xor(F.nvl2("entry", F.xxhash64("entry"), F.lit(0)))
+    return (
+        dealt.unionByName(required, allowMissingColumns=True)
         .repartition(shuffle_partitions(entries.sparkSession), *keys, "file_no")
         .groupBy(*keys, "file_no")
-        .agg(array.alias("value"))
-        .select("area_id", F.concat_ws("-", "network", F.url_encode("selection")).alias("timetable"), "value")
+        .agg(array.alias("value"), digest.alias("digest"))
+    )
+
+
+def write_timetable_arrays(
+    entries: DataFrame, timetables: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE
+) -> None:
+    """Publish the :func:`timetable_arrays` of each timetable in a folder ``area_id=ID/timetable=NETWORK-SELECTION``."""
+    arrays = timetable_arrays(entries, timetables.withColumn("min_files", F.lit(1)), entries_per_file).select(
+        "area_id", F.concat_ws("-", "network", F.url_encode("selection")).alias("timetable"), "value"
     )
     with publish(entries.sparkSession, path) as version:
         arrays.write.partitionBy("area_id", "timetable").option("maxRecordsPerFile", 1).text(version.folder)

@@ -2,16 +2,23 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.plan_checks import physical_plan
 from tests.support import assert_same_rows, session_with, shared_tables
-from tripweave.plans import schedule, service, tracing
+from tripweave.operators import graphs, patterns
+from tripweave.operators.calls import Calls
+from tripweave.operators.positions import axis_segments
+from tripweave.plans import drawing, schedule, service, tracing
+from tripweave.plans.steps import viewer_entries
 from tripweave.scaling import ordering
-from tripweave.scaling.joins import SALTS, interval_join, join_first_after, lookup_join
-from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING, has_large_groups
+from tripweave.scaling.joins import SALTS, interval_join, join_first_after, likely_matches, lookup_join, pairs_within
+from tripweave.scaling.scratch import LoopState, materialize
+from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING, has_large_groups, hot_key_shares
+from tripweave.sources.tables import open_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"}
 
@@ -35,6 +42,50 @@ def test_a_salted_join_deals_out_a_hot_key(spark):
     matched = lookup_join(skewed_facts(session), aggregated_lookup(session), ["key"], spread_by=["id"])
     assert matched.count() == 60_000
     assert largest_partition(matched) < 3 * 20_000 / SALTS
+    hot_rows = matched.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot")).collect()
+    assert sum(row.hot > 0 for row in hot_rows) > 3 * SALTS
+
+
+def test_only_hot_keys_are_salted(spark):
+    assert hot_key_shares(skewed_facts(session_with(spark, NO_BROADCAST)).select("key")) == {0: pytest.approx(1 / 3)}
+
+
+def test_likely_matches_keep_every_match_and_little_else(as_if_large):
+    kept = likely_matches(as_if_large.range(20_000), as_if_large.range(0, 20_000, 40), ["id"]).collect()
+    assert {row.id for row in kept} >= set(range(0, 20_000, 40)) and len(kept) < 1000
+
+
+def test_the_pairs_of_a_crowded_key_are_spread_over_tasks(spark):
+    rows = session_with(spark, NO_BROADCAST).range(2010).withColumn("key", F.greatest(F.col("id"), F.lit(1999)))
+    pairs = pairs_within(rows, ["key"], spread_by=["id"])
+    assert pairs.count() == 2000**2 + 10
+    assert largest_partition(pairs) < 2000**2 / 4
+
+
+def test_the_rides_of_a_long_trip_are_spread_over_tasks(spark):
+    calls = session_with(spark, NO_BROADCAST).range(5000)
+    calls = calls.selectExpr("'loop' AS trip_id", "id AS stop_sequence", "id AS time_s", "string(id) AS stop_id")
+    _, tiles = patterns.ride_tiles(Calls(materialize(calls), split=False))
+    assert tiles.count() == 40 * 41 / 2 and largest_partition(tiles) < 40
+
+
+def test_a_long_chain_is_ordered_in_few_passes(as_if_large, monkeypatch):
+    chain = [(str(node), str(node + 1)) for node in range(999)] + [("999", None), ("3", "500")]
+    cycles = [("a", "b"), ("b", "a"), ("b", "c"), ("c", None), ("7", "x"), ("x", "y"), ("y", "x")]
+    edges = as_if_large.createDataFrame([(1, *edge) for edge in chain + cycles], "graph int, src string, dst string")
+    passes = mock.create_autospec(LoopState.store, side_effect=LoopState.store)
+    monkeypatch.setattr(graphs, "LoopState", type("CountedState", (LoopState,), {"store": passes}))
+    depths = graphs.longest_path_depths(edges, ["graph"]).drop("graph")
+    assert_same_rows(depths, [(str(node), node) for node in range(1000)] + [(node, None) for node in "abcxy"])
+    assert sum("graph" in call.args[1].columns for call in passes.call_args_list) < 20
+
+
+def test_positions_are_not_shuffled_after_they_are_found(spark):
+    session = session_with(spark, NO_BROADCAST)
+    entries = viewer_entries(open_tables(session, shared_tables("sf0.001")))
+    assert physical_plan(axis_segments(entries, [])).count("Exchange") == physical_plan(entries).count("Exchange")
+    plan = physical_plan(drawing.vehicle_map_points(session, shared_tables("sf0.001")))
+    assert "Exchange" not in plan[: re.search("Join .*_bucket", plan).start()]
 
 
 def test_an_unsalted_lookup_lets_adaptive_execution_split_a_hot_key(spark):
@@ -61,14 +112,15 @@ def test_large_groups_are_noticed(spark):
 
 
 def test_sliced_windows_equal_whole_ones(spark):
-    session = session_with(spark, {"spark.sql.shuffle.partitions": "23"})
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "23", MAX_GROUP_ROWS_SETTING: "2"})
     dice = random.Random(0)
     values = [
         (dice.choice(["hot", "hot", None, str(at % 50)]), at or None, dice.choice([None] * 5 + [dice.randrange(99)]))
         for at in range(300)
     ]
     rows = session.createDataFrame(values, "key string, place int, value int")
-    by_value = (ordering.running_max, ordering.first, ordering.last, ordering.previous, ordering.following)
+    running = (ordering.running_max, ordering.running_total)
+    by_value = (*running, ordering.first, ordering.last, ordering.previous, ordering.following)
     scans = {
         "position": ordering.position(),
         "total": ordering.group_total(F.col("value")),

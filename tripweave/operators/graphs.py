@@ -3,7 +3,6 @@
 Each pass ends in a stored table, so plans stay short and a lost executor costs at most one pass.
 """
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.scaling.joins import lookup_join
-from tripweave.scaling.scratch import materialize
+from tripweave.scaling.scratch import LoopState, materialize
 from tripweave.scaling.sizing import max_group_rows
 
 WAVES_PER_JOB = 5
@@ -35,7 +34,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     hashes lowest, and the merged groups are the next pass's nodes. Long chains shrink by a constant
     factor per pass and stars vanish at once. A hub is only ever pre-aggregated or looked up.
     """
-    graph = materialize(_both_ways(edges))
+    state = LoopState()
+    graph = state.store(_both_ways(edges))
     mergers = []
     while not graph.isEmpty():
         ticket = F.struct(F.xxhash64("dst", F.lit(len(mergers))).alias("draw"), F.col("dst").alias("node"))
@@ -44,7 +44,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offers = lookup_join(graph, nearest, ["dst"])
         leaders = materialize(offers.groupBy("src").agg(F.min("ticket")["node"].alias("leader")))
         contracted = _relabel(_relabel(graph, "src", leaders), "dst", leaders)
-        graph = materialize(contracted.where(F.col("src") != F.col("dst")).distinct())
+        graph = state.store(contracted.where(F.col("src") != F.col("dst")).distinct())
         mergers.append(leaders)
 
     labelled = nodes.withColumn("component", F.col("node"))
@@ -123,23 +123,63 @@ def _depths_within_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return graphs.select(*keys, F.inline(depths("links")))
 
 
+def _chain_heads(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``node``'s ``head``, the nearest node at or before it without exactly one predecessor, and its ``steps``.
+
+    Found by pointer jumping. On or after a cycle that nothing leads into, the head is null.
+    """
+    arrivals = edges.select(*keys, F.stack(F.lit(2), "dst", "src", "src", F.lit(None)).alias("node", "before"))
+    is_head = F.count("before") != 1
+    state = LoopState()
+    pointers = state.store(
+        arrivals.dropna(subset=["node"])
+        .groupBy(*keys, "node")
+        .agg(
+            F.when(is_head, F.col("node")).otherwise(F.min("before")).alias("head"),
+            (~is_head).cast("long").alias("steps"),
+            is_head.alias("settled"),
+        )
+    )
+    before, unsettled = None, pointers.where("NOT settled").count()
+    while unsettled not in (0, before):
+        onward = pointers.toDF(*keys, "head", "further", "more_steps", "settled")
+        jumped = lookup_join(pointers.drop("settled"), onward, [*keys, "head"])
+        steps = (F.col("steps") + F.col("more_steps")).alias("steps")
+        pointers = state.store(jumped.select(*keys, "node", F.col("further").alias("head"), steps, "settled"))
+        before, unsettled = unsettled, pointers.where("NOT settled").count()
+    return pointers.withColumn("head", F.when(F.col("settled"), F.col("head"))).drop("settled")
+
+
 def _depths_by_peeling(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    state = edges.withColumn("depth", F.lit(None).cast("int"))
-    for layer in itertools.count():
-        blocked = state.where(F.col("depth").isNull()).select(*keys, F.col("dst").alias("src")).distinct()
-        marked = lookup_join(state, blocked.withColumn("blocked", F.lit(True)), [*keys, "src"], "left")
-        peeled = marked.withColumn("depth", F.coalesce("depth", F.when(F.col("blocked").isNull(), layer)))
-        state = materialize(peeled.drop("blocked"))
-        if state.where(F.col("depth") == layer).isEmpty():
-            return state.select(*keys, F.col("src").alias("node"), "depth").distinct()
+    heads = _chain_heads(edges, keys)
+    own_heads = heads.where(F.col("steps") == 0).select(*keys, F.col("node").alias("dst"))
+    merging = lookup_join(edges, own_heads, [*keys, "dst"], "left_semi").withColumnRenamed("src", "node")
+    # A claim says that ``dst`` lies ``depth`` after ``head``, or at that depth once ``head`` is null.
+    claims = lookup_join(merging, heads, [*keys, "node"]).select(
+        *keys, "dst", F.coalesce("head", "node").alias("head"), (F.col("steps") + 1).alias("depth")
+    )
+    state, layers = LoopState(), []
+    claims = state.store(claims.union(own_heads.select("*", F.lit(None), F.lit(0))))
+    while True:
+        totals = claims.groupBy(*keys, "dst").agg(F.max("depth").alias("base"), F.count("head").alias("waiting"))
+        layers.append(materialize(totals.where(F.col("waiting") == 0).drop("waiting")))
+        if layers[-1].isEmpty():
+            break
+        waiting = lookup_join(claims, layers[-1], [*keys, "dst"], "left_anti")
+        advanced = lookup_join(waiting, layers[-1].withColumnRenamed("dst", "head"), [*keys, "head"], "left")
+        head, depth = F.when(F.col("base").isNull(), F.col("head")), F.col("depth") + F.coalesce("base", F.lit(0))
+        claims = state.store(advanced.groupBy(*keys, "dst", head.alias("head")).agg(F.max(depth).alias("depth")))
+    bases = reduce(DataFrame.union, layers).withColumnRenamed("dst", "head")
+    placed = lookup_join(heads, bases, [*keys, "head"], "left")
+    return placed.select(*keys, "node", (F.col("base") + F.col("steps")).cast("int").alias("depth"))
 
 
 def longest_path_depths(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per graph and ``node``, the ``depth`` of the longest path to it; null on or after a cycle.
 
     ``keys`` tell many graphs apart. Every node must occur as a ``src``, with a null ``dst`` if it has
-    no successor. Graphs that are counted to fit a task are sorted there. Larger ones are peeled
-    across the cluster, one layer of nodes without predecessors per pass.
+    no successor. Graphs that are counted to fit a task are sorted there. In larger ones, unbranched
+    chains are contracted across the cluster, and the nodes where paths merge are peeled one layer per pass.
     """
     edges = materialize(edges.select(*keys, "src", "dst").distinct())
     sizes = edges.groupBy(*keys).count()

@@ -11,7 +11,7 @@ from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
 
-BOARDINGS_PER_BLOCK = 128
+CALLS_PER_BLOCK = 128
 
 
 def route_patterns(calls: Calls, route_trips: DataFrame) -> DataFrame:
@@ -83,21 +83,62 @@ def shared_corridors(calls: Calls, route_trips: DataFrame, stops: DataFrame) ->
     )
 
 
-def _running_profiles(calls: Calls) -> DataFrame:
-    """Fold the trips that differ only in their start: the ``profile``, its ``trips`` and their extreme starts."""
-    start_s = F.col("calls")[0]["time_s"]
-    relative = F.transform(
-        "calls", lambda call: F.struct(call["stop_id"].alias("stop"), (call["time_s"] - start_s).alias("offset_s"))
+def _profile_blocks(calls: Calls) -> DataFrame:
+    """Fold the trips that differ only in their start into one, and list its ``calls`` in blocks.
+
+    That ``trip_id`` stands for a number of ``trips``, which start from ``first_s`` to ``last_s``.
+    """
+    numbered = calls.in_order(seq=ordering.position(), start_s=ordering.first("time_s"))
+    numbered = numbered.withColumn("offset_s", F.col("time_s") - F.col("start_s"))
+    profiles = (
+        numbered.groupBy("trip_id", "start_s")
+        .agg(set_digest("seq", "stop_id", "offset_s").alias("profile"))
+        .groupBy("profile")
+        .agg(
+            F.min("trip_id").alias("trip_id"),
+            F.count("*").alias("trips"),
+            F.min("start_s").alias("first_s"),
+            F.max("start_s").alias("last_s"),
+        )
+        .withColumn("last_block", F.floor((F.col("profile.size") - 1) / CALLS_PER_BLOCK))
+        .drop("profile")
+    )
+    return (
+        calls.join_trips(numbered, profiles)
+        .groupBy(*profiles.columns, F.floor((F.col("seq") - 1) / CALLS_PER_BLOCK).alias("block"))
+        .agg(F.collect_list(F.struct("seq", "stop_id", "offset_s")).alias("calls"))
+    )
+
+
+def ride_tiles(calls: Calls) -> tuple[DataFrame, DataFrame]:
+    """Pairs of blocks, to board in ``calls`` and alight in ``onward``: those of short trips, and of long ones.
+
+    A short trip is one tile. The tiles of a long one are dealt over all partitions.
+    """
+    partitions = shuffle_partitions(calls.rows.sparkSession)
+    blocks = materialize(_profile_blocks(calls))
+    short, long = blocks.where(F.col("last_block") == 0), blocks.where(F.col("last_block") > 0)
+    tile = ["trip_id", "block", "onward_block"]
+    boarding = long.withColumn("onward_block", F.explode(F.sequence("block", "last_block")))
+    alighting = long.select("trip_id", F.explode(F.sequence(F.lit(0), "block")), "block", "calls").toDF(*tile, "onward")
+    return (
+        short.repartition(partitions, "trip_id").withColumn("onward", F.col("calls")),
+        boarding.repartition(partitions, *tile).hint("merge").join(alighting.repartition(partitions, *tile), tile),
     )
+
+
+def _rides_per_profile(tiles: DataFrame) -> DataFrame:
+    board, alight = F.col("board"), F.col("alight")
+    ride_s = alight["offset_s"] - board["offset_s"]
     return (
-        calls.lists()
-        .where(F.size("calls") > 1)
-        .groupBy(relative.alias("profile"))
+        tiles.withColumn("board", F.explode("calls"))
+        .withColumn("alight", F.explode("onward"))
+        .where((board["seq"] < alight["seq"]) & (board["stop_id"] != alight["stop_id"]) & (ride_s >= 0))
+        .groupBy("trip_id", "trips", board["stop_id"].alias("from_stop"), alight["stop_id"].alias("to_stop"))
         .agg(
-            F.min("trip_id").alias("profile_id"),
-            F.count("*").alias("trips"),
-            F.min(start_s).alias("first_s"),
-            F.max(start_s).alias("last_s"),
+            F.min(ride_s).alias("fastest_s"),
+            F.min(F.col("first_s") + board["offset_s"]).alias("first_s"),
+            F.max(F.col("last_s") + board["offset_s"]).alias("last_s"),
         )
     )
 
@@ -106,35 +147,10 @@ def direct_travel_times(calls: Calls) -> DataFrame:
     """Per ordered pair of stops on a common trip: how many trips link them, how fast and from when to when.
 
     The result is itself a table of pairs, but they are listed once per running profile rather than per
-    trip, and reduced before they are shuffled. An oversized trip's boardings are dealt over many tasks.
+    trip, in tiles of bounded size, and reduced before they are shuffled.
     """
-    last_boarding = F.size("profile") - 1
-    blocks = (
-        _running_profiles(calls)
-        .withColumn("block", F.explode(F.sequence(F.lit(1), last_boarding, F.lit(BOARDINGS_PER_BLOCK))))
-        .repartition(shuffle_partitions(calls.rows.sparkSession), "profile_id", *(["block"] if calls.split else []))
-    )
-    boardings = F.sequence("block", F.least(F.col("block") + BOARDINGS_PER_BLOCK - 1, last_boarding))
-    rides = (
-        blocks.withColumn("seq", F.explode(boardings))
-        .withColumn("board", F.element_at("profile", F.col("seq")))
-        .withColumn("alight", F.explode(F.slice("profile", F.col("seq") + 1, F.size("profile"))))
-        .withColumns(
-            {
-                "from_stop": F.col("board.stop"),
-                "to_stop": F.col("alight.stop"),
-                "offset_s": F.col("board.offset_s"),
-                "ride_s": F.col("alight.offset_s") - F.col("board.offset_s"),
-            }
-        )
-        .where((F.col("from_stop") != F.col("to_stop")) & (F.col("ride_s") >= 0))
-    )
-    per_profile = rides.groupBy("profile_id", "trips", "from_stop", "to_stop").agg(
-        F.min("ride_s").alias("fastest_s"),
-        F.min(F.col("first_s") + F.col("offset_s")).alias("first_s"),
-        F.max(F.col("last_s") + F.col("offset_s")).alias("last_s"),
-    )
-    return per_profile.groupBy("from_stop", "to_stop").agg(
+    short, long = map(_rides_per_profile, ride_tiles(calls))
+    return short.union(long).groupBy("from_stop", "to_stop").agg(
         F.sum("trips").alias("trips"),
         F.min("fastest_s").alias("fastest_s"),
         F.min("first_s").alias("first_s"),

@@ -16,7 +16,9 @@ from tripweave.llm.html_extraction import extract_main_text, main_text
 PAGES = "page_id bigint, url string, html string"
 
 ONE, TWO, THREE, REMARK = (prose(random.Random(seed), 60) for seed in range(4))
-BODY = f"<p>{ONE}<h2>Short</h2><p>{TWO}</p><ul><li>first<li>second</ul><blockquote><p>Said so.</blockquote><p>{THREE}</p>"
+OPENING = f"<p>{ONE}<h2>Short</h2><p>{TWO}</p><ul><li>first<li>second</ul>"
+ENDING = f"<blockquote><p>Said so.</blockquote><p>{THREE}</p>"
+BODY = OPENING + ENDING
 ARTICLE = "\n".join(["Title", ONE, "Short", TWO, "first", "second", "Said so.", THREE])
 LINKS = "<ul>" + "<li><a href='/x'>A link to another story, with a long title.</a></li>" * 12 + "</ul>"
 
@@ -24,11 +26,20 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>
         <div>{BODY}</div><footer>Filed under: things.</footer></article></main><aside><p>{REMARK}</aside>""",
     "named": f"""<div id="cookieNotice">We use cookies, as all do.</div><div class="page with-sidebar"><div class=post>
-        <h1>Title</h1><div class="ad-slot">Buy now, pay later.</div>{BODY}</div><div class=sidebar><p>{REMARK}</div></div>""",
+        <h1>Title</h1><div class="ad-slot">Buy now, pay later.</div>{BODY}</div>
+        <div class=sidebar><p>{REMARK}</div></div>""",
     "unnamed": f"""<div class=a1>{LINKS}</div><div class=b2>Free delivery, today only.</div><div class=c3><h1>Title</h1>
         <div class=d4>{BODY}{LINKS}</div></div><div class=e5><p>Copyright, all rights reserved.</p></div>""",
     "long comments": f"""<div><h1>Title</h1>{BODY}<section id=comments>{f'<article><p>{REMARK}</article>' * 9}</section>
         <form><p>Leave a reply, if you like.<textarea>Your words</textarea><button>Send</button></form></div>""",
+    "alike columns": f"""<div><div><p>About.<p>{REMARK}</div><div><h1>Title</h1>{BODY}</div>
+        <div>{f'<div><p>A reader<p>{REMARK}</div>' * 12}</div><div>{f'<p>{REMARK}' * 9}</div></div>""",
+    "in parts": f"""<div class=top><h1>Site</h1><p>All the news.</div><div><h1>Title</h1><div class=part>{OPENING}</div>
+        <div class=x7>Buy now, pay later.</div><div class=part>{ENDING}</div></div>""",
+    "lead apart": f"""<div><h1>Title</h1><div class=lead>{ONE}</div>
+        <div class=rest>{BODY.removeprefix(f'<p>{ONE}')}</div></div>""",
+    "line breaks": f"<div>{LINKS}</div><div>{ARTICLE.replace(chr(10), '<br><br>')}</div><div>Copyright, 2020.</div>",
+    "only divs": f"<div>Welcome, reader.</div><div><div>{ARTICLE.replace(chr(10), '</div><div>')}</div></div>",
     "table": f"<table><tr><td class=l>{LINKS}<p>About us</td><td class=r><h1>Title</h1>{BODY}</td></tr></table>",
     "one form": f"<form id=page><div>{LINKS}</div><div class=text><h1><a href=/self>Title</a></h1>{BODY}",
 }

@@ -6,13 +6,17 @@ and per block; menus and notices have little. So paths are scored and judged, an
 Each page is handled where it is read, without a shuffle.
 """
 
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.kernels.tag_paths import Outline, outline
+from tripweave.llm.kernels.tag_paths import FLOW_TAGS, Outline, outline
 from tripweave.llm.rows import map_texts, valid_text, with_results
 
+THRESHOLD = 0.7
+
 # Sentence punctuation in Latin, Chinese and Japanese, Arabic and Indic scripts.
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
@@ -21,19 +25,20 @@ FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
-)
-# Elements that structure running text, as opposed to those that lay out the page.
-FLOW_TAGS = frozenset(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
+    "widget".split()
 )
+# Words that turn such a name into a remark about the layout, as in "content with-sidebar".
+LAYOUT_REMARKS = frozenset("has no with without".split())
 
-# What is left of a score beyond one layout element, and outside the article that a page declares.
+# What is left of a score beyond a layout element, inside one that lies in the article, and outside the
+# article that a page declares.
 _ACROSS_LAYOUT = 0.25
+_INTO_ARTICLE_PART = 0.8
 _OUTSIDE_ARTICLE = 0.05
-# How much more the headline and the text beside it count.
-_HEADLINE_FACTOR = 2.5
+# How much more a headline and the prose that follows it count. A byline has under this share of the best score.
+_HEADLINE_FACTOR = 4.0
+_LEAST_PROSE_SHARE = 0.2
 _MAX_LINK_SHARE = 0.5
 
 
@@ -41,7 +46,7 @@ class _PathTable:
     """The totals of each path of one page, and the steps that turn them into scores."""
 
     def __init__(self, page: Outline):
-        self.parents, self.steps = page.parents, page.steps
+        self.page, self.parents, self.steps = page, page.parents, page.steps
         self.paths = range(len(page.steps))
         self.blocks, self.chars, self.link_chars, self.marks = ([0] * len(page.steps) for _ in range(4))
         for path, text, link_chars in page.blocks:
@@ -49,82 +54,112 @@ class _PathTable:
             self.chars[path] += len(text)
             self.link_chars[path] += 0 if self.steps[path].tag == "h1" else link_chars
             self.marks[path] += sum(map(text.count, PUNCTUATION))
-        self.in_article = self._inherited([step.tag == "article" for step in self.steps])
-        self.declared = self._inherited([step.tag in ("article", "main") for step in self.steps])
-        self.furniture = self._furniture()
+        self.in_article = page.inherited([step.tag == "article" for step in self.steps])
+        self.declared = page.inherited([step.tag in ("article", "main") for step in self.steps])
         self.eligible = [
-            not self.furniture[path] and self.link_chars[path] <= _MAX_LINK_SHARE * self.chars[path] > 0
-            for path in self.paths
+            chars > 0 and link_chars <= _MAX_LINK_SHARE * chars and not is_furniture
+            for chars, link_chars, is_furniture in zip(self.chars, self.link_chars, self._furniture())
         ]
 
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        for path in self.paths:
-            flags[path] |= flags[self.parents[path]]
-        return flags
-
-    def _subtree_totals(self, values: list[int]) -> list[int]:
-        for path in reversed(self.paths[1:]):
-            values[self.parents[path]] += values[path]
-        return values
-
     def _furniture(self) -> list[bool]:
-        prose = self._subtree_totals([chars - linked for chars, linked in zip(self.chars, self.link_chars)])
-        headlines = self._subtree_totals([step.tag == "h1" for step in self.steps])
+        prose = self.page.subtree_totals([chars - linked for chars, linked in zip(self.chars, self.link_chars)])
+        headlines = self.page.subtree_totals([step.tag == "h1" for step in self.steps])
 
         def is_furniture(path: int) -> bool:
-            tag, names, _ = self.steps[path]
-            if tag in FURNITURE_TAGS or (tag == "header" and not self.declared[path]):
+            tag, names = self.steps[path][:2]
+            if tag in FURNITURE_TAGS:
+                return True
+            # Some pages wrap everything in a form, or in an element named after one of its parts.
+            if headlines[path] and 2 * prose[path] > prose[0] and tag != "header":
+                return False
+            if tag == "form" or (not FURNITURE_NAMES.isdisjoint(names) and LAYOUT_REMARKS.isdisjoint(names)):
                 return True
-            # A form or a name like "with-sidebar" may also wrap the whole page.
-            wraps_page = headlines[path] and 2 * prose[path] > prose[0]
-            named = not FURNITURE_NAMES.isdisjoint(names) or ("header" in names and not self.declared[path])
-            return (tag == "form" or named) and not wraps_page
+            heads_article = self.declared[path] or (headlines[path] and self.parents[path])
+            return "header" in (tag, *names) and not heads_article
 
-        return self._inherited(list(map(is_furniture, self.paths)))
+        return self.page.inherited(list(map(is_furniture, self.paths)))
 
     def fused_scores(self) -> list[float]:
         """The geometric mean of each path's text length, punctuation, and the ratios of both to its blocks."""
         has_declared = any(self.declared[path] and self.eligible[path] for path in self.paths)
-        headline_parents = {self.parents[path] for path in self.paths if self.steps[path].tag == "h1"} - {0}
 
         def score(path: int) -> float:
             length, marks, blocks = self.chars[path] - self.link_chars[path], self.marks[path] + 1, self.blocks[path]
             fused = (length * (length / blocks) * marks * (marks / blocks)) ** 0.25
-            fused *= _HEADLINE_FACTOR if self.parents[path] in headline_parents else 1
             return fused * (_OUTSIDE_ARTICLE if has_declared and not self.declared[path] else 1)
 
         return [score(path) if self.eligible[path] else 0.0 for path in self.paths]
 
+    def openings(self, scores: list[float]) -> dict[int, int]:
+        """The paths of each headline and of the first prose after it, with the element that holds them both."""
+        least, openings, headline = _LEAST_PROSE_SHARE * max(scores), {}, None
+        for path in (block.path for block in self.page.blocks if self.eligible[block.path]):
+            if self.steps[path].tag == "h1":
+                headline = path
+            elif headline is not None and scores[path] >= least:
+                holder, above = self.parents[headline], path
+                if self.steps[holder].tag in ("header", "hgroup") or "header" in self.steps[holder].names:
+                    holder = self.parents[holder]
+                while above > holder:
+                    above = self.parents[above]
+                if above == holder:
+                    openings |= {headline: holder, path: holder}
+                headline = None
+        return openings
+
+    def favour(self, openings: dict[int, int], scores: list[float]) -> list[float]:
+        """Raise the scores within the elements that hold a headline, and most of all those of its own paragraphs."""
+        holders = set(openings.values())
+        held = self.page.inherited([path in holders for path in self.paths])
+        return [
+            score * (_HEADLINE_FACTOR if held[path] else 1) * (2 if path in openings and self.blocks[path] > 1 else 1)
+            for path, score in enumerate(scores)
+        ]
+
+    def _shares(self, path: int) -> tuple[float, float]:
+        """How much of a score passes from a path up to its parent, and from the parent down to it."""
+        tag, _, _, container_no = self.steps[path]
+        if tag in FLOW_TAGS or (tag == "td" and container_no is None):
+            return 1.0, 1.0
+        if self.in_article[self.parents[path]]:
+            return 1.0, 1.0 if tag == "section" else _INTO_ARTICLE_PART
+        return 1.0 if container_no is None else _ACROSS_LAYOUT, _ACROSS_LAYOUT
+
     def smoothed(self, scores: list[float]) -> list[float]:
         """Lift each path to the best score nearby, less what it loses at the layout elements between them.
 
         So the short headings, list items and quotations among an article's paragraphs score as these do.
+        Siblings of one class are parts of one text and share their best score.
         """
-        holds_blocks = set(self.parents[1:])
-
-        def passes(path: int) -> float:
-            tag = self.steps[path].tag
-            lays_out = tag not in FLOW_TAGS or (tag == "td" and path in holds_blocks)
-            return _ACROSS_LAYOUT if lays_out and not self.in_article[self.parents[path]] else 1.0
-
-        scores, shares = list(scores), list(map(passes, self.paths))
+        scores, (up, down) = list(scores), zip(*map(self._shares, self.paths))
+        kinds = [
+            (parent, step.tag, step.names) if step.names or step.tag == "section" else path
+            for path, (parent, step) in enumerate(zip(self.parents, self.steps))
+        ]
+        best_of_kind = defaultdict(float)
         for path in reversed(self.paths):
-            scores[self.parents[path]] = max(scores[self.parents[path]], scores[path] * shares[path])
+            scores[self.parents[path]] = max(scores[self.parents[path]], scores[path] * up[path])
+            best_of_kind[kinds[path]] = max(best_of_kind[kinds[path]], scores[path])
         for path in self.paths:
-            scores[path] = max(scores[path], scores[self.parents[path]] * shares[path])
-        return [score * (_HEADLINE_FACTOR if step.tag == "h1" else 1) for score, step in zip(scores, self.steps)]
+            scores[path] = max(best_of_kind[kinds[path]], scores[self.parents[path]] * down[path])
+        return scores
 
 
-def main_text(html: str, threshold: float = 0.5) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose path's smoothed score reaches ``threshold`` times the page's best, one per line."""
     page = outline(html)
     table = _PathTable(page)
-    scores = table.fused_scores()
-    smoothed, needed = table.smoothed(scores), threshold * max(scores)
-    return "\n".join(text for path, text, _ in page.blocks if table.eligible[path] and smoothed[path] >= needed)
+    fused = table.fused_scores()
+    openings = table.openings(fused)
+    scores = table.smoothed(table.favour(openings, fused))
+    needed = threshold * max(scores)
+    # A headline and a lead paragraph often stand just outside the element that holds the rest.
+    for path in openings:
+        scores[path] = max(scores[path], scores[openings[path]] / _ACROSS_LAYOUT)
+    return "\n".join(text for path, text, _ in page.blocks if table.eligible[path] and scores[path] >= needed)
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add to every page the ``text`` of its article and that text's ``n_chars`` in code points.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out.

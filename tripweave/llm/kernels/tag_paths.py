@@ -13,6 +13,11 @@ _BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
+# Those of them that structure running text, as opposed to laying out the page.
+FLOW_TAGS = frozenset(
+    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary "
+    "table tbody tfoot th thead tr ul".split()
+)
 # Elements without an end tag, and elements whose text is not part of the page's prose.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
@@ -37,7 +42,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,6 +52,8 @@ class Step(NamedTuple):
     tag: str
     names: frozenset[str] = frozenset()
     hidden: bool = False
+    # Tells a container, a layout element around several blocks, from its equals.
+    container_no: int | None = None
 
 
 class TextBlock(NamedTuple):
@@ -65,6 +72,24 @@ class Outline:
     steps: list[Step] = field(default_factory=lambda: [Step("body")])
     blocks: list[TextBlock] = field(default_factory=list)
 
+    def add_path(self, parent: int, step: Step) -> int:
+        """Extend a path by one step, and give the new one's number."""
+        self.parents.append(parent)
+        self.steps.append(step)
+        return len(self.steps) - 1
+
+    def inherited(self, flags: list[bool]) -> list[bool]:
+        """Pass each path's flag on to all paths below it."""
+        for path, parent in enumerate(self.parents):
+            flags[path] |= flags[parent]
+        return flags
+
+    def subtree_totals(self, values: list[int]) -> list[int]:
+        """Add each path's value to all paths above it."""
+        for path in range(len(values) - 1, 0, -1):
+            values[self.parents[path]] += values[path]
+        return values
+
 
 @lru_cache(maxsize=4096)
 def _step(tag: str, attributes: str) -> Step:
@@ -75,10 +100,11 @@ def _step(tag: str, attributes: str) -> Step:
 
 
 class _Outliner:
+    """Follows the tags, giving every element a path of its own."""
+
     def __init__(self):
         self.outline = Outline()
         self._path = 0
-        self._known_paths: dict[tuple[int, Step], int] = {}
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -100,11 +126,7 @@ class _Outliner:
             self._pieces, self._link_chars = [], 0
 
     def _child(self, step: Step) -> int:
-        path = self._known_paths.setdefault((self._path, step), len(self.outline.steps))
-        if path == len(self.outline.steps):
-            self.outline.parents.append(self._path)
-            self.outline.steps.append(step)
-        return path
+        return self.outline.add_path(self._path, step)
 
     def _enter(self, step: Step) -> None:
         self._path = self._child(step._replace(hidden=True) if self.outline.steps[self._path].hidden else step)
@@ -144,6 +166,22 @@ class _Outliner:
         self.end_block()
 
 
+def _merge_equal_paths(elements: Outline) -> Outline:
+    """Give elements with the same steps one path. Containers stay apart, since columns often look alike."""
+    own_blocks = Counter(block.path for block in elements.blocks)
+    blocks_within = elements.subtree_totals([own_blocks[element] for element in range(len(elements.steps))])
+    merged, known, paths = Outline(), {}, [0]
+    for element, step in enumerate(elements.steps[1:], start=1):
+        if step.tag not in FLOW_TAGS and blocks_within[element] > 1:
+            step = step._replace(container_no=element)
+        key = paths[elements.parents[element]], step
+        if key not in known:
+            known[key] = merged.add_path(*key)
+        paths.append(known[key])
+    merged.blocks = [block._replace(path=paths[block.path]) for block in elements.blocks]
+    return merged
+
+
 def outline(html: str) -> Outline:
     """Read a page in one pass. Stray end tags are ignored, and open elements end with their parent or the page."""
     outliner, position = _Outliner(), 0
@@ -158,4 +196,4 @@ def outline(html: str) -> Outline:
             outliner.start_tag(tag.lower(), attributes)
     outliner.add_text(html[position:])
     outliner.finish()
-    return outliner.outline
+    return _merge_equal_paths(outliner.outline)

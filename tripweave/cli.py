@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tripweave.plans.catalog import jobs
 from tripweave.session import build_session
@@ -25,19 +25,19 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="tripweave", description="Run a job on a public-transport feed.")
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """One sub-command per job, by default those on transport feeds, with an option for each of its parameters."""
+    parser = argparse.ArgumentParser(prog="tripweave", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, destination = jobs()[options.pop("job")], options.pop("save")
+    options = vars(build_parser(offered).parse_args(arguments))
+    job, destination = (offered or jobs())[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if destination:
         result.write.parquet(destination)

@@ -1,8 +1,9 @@
 """All jobs by name, and the plain SQL that states what they return."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,11 +26,11 @@ _SQL_FOLDER = files(__package__) / "sql"
 _USES = "-- uses:"
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -24,8 +24,11 @@ def test_csv_columns_are_bound_by_name_and_stay_text(spark, tmp_path, mark, line
     quoted = headsign.replace('"', '""')
     lines = ['"service_id",extra,trip_headsign,trip_id,route_id', f'007,x,"{quoted}", 1,r', "", '"",y,,02,', ""]
     (tmp_path / "trips.txt").write_bytes((mark + line_end.join(lines)).encode())
-    trips = read_feed(spark, str(tmp_path)).trips.select("trip_id", "route_id", "service_id", "trip_headsign", "block_id")
-    assert_same_rows(trips, [(" 1", "r", "007", headsign, None), ("02", None, "", None, None)])
+    trips = read_feed(spark, str(tmp_path)).trips
+    assert_same_rows(
+        trips.select("trip_id", "route_id", "service_id", "trip_headsign", "block_id"),
+        [(" 1", "r", "007", headsign, None), ("02", None, "", None, None)],
+    )
 
 
 def test_a_missing_required_column_is_named(spark, tmp_path):
@@ -43,8 +46,8 @@ def test_a_plain_csv_file_is_read_by_many_tasks(spark, tmp_path):
 def test_a_body_cannot_close_its_envelope(spark):
     # Made up to break out of the text that is put around a body for parsing.
     entries = '[{"trip_id":"a"}]'
-    endings = ['],"x":[[1]', '],"closed":true} junk', f",{entries}]}}", f'],"arrays":[{entries},{entries}', f",{entries}"]
-    files = spark.createDataFrame(list(enumerate(entries + ending for ending in ["", *endings])), "file_id long, body string")
+    endings = ["", '],"x":[[1]', '],"closed":true} junk', f",{entries}]}}", f'],"arrays":[{entries},{entries}', ",[]"]
+    files = spark.createDataFrame(list(enumerate(entries + ending for ending in endings)), "file_id long, body string")
     assert_same_rows(parse_bodies(files).where("entries IS NOT NULL"), [(0, [("a", None)])])
 
 

@@ -18,7 +18,8 @@ def fetch_all(site):
     index = list(map(json.loads, (site / INDEX).read_bytes().splitlines()))
     on_disk = [str(file.relative_to(site)) for file in site.rglob("*") if file.is_file()]
     assert sorted(on_disk) == sorted([INDEX, *(path for line in index for path in line["files"])])
-    return [(line, [entry for path in line["files"] for entry in json.loads((site / path).read_bytes())]) for line in index]
+    for line in index:
+        yield line, [entry for path in line["files"] for entry in json.loads((site / path).read_bytes())]
 
 
 def stated_entries(folder, date):
@@ -36,7 +37,8 @@ def test_a_day_replaces_the_one_before(spark, odd_folder, tmp_path):
         key = line["area_id"], line["network"], line["selection"]
         assert {entry["trip_id"]: entry["stops"] for entry in entries} == now[key]
         sizes = len(now[key]), sum(map(len, now[key].values()))
-        expected.append((*key, line["type"], datetime.date(2016, 12, 1), line["files"], *sizes, now[key] != before[key]))
+        day, changed = datetime.date(2016, 12, 1), now[key] != before[key]
+        expected.append((*key, line["type"], day, line["files"], *sizes, changed))
     assert len(expected) == len(now) and {row[-1] for row in expected} == {True, False}
     assert_same_rows(result, expected)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import clock_label
@@ -130,10 +130,13 @@ def site_drawings(files: DataFrame, areas: DataFrame) -> DataFrame:
         trip_paths(entries).select(*keys, "side", "points"),
         placed.select(*keys, F.struct("probe_s", "pos").alias("position")),
     )
-    path_a, path_b = (F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("points")))) for side in (LEFT, RIGHT))
+
+    def path_on(side: str) -> Column:
+        return F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("points"))))
+
     return parts.groupBy(*keys).agg(
         F.max("direction").alias("direction"),
-        path_a.alias("path_a"),
-        path_b.alias("path_b"),
+        path_on(LEFT).alias("path_a"),
+        path_on(RIGHT).alias("path_b"),
         F.sort_array(F.collect_list("position")).alias("positions"),
     )

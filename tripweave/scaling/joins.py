@@ -93,7 +93,8 @@ def likely_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Da
     word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(words))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(*on).bitwiseAND(63).cast("int"))
     bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return facts.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:

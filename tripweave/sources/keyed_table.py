@@ -46,7 +46,8 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         buckets = self._buckets()
         self._write(changes, buckets, "merges")
-        if due := [number for number, bucket in enumerate(buckets) if len(bucket["merges"]) >= self.merges_per_snapshot]:
+        due = [number for number, bucket in enumerate(buckets) if len(bucket["merges"]) >= self.merges_per_snapshot]
+        if due:
             self._write(self._read(buckets, due), buckets, "snapshot", replacing=due)
 
     def exists(self) -> bool:

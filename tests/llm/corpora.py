@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -20,7 +21,8 @@ def prose(generator: random.Random, n_words: int) -> str:
     def word() -> str:
         if generator.random() < 0.3:
             return generator.choice(["the", "of", "and", "a"])
-        return "".join(generator.choices(syllables, k=generator.randint(1, 4))) + generator.choice([""] * 9 + [".", ","])
+        stem = "".join(generator.choices(syllables, k=generator.randint(1, 4)))
+        return stem + generator.choice([""] * 9 + [".", ","])
 
     return " ".join(word() for _ in range(n_words))
 
@@ -39,11 +41,19 @@ def odd_documents(seed: int = 0) -> list[tuple[int | None, str | None]]:
             cut = generator.randrange(len(original) + 1)
             texts.append(original[:cut] + generator.choice(["", "x", " new "]) + original[cut:])
     texts += [None, None, "", " \n\t\v\f\r", "one", "Two Words", "two words", "a" * 49, "a" * 50, "a" * 400, "a" * 120]
-    texts += ["ab " * 90, "ab " * 13, "\0" * 70, "\0" * 55 + "z", "no break here " * 9, "😀 É é " * 20]
+    texts += ["ab " * 90, "ab " * 13, "\0" * 70, "\0" * 55 + "z", "no\xa0break\u2003here " * 9, "😀 É é " * 20]
     texts += ["line one\nline one\n\n\n \n \nline one\r\nit's <b>&</b> #1 | $5 100% *"]
     generator.shuffle(texts)
     rows = list(zip(generator.sample(range(-50, 10**12), len(texts)), texts))
-    return [*rows, *rows[:5], (rows[5][0], passages[0] + passages[1]), (None, rows[6][1]), (None, None), (-7, passages[2])]
+    odd_ids = [(rows[5][0], passages[0] + passages[1]), (None, rows[6][1]), (None, None), (-7, passages[2])]
+    return [*rows, *rows[:5], *odd_ids]
+
+
+def stated(sql: str, folder: str, table: str) -> list[tuple]:
+    """What a DuckDB query over one of a folder's tables gives."""
+    with duckdb.connect(config={"temp_directory": ""}) as database:
+        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return as_sorted(database.sql(sql).fetchall())
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENTS) -> DataFrame:

@@ -61,7 +61,7 @@ def planted():
         7: " ".join(sorted(whole[6].split())),
         8: " ".join(whole[7].split()[:8]),
     }
-    rows = [(doc_id, f"{prose(generator, 57 * doc_id)} {text} {prose(generator, 9)}") for doc_id, text in inserts.items()]
+    rows = [(key, f"{prose(generator, 57 * key)} {text} {prose(generator, 9)}") for key, text in inserts.items()]
     return items, [*rows, rows[0], (1, "another text under the same id"), (None, whole[8]), *odd_documents()]
 
 
@@ -108,6 +108,7 @@ def test_the_last_sentence_is_the_answer(spark):
 def test_the_job_finds_exactly_the_documents_that_quote_an_item(spark):
     folder = shared_tables("sf0.01")
     items = [item["text"].lower() for item in read_rows(folder, "benchmark")]
-    expected = [(row["doc_id"], any(item in row["text"].lower() for item in items)) for row in read_rows(folder, "documents")]
+    texts = {row["doc_id"]: row["text"].lower() for row in read_rows(folder, "documents")}
+    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert any(contaminated for _, contaminated in expected)
     assert as_sorted(jobs.benchmark_leaks(spark, folder).select("doc_id", "contaminated")) == as_sorted(expected)

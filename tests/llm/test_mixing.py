@@ -59,7 +59,8 @@ def test_the_schedule_is_earliest_deadline_first(as_if_large, epochs):
     assert sorted(row.doc_id for row in rows) == sorted(list(range(sum(sizes.values()))) * epochs)
     assert max(Counter((row.source, row.block) for row in rows).values()) == 2
     blocks = {source: ceil(size / 2) * epochs for source, size in sizes.items()}
-    assert sorted({(row.slot, row.source, row.block) for row in rows if row.selected}) == list(one_by_one(weights, blocks))
+    slots = {(row.slot, row.source, row.block) for row in rows if row.selected}
+    assert sorted(slots) == list(one_by_one(weights, blocks))
     assert_fair(rows)
 
 
@@ -94,7 +95,8 @@ def test_capped_weights_trim_only_the_large_source(spark):
 def test_empty_tables_and_bad_weights(spark):
     nothing, one = corpus(spark, {}), corpus(spark, {"a": 1})
     assert mixing.schedule_sources(nothing, mixing.capped_weights(nothing)).collect() == []
-    assert as_sorted(mixing.schedule_sources(one, weight_table(spark, {})).select("slot", "selected")) == [(None, False)]
+    unweighted = mixing.schedule_sources(one, weight_table(spark, {}))
+    assert as_sorted(unweighted.select("slot", "selected")) == [(None, False)]
     with pytest.raises(ValueError, match="not negative"):
         mixing.schedule_sources(one, weight_table(spark, {"a": -1}))
 

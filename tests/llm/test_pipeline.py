@@ -1,13 +1,15 @@
 """The stages keep their input's columns, survive odd and empty tables, and add up to the whole run."""
 
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import as_sorted, frame, odd_documents, prose, with_clashing_columns
-from tests.support import shared_tables
+from tests.support import read_rows, shared_tables
 from tripweave.llm import jobs
+from tripweave.llm.mixing import BLOCK_SIZE
 from tripweave.llm.token_files import read_tokens
 from tripweave.scaling.scratch import materialize
 
@@ -34,12 +36,17 @@ def test_every_stage_takes_an_empty_table(spark):
 
 def test_the_run_writes_only_good_distinct_and_clean_documents(spark, tmp_path):
     folder = shared_tables("sf0.01")
-    written = corpus_pipeline.run(spark, folder, str(tmp_path)).select("doc_id")
+    written = corpus_pipeline.run(spark, folder, str(tmp_path)).orderBy("start").select("doc_id").collect()
     assert as_sorted(read_tokens(spark, str(tmp_path)).select("doc_id")) == as_sorted(written)
 
     good = {row.doc_id for row in jobs.quality_verdicts(spark, folder).where("kept").collect()}
     leaking = {row.doc_id for row in jobs.benchmark_leaks(spark, folder).where("contaminated").collect()}
     prints = {row.doc_id: int(row.fingerprint, 16) for row in jobs.near_copies(spark, folder).collect()}
-    ids = {row.doc_id for row in written.collect()}
+    ids = {row.doc_id for row in written}
     assert ids <= good - leaking and len(ids) > 0.75 * len(good)
     assert all((prints[one] ^ prints[other]).bit_count() > 3 for one in ids for other in ids if one < other)
+
+    # The files hold the mixture: blocks of one source each, and every source before any comes again.
+    sources = {row["doc_id"]: row["source"] for row in read_rows(folder, "documents")}
+    blocks = [(source, len(list(block))) for source, block in groupby(sources[row.doc_id] for row in written)]
+    assert sorted(blocks[:20]) == [(source, BLOCK_SIZE) for source in sorted(set(sources.values()))]

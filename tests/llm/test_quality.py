@@ -45,7 +45,8 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     target, raw = ngrams(rows[0][1], rows[1][1]), ngrams(*(text for _, text in rows))
 
     def score(text):
-        ratios = [(target[gram] + 0.5) / (raw[gram] * target.total() / raw.total() + 0.5) for gram in ngrams(text).elements()]
+        scale = target.total() / raw.total()
+        ratios = [(target[gram] + 0.5) / (raw[gram] * scale + 0.5) for gram in ngrams(text).elements()]
         return sum(map(math.log, ratios)) / len(ratios)
 
     log_ratios = quality.fit_log_ratios(frame(spark, rows[:2]), frame(spark, rows), prior=0.5)
@@ -58,7 +59,8 @@ def test_held_out_labels(spark, scale):
     documents, labels = (read_table(spark, shared_tables(scale), name) for name in ("documents", "labels"))
     trusted = quality.trusted_documents(documents, labels.where("doc_id % 2 = 0"))
     judged = quality.judge_quality(documents, quality.fit_log_ratios(trusted, documents)).where("NOT base_failed")
-    outcomes = Counter(map(tuple, judged.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "kept").collect()))
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    outcomes = Counter(map(tuple, held_out.select("quality", "kept").collect()))
     assert outcomes[1, True] > 20
     assert outcomes[1, False] == 0
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

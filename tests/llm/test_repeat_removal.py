@@ -10,13 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import as_sorted, frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import as_sorted, frame, odd_documents, prose, stated, with_clashing_columns
 from tests.plan_checks import check_plan
 from tests.support import read_rows, shared_tables
 from tripweave.llm import jobs
 from tripweave.llm.kernels.arrays import offsets_of
 from tripweave.llm.kernels.lcp_merge import front_code, merge_runs
 from tripweave.llm.kernels.suffix_automaton import SuffixAutomaton
+from tripweave.llm.statements import REPEATED_WORDS
 from tripweave.llm.substring_dedup import remove_repeated_words
 from tripweave.llm.suffix_dedup import remove_repeated_bytes
 
@@ -39,7 +40,10 @@ def covered(rows, split, width):
 
 
 def expected_bytes(rows, width):
-    return [(i, len(all_), len(all_) - len(kept), spans, bytes(kept)) for i, all_, kept, spans in covered(rows, bytes, width)]
+    return [
+        (doc_id, len(text), len(text) - len(kept), spans, bytes(kept))
+        for doc_id, text, kept, spans in covered(rows, bytes, width)
+    ]
 
 
 def expected_words(rows, width):
@@ -93,7 +97,7 @@ def test_the_jobs_report_digests_of_what_is_kept(spark):
     assert as_sorted(jobs.repeated_bytes(spark, folder)) == as_sorted(
         (*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in expected_bytes(rows, 50)
     )
-    assert as_sorted(jobs.repeated_words(spark, folder)) == as_sorted(
+    assert as_sorted(jobs.repeated_words(spark, folder)) == stated(REPEATED_WORDS, folder, "documents") == as_sorted(
         (*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, _, kept in expected_words(rows, 13)
     )
 

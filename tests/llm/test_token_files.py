@@ -33,7 +33,7 @@ def test_round_trip_in_order_of_id(spark, encode, tmp_path):
     folder = str(tmp_path / "with space")
     write_tokens(with_clashing_columns(frame(spark, rows)), folder, tokenizer_path(None), file_tokens=2000)
     read = read_tokens(spark, folder).orderBy("start").collect()
-    assert as_sorted((row.doc_id, row.ids) for row in read) == as_sorted((doc_id, encode(text)) for doc_id, text in rows)
+    assert as_sorted((row.doc_id, row.ids) for row in read) == as_sorted((key, encode(text)) for key, text in rows)
     assert [row.doc_id for row in read] == [None, None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
     assert [row.start + row.n_tokens for row in read] == list(accumulate(len(row.ids) // 4 for row in read))
 
@@ -64,7 +64,7 @@ def test_a_rerun_replaces_the_output_even_with_nothing(spark, tmp_path):
         assert read_tokens(spark, str(tmp_path)).count() == len(rows)
 
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x85", "\xa0", " ", "\x1c", "a", "the", "é", "à", "語", "😀", "'s", "'", "7", "."]
+FRAGMENTS = [*" \n\t\r\x85\xa0\u2003\x1c", *"aéà語😀'7.", "  ", "the", "'s"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import as_sorted, frame, prose, with_clashing_columns
+from tests.llm.corpora import as_sorted, frame, prose, stated, with_clashing_columns
 from tests.support import read_rows, shared_tables
 from tripweave.llm import jobs, warc
+from tripweave.llm.statements import ARCHIVED_PAGES
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -31,7 +32,7 @@ def captures(rows):
 @pytest.mark.parametrize("compressed", [True, False])
 def test_round_trip_with_revisits(as_if_large, tmp_path, compressed):
     quoted = (record("quoted", b"not a page") * 30).decode()
-    texts = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, quoted, quoted, quoted, prose(random.Random(7), 9000)]
+    texts = [None, "", *["é" * 500] * 2, *["x" * 999] * 2, *[quoted] * 3, prose(random.Random(7), 9000)]
     rows = [(page_id, f"http://example.org/{page_id}", text) for page_id, text in enumerate(texts)]
     rows += [rows[3], rows[6], (None, None, quoted), (20, "http://example.org/a b\r\nWARC-Type: x", "\r\n\r\nbody")]
     pages = with_clashing_columns(frame(as_if_large, rows, PAGES))
@@ -76,7 +77,7 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_job_lists_every_page_from_the_archives(spark):
     folder = shared_tables("sf0.01")
-    assert as_sorted(jobs.archive_pages(spark, folder)) == as_sorted(
+    assert as_sorted(jobs.archive_pages(spark, folder)) == stated(ARCHIVED_PAGES, folder, "pages") == as_sorted(
         (page_id, len(payload), hashlib.sha1(payload).hexdigest(), *rest)
         for page_id, payload, *rest in captures([tuple(row.values()) for row in read_rows(folder, "pages")])
     )

@@ -94,8 +94,8 @@ class _ItemIndex:
         known, terms = find_keys(self._index.vocabulary, words)
         rows = rows_at(bounds, known)
         half = (known - bounds[rows]) // stride
-        passages = [first_passages[rows] + np.clip(half - back, 0, counts[rows] - 1) for back in (0, 1)]
-        for passage, part, score in self._index.search(np.concatenate(passages), np.tile(terms, 2), self._rule.min_score):
+        passages = np.concatenate([first_passages[rows] + np.clip(half - back, 0, counts[rows] - 1) for back in (0, 1)])
+        for passage, part, score in self._index.search(passages, np.tile(terms, 2), self._rule.min_score):
             row = int(rows_at(first_passages, passage))
             yield row, int(passage - first_passages[row]) * stride, self._item_of[part], score
 

@@ -83,19 +83,13 @@ def balanced_shards(spark: SparkSession, folder: str, n_shards: int = 40) -> Dat
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def stored_tokens(documents: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
-    """Write the documents' token ids, and report each one's place, length and checksum as read from the files."""
-    spark = documents.sparkSession
-    path = output_dir or scratch_folder(spark)
-    token_files.write_tokens(documents, path, tokenizer_path(tokenizer_file))
-    return token_files.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-
-
 def tokenize(
     spark: SparkSession, folder: str, output_dir: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Write all documents as token ids in seekable Zstandard files, and check them by reading them back."""
-    return stored_tokens(_texts(spark, folder), output_dir, tokenizer_file)
+    path = output_dir or scratch_folder(spark)
+    token_files.write_tokens(_texts(spark, folder), path, tokenizer_path(tokenizer_file))
+    return token_files.token_checksums(spark, path)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _piece_bounds(texts: Texts) -> np.ndarray:
 def _allows_cuts(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and model["type"] == "BPE"
         and all(character in model["vocab"] for character in ByteLevel.alphabet())
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))

@@ -90,7 +90,8 @@ def _one_period(streams: DataFrame) -> DataFrame:
     """One row per slot of the period: its ``offset``, its stream's columns, and which ``turn`` of that it is."""
     as_json, period = streams.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*")))), F.sum("turns")).first()
     listed = streams.sparkSession.range(0, 1, numPartitions=1).select(
-        F.from_json(F.lit(as_json), ArrayType(streams.schema)).alias("streams"), F.lit(period).cast("long").alias("period")
+        F.from_json(F.lit(as_json), ArrayType(streams.schema)).alias("streams"),
+        F.lit(period).cast("long").alias("period"),
     )
     slots = listed.select("period", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("offset", "slot"))
     return slots.select("slot.taker.*", "period", "offset", "slot.turn")

@@ -126,7 +126,9 @@ def _automaton(references: pa.Table) -> SuffixAutomaton:
     return SuffixAutomaton((rank, text.split()) for rank, text in passages)
 
 
-def _stream(passages: pa.Table | pa.RecordBatch, automaton_of: Callable[[int], SuffixAutomaton], window: int) -> pa.Table:
+def _stream(
+    passages: pa.Table | pa.RecordBatch, automaton_of: Callable[[int], SuffixAutomaton], window: int
+) -> pa.Table:
     columns = (passages[name].to_pylist() for name in ("shard", "block", "rank", "start", "text"))
     matches = [
         (block, offset + start, offset + end)

@@ -2,7 +2,9 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripweave.scaling.sizing import use_all_cores
 
@@ -20,6 +22,17 @@ def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     return use_all_cores(table, key) if few_files else table
 
 
+def stored_order(table: DataFrame) -> Column:
+    """The order in which a table's rows were written as Parquet, or ``doc_id`` if they come from elsewhere."""
+    try:
+        origin = table.metadataColumn("_metadata")
+        place = F.struct(F.regexp_extract(origin["file_name"], "[0-9]+", 0).try_cast("long"), origin["row_index"])
+        table.select(place)
+    except AnalysisException:
+        return F.col("doc_id")
+    return place
+
+
 def tokenizer_path(tokenizer_file: str | None) -> str:
     """The given file, or else the default one in the folder that ``TOKENIZER_DIR`` names."""
     return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)

@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave import filesystem
@@ -29,7 +29,7 @@ from tripweave.scaling.sizing import shuffle_partitions
 from tripweave.sources.versions import current_version, publish
 
 _ENCODED_AT_ONCE_BYTES = 2 << 20
-_FILES = "file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
+_FILES = "file string, min_doc_id bigint, max_doc_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
@@ -48,20 +48,27 @@ def _write_file(
                 break
         frames.add(json.dumps(doc_ids).encode())
         frames.finish()
-    numbers = {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_documents": len(doc_ids), "n_tokens": n_tokens}
+    least, greatest = pc.min_max(pa.array(doc_ids, pa.int64())).as_py().values()
+    numbers = {"min_doc_id": least, "max_doc_id": greatest, "n_documents": len(doc_ids), "n_tokens": n_tokens}
     return pa.record_batch({"file": [name]} | {key: pa.array([value], pa.int64()) for key, value in numbers.items()})
 
 
 def write_tokens(
-    documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, *, file_tokens: int = 1 << 27
+    documents: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int = 0,
+    *,
+    order: Column | str = "doc_id",
+    file_tokens: int = 1 << 27,
 ) -> None:
-    """Encode every ``text`` whole, append ``end_id``, and publish the ids in ascending order of ``doc_id``.
+    """Encode every ``text`` whole, append ``end_id``, and publish the ids in ascending ``order``.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file that only this process needs to see. ``path`` must be shared
     by all executors. A file ends with the document that brings it to ``file_tokens``.
 
-    A null or empty text gives just the end id. Rows with equal ids are all written, ordered by a hash of
-    their text, and null ids come first. Other columns are ignored. An empty table gives an empty catalogue.
+    A null or empty text gives just the end id. Repeated rows are all written, ties go by a hash of the
+    text, and nulls come first. Other columns are ignored. An empty table gives an empty catalogue.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -84,8 +91,8 @@ def write_tokens(
             for number, first in enumerate(encoded):
                 yield _write_file(folder, new_file_name(number, ".zst"), chain([first], encoded), len(end), file_tokens)
 
-        rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-        ordered = rows.orderBy("doc_id", "text_hash").select("doc_id", valid_text().alias("text"))
+        rows = documents.select(F.col("doc_id").cast("long"), "text", order).toDF("doc_id", "text", "place")
+        ordered = rows.orderBy("place", F.xxhash64("text")).select("doc_id", valid_text().alias("text"))
         files = materialize_and_release(ordered.mapInArrow(write, _FILES).withColumn("version", F.lit(version.number)))
         summed = in_slices(files, ["version"], ["file"], F.substring("file", 1, 5), through=running_total("n_tokens"))
         catalogue = summed.select(*files.columns, (F.col("through") - F.col("n_tokens")).alias("start"))
@@ -108,7 +115,7 @@ def _read_file(uri: str, start: int, id_type: np.dtype, wanted: pa.Array | None)
 
 
 def read_tokens(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
-    """Read back all documents, or only ``doc_ids``, for which no other file is opened and no other text unpacked.
+    """Read back all documents, or only ``doc_ids``, for which no other document is decompressed.
 
     Gives ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``, as little-endian
     unsigned 32-bit integers. Unknown ids give no row. A frame that fails its checksum fails the read.
@@ -121,10 +128,15 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Collection[int] | None
     wanted = None if doc_ids is None else pa.array(list(doc_ids), pa.int64())
     if wanted is not None:
         listed = F.from_json(F.lit(json.dumps(wanted.to_pylist())), "array<bigint>")
-        files = files.where(F.exists(listed, lambda one: one.between(F.nvl("first_doc_id", one), F.col("last_doc_id"))))
+        files = files.where(F.exists(listed, lambda one: one.between(F.col("min_doc_id"), F.col("max_doc_id"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from _read_file(f"{folder}/{row['file']}", row["start"], id_type, wanted)
 
     return files.select("file", "start").repartition(shuffle_partitions(spark), "file").mapInArrow(read, _DOCUMENTS)
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_tokens` with ``ids_crc32`` in place of the ids, to check an output in full."""
+    return read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

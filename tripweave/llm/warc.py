@@ -33,7 +33,9 @@ from tripweave.sources.versions import current_version, publish
 # What the standard calls a revisit of an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_CANDIDATES = "uri string, size bigint, split bigint, offsets array<bigint>, successors array<bigint>, exits array<bigint>"
+_CANDIDATES = (
+    "uri string, size bigint, split bigint, offsets array<bigint>, successors array<bigint>, exits array<bigint>"
+)
 _RECORDS = pa.schema(
     {
         "uri": pa.string(),
@@ -137,7 +139,8 @@ def published_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``uri`` and ``size`` of each file that :func:`write_warc` last published in a folder."""
     folder = current_version(spark, path).folder
     files = spark.read.schema("file string, size bigint").parquet(f"{folder}/catalogue")
-    return files.select(F.concat(F.lit(f"{filesystem.absolute_uri(spark, folder)}/archives/"), "file").alias("uri"), "size")
+    uri = F.concat(F.lit(f"{filesystem.absolute_uri(spark, folder)}/archives/"), "file")
+    return files.select(uri.alias("uri"), "size")
 
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
@@ -230,7 +233,8 @@ def read_warc(archives: DataFrame, *, split_bytes: int = 4 << 20, strict: bool =
 
     candidates = materialize(splits.repartition(tasks, "uri", "split").distinct().mapInArrow(scan, _CANDIDATES))
     reached = _entries(candidates, most_splits or 0)
-    entries = reached.groupBy("uri", F.expr(f"offset DIV {split_bytes}").alias("split")).agg(F.min("offset").alias("entry"))
+    split = F.expr(f"offset DIV {split_bytes}").alias("split")
+    entries = reached.groupBy("uri", split).agg(F.min("offset").alias("entry"))
     entered = even_join(candidates.drop("exits"), entries, ["uri", "split"])
     return entered.repartition(tasks, "uri", "split").mapInArrow(read, from_arrow_schema(_RECORDS))
 

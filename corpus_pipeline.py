@@ -7,9 +7,9 @@ and an empty table passes through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.llm import decontamination, jobs, mixing, quality, simhash
-from tripweave.llm.tables import on_all_cores, read_table
-from tripweave.scaling.scratch import materialize_and_release
+from tripweave.llm import decontamination, mixing, quality, simhash, token_files
+from tripweave.llm.tables import on_all_cores, read_table, stored_order, tokenizer_path
+from tripweave.scaling.scratch import materialize_and_release, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +35,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row's token ids, and list them as read back. A null or empty text is just the end id."""
-    return jobs.stored_tokens(docs, output_dir)
+    """Write all rows' token ids in their stored order, and list them as read back. A null text is just the end id."""
+    path = output_dir or scratch_folder(spark)
+    token_files.write_tokens(docs, path, tokenizer_path(None), order=stored_order(docs))
+    return token_files.token_checksums(spark, path)
 
 
 STAGES = [

@@ -54,7 +54,8 @@ def merge_runs(shared: Sequence[int], tails: Sequence[bytes], run_bounds: Sequen
     """
     cursors, ends = list(run_bounds[:-1]), run_bounds[1:]
     heads = [tails[cursor] for cursor in cursors]
-    runs = len(heads)
+    if not (runs := len(heads)):
+        return
     losers, loser_prefixes = [0] * runs, [0] * runs
     winners = [0] * runs + list(range(runs))
     for node in range(runs - 1, 0, -1):

@@ -10,37 +10,32 @@
    the window. Bytes decide every match; hashes only choose where it is judged.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripweave.llm.blocks import BLOCK_BYTES, SPANS, Block, Blocks, Inbox, KeyCounter, post, span_lists
 from tripweave.llm.kernels.arrays import expand_spans, find_keys, merge_spans, offsets_of, outside_spans, run_starts
 from tripweave.llm.kernels.lcp_merge import common_prefixes, cut_rows, front_code, merge_runs
 from tripweave.llm.kernels.texts import Anchors, Texts, find_anchors, rows_at
-from tripweave.scaling.scratch import materialize_and_release
 
 _SUFFIXES_PER_SORT = 1 << 18
 
 # A suffix is known to its block by its *origin*, the start of its first window.
-_RUN = {
-    "origins": "array<int>",
-    "ranks": "array<bigint>",
-    "shared": "array<smallint>",
-    "lengths": "array<smallint>",
-    "tails": "binary",
-    "reaches": "array<smallint>",
-    "before": "binary",
-}
+_RUNS = (
+    "to bigint, sender bigint, origins array<int>, ranks array<bigint>, shared array<smallint>, "
+    "lengths array<smallint>, tails binary, reaches array<smallint>, before binary"
+)
+_MATCHES = "to bigint, sender bigint, origins array<int>, skips array<smallint>, widths array<smallint>"
 # A block's note to itself of the suffixes it folded: each one's bytes, and the origin whose fate they share.
-_FOLDED = {"starts": "array<int>", "ends": "array<int>", "like": "array<int>"}
+_FOLDED = "starts array<int>, ends array<int>, like array<int>"
 _WHOLLY_REPEATED = -1
 
-_MATCHES = "to bigint, sender bigint, origins array<int>, skips array<smallint>, widths array<smallint>"
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
 
 
@@ -52,6 +47,14 @@ def _as_columns(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(">u4").view(np.uint8).reshape(-1, 4)
 
 
+def _recode_bytes(runs: pa.Table, codec: Callable[[bytes], bytes]) -> pa.Table:
+    """Pack or unpack the runs' bytes, which are most of what the sort shuffles."""
+    for name in ("tails", "before"):
+        recoded = pa.array(map(codec, runs[name].to_pylist()), pa.binary())
+        runs = runs.set_column(runs.column_names.index(name), name, recoded)
+    return runs
+
+
 @dataclass(frozen=True)
 class _SuffixSort:
     """The steps of the sort, for windows of one length."""
@@ -120,9 +123,17 @@ class _SuffixSort:
         )
         like = np.where(ranks[folded] > ranks[equal_to], _WHOLLY_REPEATED, origins[equal_to])
         home = np.full(len(folded), block.number)
-        return runs, post(home, block.number, starts=origins[folded], ends=ends[folded], like=like)
+        note = post(home, block.number, starts=origins[folded], ends=ends[folded], like=like)
+        return _recode_bytes(runs, zstandard.ZstdCompressor(level=1).compress), note
 
     def merge_range(self, number: int, inbox: Inbox) -> pa.Table:
+        """Merge the runs of one range, and pass on the notes of the block with the same number."""
+        runs, notes = (inbox.messages.filter(inbox.messages[name].is_valid()) for name in ("origins", "like"))
+        matches = self._merge(number, Inbox(_recode_bytes(runs, zstandard.ZstdDecompressor().decompress)))
+        notes = notes.select(["to", "sender", "starts", "ends", "like"])
+        return pa.concat_tables([matches, notes], promote_options="default")
+
+    def _merge(self, number: int, inbox: Inbox) -> pa.Table:
         shared, lengths, reaches, ranks = map(inbox.items, ("shared", "lengths", "reaches", "ranks"))
         tails = Texts(Texts.of(inbox.messages["tails"]).data, offsets_of(lengths - shared)).to_arrow().to_pylist()
         merged = merge_runs(shared.tolist(), tails, offsets_of(inbox.sizes("ranks")).tolist())
@@ -170,7 +181,7 @@ class _SuffixSort:
 def _cut_matches(block: Block, inbox: Inbox) -> pa.Table:
     order = np.argsort(inbox.items("origins"))
     origins, skips, widths = (inbox.items(name)[order] for name in ("origins", "skips", "widths"))
-    folded_starts, folded_ends, like = map(inbox.items, _FOLDED)
+    folded_starts, folded_ends, like = map(inbox.items, ("starts", "ends", "like"))
     followers, leaders = find_keys(origins, like)
     whole = like == _WHOLLY_REPEATED
     starts = np.concatenate([origins + skips, folded_starts[followers] + skips[leaders], folded_starts[whole]])
@@ -211,11 +222,6 @@ def remove_repeated_bytes(
     blocks = Blocks.of(documents, block_bytes)
     sort = _SuffixSort(min_bytes, hot_count, KeyCounter(blocks.count))
     counts = sort.counter.count(blocks, lambda block: sort.anchors(block).keys)
-
-    columns = ", ".join(f"{name} {kind}" for name, kind in (_RUN | _FOLDED).items())
-    sent = materialize_and_release(blocks.map_with(counts, sort.sort_block, f"to bigint, sender bigint, {columns}"))
-    runs = sent.where(F.col("origins").isNotNull()).select("to", "sender", *_RUN)
-    folded = sent.where(F.col("starts").isNotNull()).select("to", "sender", *_FOLDED)
-
-    matches = blocks.reduce(runs, sort.merge_range, _MATCHES)
-    return blocks.map_with(matches.unionByName(folded, allowMissingColumns=True), _cut_matches, _RESULT)
+    runs = blocks.map_with(counts, sort.sort_block, f"{_RUNS}, {_FOLDED}")
+    matches = blocks.reduce(runs, sort.merge_range, f"{_MATCHES}, {_FOLDED}")
+    return blocks.map_with(matches, _cut_matches, _RESULT)

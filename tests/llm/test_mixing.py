@@ -89,7 +89,8 @@ def test_capped_weights_trim_only_the_large_source(spark):
     documents = with_clashing_columns(frame(spark, rows, SOURCES))
     mixture = mixing.mix_sources(documents, mixing.capped_weights(documents))
     assert mixture.columns == documents.columns
-    assert Counter(row.source for row in mixture.collect()) == {"hot": 24, "middle": 20, "small": 8, None: 1}
+    # The hot source has six turns in the period, and opens the next one before any source has run out.
+    assert Counter(row.source for row in mixture.collect()) == {"hot": 28, "middle": 20, "small": 8, None: 1}
 
 
 def test_empty_tables_and_bad_weights(spark):

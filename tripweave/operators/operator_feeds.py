@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.parsing import service_day
 from tripweave.operators.timetables import nest_timetable
 from tripweave.scaling.joins import lookup_join
-from tripweave.scaling.sizing import use_all_cores
+from tripweave.scaling.sizing import shuffle_partitions, use_all_cores
 
 FILE_NAMES = ("calendar_dates.txt", "trips.txt", "stops.txt", "stop_times.txt")
 RECORD_COLUMNS = (
@@ -60,6 +60,8 @@ def feed_records(
     records = (
         bound.select("*", F.posexplode_outer("lines").alias("record_no", "line"))
         .where(F.col("record_no") > 0)
+        # Splitting fields is the costly part, so the lines of a large file are dealt out first.
+        .repartition(shuffle_partitions(feed_files.sparkSession), "file_id", F.shiftright("record_no", 12))
         .withColumn("fields", _raw_fields(F.col("line")))
     )
     values = (_value(F.get("fields", name)).alias(name) for name in columns)

@@ -20,6 +20,8 @@ from tripweave import filesystem
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v([0-9]{10})")
 
+_last_published: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -40,18 +42,35 @@ def _started_numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(match.group(1)) for match in matches if match]
 
 
+def _newest_number(spark: SparkSession, path: str) -> int:
+    """The last version started, or 0. A folder that this process has written to is not listed again."""
+    number = _last_published.get(path)
+    if number is None or not filesystem.exists(spark, version_folder(path, number)):
+        return max(_started_numbers(spark, path), default=0)
+    while filesystem.exists(spark, version_folder(path, number + 1)):
+        number += 1
+    return number
+
+
+def _newest_first(spark: SparkSession, path: str) -> Iterator[int]:
+    newest = _newest_number(spark, path)
+    yield newest
+    yield from (number for number in reversed(_started_numbers(spark, path)) if number < newest)
+
+
 @contextmanager
 def publish(spark: SparkSession, path: str, **manifest: Any) -> Iterator[Version]:
     """Give the block a new version to write into, and publish it if the block ends normally."""
-    number = max(_started_numbers(spark, path), default=0) + 1
+    number = _newest_number(spark, path) + 1
     version = Version(number, version_folder(path, number), manifest)
     yield version
     filesystem.write_text(spark, f"{version.folder}/{MANIFEST}", json.dumps(manifest))
+    _last_published[path] = number
 
 
 def published_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The finished versions of an output folder, newest first."""
-    for number in reversed(_started_numbers(spark, path)):
+    for number in _newest_first(spark, path):
         folder = version_folder(path, number)
         if filesystem.exists(spark, f"{folder}/{MANIFEST}"):
             yield Version(number, folder, json.loads(filesystem.read_text(spark, f"{folder}/{MANIFEST}")))

@@ -74,7 +74,7 @@ def post(to: np.ndarray, sender: int, **columns: np.ndarray | Texts) -> pa.Table
             return Texts(data, bounds[edges]).to_arrow().cast(pa.binary())
         return pa.ListArray.from_arrays(edges.astype(np.int32), column[order])
 
-    address = {"to": to[order[edges[:-1]]].astype(np.int64), "sender": np.full(len(edges) - 1, sender, np.int64)}
+    address = {"to": to[order[edges[:-1]]].astype(np.int32), "sender": np.full(len(edges) - 1, sender, np.int64)}
     return pa.table(address | {name: packed(column) for name, column in columns.items()})
 
 
@@ -99,12 +99,13 @@ class Blocks:
         rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
         to_fill_cores = min(2 * spark.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK_BYTES)
-        count = max(ceil(size / block_bytes), to_fill_cores)
-        return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count)
+        count = max(ceil(size / block_bytes), to_fill_cores, 2)
+        return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count)
 
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
-        partitions = min(4 * self.count, shuffle_partitions(rows.sparkSession))
-        return rows.repartition(partitions, key).toDF(*rows.columns).groupBy(key)
+        """Deal the numbered groups out in turn; hashing so few keys would overload some tasks."""
+        partitions = min(self.count, shuffle_partitions(rows.sparkSession))
+        return rows.repartitionById(partitions, key).toDF(*rows.columns).groupBy(key)
 
     def map(self, step: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Run a step on every block."""
@@ -121,7 +122,7 @@ class Blocks:
         return inboxes.applyInArrow(lambda inbox: step(inbox["to"][0].as_py(), Inbox(inbox)), schema)
 
 
-_COUNTS = "to bigint, sender bigint, tags array<int>, counts array<int>"
+_COUNTS = "to int, sender bigint, tags array<int>, counts array<int>"
 
 
 @dataclass(frozen=True)

@@ -32,10 +32,10 @@ from tripweave.llm.kernels.texts import Anchors, Texts, Tokens, find_anchors, ro
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import materialize, materialize_and_release
 
-_CLAIMS = "to bigint, sender bigint, keys array<bigint>, ranks array<bigint>, parts array<int>, again array<boolean>"
-_HOLDERS = "to bigint, sender bigint, keys array<bigint>, shards array<bigint>, first array<boolean>"
+_CLAIMS = "to int, sender bigint, keys array<bigint>, ranks array<bigint>, parts array<int>, again array<boolean>"
+_HOLDERS = "to int, sender bigint, keys array<bigint>, shards array<bigint>, first array<boolean>"
 _PASSAGES = "shard bigint, is_reference boolean, block bigint, rank bigint, start bigint, n_words bigint, text binary"
-_MATCHES = "to bigint, sender bigint, starts array<bigint>, ends array<bigint>"
+_MATCHES = "to int, sender bigint, starts array<bigint>, ends array<bigint>"
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text binary"
 
 

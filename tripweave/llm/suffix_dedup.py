@@ -28,10 +28,10 @@ _SUFFIXES_PER_SORT = 1 << 18
 
 # A suffix is known to its block by its *origin*, the start of its first window.
 _RUNS = (
-    "to bigint, sender bigint, origins array<int>, ranks array<bigint>, shared array<smallint>, "
+    "to int, sender bigint, origins array<int>, ranks array<bigint>, shared array<smallint>, "
     "lengths array<smallint>, tails binary, reaches array<smallint>, before binary"
 )
-_MATCHES = "to bigint, sender bigint, origins array<int>, skips array<smallint>, widths array<smallint>"
+_MATCHES = "to int, sender bigint, origins array<int>, skips array<smallint>, widths array<smallint>"
 # A block's note to itself of the suffixes it folded: each one's bytes, and the origin whose fate they share.
 _FOLDED = "starts array<int>, ends array<int>, like array<int>"
 _WHOLLY_REPEATED = -1

@@ -230,5 +230,5 @@ def remove_repeated_words(
     if (references.agg(F.sum("n_words")).first()[0] or 0) <= broadcast_words:
         matches = _match_by_broadcast(references, visitors, min_words)
     else:
-        matches = _match_by_shard(references, visitors, min_words, lane_words=10 * shard_words)
+        matches = _match_by_shard(references, visitors, min_words, lane_words=shard_words)
     return blocks.map_with(matches, _cut_matches, _RESULT).withColumn("text", F.col("text").cast("string"))

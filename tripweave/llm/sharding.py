@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripweave.llm.rows import in_drawn_order, with_results
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.ordering import position
-from tripweave.scaling.scratch import materialize
+from tripweave.scaling.scratch import LoopState, materialize
 
 
 def equal_key_links(documents: DataFrame, key: Column, max_group: int) -> DataFrame:
@@ -108,12 +108,14 @@ def _ration(wishes: DataFrame, quotas: DataFrame) -> DataFrame:
 
 def _propagate(edges: DataFrame, capacities: list[int], max_passes: int) -> DataFrame:
     """The ``shard`` of each linked ``doc_id``, once neither half of them can move or the passes are used up."""
-    labels = materialize(_deal(edges, len(capacities)))
+    state = LoopState()
+    labels = state.store(_deal(edges, len(capacities)))
     last_move = -1
     for number in range(max_passes):
         if number - last_move > 2:
             break
-        wishes = materialize(_wishes(edges, labels, number))
+        wishes = state.store(_wishes(edges, labels, number))
+        labels = wishes.select("doc_id", "shard")
         loads, demand = _loads_and_demand(wishes, len(capacities))
         if not any(demand):
             continue
@@ -122,7 +124,7 @@ def _propagate(edges: DataFrame, capacities: list[int], max_passes: int) -> Data
             quotas = materialize(_quotas(wishes, room))
             if quotas.isEmpty():
                 continue
-            wishes = materialize(_ration(wishes, quotas))
+            wishes = state.store(_ration(wishes, quotas))
         labels, last_move = wishes.select("doc_id", F.coalesce("target", "shard").alias("shard")), number
     return labels
 

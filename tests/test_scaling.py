@@ -50,6 +50,12 @@ def test_only_hot_keys_are_salted(spark):
     assert hot_key_shares(skewed_facts(session_with(spark, NO_BROADCAST)).select("key")) == {0: pytest.approx(1 / 3)}
 
 
+@pytest.mark.parametrize("spread_by", [[], ["id"]])
+def test_keys_match_across_integer_widths(as_if_large, spread_by):
+    lookup = as_if_large.range(90).select(F.col("id").cast("int").alias("key"))
+    assert lookup_join(skewed_facts(as_if_large, 90), lookup, ["key"], spread_by=spread_by).count() == 90
+
+
 def test_likely_matches_keep_every_match_and_little_else(as_if_large):
     kept = likely_matches(as_if_large.range(20_000), as_if_large.range(0, 20_000, 40), ["id"]).collect()
     assert {row.id for row in kept} >= set(range(0, 20_000, 40)) and len(kept) < 1000

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import (
@@ -42,15 +43,22 @@ def even_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return facts.join(_worth_shuffling(lookup, on, how).hint("merge"), list(on), how)
 
 
-def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """How many ways a row's key is split: 1 for most, and for a hot key two to four per partition it would fill."""
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the join key that is the same whether a side holds its numbers as ints or as bigints."""
+    return F.xxhash64(
+        *(F.col(name).cast("long") if isinstance(rows.schema[name].dataType, IntegralType) else name for name in on)
+    )
+
+
+def _salts_per_key(facts: DataFrame) -> Column:
+    """How many ways a ``_key_hash`` is split: 1 for most, and for a hot one two to four per partition it would fill."""
     if not reads_without_shuffle(facts):
         return F.lit(SALTS)
     partitions = shuffle_partitions(facts.sparkSession)
     keys_by_salts = defaultdict(list)
-    for key, share in hot_key_shares(facts.select(F.xxhash64(*on))).items():
+    for key, share in hot_key_shares(facts.select("_key_hash")).items():
         keys_by_salts[2 << math.ceil(math.log2(share * partitions))].append(key)
-    choices = (F.when(F.xxhash64(*on).isin(keys), salts) for salts, keys in keys_by_salts.items())
+    choices = (F.when(F.col("_key_hash").isin(keys), salts) for salts, keys in keys_by_salts.items())
     return F.coalesce(*choices, F.lit(1))
 
 
@@ -72,14 +80,12 @@ def lookup_join(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     copies = _worth_shuffling(lookup, on, how)
-    salt = copy = F.lit(0)
-    if spread_by:
-        salts = _salts_per_key(facts, on)
-        salt, copy = F.pmod(F.xxhash64(*spread_by), salts).cast("int"), F.explode(F.sequence(F.lit(0), salts - 1))
-    facts, copies = (
-        rows.withColumn("_salt", number).withColumn("_salt", F.xxhash64(*on, "_salt"))
-        for rows, number in ((facts, salt), (copies, copy))
-    )
+    facts, copies = (rows.withColumn("_key_hash", _key_hash(rows, on)) for rows in (facts, copies))
+    if not spread_by:
+        return facts.join(copies, [*on, "_key_hash"], how).drop("_key_hash")
+    salts = _salts_per_key(facts)
+    facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int")).drop("_key_hash")
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key_hash")
     return facts.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -90,9 +96,15 @@ def likely_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Da
     """
     # A word of the bitmap takes about 64 bytes in a broadcast table.
     words = max(1024, broadcast_limit(lookup.sparkSession) // 64)
-    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(*on).bitwiseAND(63).cast("int"))
+
+    def word_and_bit(rows: DataFrame) -> tuple[Column, Column]:
+        key = _key_hash(rows, on)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(key, 6), F.lit(words)), bit
+
+    word, bit = word_and_bit(lookup)
     bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = word_and_bit(facts)
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return facts.join(F.broadcast(bitmap), is_set, "left_semi")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripweave.llm.kernels.arrays import find_keys, run_starts
 from tripweave.llm.kernels.texts import Texts
-from tripweave.scaling.shipping import ship_package
+from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.sizing import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
@@ -95,7 +95,7 @@ class Blocks:
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Self:
         """Measure the corpus and choose as many blocks as keep each near ``block_bytes``."""
         spark = documents.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
         to_fill_cores = min(2 * spark.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK_BYTES)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripweave.llm.kernels.arrays import scramble, window_hashes
 from tripweave.llm.kernels.texts import IN_WORD, Texts, in_pieces
 from tripweave.llm.rows import map_texts, text_bytes, with_results
-from tripweave.scaling.shipping import ship_package
+from tripweave.llm.workers import prepare_workers
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -45,7 +45,7 @@ def _ngram_buckets(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarr
 
 def count_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
     """How many n-grams of all the documents fall into each bucket. Tasks add up their own share first."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(buckets, np.int64)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.llm.kernels.texts import in_pieces
+from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.joins import even_join
 from tripweave.scaling.ordering import Scan, in_slices
-from tripweave.scaling.shipping import ship_package
 from tripweave.scaling.sizing import shuffle_partitions
 
 
@@ -45,7 +45,7 @@ def in_drawn_order(
 
 def map_texts(spark: SparkSession, texts: Column, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """A column of type ``result`` from a function of Arrow arrays, which gets whole texts in small pieces."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def on_batch(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(piece) for piece in in_pieces(batch)])

@@ -22,9 +22,9 @@ from tripweave.llm.kernels.seekable_zstd import FrameReader, FrameWriter
 from tripweave.llm.kernels.texts import Texts, in_pieces
 from tripweave.llm.kernels.token_encoder import TokenEncoder
 from tripweave.llm.rows import valid_text
+from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.ordering import in_slices, running_total
 from tripweave.scaling.scratch import materialize_and_release
-from tripweave.scaling.shipping import ship_package
 from tripweave.scaling.sizing import shuffle_partitions
 from tripweave.sources.versions import current_version, publish
 
@@ -71,7 +71,7 @@ def write_tokens(
     text, and nulls come first. Other columns are ignored. An empty table gives an empty catalogue.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     encoder = TokenEncoder(tokenizer_file)
     if not 0 <= end_id < encoder.id_count:
         raise ValueError(f"end_id must be between 0 and {encoder.id_count - 1}")
@@ -120,7 +120,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Collection[int] | None
     Gives ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``, as little-endian
     unsigned 32-bit integers. Unknown ids give no row. A frame that fails its checksum fails the read.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     version = current_version(spark, path)
     folder = filesystem.absolute_uri(spark, f"{version.folder}/tokens")
     id_type = np.dtype(version.manifest["id_type"])

@@ -24,9 +24,9 @@ from tripweave.llm.kernels.arrays import find_keys, jump_to_ends
 from tripweave.llm.kernels.files import create_file, new_file_name, open_file
 from tripweave.llm.kernels.warc_records import Split, format_record, parse_record
 from tripweave.llm.rows import text_bytes
+from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.joins import even_join, lookup_join
 from tripweave.scaling.scratch import materialize
-from tripweave.scaling.shipping import ship_package
 from tripweave.scaling.sizing import shuffle_partitions
 from tripweave.sources.versions import current_version, publish
 
@@ -116,7 +116,7 @@ def write_warc(
     empty table gives no files.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with publish(spark, path) as version:
         folder = filesystem.absolute_uri(spark, f"{version.folder}/archives")
 
@@ -218,7 +218,7 @@ def read_warc(archives: DataFrame, *, split_bytes: int = 4 << 20, strict: bool =
     gives the records up to there. Empty files give no rows, and other columns are ignored.
     """
     spark = archives.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     files = archives.where(F.col("size") > 0).select("uri", "size", F.ceil(F.col("size") / split_bytes).alias("splits"))
     all_splits, most_splits = files.agg(F.sum("splits"), F.max("splits")).first()
     tasks = min(2 * (all_splits or 1), shuffle_partitions(spark))

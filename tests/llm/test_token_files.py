@@ -87,3 +87,11 @@ def test_the_job_reports_checksums_from_the_files(spark, encode):
     starts = accumulate((len(ids) // 4 for _, ids in encoded), initial=0)
     expected = [(doc_id, start, len(ids) // 4, zlib.crc32(ids)) for (doc_id, ids), start in zip(encoded, starts)]
     assert as_sorted(jobs.tokenize(spark, folder)) == as_sorted(expected)
+
+
+def test_files_left_by_a_failed_attempt_are_ignored(spark, tmp_path):
+    write_tokens(frame(spark, [(1, "one"), (2, "two")]), str(tmp_path), tokenizer_path(None))
+    written = min(tmp_path.rglob("*.zst"))
+    # Made up: what a task leaves behind if its executor is lost halfway.
+    written.with_stem(f"{written.stem}-lost").write_bytes(written.read_bytes()[:9])
+    assert as_sorted(read_tokens(spark, str(tmp_path)).select("doc_id", "start")) == [(1, 0), (2, 2)]

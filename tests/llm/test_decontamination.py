@@ -77,6 +77,16 @@ def test_copies_are_flagged_but_not_shuffled_words_or_short_phrases(spark, plant
     assert (overlaps[0], overlaps[2], overlaps[3]) == ((1, 1), (1, 0), (24 / 25, 1))
 
 
+def test_a_whole_question_or_answer_or_a_long_excerpt_is_a_leak_however_long_the_item(spark):
+    generator = random.Random(12)
+    items = [(0, prose(generator, 16), prose(generator, 300)), (1, prose(generator, 900), prose(generator, 20))]
+    words = items[1][1].split()
+    inserts = [items[0][1], items[1][2], " ".join(words[333:413]), " ".join(words[333:363])]
+    rows = [(key, f"{prose(generator, 150)} {text} {prose(generator, 40)}") for key, text in enumerate(inserts)]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS))
+    assert as_sorted(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 1)]
+
+
 def test_a_large_benchmark_is_searched_in_several_indexes(spark, planted):
     items, rows = planted
     leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS), index_bytes=5000)

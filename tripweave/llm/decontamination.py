@@ -44,6 +44,16 @@ class LeakRule:
     min_overlap: float = 0.5
     # How many words must be found at least, so that a stock phrase is no leak. A shorter item must be whole.
     min_words: int = 13
+    # The share of the question alone, or of the answer alone, that is a leak however long the other is.
+    min_field_overlap: float = 0.8
+    # This many words are a leak however long the item is.
+    excerpt_words: int = 64
+
+    def is_met(self, found: Sequence[int], sizes: Sequence[int]) -> bool:
+        """Whether the words ``found`` of a question and an answer of these ``sizes`` make a leak."""
+        of_item = max(min(self.min_overlap * sum(sizes), self.excerpt_words), min(self.min_words, sum(sizes)))
+        of_fields = (max(self.min_field_overlap * size, self.min_words) for size in sizes)
+        return sum(found) >= of_item or any(count >= needed for count, needed in zip(found, of_fields))
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -77,15 +87,17 @@ class _ItemIndex:
         self._item_ids = items["item_id"].to_pylist()
         fields = (_hashed_terms(items[name]) for name in ("question", "answer"))
         self._fields = list(zip(*(np.split(words, bounds[1:-1]) for words, bounds in fields)))
-        parts = [
-            (item, part)
-            for item, words in enumerate(map(np.concatenate, self._fields))
-            if len(words) >= rule.ngram_words
-            for part in np.array_split(words, ceil(len(words) / (rule.passage_words // 2)))
-        ]
+        parts = [(item, part) for item, fields in enumerate(self._fields) for part in self._parts(fields)]
         self._item_of = [item for item, _ in parts]
         self._index = Bm25Index([part for _, part in parts]) if parts else None
 
+    def _parts(self, fields: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """An item's entries in the index. Fields that can each be a leak by themselves are kept apart."""
+        rule = self._rule
+        for words in fields if min(map(len, fields)) >= rule.min_words else [np.concatenate(fields)]:
+            if len(words) >= rule.ngram_words:
+                yield from np.array_split(words, ceil(len(words) / (rule.passage_words // 2)))
+
     def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Every passage's retrieved items, as its text's row, its first word, the item and the score."""
         stride = self._rule.passage_words // 2
@@ -109,12 +121,10 @@ class _ItemIndex:
     def _verify(self, item: int, words: np.ndarray, start: int) -> Sequence[float] | None:
         """The shares of the question and the answer that are found around a passage, if they make a leak."""
         rule, fields = self._rule, self._fields[item]
-        size = sum(map(len, fields))
-        context = words[max(0, start - size) : start + rule.passage_words + size]
+        sizes = list(map(len, fields))
+        context = words[max(0, start - sum(sizes)) : start + rule.passage_words + sum(sizes)]
         found = [self._words_found(field, context) for field in fields]
-        if sum(found) < max(rule.min_overlap * size, min(rule.min_words, size)):
-            return None
-        return [count / max(1, len(field)) for count, field in zip(found, fields)]
+        return [count / max(1, size) for count, size in zip(found, sizes)] if rule.is_met(found, sizes) else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """Each text's verified items, each with the measures of its best passage."""

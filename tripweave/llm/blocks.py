@@ -13,12 +13,14 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripweave.llm.kernels.arrays import find_keys, run_starts
 from tripweave.llm.kernels.texts import Texts
 from tripweave.llm.workers import prepare_workers
+from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
@@ -27,6 +29,9 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 # A small corpus gets smaller blocks, down to this size, so that all cores have work.
 _SMALLEST_BLOCK_BYTES = 512 << 10
 
+# Copies of one row are dealt out in lots so small that a block takes several, which evens the blocks out.
+_LOTS_PER_BLOCK = 8
+
 
 class Block(NamedTuple):
     """The documents of one block, by ascending ``rank``: the doc_id, with null after every other."""
@@ -84,6 +89,24 @@ def span_lists(bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: n
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(bounds))).astype(np.int32), spans)
 
 
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+
+
+def _in_lots(rows: DataFrame, crowded: DataFrame, lot_bytes: int) -> DataFrame:
+    """Give the copies of each row with a ``crowded`` key a new ``key`` for every ``lot_bytes`` of them.
+
+    Equal rows have nothing to salt by that a retried task would reproduce. So they are counted, and made
+    again lot by lot once the lots have been spread over the tasks.
+    """
+    per_lot = F.greatest(F.floor(lot_bytes / _row_bytes()), F.lit(1))
+    counted = lookup_join(rows, crowded, ["key"], "left_semi").groupBy(*rows.columns).count()
+    lots = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, per_lot)))
+    lots = lots.withColumn("key", F.xxhash64("key", "first")).repartition(shuffle_partitions(rows.sparkSession), "key")
+    copies = lots.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(per_lot, F.col("count") - F.col("first")))))
+    return lookup_join(rows, crowded, ["key"], "left_anti").unionByName(copies.select(*rows.columns))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A corpus dealt into ``count`` blocks by hash, which spreads any source or group of copies evenly."""
@@ -97,10 +120,15 @@ class Blocks:
         spark = documents.sparkSession
         prepare_workers(spark)
         rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
+        rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+        groups = rows.groupBy("key").agg(F.sum(_row_bytes()).alias("size"), F.count("*").alias("copies"))
+        is_crowded = (F.col("copies") > 1) & (F.col("size") > block_bytes)
+        size, any_crowded = groups.agg(F.coalesce(F.sum("size"), F.lit(1)), F.some(is_crowded)).first()
+        if any_crowded:
+            rows = _in_lots(rows, materialize(groups.where(is_crowded).select("key")), block_bytes // _LOTS_PER_BLOCK)
         to_fill_cores = min(2 * spark.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK_BYTES)
         count = max(ceil(size / block_bytes), to_fill_cores, 2)
-        return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count)
+        return cls(rows.select("doc_id", "text", F.pmod("key", F.lit(count)).cast("int").alias("block")), count)
 
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
         """Deal the numbered groups out in turn; hashing so few keys would overload some tasks."""

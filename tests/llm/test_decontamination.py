@@ -6,12 +6,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import as_sorted, frame, odd_documents, prose, with_clashing_columns
 from tests.support import read_rows, shared_tables
 from tripweave.llm import jobs
 from tripweave.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, questions_and_answers
+from tripweave.llm.kernels.arrays import scramble
 from tripweave.llm.kernels.bm25 import B, K1, Bm25Index
+from tripweave.llm.kernels.ngram_overlap import NgramOverlap
 
 ITEMS = "item_id bigint, question string, answer string"
 
@@ -20,7 +24,7 @@ ITEMS = "item_id bigint, question string, answer string"
 def test_block_max_wand_finds_exactly_the_entries_above_the_threshold(threshold):
     generator = np.random.default_rng(3)
     entries = [generator.zipf(1.4, generator.integers(1, 20)).astype(np.uint64) % 60 for _ in range(75)]
-    index = Bm25Index(entries)
+    index = Bm25Index(entries, threshold)
     queries = [generator.integers(len(index.vocabulary), size=generator.integers(1, 50)) for _ in range(60)]
     holding = Counter(word for entry in entries for word in set(entry))
     mean_length = np.mean(list(map(len, entries)))
@@ -38,9 +42,48 @@ def test_block_max_wand_finds_exactly_the_entries_above_the_threshold(threshold)
         for number, query in enumerate(queries)
         for place, entry in enumerate(entries)
     }
-    found = index.search(np.repeat(range(60), list(map(len, queries))), np.concatenate(queries), threshold)
+    found = index.search(np.repeat(range(60), list(map(len, queries))), np.concatenate(queries))
     expected = {pair: score for pair, score in scores.items() if score >= threshold}
-    assert expected and {(query, entry): score for query, entry, score in found} == pytest.approx(expected)
+    assert expected and {(query, entry): score for query, entry, score in zip(*found)} == pytest.approx(expected)
+
+
+def test_a_search_in_many_batches_equals_one_search_per_query():
+    generator = np.random.default_rng(5)
+    entries = [generator.zipf(1.2, generator.integers(4, 40)).astype(np.uint64) % 5000 for _ in range(4001)]
+    index = Bm25Index(entries, 0.4)
+    copied = generator.integers(len(entries), size=300)
+    queries = [np.searchsorted(index.vocabulary, entries[entry]) for entry in copied]
+    together = list(zip(*index.search(np.repeat(range(300), list(map(len, queries))), np.concatenate(queries))))
+    alone = [index.search(np.full(len(query), number), query) for number, query in enumerate(queries)]
+    assert sorted(together) == sorted(hit for hits in alone for hit in zip(*hits))
+    assert {(query, entry) for query, entry, score in together if score > 0.999} >= set(enumerate(copied))
+
+
+def test_a_threshold_that_every_entry_reaches_is_refused():
+    with pytest.raises(ValueError, match="positive"):
+        Bm25Index([np.arange(3, dtype=np.uint64)], 0)
+
+
+WORDS = st.lists(st.integers(1, 3), max_size=30)
+CHECKS = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 30), st.integers(0, 30)), max_size=12)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(WORDS, min_size=4, max_size=4), WORDS, CHECKS, st.integers(1, 5))
+def test_words_found_equal_a_search_for_every_ngram(fields, text, checks, ngram_words):
+    def hashed(words):
+        return scramble(np.array(words, np.uint64))
+
+    def count(field, stretch):
+        width = min(ngram_words, len(field))
+        ngrams = [stretch[at : at + width] for at in range(len(stretch))]
+        starts = [at for at in range(len(field) - width + 1) if field[at : at + width] in ngrams]
+        return len({at + offset for at in starts for offset in range(width)})
+
+    checks = [(field, *sorted(min(end, len(text)) for end in ends)) for field, *ends in checks]
+    numbers, starts, ends = np.array(checks, np.int64).reshape(-1, 3).T
+    found = NgramOverlap(list(map(hashed, fields)), ngram_words).words_found(numbers, hashed(text), starts, ends)
+    assert found.tolist() == [count(fields[field], text[start:end]) for field, start, end in checks]
 
 
 @pytest.fixture(scope="module")

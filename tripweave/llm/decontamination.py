@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.kernels.arrays import expand_spans, find_keys, offsets_of, window_hashes
+from tripweave.llm.kernels.arrays import expand_spans, find_keys, offsets_of
 from tripweave.llm.kernels.bm25 import Bm25Index
+from tripweave.llm.kernels.ngram_overlap import NgramOverlap
 from tripweave.llm.kernels.texts import Texts, rows_at
 from tripweave.llm.rows import map_texts, row_key, valid_text, with_results, without_rows
 from tripweave.scaling.joins import even_join
@@ -49,11 +50,12 @@ class LeakRule:
     # This many words are a leak however long the item is.
     excerpt_words: int = 64
 
-    def is_met(self, found: Sequence[int], sizes: Sequence[int]) -> bool:
-        """Whether the words ``found`` of a question and an answer of these ``sizes`` make a leak."""
-        of_item = max(min(self.min_overlap * sum(sizes), self.excerpt_words), min(self.min_words, sum(sizes)))
-        of_fields = (max(self.min_field_overlap * size, self.min_words) for size in sizes)
-        return sum(found) >= of_item or any(count >= needed for count, needed in zip(found, of_fields))
+    def is_met(self, found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each row, whether the words ``found`` of a question and an answer of these ``sizes`` make a leak."""
+        total = sizes.sum(axis=1)
+        of_item = np.minimum(self.min_overlap * total, self.excerpt_words).clip(np.minimum(self.min_words, total))
+        of_fields = np.maximum(self.min_field_overlap * sizes, self.min_words)
+        return (found.sum(axis=1) >= of_item) | (found >= of_fields).any(axis=1)
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -85,11 +87,13 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule = rule
         self._item_ids = items["item_id"].to_pylist()
-        fields = (_hashed_terms(items[name]) for name in ("question", "answer"))
-        self._fields = list(zip(*(np.split(words, bounds[1:-1]) for words, bounds in fields)))
-        parts = [(item, part) for item, fields in enumerate(self._fields) for part in self._parts(fields)]
-        self._item_of = [item for item, _ in parts]
-        self._index = Bm25Index([part for _, part in parts]) if parts else None
+        columns = (_hashed_terms(items[name]) for name in ("question", "answer"))
+        by_item = list(zip(*(np.split(words, bounds[1:-1]) for words, bounds in columns)))
+        parts = [(item, part) for item, fields in enumerate(by_item) for part in self._parts(fields)]
+        self._item_of = np.array([item for item, _ in parts], np.int64)
+        self._index = Bm25Index([part for _, part in parts], rule.min_score) if parts else None
+        self._sizes = np.array([list(map(len, fields)) for fields in by_item])
+        self._overlap = NgramOverlap([field for fields in by_item for field in fields], rule.ngram_words)
 
     def _parts(self, fields: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """An item's entries in the index. Fields that can each be a leak by themselves are kept apart."""
@@ -98,8 +102,8 @@ class _ItemIndex:
             if len(words) >= rule.ngram_words:
                 yield from np.array_split(words, ceil(len(words) / (rule.passage_words // 2)))
 
-    def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """Every passage's retrieved items, as its text's row, its first word, the item and the score."""
+    def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For all that the passages retrieve: the text's row, the passage's first word, the item and the score."""
         stride = self._rule.passage_words // 2
         counts = np.maximum((np.diff(bounds) - 1) // stride, 1)
         first_passages = offsets_of(counts)
@@ -107,32 +111,26 @@ class _ItemIndex:
         rows = rows_at(bounds, known)
         half = (known - bounds[rows]) // stride
         passages = np.concatenate([first_passages[rows] + np.clip(half - back, 0, counts[rows] - 1) for back in (0, 1)])
-        for passage, part, score in self._index.search(passages, np.tile(terms, 2), self._rule.min_score):
-            row = int(rows_at(first_passages, passage))
-            yield row, int(passage - first_passages[row]) * stride, self._item_of[part], score
-
-    def _words_found(self, field: np.ndarray, context: np.ndarray) -> int:
-        width = min(self._rule.ngram_words, len(field))
-        if not width:
-            return 0
-        starts, _ = find_keys(np.sort(window_hashes(context, width)), window_hashes(field, width))
-        return int(np.minimum(np.diff(starts, prepend=-width), width).sum())
-
-    def _verify(self, item: int, words: np.ndarray, start: int) -> Sequence[float] | None:
-        """The shares of the question and the answer that are found around a passage, if they make a leak."""
-        rule, fields = self._rule, self._fields[item]
-        sizes = list(map(len, fields))
-        context = words[max(0, start - sum(sizes)) : start + rule.passage_words + sum(sizes)]
-        found = [self._words_found(field, context) for field in fields]
-        return [count / max(1, size) for count, size in zip(found, sizes)] if rule.is_met(found, sizes) else None
+        passages, parts, scores = self._index.search(passages, np.tile(terms, 2))
+        rows = rows_at(first_passages, passages)
+        return rows, bounds[rows] + (passages - first_passages[rows]) * stride, self._item_of[parts], scores
+
+    def _verified(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:
+        """The row, item and score of each leak, and the shares of its question and answer around the passage."""
+        rows, firsts, items, scores = self._retrieve(words, bounds)
+        sizes = self._sizes[items]
+        starts = np.maximum(bounds[rows], firsts - sizes.sum(axis=1))
+        ends = np.minimum(bounds[rows + 1], firsts + self._rule.passage_words + sizes.sum(axis=1))
+        fields = expand_spans(2 * items, 2 * items + 2)
+        found = self._overlap.words_found(fields, words, starts.repeat(2), ends.repeat(2)).reshape(-1, 2)
+        leaked = self._rule.is_met(found, sizes)
+        return zip(*(column[leaked].tolist() for column in (rows, items, scores, found / np.maximum(sizes, 1))))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """Each text's verified items, each with the measures of its best passage."""
-        words, bounds = _hashed_terms(texts)
         best: list[dict[int, tuple[float, ...]]] = [{} for _ in range(len(texts))]
-        for row, start, item, score in self._retrieve(words, bounds) if self._index else ():
-            if overlaps := self._verify(item, words[bounds[row] : bounds[row + 1]], start):
-                best[row][item] = max(best[row].get(item, ()), (round(score, 9), *overlaps))
+        for row, item, score, overlaps in self._verified(*_hashed_terms(texts)) if self._index else ():
+            best[row][item] = max(best[row].get(item, ()), (round(score, 9), *overlaps))
         rows = [[(self._item_ids[item], *measures) for item, measures in found.items()] for found in best]
         return pa.array(rows, pa.list_(pa.struct(_LEAK_FIELDS)))
 

@@ -1,28 +1,36 @@
 """A BM25 inverted index that finds all entries above a score by block-max WAND (Ding and Suel 2011).
 
-Blocks are ranges of entry numbers common to all terms, as in Dimopoulos, Nepomnyachiy and Suel (2013). So the
-block-max test can be made for many queries and blocks at once, and cursors only walk the blocks that pass it.
+Blocks are ranges of entry numbers common to all terms, as in Dimopoulos, Nepomnyachiy and Suel (2013). A *list*
+is one term's postings within one block, and a *cell* is one query against one block. The block-max test is made
+for many cells at once, and the cursors of all that pass it move in lockstep.
+
+The commonest terms of a block cannot lift an entry to the threshold by themselves (Turtle and Flood 1995). The
+test takes these *optional* lists as matched, so a stop word does not make a query visit every block.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tripweave.llm.kernels.arrays import expand_spans, offsets_of, run_starts
+from tripweave.llm.kernels.arrays import expand_spans, find_keys, offsets_of, run_starts
 
 K1 = 1.2
 B = 0.75
 
 _BLOCK_ENTRIES = 4
-_BOUNDS_AT_ONCE = 1 << 14
+_CELLS_AT_ONCE = 1 << 16
+
+# The share of the threshold that the maxima of a block's optional lists may add up to. It must be below 1.
+_OPTIONAL_SHARE = 0.25
 
 
 class Bm25Index:
     """Entries of hashed words. A score is divided by the entry's score against itself, so it is at most 1."""
 
-    def __init__(self, entries: Sequence[np.ndarray]):
-        """Index one or more non-empty arrays of word hashes."""
+    def __init__(self, entries: Sequence[np.ndarray], threshold: float):
+        """Index one or more non-empty arrays of word hashes, for searches at a positive ``threshold``."""
+        if threshold <= 0:
+            raise ValueError("the threshold must be positive")
         count = len(entries)
         lengths = np.array([len(entry) for entry in entries])
         self.vocabulary, words = np.unique(np.concatenate(entries), return_inverse=True)
@@ -31,61 +39,89 @@ class Bm25Index:
         holding = np.bincount(terms)[terms]
         rarity = np.log1p((count - holding + 0.5) / (holding + 0.5))
         weights = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * lengths[holders] / lengths.mean()))
-        self._holders, self._weights = holders, weights / np.bincount(holders, weights)[holders]
+        self._threshold = threshold
+        self._weights = weights / np.bincount(holders, weights)[holders]
 
-        # A *list* is one term's postings within one block.
-        firsts = np.flatnonzero(run_starts(terms, holders // _BLOCK_ENTRIES))
+        blocks, self._places = np.divmod(holders, _BLOCK_ENTRIES)
+        firsts = np.flatnonzero(run_starts(terms, blocks))
         self._blocks = (count - 1) // _BLOCK_ENTRIES + 1
         self._list_bounds = np.append(firsts, len(postings))
-        self._list_blocks = holders[firsts] // _BLOCK_ENTRIES
+        self._list_terms, self._list_blocks = terms[firsts], blocks[firsts]
         self._list_maxima = np.maximum.reduceat(self._weights, firsts)
-        self._term_lists = offsets_of(np.bincount(terms[firsts]))
+        self._set_optional_lists_aside(holding[firsts])
+
+    def _set_optional_lists_aside(self, commonness: np.ndarray) -> None:
+        """File the optional lists by block and the others by term."""
+        by_block = np.lexsort((-commonness, self._list_blocks))
+        blocks = self._list_blocks[by_block]
+        filled = np.concatenate([[0], np.cumsum(self._list_maxima[by_block])])
+        optional = filled[1:] - filled[np.searchsorted(blocks, blocks)] <= _OPTIONAL_SHARE * self._threshold
+        self._optional, self._essential = by_block[optional], np.sort(by_block[~optional])
+        self._block_optional = offsets_of(np.bincount(blocks[optional], minlength=self._blocks))
+        self._optional_sums = np.bincount(blocks[optional], self._list_maxima[self._optional], self._blocks)
+        essential_terms = self._list_terms[self._essential]
+        self._term_essential = offsets_of(np.bincount(essential_terms, minlength=len(self.vocabulary)))
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every ``(query, entry, score)`` that reaches a positive threshold.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The queries, entries and scores of all matches that reach the threshold.
 
         The input pairs query numbers with places in ``vocabulary``, in any order. A term counts once per query.
         """
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[run_starts(pairs)]
-        step = max(1, _BOUNDS_AT_ONCE // self._blocks)
+        step = max(1, _CELLS_AT_ONCE // self._blocks)
+        hits = [(pairs[:0], pairs[:0], np.zeros(0))]
         for batch in np.split(pairs, np.flatnonzero(run_starts((pairs >> 32) // step)))[1:]:
-            first, terms = int(batch[0] >> 32), batch & 0xFFFFFFFF
-            starts, ends = self._term_lists[terms], self._term_lists[terms + 1]
-            lists = expand_spans(starts, ends)
-            cells = np.repeat(((batch >> 32) - first) * self._blocks, ends - starts) + self._list_blocks[lists]
-            promising = np.flatnonzero((np.bincount(cells, self._list_maxima[lists]) >= threshold)[cells])
-            promising = promising[np.argsort(cells[promising], kind="stable")]
-            for cell in np.split(promising, np.flatnonzero(run_starts(cells[promising])))[1:]:
-                query = first + int(cells[cell[0]]) // self._blocks
-                yield from ((query, entry, score) for entry, score in self._walk(lists[cell], threshold))
-
-    def _walk(self, lists: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """WAND over the lists of one block, with their maxima as bounds."""
-        holders, weights = self._holders.data, self._weights.data
-        starts, ends = self._list_bounds[lists], self._list_bounds[lists + 1]
-        columns = (self._holders[starts], starts, ends, self._list_maxima[lists])
-        cursors = sorted(zip(*(column.tolist() for column in columns)))
-        while (pivot := _pivot(cursors, threshold)) is not None:
-            if cursors[0][0] == pivot:
-                score = sum(weights[at] for entry, at, _, _ in cursors if entry == pivot)
-                if score >= threshold:
-                    yield pivot, score
-                pivot += 1
-            behind = bisect_left(cursors, (pivot,))
-            cursors[:behind] = [
-                (holders[to], to, end, bound)
-                for _, at, end, bound in cursors[:behind]
-                if (to := bisect_left(holders, pivot, at, end)) < end
-            ]
-            cursors.sort()
-
-
-def _pivot(cursors: Sequence[tuple[int, int, int, float]], threshold: float) -> int | None:
-    """The first entry that the cursors up to it could lift to the threshold."""
-    reachable = 0.0
-    for entry, _, _, bound in cursors:
-        reachable += bound
-        if reachable >= threshold:
-            return entry
-    return None
+            first = batch[0] >> 32
+            cells, owners, lists = self._promising_cells(batch - (first << 32))
+            for found, places, scores in self._walk(len(cells), owners, lists):
+                asking, blocks = np.divmod(cells[found], self._blocks)
+                hits.append((first + asking, blocks * _BLOCK_ENTRIES + places, scores))
+        return tuple(map(np.concatenate, zip(*hits)))
+
+    def _promising_cells(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells that pass the block-max test, and their queries' lists, each with its cell's index."""
+        terms = pairs & 0xFFFFFFFF
+        starts, ends = self._term_essential[terms], self._term_essential[terms + 1]
+        lists = self._essential[expand_spans(starts, ends)]
+        met = np.repeat((pairs >> 32) * self._blocks, ends - starts) + self._list_blocks[lists]
+        bounds = np.bincount(met, self._list_maxima[lists], ((pairs[-1] >> 32) + 1) * self._blocks)
+        passes = (bounds.reshape(-1, self._blocks) + self._optional_sums >= self._threshold).ravel()
+        cells, needed = np.flatnonzero(passes), np.flatnonzero(passes[met])
+
+        asking, blocks = np.divmod(cells, self._blocks)
+        starts, ends = self._block_optional[blocks], self._block_optional[blocks + 1]
+        optional, owners = self._optional[expand_spans(starts, ends)], np.repeat(np.arange(len(cells)), ends - starts)
+        asked, _ = find_keys(pairs, asking[owners] << 32 | self._list_terms[optional])
+        owners = np.concatenate([np.searchsorted(cells, met[needed]), owners[asked]])
+        return cells, owners, np.concatenate([lists[needed], optional[asked]])
+
+    def _walk(self, n_cells: int, owners: np.ndarray, lists: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """WAND with one cursor per list. Each step yields cells, the place of a hit in their block, and its score.
+
+        A cell's pivot is the first entry that the cursors up to it could lift to the threshold.
+        """
+        at = self._list_bounds[lists]
+        while len(at):
+            slots = self._places[at] * n_cells + owners
+            bounds = np.bincount(slots, self._list_maxima[lists], _BLOCK_ENTRIES * n_cells)
+            pivots = (bounds.reshape(_BLOCK_ENTRIES, n_cells).cumsum(axis=0) < self._threshold).sum(axis=0)
+            hopeful = np.flatnonzero(pivots[owners] < _BLOCK_ENTRIES)
+            owners, lists, at = self._skip_to(pivots, owners[hopeful], lists[hopeful], at[hopeful])
+            scores = np.bincount(owners, self._weights[at] * (self._places[at] == pivots[owners]), n_cells)
+            found = np.flatnonzero(scores >= self._threshold)
+            yield found, pivots[found], scores[found]
+            owners, lists, at = self._skip_to(pivots + 1, owners, lists, at)
+
+    def _skip_to(
+        self, targets: np.ndarray, owners: np.ndarray, lists: np.ndarray, at: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Move every cursor to its cell's target or beyond, and drop those that reach the end of their list."""
+        at, ends, targets = at.copy(), self._list_bounds[lists + 1], targets[owners]
+        behind = np.flatnonzero(self._places[at] < targets)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[at[behind] < ends[behind]]
+            behind = behind[self._places[at[behind]] < targets[behind]]
+        left = np.flatnonzero(at < ends)
+        return owners[left], lists[left], at[left]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import zip_longest
 from unittest import mock
 
 import pytest
@@ -75,6 +76,18 @@ def test_the_rides_of_a_long_trip_are_spread_over_tasks(spark):
     assert tiles.count() == 40 * 41 / 2 and largest_partition(tiles) < 40
 
 
+def test_an_oversized_trip_leaves_the_other_trips_folded_into_patterns(as_if_large):
+    trips = {"a": "xy", "b": "xy", "c": "yx", "long": "xyzxy"}
+    rows = [(trip, at, 60 * at, stop) for trip, stops in trips.items() for at, stop in enumerate(stops)]
+    calls = as_if_large.createDataFrame(rows, "trip_id string, stop_sequence int, time_s int, stop_id string")
+    expected = [
+        (trip, seq, stop, following)
+        for trip in ("a", "c", "long")
+        for seq, (stop, following) in enumerate(zip_longest(trips[trip], trips[trip][1:]), start=1)
+    ]
+    assert_same_rows(Calls(calls, split=True).patterns("stop_id"), expected)
+
+
 def test_a_long_chain_is_ordered_in_few_passes(as_if_large, monkeypatch):
     chain = [(str(node), str(node + 1)) for node in range(999)] + [("999", None), ("3", "500")]
     cycles = [("a", "b"), ("b", "a"), ("b", "c"), ("c", None), ("7", "x"), ("x", "y"), ("y", "x")]

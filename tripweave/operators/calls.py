@@ -141,13 +141,16 @@ class Calls:
     def patterns(self, column: str) -> DataFrame:
         """The sequences of ``column`` that trips follow: ``pattern_id``, ``seq``, its value and the next.
 
-        Most trips repeat another's sequence, so work that ignores times is far smaller on these. If a
-        trip may be too large for one row, each trip is simply its own pattern.
+        Most trips repeat another's sequence, so work that ignores times is far smaller on these. A trip
+        that is too large for one row is its own pattern.
         """
         following = f"next_{column}"
         if self.split:
-            calls = self.in_order(seq=ordering.position(), **{following: ordering.following(column)})
-            return calls.select(F.col("trip_id").alias("pattern_id"), "seq", column, following)
+            usual, oversized = ordering.split_by_size(self.rows, ["trip_id"])
+            scans = {"seq": ordering.position(), following: ordering.following(column)}
+            unfolded = Calls(oversized, split=True).in_order(**scans).withColumnRenamed("trip_id", "pattern_id")
+            folded = Calls(usual, split=False).patterns(column)
+            return folded.union(unfolded.select(*folded.columns))
         sequences = self.lists().groupBy(F.col("calls")[column].alias("sequence"))
         return (
             sequences.agg(F.min("trip_id").alias("pattern_id"))

@@ -151,6 +151,14 @@ def following_known(column: str) -> Scan:
     return _nearest_known(column, "lead", F.min_by)
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that fit a task, and those of the groups that do not."""
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    large = materialize(keyed.groupBy("_key").count().where(F.col("count") > max_group_rows(rows.sparkSession)))
+    usual, oversized = (lookup_join(keyed, large, ["_key"], how).drop("_key") for how in ("left_anti", "left_semi"))
+    return usual, oversized
+
+
 def in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, split: bool, **scans: Scan
 ) -> DataFrame:
@@ -162,11 +170,8 @@ def in_order(
     if not split:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
-    spark = rows.sparkSession
-    keyed = rows.withColumn("_key", F.xxhash64(*keys))
-    large = materialize(keyed.groupBy("_key").count().where(F.col("count") > max_group_rows(spark)))
-    usual, oversized = (lookup_join(keyed, large, ["_key"], how).drop("_key") for how in ("left_anti", "left_semi"))
-    ranged = oversized.repartitionByRange(shuffle_partitions(spark), *keys, *order)
+    usual, oversized = split_by_size(rows, keys)
+    ranged = oversized.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     stitched = in_slices(sliced, keys, order, F.col("_range"), **scans).drop("_range")
     return in_order(usual, keys, order, split=False, **scans).unionByName(stitched)

@@ -99,15 +99,15 @@ def test_a_keyed_table_replaces_whole_keys_and_compacts(spark, tmp_path):
 
 
 def test_a_small_merge_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], merges_per_snapshot=4)
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], merges_per_snapshot=16)
     table.replace(spark.range(1000).withColumn("value", F.lit(0)))
     first_files = set(table.read().inputFiles())
-    for value in range(1, 10):
+    for value in range(1, 51):
         change = spark.range(7, 8).withColumn("value", F.lit(value))
         table.merge(change)
     assert len(first_files) == 4 and len(first_files & set(table.read().inputFiles())) == 3
-    assert len(table.read_near(change).inputFiles()) == 2
-    assert_same_rows(table.read().agg(F.count("*"), F.sum("value")), [(1000, 9)])
+    assert len(table.read_near(change).inputFiles()) == 1 + 50 % 16
+    assert_same_rows(table.read().agg(F.count("*"), F.sum("value")), [(1000, 50)])
 
 
 def test_an_appended_table_keeps_few_parts(spark, tmp_path):

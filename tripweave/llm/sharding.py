@@ -35,6 +35,15 @@ def _per_shard(values: list[int]) -> Column:
     return F.from_json(F.lit(str(values)), "array<bigint>")
 
 
+def _count_below(ascending: Column, size: int, value: Column) -> Column:
+    """How many of an array's ``size`` elements are below a value, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advance)
+
+
 def _edges(documents: DataFrame, links: DataFrame) -> DataFrame:
     """Each link once in both directions, if both its ends name exactly one row."""
     named_once = documents.groupBy("doc_id").agg(F.count("*").alias("n")).where(F.col("n") == 1).drop("n")
@@ -152,7 +161,7 @@ def shard_documents(documents: DataFrame, links: DataFrame, n_shards: int, *, ma
     queued = in_drawn_order(labelled, ["label"], F.xxhash64("doc_id"), place=position())
     # Unlinked rows form one queue, which fills the last places of one shard after another.
     place = F.col("place")
-    shard = F.coalesce("label", F.size(F.filter(room_ends, lambda end: end < place)))
+    shard = F.coalesce("label", _count_below(room_ends, n_shards, place))
     filler_slot = _per_shard(capacities)[F.col("shard")] - 1 - (room_ends[F.col("shard")] - place)
     slot = F.when(F.col("label").isNull(), filler_slot).otherwise(place - 1)
     return with_results(queued.withColumn("shard", shard).withColumn("slot", slot), "shard", "slot")

@@ -1,5 +1,6 @@
 """The mixture against a slot-by-slot earliest-deadline-first schedule."""
 
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -67,17 +68,37 @@ def test_the_schedule_is_earliest_deadline_first(as_if_large, epochs):
 def test_fractions_unweighted_sources_and_sources_without_documents(spark):
     weights = weight_table(spark, {"a": 0.35, "b": 0.15, "off": 0, "absent": 0.5})
     documents = corpus(spark, {"a": 70, "b": 50, "off": 3, "unlisted": 2})
-    rows = mixing.schedule_sources(documents, weights, 1, max_period=100).collect()
+    rows = mixing.schedule_sources(documents, weights, 1, range_slots=100).collect()
     assert len(rows) == 125 and Counter(row.source for row in rows if row.selected) == {"a": 70, "b": 30}
     assert_fair(rows)
 
 
-def test_sources_too_light_for_a_turn_share_one(spark):
+def test_light_sources_each_get_their_slot(spark):
     sizes = {"main": 80} | {f"site{number}": 1 for number in range(20)}
-    rows = mixing.schedule_sources(corpus(spark, sizes), weight_table(spark, sizes), 1, max_period=10).collect()
+    rows = mixing.schedule_sources(corpus(spark, sizes), weight_table(spark, sizes), 1, range_slots=10).collect()
     assert sorted(row.slot for row in rows) == list(range(100))
 
 
+def test_a_one_row_source_does_not_end_a_large_mixture(spark):
+    documents = corpus(spark, {f"site{number}": 2000 for number in range(20)} | {None: 1})
+    assert mixing.mix_sources(documents, mixing.capped_weights(documents)).count() == 40_001
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_ranges_of_slots_add_up_to_the_schedule_made_one_by_one(spark, seed):
+    generator = random.Random(seed)
+    weights = {f"site{number}": generator.randint(1, 3 ** (number % 7)) for number in range(14)}
+    sizes = {source: 2 * weight + 1 for source, weight in weights.items()}
+    rows = mixing.schedule_sources(corpus(spark, sizes), weight_table(spark, weights), 1, range_slots=1).collect()
+    assert sorted((row.slot, row.source, row.block) for row in rows if row.selected) == list(one_by_one(weights, sizes))
+
+
+def test_a_vanishing_weight_takes_nothing_from_the_others(spark):
+    weights = weight_table(spark, {"main": 1, "trace": 1e-30})
+    rows = mixing.schedule_sources(corpus(spark, {"main": 50, "trace": 3}), weights, 1).collect()
+    assert Counter(row.source for row in rows if row.selected) == {"main": 50}
+
+
 def test_blocks_can_be_measured_in_any_size(spark):
     sized = corpus(spark, {"long": 30, "short": 300}).withColumn("tokens", F.when(F.col("source") == "long", 10))
     rows = mixing.schedule_sources(sized, weight_table(spark, {"long": 1, "short": 1}), 20, F.col("tokens")).collect()

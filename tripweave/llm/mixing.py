@@ -4,22 +4,27 @@ Block ``j`` of a source of weight ``w``, counted from 0, is released at slot ``f
 slot ``ceil((j + 1) / w)``. Each slot takes the released block that is due first. Then after any number ``t`` of
 slots, every source has had more than ``w * t - 1`` and fewer than ``w * t + 1`` blocks.
 
-With weights that are whole numbers of turns in a period, the schedule repeats after that period. So it is
-worked out for one period, whatever the size of the corpus, and every block finds its slot by arithmetic.
+The slots are cut into ranges that are scheduled side by side. Which blocks still wait at the end of a range follows
+from the releases and deadlines alone, so the result is the same as that of going through all slots one by one.
 Everything here is built from DataFrame functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from math import floor, log10
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tripweave.llm.rows import in_drawn_order, with_results
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.ordering import running_total
 from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import shuffle_partitions
 
 BLOCK_SIZE = 4
 
+# Weights are held as whole decimals. Their total takes this many of the 38 digits, and a slot's number the rest.
+_WEIGHT_DIGITS = 24
+
 
 def _source_key() -> Column:
     """The source in a form that joins even where it is null."""
@@ -43,58 +48,116 @@ def capped_weights(
     return blocks.withColumn("weight", F.least("weight", F.lit(cap).cast("long")))
 
 
-def _streams(sized: DataFrame, weights: DataFrame, block_size: int, max_period: int) -> tuple[DataFrame, DataFrame]:
-    """Each weighted source's ``stream``, and each stream's ``turns`` per period and number of ``blocks``."""
+def _weighted_sources(sized: DataFrame, weights: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """Each weighted source's number of ``blocks`` and its weight as ``turns`` in a ``period``, and their count."""
     wanted = weights.groupBy(_source_key()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    present = sized.groupBy("source").agg(F.sum("size").alias("size"))
+    present = sized.groupBy("source").agg(F.ceil(F.sum("size") / block_size).alias("blocks"))
     sources = materialize(present.join(wanted.where(F.col("weight") != 0), "source"))
-    weight = F.col("weight")
-    total, least, whole = sources.agg(F.sum(weight), F.min(weight), F.every(weight == F.rint(weight))).first()
-    if total is not None and not 0 < least <= total < float("inf"):
+    total, least, count = sources.agg(F.sum("weight"), F.min("weight"), F.count("*")).first()
+    if count and not 0 < least <= total < float("inf"):
         raise ValueError("weights must be finite and not negative")
 
-    scale = 1 if total is None or (whole and total <= max_period) else max_period / total
-    turns = F.round(weight * scale, 6)
-    stream = F.struct((turns < 1).alias("pooled"), F.when(turns >= 1, F.col("source.name")).alias("name"))
-    sources = sources.withColumns({"stream": stream, "turns": turns})
-    streams = sources.groupBy("stream").agg(
-        F.greatest(F.floor(F.sum("turns")), F.lit(1)).alias("turns"),
-        F.ceil(F.sum("size") / block_size).alias("blocks"),
-    )
-    return sources.select("source", "stream"), materialize(streams)
+    # Moving the decimal point in the text keeps 0.35 to 0.15 at exactly 7 to 3, which multiplying would not.
+    written = F.split(F.col("weight").cast("string"), "E")
+    exponent = F.coalesce(F.get(written, 1).cast("int"), F.lit(0)) + _WEIGHT_DIGITS - 1 - floor(log10(total or 1))
+    turns = F.greatest(F.concat_ws("E", written[0], exponent).cast("decimal(38, 0)"), F.lit(1))
+    period = F.lit(sources.agg(F.sum(turns)).first()[0]).cast("decimal(38, 0)")
+    return sources.select("source", "blocks", turns.alias("turns"), period.alias("period")), count
+
+
+def _in_slots(periods: str) -> Column:
+    """``periods DIV turns``. A source so light that this would overflow gets a slot that no mixture reaches."""
+    return F.expr(f"IF(double({periods}) / double(turns) < 9e18, ({periods}) DIV turns, bigint(9e18))")
+
+
+def _release(block: str) -> Column:
+    return _in_slots(f"{block} * period")
+
+
+def _deadline(block: str) -> Column:
+    return _in_slots(f"({block} + 1) * period - 1") + 1
 
 
-# Goes through the slots of one period. The state holds how many blocks each stream has had, and who had
-# each slot so far. Ties go to the stream that sorts first.
-_EARLIEST_DEADLINE_FIRST = """
+# Gives each block of the ``queue`` in turn the first free one of so many ``places``, from its ``earliest`` on, or -1
+# if none is left. The state is copied at every step, which is far cheaper for bytes than for arrays.
+_FIRST_FREE_PLACES = """
 aggregate(
-    sequence(0L, period - 1),
-    named_struct('served', transform(streams, s -> 0L), 'order', CAST(array() AS array<struct<i: int, turn: bigint>>)),
-    (state, slot) -> transform(
-        array(array_min(transform(state.served, (served, i) -> IF(
-            served * period DIV streams[i].turns <= slot,
-            named_struct('deadline', ((served + 1) * period - 1) DIV streams[i].turns + 1, 'stream', i),
-            NULL
-        ))).stream),
-        chosen -> named_struct(
-            'served', transform(state.served, (served, i) -> IF(i = chosen, served + 1, served)),
-            'order', concat(state.order, array(named_struct('i', chosen, 'turn', state.served[chosen])))
+    queue.earliest,
+    named_struct('free', CAST(repeat('1', places) AS binary), 'taken', ''),
+    (state, earliest) -> transform(
+        array(instr(CAST(substr(state.free, earliest + 1) AS string), '1')),
+        ahead -> named_struct(
+            'free', IF(ahead = 0, state.free, overlay(state.free, CAST('0' AS binary), earliest + ahead)),
+            'taken', concat(state.taken, ' ', CAST(IF(ahead = 0, -1, earliest + ahead - 1) AS string))
         )
     )[0],
-    state -> transform(state.order, taken -> named_struct('taker', streams[taken.i], 'turn', taken.turn))
+    state -> CAST(split(ltrim(state.taken), ' ') AS array<int>)
 )
 """
 
 
-def _one_period(streams: DataFrame) -> DataFrame:
-    """One row per slot of the period: its ``offset``, its stream's columns, and which ``turn`` of that it is."""
-    as_json, period = streams.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*")))), F.sum("turns")).first()
-    listed = streams.sparkSession.range(0, 1, numPartitions=1).select(
-        F.from_json(F.lit(as_json), ArrayType(streams.schema)).alias("streams"),
-        F.lit(period).cast("long").alias("period"),
+def _take_places(blocks: DataFrame, places: Column, earliest: Column, *, due_first: bool) -> DataFrame:
+    """The ``place`` of each block that gets one when those of a ``range`` choose by deadline, then by source."""
+    entry = F.struct("deadline", "source", "block", "blocks", earliest.cast("int").alias("earliest"))
+    queues = blocks.groupBy("range").agg(
+        F.sort_array(F.collect_list(entry), due_first).alias("queue"), F.max(places).cast("int").alias("places")
     )
-    slots = listed.select("period", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("offset", "slot"))
-    return slots.select("slot.taker.*", "period", "offset", "slot.turn")
+    taken = F.expr(f"zip_with(queue, {_FIRST_FREE_PLACES}, (entry, place) -> struct(entry, place))")
+    placed = queues.select("range", F.inline(taken).alias("entry", "place"))
+    return placed.where(F.col("place") >= 0).select("range", "entry.*", "place")
+
+
+def _open_blocks(sources: DataFrame, n_ranges: int, range_slots: int) -> DataFrame:
+    """For each ``range`` of slots, from ``start`` to before ``stop``, the blocks that may be served in it."""
+    ranges = sources.withColumn("range", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_ranges - 1))))
+    return (
+        ranges.repartition(shuffle_partitions(sources.sparkSession), "range")
+        .withColumns({"start": F.col("range") * range_slots, "stop": (F.col("range") + 1) * range_slots})
+        .withColumn("first_block", F.expr("start * turns DIV period"))
+        .withColumn("block", F.explode(F.expr("sequence(first_block, (stop * turns - 1) DIV period)")))
+        .withColumns({"release": _release("block"), "deadline": _deadline("block")})
+        .drop("turns", "period")
+    )
+
+
+def _left_waiting(blocks: DataFrame) -> DataFrame:
+    """Those of the :func:`_open_blocks` that have not been served by the end of their ``range``.
+
+    No slot stays empty, so the backlog at slot ``s`` is the number of earlier releases less ``s``. A block can only
+    have waited if there was room for it in every backlog since its release, and those due last get that room first.
+    """
+    in_range = Window.partitionBy("range")
+    latest_first = in_range.orderBy(F.desc("release"))
+    due_earlier = F.when(F.col("block") == F.col("first_block"), F.col("block")).otherwise(0)
+    released = F.sum(due_earlier + 1).over(in_range)
+    at_release = released - F.count("*").over(latest_first) - F.col("release")
+    backlogs = blocks.withColumns(
+        {"at_stop": released - F.col("stop"), "at_release": F.when(F.col("release") > F.col("start"), at_release)}
+    )
+    room = F.least("at_stop", F.min("at_release").over(latest_first.rangeBetween(Window.unboundedPreceding, -1)))
+    undue = backlogs.withColumn("room", room).where(F.col("deadline") > F.col("stop"))
+    undue = undue.withColumn("room", F.min("room").over(Window.partitionBy("source", "block").orderBy("range")))
+    undue = undue.repartition(shuffle_partitions(blocks.sparkSession), "range")
+    return _take_places(undue, F.col("at_stop"), F.col("at_stop") - F.col("room"), due_first=False)
+
+
+def _slots(sources: DataFrame, epochs: int, range_slots: int) -> DataFrame:
+    """The ``slot`` of each ``source`` and ``block``, up to the first slot whose source has no block left."""
+    supply = f"blocks * {epochs}"
+    latest_end = sources.agg(F.least(F.min(_deadline(supply)) - 1, F.sum(F.expr(supply)))).first()[0] or 0
+    blocks = materialize(_open_blocks(sources, latest_end // range_slots + 1, range_slots))
+    delayed = _left_waiting(blocks).groupBy("source", "block").agg((F.max("range") + 1).alias("served_in"))
+    served = (
+        blocks.where(F.col("release") >= F.col("start"))
+        .join(delayed, ["source", "block"], "left")
+        .withColumn("range", F.coalesce("served_in", "range"))
+        .repartition(shuffle_partitions(sources.sparkSession), "range")
+    )
+    start = F.col("range") * range_slots
+    placed = _take_places(served, F.lit(range_slots), F.greatest(F.col("release") - start, F.lit(0)), due_first=True)
+    slots = materialize(placed.select("source", "block", "blocks", (start + F.col("place")).alias("slot")))
+    end = slots.where(f"block >= {supply}").agg(F.min("slot")).first()[0] or 0
+    return slots.where(F.col("slot") < end).drop("blocks")
 
 
 def schedule_sources(
@@ -105,7 +168,7 @@ def schedule_sources(
     *,
     epochs: int = 1,
     seed: int = 0,
-    max_period: int = 4000,
+    range_slots: int = 4000,
 ) -> DataFrame:
     """Give each document its place in a mixture with the ``weight`` of each ``source`` in ``weights``.
 
@@ -115,40 +178,34 @@ def schedule_sources(
     last slot. The columns added are the normalised ``weight``, ``epoch``, ``block``, ``release``, ``deadline``,
     ``selected`` and ``slot``, which is null past the end.
 
-    Whole weights that add up to at most ``max_period`` are met exactly; others are rounded down to that many
-    turns. Sources too light for one turn share a stream. Weights of sources without documents are ignored.
+    Every source is scheduled with its own weight, however light. Weights of sources without documents are ignored.
+    A task works on ``range_slots`` slots at a time, or on as many as there are sources; the result is the same.
 
     A null source is a source like any other. A document whose source has no weight, or 0, is listed once and
     not selected. A null size counts as 1. Texts are not looked at. Repeated rows each take a place, rows with
     equal ids next to each other, and other columns are carried along.
     """
-    if min(block_size, epochs, max_period) < 1:
-        raise ValueError("block_size, epochs and max_period must be positive")
+    if min(block_size, epochs, range_slots) < 1:
+        raise ValueError("block_size, epochs and range_slots must be positive")
     sized = documents.select(_source_key(), _size(size), "doc_id", F.struct("*").alias("row"))
-    sources, streams = _streams(sized, weights, block_size, max_period)
-    # Both tables have at most max_period + 1 rows, so they can be broadcast.
-    period = materialize(_one_period(streams))
-    first_missing_slot = F.expr(f"(blocks * {epochs} - turn + turns - 1) DIV turns * period + offset")
-    end = period.agg(F.min(first_missing_slot)).first()[0]
-
-    streamed = lookup_join(sized, sources, ["source"], "left", spread_by=["doc_id"])
-    placed = in_drawn_order(streamed, ["stream"], F.xxhash64(F.lit(seed), "doc_id"), filled=running_total("size"))
-    last_epoch = F.when(F.col("stream").isNull(), 0).otherwise(epochs - 1)
+    sources, n_sources = _weighted_sources(sized, weights, block_size)
+    # Every range lists every source, so shorter ranges would make more rows than there are slots.
+    slots = _slots(sources, epochs, max(range_slots, n_sources))
+
+    placed = in_drawn_order(sized, ["source"], F.xxhash64(F.lit(seed), "doc_id"), filled=running_total("size"))
+    last_epoch = F.when(F.col("turns").isNull(), 0).otherwise(epochs - 1)
     blocks = (
-        placed.join(F.broadcast(streams), "stream", "left")
+        lookup_join(placed, sources, ["source"], "left", spread_by=["filled"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("block", F.expr(f"epoch * blocks + (filled - size) DIV {block_size}"))
-        .withColumn("turn", F.col("block") % F.col("turns"))
-        .join(F.broadcast(period.drop("turns", "blocks")), ["stream", "turn"], "left")
     )
-    slot = F.expr("block DIV turns * period + offset")
-    selected = F.coalesce(slot < F.lit(end), F.lit(False))
+    blocks = lookup_join(blocks, slots, ["source", "block"], "left")
     timing = {
-        "weight": F.col("turns") / F.col("period"),
-        "release": F.expr("block * period DIV turns"),
-        "deadline": F.expr("((block + 1) * period - 1) DIV turns + 1"),
-        "slot": F.when(selected, slot),
-        "selected": selected,
+        "weight": F.col("turns").cast("double") / F.col("period").cast("double"),
+        "release": _release("block"),
+        "deadline": _deadline("block"),
+        "slot": F.col("slot"),
+        "selected": F.col("slot").isNotNull(),
     }
     return with_results(blocks.withColumns(timing), "epoch", "block", *timing)
 

@@ -130,3 +130,10 @@ def test_the_job_lists_every_document_without_python(spark):
     rows = schedule.collect()
     assert len(rows) == len(read_rows(folder, "documents"))
     assert_fair(rows)
+
+
+def test_a_long_tail_of_small_sources_is_kept_whole(spark):
+    sizes = {f"large{number}": 1000 for number in range(20)} | {f"small{number}": 1 for number in range(10_000)}
+    documents = corpus(spark, sizes)
+    mixture = mixing.mix_sources(documents, mixing.capped_weights(documents))
+    assert Counter(row.source for row in mixture.collect()) == sizes

@@ -137,3 +137,18 @@ def test_a_long_tail_of_small_sources_is_kept_whole(spark):
     documents = corpus(spark, sizes)
     mixture = mixing.mix_sources(documents, mixing.capped_weights(documents))
     assert Counter(row.source for row in mixture.collect()) == sizes
+
+
+def test_hundreds_of_unequal_sources_stay_within_a_block_of_the_weights_given(spark):
+    weights = {f"site{rank}": 3000 // rank for rank in range(1, 301)}
+    total = sum(weights.values())
+    rows = mixing.schedule_sources(corpus(spark, weights), weight_table(spark, weights), 1).collect()
+    assert sorted(row.slot for row in rows if row.selected) == list(range(total))
+    served = Counter()
+    for row in sorted(rows, key=lambda row: row.slot):
+        share, before = Fraction(weights[row.source], total), served[row.source]
+        # A source is furthest behind just before one of its slots, and furthest ahead just after.
+        assert share * row.slot - before < 1 and before + 1 - share * (row.slot + 1) < 1
+        assert (row.release, row.deadline) == (floor(before / share), ceil((before + 1) / share))
+        assert row.weight == pytest.approx(float(share))
+        served[row.source] += 1

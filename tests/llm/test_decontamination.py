@@ -127,7 +127,20 @@ def test_a_whole_question_or_answer_or_a_long_excerpt_is_a_leak_however_long_the
     inserts = [items[0][1], items[1][2], " ".join(words[333:413]), " ".join(words[333:363])]
     rows = [(key, f"{prose(generator, 150)} {text} {prose(generator, 40)}") for key, text in enumerate(inserts)]
     leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS))
-    assert as_sorted(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 1)]
+    assert as_sorted(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 1), (3, 1)]
+
+
+def test_thirteen_consecutive_words_from_anywhere_in_an_item_are_a_leak_and_twelve_are_not(spark):
+    words = [f"word{number}" for number in range(200)]
+    items = [(0, " ".join(words[:170]), " ".join(words[170:])), (1, " ".join(words[:59]), None)]
+    filler = prose(random.Random(13), 150)
+    rows = [(start, f"{filler} {' '.join(words[start : start + 13])}") for start in range(188)]
+    # Neighbouring texts continue each other, which must not add up to a run.
+    rows += [(1000 + start, " ".join(words[start : start + 12])) for start in range(0, 200, 12)]
+    rows += [(2000, " ".join(words[:8] + words[9:17]))]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS))
+    expected = [(start, 0) for start in range(188)] + [(start, 1) for start in range(47)]
+    assert as_sorted(leaks.select("doc_id", "item_id")) == as_sorted(expected)
 
 
 def test_a_large_benchmark_is_searched_in_several_indexes(spark, planted):

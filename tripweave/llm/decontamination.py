@@ -4,6 +4,8 @@ The items go into a BM25 index, and every passage of every document is a query a
 by half, and longer items are indexed in parts of half a passage, so a copied part always lies whole in some
 passage. BM25 ignores word order, so each item retrieved is then verified by the n-grams that its question
 and answer share with the text around the passage.
+
+A short verbatim run may hold too little of a part's score to be retrieved, so runs are also looked up by their hash.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripweave.llm.kernels.arrays import expand_spans, find_keys, offsets_of
 from tripweave.llm.kernels.bm25 import Bm25Index
-from tripweave.llm.kernels.ngram_overlap import NgramOverlap
+from tripweave.llm.kernels.ngram_overlap import NgramOverlap, RunIndex
 from tripweave.llm.kernels.texts import Texts, rows_at
 from tripweave.llm.rows import map_texts, row_key, valid_text, with_results, without_rows
 from tripweave.scaling.joins import even_join
@@ -49,6 +51,8 @@ class LeakRule:
     min_field_overlap: float = 0.8
     # This many words are a leak however long the item is.
     excerpt_words: int = 64
+    # This many consecutive words of an item, question and answer together, are a leak whatever their score.
+    run_words: int = 13
 
     def is_met(self, found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each row, whether the words ``found`` of a question and an answer of these ``sizes`` make a leak."""
@@ -94,6 +98,7 @@ class _ItemIndex:
         self._index = Bm25Index([part for _, part in parts], rule.min_score) if parts else None
         self._sizes = np.array([list(map(len, fields)) for fields in by_item])
         self._overlap = NgramOverlap([field for fields in by_item for field in fields], rule.ngram_words)
+        self._runs = RunIndex(list(map(np.concatenate, by_item)), rule.run_words)
 
     def _parts(self, fields: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """An item's entries in the index. Fields that can each be a leak by themselves are kept apart."""
@@ -115,15 +120,27 @@ class _ItemIndex:
         rows = rows_at(first_passages, passages)
         return rows, bounds[rows] + (passages - first_passages[rows]) * stride, self._item_of[parts], scores
 
+    def _quoted(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Like :meth:`_retrieve`, for the passages in which a verbatim run of an item starts. Their score is 0."""
+        stride = self._rule.passage_words // 2
+        positions, items = self._runs.find(words)
+        rows = rows_at(bounds, positions)
+        firsts = positions - (positions - bounds[rows]) % stride
+        in_one_text = positions + self._rule.run_words <= bounds[rows + 1]
+        firsts, items = np.divmod(np.unique((firsts << 32 | items)[in_one_text]), 1 << 32)
+        return rows_at(bounds, firsts), firsts, items, np.zeros(len(items))
+
     def _verified(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:
         """The row, item and score of each leak, and the shares of its question and answer around the passage."""
-        rows, firsts, items, scores = self._retrieve(words, bounds)
+        candidates = zip(self._retrieve(words, bounds), self._quoted(words, bounds))
+        rows, firsts, items, scores = map(np.concatenate, candidates)
         sizes = self._sizes[items]
         starts = np.maximum(bounds[rows], firsts - sizes.sum(axis=1))
         ends = np.minimum(bounds[rows + 1], firsts + self._rule.passage_words + sizes.sum(axis=1))
         fields = expand_spans(2 * items, 2 * items + 2)
         found = self._overlap.words_found(fields, words, starts.repeat(2), ends.repeat(2)).reshape(-1, 2)
-        leaked = self._rule.is_met(found, sizes)
+        quoted = scores == 0
+        leaked = quoted | self._rule.is_met(found, sizes)
         return zip(*(column[leaked].tolist() for column in (rows, items, scores, found / np.maximum(sizes, 1))))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -131,7 +148,10 @@ class _ItemIndex:
         best: list[dict[int, tuple[float, ...]]] = [{} for _ in range(len(texts))]
         for row, item, score, overlaps in self._verified(*_hashed_terms(texts)) if self._index else ():
             best[row][item] = max(best[row].get(item, ()), (round(score, 9), *overlaps))
-        rows = [[(self._item_ids[item], *measures) for item, measures in found.items()] for found in best]
+        rows = [
+            [(self._item_ids[item], score or None, *overlaps) for item, (score, *overlaps) in found.items()]
+            for found in best
+        ]
         return pa.array(rows, pa.list_(pa.struct(_LEAK_FIELDS)))
 
 
@@ -142,7 +162,7 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. An index holds about ``index_bytes`` of their text,
     which bounds its broadcast. More items make several indexes, each with its own term statistics and its
-    own pass over the documents.
+    own pass over the documents. The score is null where only a verbatim run shows the leak.
     """
     spark = documents.sparkSession
     fields = [valid_text(name).alias(name) for name in ("question", "answer")]

@@ -74,3 +74,23 @@ def test_the_job_keeps_equal_texts_together_without_python(spark):
     for row in rows:
         places[texts[row.doc_id]].add(row.shard)
     assert len(places) < len(texts) and max(map(len, places.values())) == 1
+
+
+def test_a_group_is_split_only_if_it_is_larger_than_a_shard(spark, tmp_path):
+    sizes = {"fills the largest shard": 101, "nearly fills one": 90, "fills two": 199}
+    texts = [text for text, size in sizes.items() for _ in range(size)]
+    texts += [f"pair {number // 2}" for number in range(80)] + [f"single {number}" for number in range(131)]
+    frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.balanced_shards(spark, str(tmp_path), 6).collect()
+    assert_even(rows, 6)
+    places = defaultdict(set)
+    for row in rows:
+        places[texts[row.doc_id]].add(row.shard)
+    assert {text: len(shards) for text, shards in places.items() if len(shards) > 1} == {"fills two": 2}
+
+
+def test_linked_documents_fill_up_the_shard_of_a_large_star_when_the_others_are_full(spark):
+    star, pairs = [(leaf, 0) for leaf in range(1, 18)], [(one, one + 1) for one in range(18, 60, 2)]
+    rows = shard_documents(spark.range(60).toDF("doc_id"), frame(spark, star + pairs, LINKS), 3, max_passes=2).collect()
+    assert_even(rows, 3)
+    assert cut(rows, star) == 0

@@ -75,9 +75,10 @@ def balanced_shards(spark: SparkSession, folder: str, n_shards: int = 40) -> Dat
         F.xxhash64(text_bytes()).alias("text_hash"),
     )
     documents = materialize(described)
-    # A group has to leave room for the other linked documents that start in its shard.
-    max_group = max(2, documents.count() // n_shards * 4 // 5)
-    links = sharding.equal_key_links(documents, F.struct("text_crc32", "text_hash"), max_group)
+    # Only a group that no shard can hold is split, into stars that every shard can.
+    each, extra = divmod(documents.count(), n_shards)
+    max_group, star_size = max(2, each + (extra > 0)), max(2, each)
+    links = sharding.equal_key_links(documents, F.struct("text_crc32", "text_hash"), max_group, star_size)
     sharded = sharding.shard_documents(documents, links, n_shards)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -10,23 +10,28 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tripweave.llm.rows import in_drawn_order, with_results
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.ordering import position
 from tripweave.scaling.scratch import LoopState, materialize
 
+# A star that takes more than this share of a shard would find too little room beside the documents dealt there.
+_CROWDING_SHARE = 0.8
 
-def equal_key_links(documents: DataFrame, key: Column, max_group: int) -> DataFrame:
+
+def equal_key_links(documents: DataFrame, key: Column, max_group: int, star_size: int | None = None) -> DataFrame:
     """Link documents with equal ``key`` as stars, from each one (``src``) to the smallest id among them (``dst``).
 
-    A group of over ``max_group`` becomes several stars, so that each can still fit a shard. A null key or
-    id links nothing.
+    A group of over ``max_group`` is cut into stars of ``star_size``, by default as many, and one of the rest, so
+    that each can still fit a shard. A null key or id links nothing.
     """
     keyed = documents.select(F.col("doc_id").alias("src"), key.alias("key")).dropna()
     groups = materialize(keyed.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > 1))
-    star = F.pmod(F.xxhash64("src"), F.ceil(F.col("members") / max_group))
-    members = lookup_join(keyed, groups, ["key"]).withColumn("star", star)
+    ranked = in_drawn_order(lookup_join(keyed, groups, ["key"]), ["key"], F.xxhash64("src"), place=position())
+    star = F.when(F.col("members") > max_group, F.expr(f"(place - 1) DIV {star_size or max_group}")).otherwise(0)
+    members = materialize(ranked.select("src", "key", star.alias("star")))
     centres = members.groupBy("key", "star").agg(F.min("src").alias("dst"))
     return lookup_join(members, centres, ["key", "star"]).where(F.col("src") != F.col("dst")).select("src", "dst")
 
@@ -53,11 +58,35 @@ def _edges(documents: DataFrame, links: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("doc_id", "neighbour")).distinct()
 
 
-def _deal(edges: DataFrame, n_shards: int) -> DataFrame:
-    """Deal the linked documents out in turn, most linked first, so that large groups start in different shards."""
+def _large_stars(edges: DataFrame, degrees: DataFrame, capacities: list[int]) -> tuple[DataFrame, int]:
+    """A ``shard`` for each document that nearly fills one with its neighbours, and for them; and how many shards."""
+    size = F.col("degree") + 1
+    crowding = degrees.where((size > _CROWDING_SHARE * capacities[-1]) & (size <= capacities[0]))
+    centres = []
+    for centre in crowding.orderBy(F.desc("degree"), "doc_id").limit(len(capacities)).collect():
+        if centre.degree < capacities[len(centres)]:
+            centres.append(centre.doc_id)
+    listed = F.lit(centres).cast(ArrayType(edges.schema["doc_id"].dataType))
+    homes = edges.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(listed).alias("shard", "doc_id"))
+    ends = edges.join(F.broadcast(homes), "doc_id").select(F.explode(F.array("doc_id", "neighbour")), "shard")
+    return materialize(ends.toDF("doc_id", "shard").groupBy("doc_id").agg(F.min("shard").alias("shard"))), len(centres)
+
+
+def _deal(edges: DataFrame, capacities: list[int]) -> DataFrame:
+    """Deal the linked documents out in turn, most linked first, so that large groups start in different shards.
+
+    The :func:`_large_stars` start whole in the first shards, which get more only when all others are full.
+    """
     degrees = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree"), F.lit(0).alias("deck")))
-    dealt = in_drawn_order(degrees, ["deck"], F.xxhash64("doc_id"), -F.col("degree"), place=position())
-    return dealt.select("doc_id", ((F.col("place") - 1) % n_shards).cast("int").alias("shard"))
+    settled, taken = _large_stars(edges, degrees, capacities)
+    loads = dict(settled.groupBy("shard").count().collect())
+    room_ends = _per_shard(list(accumulate(capacities[shard] - loads.get(shard, 0) for shard in range(taken))))
+    others = lookup_join(degrees, settled, ["doc_id"], "left_anti")
+    dealt = in_drawn_order(others, ["deck"], F.xxhash64("doc_id"), -F.col("degree"), place=position())
+    surplus = F.col("place") - sum(capacities[taken:])
+    in_turn = taken + (F.col("place") - 1) % max(1, len(capacities) - taken)
+    shard = F.when(surplus > 0, _count_below(room_ends, len(capacities), surplus)).otherwise(in_turn)
+    return dealt.select("doc_id", shard.cast("int").alias("shard")).unionByName(settled)
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, number: int) -> DataFrame:
@@ -118,7 +147,7 @@ def _ration(wishes: DataFrame, quotas: DataFrame) -> DataFrame:
 def _propagate(edges: DataFrame, capacities: list[int], max_passes: int) -> DataFrame:
     """The ``shard`` of each linked ``doc_id``, once neither half of them can move or the passes are used up."""
     state = LoopState()
-    labels = state.store(_deal(edges, len(capacities)))
+    labels = state.store(_deal(edges, capacities))
     last_move = -1
     for number in range(max_passes):
         if number - last_move > 2:

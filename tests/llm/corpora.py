@@ -10,7 +10,8 @@ DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "row row_key block shard slot score kept fingerprint first rank start size stream weight label place draw "
-    "document digest payload length original n_words n_chars found turn _first a.b"
+    "document digest payload length original n_words n_chars found turn _first a.b content hash recipe row_no "
+    "group_size word run n terms query"
 ).split()
 
 
@@ -49,10 +50,11 @@ def odd_documents(seed: int = 0) -> list[tuple[int | None, str | None]]:
     return [*rows, *rows[:5], *odd_ids]
 
 
-def stated(sql: str, folder: str, table: str) -> list[tuple]:
-    """What a DuckDB query over one of a folder's tables gives."""
+def stated(sql: str, folder: str, *tables: str) -> list[tuple]:
+    """What a DuckDB query over some of a folder's tables gives."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in tables:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return as_sorted(database.sql(sql).fetchall())
 
 

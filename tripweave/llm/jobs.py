@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tripweave.llm import (
     decontamination,
+    exact_dedup,
     html_extraction,
+    lexical_search,
     mixing,
     quality,
     sharding,
     simhash,
+    spelling,
     substring_dedup,
     suffix_dedup,
     token_files,
@@ -109,3 +112,20 @@ def archive_pages(spark: SparkSession, folder: str, output_dir: str | None = Non
         payload_digest=F.sha1("payload"),
     )
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def best_matches(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """List for every item of the benchmark the documents that match its words best."""
+    index = materialize(lexical_search.build_index(on_all_cores(_texts(spark, folder), "doc_id")))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"), k)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that differ in nothing but white space, and name the one of each group that stays."""
+    return exact_dedup.copy_groups(_texts(spark, folder))
+
+
+def spelling_variants(spark: SparkSession, folder: str, min_length: int = spelling.MIN_LENGTH) -> DataFrame:
+    """Give every repeated word of the documents the far commoner word, if any, of which it may be a misspelling."""
+    occurrences = spelling.word_occurrences(on_all_cores(_texts(spark, folder), "doc_id"), min_length)
+    return spelling.group_spellings(occurrences, min_length)

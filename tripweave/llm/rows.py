@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tripweave.llm.kernels.texts import in_pieces
 from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.joins import even_join
-from tripweave.scaling.ordering import Scan, in_slices
+from tripweave.scaling.ordering import Scan, in_slices, top_rows
+from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
 
 
@@ -24,6 +25,21 @@ def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return even_join(keyed, unwanted.select("row_key"), ["row_key"], "left_anti").select("row.*")
 
 
+def only_first_rows(documents: DataFrame, classified: DataFrame) -> DataFrame:
+    """One document of each group, given every row's :func:`row_key` and as ``first`` the key that its group keeps.
+
+    Of rows with the same id and text, one stays, chosen by a hash of their other columns.
+    """
+    keys = classified.groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays")).count()
+    surplus = materialize(keys.where(~F.col("stays") | (F.col("count") > 1)))
+    kept = without_rows(documents, surplus.where("NOT stays"))
+    if surplus.where("stays").isEmpty():
+        return kept
+    keyed = kept.select(row_key(), F.struct("*").alias("row"))
+    draw = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    return top_rows(keyed, ["row_key"], [draw], 1).select("row.*")
+
+
 def with_results(rows: DataFrame, *results: str) -> DataFrame:
     """Unpack the input columns that travelled in ``row``, replacing those that are named like a result."""
     carried = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]

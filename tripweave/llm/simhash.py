@@ -17,10 +17,9 @@ from xxhash import xxh64_digest
 
 from tripweave.llm.kernels.arrays import spanning_stars
 from tripweave.llm.kernels.bit_slices import BITS, near_pairs
-from tripweave.llm.rows import map_texts, row_key, text_bytes, without_rows
+from tripweave.llm.rows import map_texts, only_first_rows, row_key, text_bytes
 from tripweave.operators.graphs import connected_components
 from tripweave.scaling.joins import even_join, lookup_join
-from tripweave.scaling.ordering import top_rows
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import max_group_rows, shuffle_partitions
 
@@ -162,12 +161,4 @@ def drop_near_copies(
 
     Of rows with the same id and text, one stays, chosen by a hash of their other columns.
     """
-    classified = _classify(documents, shingle_words, max_distance, tile_rows)
-    keys = classified.groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays")).count()
-    surplus = materialize(keys.where(~F.col("stays") | (F.col("count") > 1)))
-    kept = without_rows(documents, surplus.where("NOT stays"))
-    if surplus.where("stays").isEmpty():
-        return kept
-    keyed = kept.select(row_key(), F.struct("*").alias("row"))
-    draw = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    return top_rows(keyed, ["row_key"], [draw], 1).select("row.*")
+    return only_first_rows(documents, _classify(documents, shingle_words, max_distance, tile_rows))

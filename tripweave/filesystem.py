@@ -28,6 +28,12 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(target).toUri().toASCIIString()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """:func:`absolute_uri` as Spark itself takes it, without percent-encoding."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     filesystem, target = _resolve(spark, folder)
@@ -36,6 +42,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The path itself if it is a file, and else the files in it that Spark would read."""
+    if is_file(spark, path):
+        return [path]
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    return [f"{path}/{name}" for name in list_names(spark, path) if not name.startswith(("_", "."))]
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, which is decompressed if its name says so."""
+    filesystem, target = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    stream = filesystem.open(target)
+    try:
+        if codec := codecs.getCodec(target):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     filesystem, target = _resolve(spark, path)
@@ -64,6 +92,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def claim_new_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """A way to remove a folder that the caller is about to make. An existing path is refused."""
+    filesystem, target = _resolve(spark, path)
+    if filesystem.exists(target):
+        raise FileExistsError(path)
+    return lambda: filesystem.delete(target, True)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Make a new folder that lasts until the application ends, and give a way to remove it sooner.
 

@@ -1,9 +1,13 @@
 """Feed tables as CSV with headers: ``NAME.txt`` is one file, or a folder of such files."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS
+from tripweave.sources.csv_records import FAULTS, read_csv
+from tripweave.sources.versions import current_version, publish
 
 # RFC 4180 quoting, with white space left as it is.
 _DIALECT = {
@@ -13,34 +17,37 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads a quoted empty field as null unless something else is named as the null marker.
-_NULL_MARKER = "\x00null\x00"
-
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes, which leaves it with an odd number of them."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(line.contains('"') & (quotes % 2 == 1)).isEmpty()
+class DamagedFeedWarning(UserWarning):
+    """Some lines of a feed table are not well-formed records."""
 
 
-def read_feed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table as text, binding columns by header name.
+def read_feed_table(spark: SparkSession, folder: str, name: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Read one table as text, binding columns by header name; see :func:`read_csv` for the dialect.
 
-    Lines may end in LF or CRLF, after a byte order mark or not. An empty field is null and ``""`` is the
-    empty string. A missing optional column is null, and a missing required one is an error. Files are split
-    across tasks unless a first scan finds a line break inside quotes; then each is read by one task.
+    A missing optional column is null, and a missing required one is an error. Damaged lines stop nothing. They are
+    counted in a warning, and published in ``quarantine_dir`` in place of those of an earlier run.
     """
     path = f"{folder}/{name}.txt"
-    options = {"multiLine": _has_quoted_line_breaks(spark, path), "nullValue": _NULL_MARKER, "enforceSchema": False}
-    rows = spark.read.options(**_DIALECT, **options).csv(path)
-    rows = rows.toDF(*(column.lstrip("\N{BYTE ORDER MARK}").strip(' "') for column in rows.columns))
+    rows, faults = read_csv(spark, path)
     missing = [column for column in FEED_COLUMNS[name] if column not in rows.columns]
     if required := [column for column in missing if column in REQUIRED_FEED_COLUMNS[name]]:
         raise ValueError(f"{path} has no column {', '.join(required)}")
+    counts = {} if faults is None else dict(faults.groupBy("fault").count().collect())
+    if counts:
+        warnings.warn(f"{path} has damaged lines: {counts}", DamagedFeedWarning, stacklevel=2)
+    if quarantine_dir:
+        with publish(spark, f"{quarantine_dir}/{name}", lines=counts) as version:
+            if counts:
+                faults.write.parquet(version.folder)
     return rows.withColumns({column: F.lit(None).cast("string") for column in missing})
 
 
+def quarantined_lines(spark: SparkSession, quarantine_dir: str, name: str) -> DataFrame:
+    """The ``file``, ``line_no``, ``fault`` and raw ``line`` of all that was damaged when a table was last read."""
+    return spark.read.schema(FAULTS).parquet(current_version(spark, f"{quarantine_dir}/{name}").folder)
+
+
 def write_feed_table(rows: DataFrame, folder: str, name: str) -> None:
     """Write one table, with all its columns, as a new ``NAME.txt`` folder of CSV files."""
     rows.write.options(lineSep="\n", **_DIALECT).csv(f"{folder}/{name}.txt")

@@ -5,8 +5,9 @@ import pytest
 from tests.support import assert_as_stated
 from tripweave.plans import catalog
 
-# The CSV entry point reads another kind of folder; test_extraction covers it.
-NAMES = [name for name in catalog.jobs() if name != "extract_timetables"]
+# These read CSV or JSON files instead of a folder of tables, and have tests of their own.
+ON_FILES = ("extract_timetables", "read_damaged_feed", "load_timetable_files")
+NAMES = [name for name in catalog.jobs() if name not in ON_FILES]
 
 
 def each_job(names):

@@ -16,7 +16,9 @@ from tripweave.plans.steps import (
     viewer_entries,
     viewer_segments,
 )
+from tripweave.sources.json_arrays import SPLIT_BYTES
 from tripweave.sources.tables import open_tables
+from tripweave.sources.timetable_json import read_numbered_entries
 from tripweave.sources.timetable_site import read_site
 
 _TRIP = ("area_id", "network", "type", "trip_id")
@@ -29,6 +31,12 @@ def load_timetables(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*PUBLISHED_KEYS, "seq", *_TRIP, "stop", "time", "time_s")
 
 
+def load_timetable_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """List the stop events of loose JSON timetable files, reading even a single large one with many tasks."""
+    events = timetables.with_service_seconds(timetables.stop_events(read_numbered_entries(spark, path, split_bytes)))
+    return events.select("file", "entry_no", "seq", "trip_id", "stop", "time", "time_s")
+
+
 def timetable_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert published JSON arrays to JSON Lines, bus and rail apart, leaving out entries without stops."""
     entries = timetables.drop_empty_trips(published_entries(open_tables(spark, data_dir).timetable_files))

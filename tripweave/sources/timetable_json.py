@@ -4,23 +4,38 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripweave.operators.published import explode_entries, parse_bodies
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
-from tripweave.schemas import ENTRY_TYPE, STOPS_TYPE, TIMETABLE_KEYS
+from tripweave.schemas import ENTRY_TYPE, TIMETABLE_KEYS
+from tripweave.sources.json_arrays import SPLIT_BYTES, array_pieces
 from tripweave.sources.versions import current_version, publish
 
 ENTRIES_PER_FILE = 5000
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
+def read_numbered_entries(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The ``file``, 1-based ``entry_no``, ``trip_id`` and ``stops`` of every entry in loose files of one array each.
+
+    A file may be indented or not. One of over ``split_bytes`` is read by many tasks, with the same result. A file
+    that is not a well-formed array of entries fails the read.
+    """
+    pieces = parse_bodies(array_pieces(spark, path, split_bytes))
+    is_whole = F.array_size("entries") == F.coalesce("elements", F.array_size("entries"))
+    failure = F.raise_error(F.concat("file", F.lit(" is not a well-formed array of timetable entries")))
+    entries = explode_entries(pieces.withColumn("entries", F.when(is_whole, F.col("entries")).otherwise(failure)))
+    return entries.select("file", (F.col("before") + F.col("entry_no")).alias("entry_no"), "trip_id", "stops")
+
+
 def read_timetable(spark: SparkSession, path: str) -> DataFrame:
-    """The entries of loose files that each hold one JSON array, indented or not."""
-    return spark.read.schema(f"trip_id string, stops {STOPS_TYPE}").json(path, multiLine=True, mode="FAILFAST")
+    """Just the ``trip_id`` and ``stops`` of :func:`read_numbered_entries`."""
+    return read_numbered_entries(spark, path).select("trip_id", "stops")
 
 
 def timetable_arrays(entries: DataFrame, timetables: DataFrame, entries_per_file: int) -> DataFrame:
@@ -36,7 +51,8 @@ def timetable_arrays(entries: DataFrame, timetables: DataFrame, entries_per_file
     dealt = lookup_join(entries, sizes, keys, spread_by=["trip_id"]).select(
         *keys, F.pmod(F.xxhash64("trip_id"), "files").alias("file_no"), "entry"
     )
-    required = timetables.select(*keys, F.explode(F.sequence(F.lit(0), F.col("min_files") - 1)).alias("file_no"))
+    counts = sizes.union(timetables.select(*keys, "min_files"))
+    required = counts.select(*keys, F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file_no"))
     array = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("entry")), ","), F.lit("]"))
     digest = F.bit_xor(F.nvl2("entry", F.xxhash64("entry"), F.lit(0)))
     return (
@@ -48,13 +64,20 @@ def timetable_arrays(entries: DataFrame, timetables: DataFrame, entries_per_file
 
 
 def write_timetable_arrays(
-    entries: DataFrame, timetables: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE
+    entries: DataFrame,
+    timetables: DataFrame,
+    path: str,
+    entries_per_file: int = ENTRIES_PER_FILE,
+    totals: Observation | None = None,
 ) -> None:
-    """Publish the :func:`timetable_arrays` of each timetable in a folder ``area_id=ID/timetable=NETWORK-SELECTION``."""
+    """Publish the :func:`timetable_arrays` of each timetable in a folder ``area_id=ID/timetable=NETWORK-SELECTION``.
+
+    Any ``totals`` that the entries are observed for go into the manifest.
+    """
     arrays = timetable_arrays(entries, timetables.withColumn("min_files", F.lit(1)), entries_per_file).select(
         "area_id", F.concat_ws("-", "network", F.url_encode("selection")).alias("timetable"), "value"
     )
-    with publish(entries.sparkSession, path) as version:
+    with publish(entries.sparkSession, path, totals=totals and totals.get) as version:
         arrays.write.partitionBy("area_id", "timetable").option("maxRecordsPerFile", 1).text(version.folder)
 
 

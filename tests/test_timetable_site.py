@@ -1,16 +1,25 @@
 """The folder that viewers fetch from, read as a viewer would."""
 
 import datetime
+import itertools
 import json
+import shutil
 from collections import defaultdict
+from dataclasses import dataclass
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.small_feeds import aliases, area, feed
 from tests.support import assert_as_stated, assert_same_rows, named_rows, run_sql, write_tables
 from tripweave.operators.timetables import expected_timetables
 from tripweave.plans import catalog, drawing, extraction
 from tripweave.plans.steps import DEFAULT_DATE, extracted_entries
+from tripweave.schemas import TIMETABLE_KEYS
+from tripweave.sources import timetable_site
 from tripweave.sources.tables import open_tables
-from tripweave.sources.timetable_site import INDEX, publish_site
+from tripweave.sources.task_files import Folder
+from tripweave.sources.timetable_site import INDEX, NEXT_INDEX, publish_site
 
 
 def fetch_all(site):
@@ -58,5 +67,99 @@ def test_any_route_id_gets_its_own_address_and_is_emptied_when_withdrawn(spark,
     for chosen in (routes, routes[:1]):
         tables["area_routes"] = [{"area_id": 1, "route_id": route, "type": "line"} for route in chosen]
         folder = write_tables(tmp_path / str(len(chosen)), tables)
-        assert extraction.publish_timetables(spark, folder, str(tmp_path / "site"), days=1).count() == len(chosen) + 1
-        assert sorted(line["selection"] for line, entries in fetch_all(tmp_path / "site") if entries) == sorted(chosen)
+        result = extraction.publish_timetables(spark, folder, str(tmp_path / "site"), days=1)
+        expected = [("station", False, 0), *((route, route not in chosen, int(route in chosen)) for route in routes)]
+        index = fetch_all(tmp_path / "site")
+        listed = [(line["selection"], line["withdrawn"], len(entries)) for line, entries in index]
+        assert_same_rows(listed, expected)
+        assert_same_rows(result.select("selection", "entries"), [row[::2] for row in expected])
+
+
+@dataclass(frozen=True)
+class FailingFolder(Folder):
+    """Simulates a crash at one step of a publication."""
+
+    step: str
+
+    def write(self, path, content):
+        cut_short = self.step == "writing a file" and b'"b0"' in content
+        super().write(path, content[:5] if cut_short else content)
+        if cut_short:
+            raise OSError("simulated crash")
+
+    def rename(self, source, target):
+        if self.step == target or (self.step == "renaming a file" and "bus-b-" in target):
+            raise OSError("simulated crash")
+        super().rename(source, target)
+        if self.step == "after each rename" and target.endswith(".json"):
+            super().rename(source, target)
+
+
+def publish_day(spark, site, day, **trips_by_route):
+    """Publish so many trips of each route, two to a file. Those of route ``same`` do not vary by day."""
+    route = F.explode(F.lit(list(trips_by_route)))
+    timetables = spark.range(1, 2, numPartitions=1).select("id", F.lit("bus"), route, F.lit("line"))
+    timetables = timetables.toDF(*TIMETABLE_KEYS, "type")
+    trips = F.create_map(*map(F.lit, itertools.chain(*trips_by_route.items())))[F.col("selection")]
+    entries = timetables.withColumn("number", F.explode(F.sequence(F.lit(0), trips - 1))).selectExpr(
+        *TIMETABLE_KEYS,
+        "concat(selection, number) AS trip_id",
+        f"array(named_struct('stop', 'Hub', 'time', IF(selection = 'same', '8', '{day}'))) AS stops",
+    )
+    publish_site(entries, timetables, str(site), datetime.date(2016, 12, day), entries_per_file=2)
+
+
+def contents(site):
+    return {file.relative_to(site): file.read_bytes() for file in site.rglob("*") if file.is_file()}
+
+
+SECOND_DAY = {"same": 1, "a": 9, "b": 1, "new": 1}
+
+
+@pytest.fixture(scope="module")
+def two_days(spark, tmp_path_factory):
+    """A folder after its first day, and a copy of it after a second one."""
+    first, second = tmp_path_factory.mktemp("first"), tmp_path_factory.mktemp("second") / "site"
+    publish_day(spark, first, 1, same=1, a=1, b=1, gone=1)
+    publish_day(spark, shutil.copytree(first, second), 2, **SECOND_DAY)
+    return first, second
+
+
+def interrupted(spark, monkeypatch, site, step):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(timetable_site, "Folder", lambda uri: FailingFolder(uri, step if str(site) in uri else ""))
+        publish_day(spark, site, 2, **SECOND_DAY)
+
+
+@pytest.mark.parametrize("step", ["writing a file", NEXT_INDEX, "renaming a file", INDEX])
+def test_after_a_crash_all_listed_files_parse_and_a_rerun_equals_a_clean_run(
+    spark, two_days, tmp_path, monkeypatch, step
+):
+    first, second = two_days
+    site = shutil.copytree(first, tmp_path / "crashing")
+    interrupted(spark, monkeypatch, site, step)
+    assert (site / INDEX).read_bytes() == (first / INDEX).read_bytes()
+    assert all(contents(site)[path] in (old, contents(second)[path]) for path, old in contents(first).items())
+    publish_day(spark, site, 2, **SECOND_DAY)
+    assert contents(site) == contents(second)
+
+
+def test_another_day_takes_over_the_addresses_of_an_interrupted_one(spark, two_days, tmp_path, monkeypatch):
+    site = shutil.copytree(two_days[0], tmp_path / "crashing")
+    interrupted(spark, monkeypatch, site, INDEX)
+    # Made-up damage from outside.
+    (site / INDEX).write_bytes((site / INDEX).read_bytes()[:-150])
+    publish_day(spark, site, 3, b=1)
+    times = {line["selection"]: [entry["stops"][0]["time"] for entry in entries] for line, entries in fetch_all(site)}
+    assert times == {"b": ["3"], "same": [], "a": [], "gone": [], "new": []}
+
+
+def test_unchanged_files_are_left_alone_and_renaming_twice_is_harmless(spark, two_days, tmp_path, monkeypatch):
+    site = shutil.copytree(two_days[0], tmp_path / "site")
+    inodes = {file: file.stat().st_ino for file in site.glob("1/*")}
+    monkeypatch.setattr(timetable_site, "Folder", lambda uri: FailingFolder(uri, "after each rename"))
+    for _ in range(2):
+        publish_day(spark, site, 2, **SECOND_DAY)
+        assert contents(site) == contents(two_days[1])
+    assert [file.name.split("-")[1] for file, inode in inodes.items() if file.stat().st_ino == inode] == ["same"]
+    assert {line["selection"] for line, _ in fetch_all(site) if not line["changed"]} == {"same"}

@@ -2,32 +2,49 @@
 
 ``index.jsonl`` has one line per timetable, with its line's ``type``, its ``service_date`` and the relative
 paths of its ``files``. A path depends only on the timetable and the file's number, so each publication
-writes over the one before, the index last. Nothing is deleted: a file that is no longer needed becomes an
-empty array and stays listed, and a timetable that is no longer wanted stays in the index as ``withdrawn``.
-A folder has one writer at a time, and a publication that failed is mended by running it again.
+replaces the one before. No live file is ever written to, and a publication commits in four steps:
+
+1. Tasks write the files that differ from the live ones into a staging folder, under their attempt's own names.
+2. The new index is renamed to ``index.next.jsonl``, which records every address about to be used.
+3. Tasks rename the staged files to their addresses. Doing that twice is harmless.
+4. The new index is renamed into place.
+
+So whenever a publication stops, the index and all the files that it lists are whole. After step 3 has begun they
+may be of either day, until the next publication, which takes over the addresses of the interrupted one.
+
+Nothing that an earlier run wrote is deleted: a file that is no longer needed becomes an empty array and stays listed,
+and a timetable that is no longer wanted stays in the index, empty and ``withdrawn``. A folder has one writer at a time.
 """
 
 import datetime
 from collections.abc import Iterator
+from contextlib import ExitStack
+from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave import filesystem
-from tripweave.scaling.scratch import materialize
+from tripweave.scaling.scratch import materialize, scratch_scope
+from tripweave.scaling.shipping import ship_package
 from tripweave.scaling.sizing import shuffle_partitions
 from tripweave.schemas import ENTRY_TYPE, TIMETABLE_KEYS
+from tripweave.sources.task_files import Folder
 from tripweave.sources.timetable_json import ENTRIES_PER_FILE, timetable_arrays
 
-INDEX = "index.jsonl"
+INDEX, NEXT_INDEX = "index.jsonl", "index.next.jsonl"
 _INDEX_SCHEMA = (
     "area_id long, network string, selection string, type string, service_date date, files array<string>, "
-    "changed boolean, digest string, file_count long, withdrawn boolean"
+    "changed boolean, withdrawn boolean, digest string, earlier_digest string, file_count long"
 )
 
 
+def _open_site(spark: SparkSession, folder: str) -> Folder:
+    ship_package(spark)
+    return Folder(filesystem.absolute_uri(spark, folder))
+
+
 def _address() -> Column:
     """A file's relative path. The hash keeps apart ids that differ only in case or in characters unfit for a path."""
     legible = F.substring(F.regexp_replace("selection", "[^A-Za-z0-9]", ""), 1, 24)
@@ -35,28 +52,75 @@ def _address() -> Column:
     return F.format_string("%d/%s.json", "area_id", name)
 
 
-def _write_files(pieces: DataFrame, folder: str) -> DataFrame:
-    """Write each run of rows with one ``path`` to that file, and give the rows without their ``value``."""
-    uri = filesystem.absolute_uri(pieces.sparkSession, folder)
+def _to_be_listed(timetables: DataFrame, folder: str, day: datetime.date) -> DataFrame:
+    """The wanted timetables and all that have had an address, with the ``min_files`` that cover those addresses.
+
+    ``earlier_digest`` describes a timetable's entries on the other date that was last published. A line of the
+    index that was damaged from outside counts as absent, so that publishing mends it.
+    """
+    spark, keys = timetables.sparkSession, list(TIMETABLE_KEYS)
+    paths = [path for name in (INDEX, NEXT_INDEX) if filesystem.exists(spark, path := f"{folder}/{name}")]
+    lines = spark.read.schema(_INDEX_SCHEMA).json(paths, mode="DROPMALFORMED").dropna(subset=keys)
+    digest = F.when(F.col("service_date") == day, F.col("earlier_digest")).otherwise(F.col("digest"))
+    before = lines.groupBy(*keys).agg(
+        F.max(F.when(F.col("_metadata.file_name") == INDEX, digest)).alias("earlier_digest"),
+        F.max("file_count").alias("min_files"),
+    )
+    wanted = timetables.withColumn("withdrawn", F.lit(False))
+    return wanted.join(before, keys, "full").fillna({"withdrawn": True, "min_files": 1})
+
+
+def _stage_files(arrays: DataFrame, site: Folder, staging: str) -> DataFrame:
+    """Write each ``value`` that its ``path`` does not hold yet, and give instead the name of the ``staged`` file."""
+
+    def stage(path: str, content: bytes) -> str | None:
+        if site.holds(path, content):
+            return None
+        site.write(name := f"{staging}/{uuid4().hex}.part", content)
+        return name
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(uri)
-        open_path, stream = None, pa.MockOutputStream()
+    def stage_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, value in zip(batch["path"].to_pylist(), batch["value"]):
-                if path != open_path:
-                    stream.close()
-                    store.create_dir(f"{root}/{path}".rpartition("/")[0])
-                    open_path, stream = path, store.open_output_stream(f"{root}/{path}", buffer_size=1 << 20)
-                stream.write(value.as_buffer())
-            yield batch.drop_columns("value")
-        stream.close()
+            contents = (value.as_buffer().to_pybytes() for value in batch["value"])
+            names = pa.array(map(stage, batch["path"].to_pylist(), contents), pa.string())
+            yield batch.drop_columns("value").append_column("staged", names)
 
-    return materialize(pieces.mapInArrow(write, pieces.drop("value").schema))
+    sized = arrays.withColumn("size", F.octet_length("value"))
+    return materialize(sized.mapInArrow(stage_all, f"{sized.drop('value').schema.toDDL()}, staged string"))
 
 
-def _whole_index(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_INDEX_SCHEMA).json(f"{folder}/{INDEX}", mode="FAILFAST")
+def _stage_index(listed: DataFrame, files: DataFrame, day: datetime.date, folder: str, staging: str) -> str:
+    """Write the new index, and give its name."""
+    keys = list(TIMETABLE_KEYS)
+    contents = files.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("file_no", "path")))["path"].alias("files"),
+        F.hex(F.bit_xor("digest")).alias("digest"),
+        (F.max("file_no") + 1).alias("file_count"),
+    )
+    dated = {"service_date": F.lit(day), "changed": ~F.equal_null("digest", "earlier_digest")}
+    lines = materialize(listed.drop("min_files").join(contents, keys).withColumns(dated))
+    # The index is one file, so one task streams its finished lines into it.
+    lines.coalesce(1).sortWithinPartitions(*keys).write.json(f"{folder}/{staging}/index", ignoreNullFields=False)
+    (file,) = filesystem.data_files(listed.sparkSession, f"{folder}/{staging}/index")
+    return file.removeprefix(f"{folder}/")
+
+
+def _put_in_place(files: DataFrame, site: Folder) -> None:
+    """Rename the staged files to their addresses. A retried task passes over those that are already there."""
+
+    def rename_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                try:
+                    site.rename(file["staged"], file["path"])
+                except OSError:
+                    if site.size(file["staged"]) is not None or site.size(file["path"]) != file["size"]:
+                        raise
+            yield batch
+
+    staged = files.where(F.col("staged").isNotNull()).select("staged", "path", "size")
+    spread = staged.repartition(shuffle_partitions(files.sparkSession), "path")
+    spread.mapInArrow(rename_all, staged.schema).write.format("noop").mode("append").save()
 
 
 def publish_site(
@@ -64,46 +128,33 @@ def publish_site(
 ) -> None:
     """Make the folder hold these ``timetables`` (keys and ``type``) with their ``entries`` of one day.
 
-    The index marks as ``changed`` those whose entries differ from the publication before.
+    The index marks as ``changed`` those whose entries differ from the last other day published, so publishing a
+    day again gives the same folder. A file whose content stays the same is not touched, and stays valid in caches.
     """
-    spark, keys = entries.sparkSession, list(TIMETABLE_KEYS)
-    if not filesystem.exists(spark, f"{folder}/{INDEX}"):
-        _write_files(spark.range(1).select(F.lit(INDEX).alias("path"), F.lit("").alias("value")), folder)
-    before = _whole_index(spark, folder).select(*keys, F.col("digest").alias("old_digest"), "file_count")
-    listed = materialize(
-        timetables.withColumn("service_date", F.lit(day))
-        .join(before, keys, "full")
-        .withColumn("min_files", F.coalesce("file_count", F.lit(1)))
-        .drop("file_count")
-    )
-    written = _write_files(timetable_arrays(entries, listed, entries_per_file).withColumn("path", _address()), folder)
-    files = written.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("file_no", "path")))["path"].alias("files"),
-        F.hex(F.bit_xor("digest")).alias("digest"),
-        (F.max("file_no") + 1).alias("file_count"),
-    )
-    changed = (~F.col("digest").eqNullSafe(F.col("old_digest"))).alias("changed")
-    withdrawn = F.col("service_date").isNull().alias("withdrawn")
-    record = F.struct(*keys, "type", "service_date", "files", changed, "digest", "file_count", withdrawn)
-    line = F.concat(F.to_json(record, {"ignoreNullFields": "false"}), F.lit("\n"))
-    # The index is one file, so one task streams its finished lines into it.
-    lines = materialize(listed.join(files, keys).select(F.lit(INDEX).alias("path"), line.alias("value")))
-    _write_files(lines.coalesce(1), folder)
+    spark, staging = entries.sparkSession, f"staging-{uuid4().hex}"
+    site = _open_site(spark, folder)
+    with scratch_scope(), ExitStack() as cleanup:
+        cleanup.callback(filesystem.make_temporary_folder(spark, f"{folder}/{staging}"))
+        listed = materialize(_to_be_listed(timetables, folder, day))
+        arrays = timetable_arrays(entries, listed, entries_per_file).withColumn("path", _address())
+        files = _stage_files(arrays, site, staging)
+        site.rename(_stage_index(listed, files, day, folder, staging), NEXT_INDEX)
+        _put_in_place(files, site)
+        site.rename(NEXT_INDEX, INDEX)
 
 
 def read_site(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of the current timetables: its line of the index, and its ``entries``."""
-    uri = filesystem.absolute_uri(spark, folder)
+    """One row per file that the index lists: its timetable's line of the index, and its ``entries``."""
+    site = _open_site(spark, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(uri)
         for batch in batches:
             for row, path in enumerate(batch["path"].to_pylist()):
-                with store.open_input_stream(f"{root}/{path}") as stream:
-                    yield batch.slice(row, 1).append_column("body", pa.array([stream.read()], pa.string()))
+                yield batch.slice(row, 1).append_column("body", pa.array([site.read(path)], pa.string()))
 
-    index = _whole_index(spark, folder).where("NOT withdrawn").drop("digest", "file_count", "withdrawn")
-    files = index.withColumn("path", F.explode("files")).repartition(shuffle_partitions(spark), "path")
+    index = spark.read.schema(_INDEX_SCHEMA).json(f"{folder}/{INDEX}", mode="FAILFAST")
+    files = index.drop("digest", "earlier_digest", "file_count").withColumn("path", F.explode("files"))
+    files = files.repartition(shuffle_partitions(spark), "path")
     fetched = files.mapInArrow(fetch, f"{files.schema.toDDL()}, body string")
     entries = F.from_json("body", f"array<{ENTRY_TYPE}>", {"mode": "FAILFAST"})
     return fetched.withColumn("entries", entries).drop("path", "body")

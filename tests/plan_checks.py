@@ -14,6 +14,15 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(rows: DataFrame) -> list[tuple]:
+    """For every node of a plan without adaptive execution, the path to it from the root."""
+    paths = [(rows._jdf.queryExecution().executedPlan(),)]
+    for path in paths:
+        children = path[-1].children()
+        paths += [(*path, children.apply(index)) for index in range(children.size())]
+    return paths
+
+
 def check_plan(rows: DataFrame) -> None:
     """No cross join, no row-at-a-time Python and no funnel through a single task."""
     assert not _UNSCALABLE.findall(physical_plan(rows))

@@ -1,4 +1,6 @@
-"""Putting raw stop times in order, and filling in the times that they lack."""
+"""Putting raw stop times in order, fetching those of single trips, and filling in the times that they lack."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +8,9 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import DAY_S, clock_label, whole_periods
 from tripweave.functions.parsing import parse_integer, parse_time
 from tripweave.operators.calls import CALL_ORDER, distinct_per_trip, has_oversized_trips
-from tripweave.operators.timetables import with_service_seconds
+from tripweave.operators.timetables import nest_timetable, with_service_seconds
 from tripweave.scaling import ordering
+from tripweave.sources.sorted_table import SortedTable
 
 
 def order_stops(stop_times: DataFrame) -> DataFrame:
@@ -37,6 +40,17 @@ def trip_departures(stop_times: DataFrame) -> DataFrame:
     )
 
 
+def fetch_trips(store: SortedTable, trip_ids: Collection[str] | DataFrame) -> DataFrame:
+    """The ``stops`` of each wanted ``trip_id`` in timetable order, from stop times that are stored by trip.
+
+    Each has its ``stop_id`` and ``time`` as the feed wrote them, repeats included. An unknown trip has none.
+    """
+    listed = trip_ids if isinstance(trip_ids, DataFrame) else store.spark.createDataFrame(list(trip_ids), "string")
+    entries = nest_timetable(store.lookup(trip_ids).withColumn("stop", F.col("stop_id")), ["trip_id"])
+    stops = F.coalesce("stops", F.array()).cast("array<struct<stop_id:string,time:string>>").alias("stops")
+    return listed.toDF("trip_id").dropna().distinct().join(entries, "trip_id", "left").select("trip_id", stops)
+
+
 def fill_missing_times(stop_times: DataFrame) -> DataFrame:
     """Space untimed calls evenly between the timed calls around them, and mark them ``interpolated``.
 

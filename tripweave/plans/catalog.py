@@ -14,13 +14,14 @@ from tripweave.plans import (
     quality,
     schedule,
     service,
+    stored,
     streams,
     structure,
     tracing,
     travel,
 )
 
-JOB_MODULES = (extraction, drawing, schedule, quality, service, travel, structure, learning, streams, tracing)
+JOB_MODULES = (extraction, stored, drawing, schedule, quality, service, travel, structure, learning, streams, tracing)
 
 _SQL_FOLDER = files(__package__) / "sql"
 _USES = "-- uses:"

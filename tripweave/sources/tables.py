@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tripweave import filesystem
 from tripweave.schemas import FEED_COLUMNS, SCHEMAS
 from tripweave.sources.feed_csv import read_feed_table
+from tripweave.sources.sorted_table import SortedTable
+
+# The column by which each table of a stored feed is bucketed and sorted.
+SORT_KEYS = {
+    "stop_times": "trip_id",
+    "trips": "trip_id",
+    "calendar_dates": "service_id",
+    "stops": "stop_id",
+    "routes": "route_id",
+    "areas": "area_id",
+    "area_routes": "route_id",
+    "stop_aliases": "stop_id",
+}
 
 
 class Tables:
@@ -35,13 +48,23 @@ class Tables:
         return self._load(name)
 
 
-def read_feed(spark: SparkSession, folder: str) -> Tables:
+def read_feed(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> Tables:
     """The tables of an unpacked GTFS feed; see :func:`read_feed_table`."""
-    return Tables(lambda name: read_feed_table(spark, folder, name))
+    return Tables(lambda name: read_feed_table(spark, folder, name, quarantine_dir))
+
+
+def sorted_table(spark: SparkSession, folder: str, name: str) -> SortedTable:
+    """The table ``NAME.sorted`` of a folder."""
+    return SortedTable(spark, f"{folder}/{name}.sorted")
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether :func:`open_tables` would find a table."""
+    return any(filesystem.exists(spark, f"{folder}/{name}.{kind}") for kind in ("parquet", "jsonl", "txt", "sorted"))
 
 
 def open_tables(spark: SparkSession, folder: str, *, all_columns: bool = False) -> Tables:
-    """The tables of a folder, each stored as ``NAME.parquet``, ``NAME.jsonl`` or GTFS ``NAME.txt``.
+    """The tables of a folder, each stored as ``NAME.parquet``, ``NAME.jsonl``, GTFS ``NAME.txt`` or ``NAME.sorted``.
 
     Parquet is read with the declared schema, unless ``all_columns`` asks for whatever the files hold.
     """
@@ -55,6 +78,8 @@ def open_tables(spark: SparkSession, folder: str, *, all_columns: bool = False)
             return spark.read.schema(SCHEMAS[name]).json(f"{stem}.jsonl", mode="FAILFAST")
         if name in FEED_COLUMNS and filesystem.exists(spark, f"{stem}.txt"):
             return read_feed_table(spark, folder, name)
+        if filesystem.exists(spark, f"{stem}.sorted"):
+            return sorted_table(spark, folder, name).read()
         raise FileNotFoundError(f"{folder} has no table {name}")
 
     return Tables(load)

@@ -2,17 +2,22 @@
 
 import datetime
 import json
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.brute_force import records
 from tests.odd_tables import odd_tables
-from tests.support import assert_as_stated, assert_same_rows, read_rows, write_tables
-from tripweave.operators.timetables import ROUTE_ENTRY_KEYS, expected_timetables
+from tests.plan_checks import physical_plan
+from tests.support import assert_as_stated, assert_same_rows, read_rows, stated, write_tables
+from tripweave.operators.losses import observed_timetables
+from tripweave.operators.timetables import ENTRY_KEYS, ROUTE_ENTRY_KEYS, expected_timetables
 from tripweave.plans import drawing, extraction, quality
-from tripweave.plans.steps import DEFAULT_DATE, extracted_entries
+from tripweave.plans.steps import DEFAULT_DATE, extracted_entries, selected_trips
+from tripweave.scaling.scratch import materialize
 from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
 from tripweave.sources.dated_table import DatedTable
@@ -35,6 +40,19 @@ def test_extraction_from_csv_replaces_its_earlier_output(spark, folder, tmp_path
     for entry in records(folder, "extracted_entries"):
         lengths[entry.area_id, entry.network, entry.selection].append(len(entry.stops))
     assert_same_rows(counts, [(*timetable, len(stops), sum(stops)) for timetable, stops in lengths.items()])
+    losses = stated(folder, "extraction_losses").to_pandas()
+    totals = {name: losses[name].sum() for name in ("entries", "calls", "unaliased", "untimed")}
+    assert current_version(spark, output).manifest["totals"].items() > totals.items()
+
+
+@pytest.mark.parametrize("setup_name", ["odd-as-if-large", "empty"])
+def test_losses_are_counted_within_the_one_scan_that_builds_the_entries(setups, setup_name, folder):
+    tables, totals = open_tables(*setups[setup_name]), Observation()
+    selected = selected_trips(tables, tables, DEFAULT_DATE)
+    entries = observed_timetables(selected, tables.stop_times, tables.stop_aliases, totals)
+    assert len(re.findall(r"FileScan parquet \S*departure_time", physical_plan(entries))) == 1
+    assert_as_stated(materialize(entries).select(*ENTRY_KEYS, "stops"), folder, "extracted_entries")
+    assert totals.get["unaliased"] == sum(stated(folder, "extraction_losses")["unaliased"].to_pylist())
 
 
 def test_a_large_timetable_spans_several_arrays(spark, odd_folder, tmp_path):

@@ -88,19 +88,23 @@ def resolve_stops(stop_times: DataFrame, stop_aliases: DataFrame) -> DataFrame:
     return lookup_join(stop_times, names, ALIAS_KEYS, spread_by=["trip_id"])
 
 
-def nest_timetable(stop_times: DataFrame, keys: Sequence[str], *constants: str) -> DataFrame:
+def nest_timetable(
+    stop_times: DataFrame, keys: Sequence[str], *constants: str, only: Column | None = None, **totals: Column
+) -> DataFrame:
     """Gather named stop times into one entry per key; times stay as the feed wrote them.
 
     Stops are ordered by sequence as a number, malformed ones first, then by time text and stop id.
-    ``constants`` are further columns to keep, which must not vary within an entry.
+    ``constants`` are further columns to keep, which must not vary within an entry. With ``only``, just the rows
+    that meet it become stops, while the ``totals`` are still taken over all.
     """
     stop = F.struct(parse_integer("stop_sequence").alias("seq"), "departure_time", "stop_id", "stop")
 
     def published(row: Column) -> Column:
         return F.struct(row["stop"].alias("stop"), row["departure_time"].alias("time"))
 
-    stops = F.transform(F.sort_array(F.collect_list(stop)), published)
-    return stop_times.groupBy(*keys).agg(*(F.first(name).alias(name) for name in constants), stops.alias("stops"))
+    stops = F.transform(F.sort_array(F.collect_list(stop if only is None else F.when(only, stop))), published)
+    columns = {**{name: F.first(name) for name in constants}, "stops": stops, **totals}
+    return stop_times.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
 
 
 def area_timetables(selected: DataFrame, stop_times: DataFrame, stop_aliases: DataFrame) -> DataFrame:

@@ -4,26 +4,21 @@ import datetime
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import service_day
 from tripweave.operators import calendar, corrections, operator_feeds, timetables
 from tripweave.operators.feed_subset import area_feed
+from tripweave.operators.losses import observed_timetables
 from tripweave.operators.timetables import ROUTE_ENTRY_KEYS
-from tripweave.plans.steps import (
-    DEFAULT_DATE,
-    extracted_entries,
-    output_folder,
-    publish_date,
-    stored_as_lines,
-    trips_on,
-)
+from tripweave.plans.steps import DEFAULT_DATE, output_folder, publish_date, selected_trips, stored_as_lines, trips_on
 from tripweave.scaling.scratch import materialize
-from tripweave.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
+from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
+from tripweave.sources.csv_records import BAD_QUOTING
 from tripweave.sources.dated_table import DatedTable
-from tripweave.sources.feed_csv import read_feed_table, write_feed_table
+from tripweave.sources.feed_csv import quarantined_lines, read_feed_table, write_feed_table
 from tripweave.sources.keyed_table import KeyedTable
 from tripweave.sources.tables import open_tables, read_feed
 from tripweave.sources.timetable_site import read_site
@@ -47,23 +42,40 @@ def extract_timetables(
     ``areas``, ``area_routes`` and ``stop_aliases`` are read from ``areas_dir``, or else from the feed's
     folder. The result counts the entries and stop events of each timetable from the files written. A rerun
     replaces the earlier output.
+
+    Damaged lines of the feed go to the output's ``quarantine`` folder. The ``totals`` in its manifest say how many
+    trips and stop times were lost to missing aliases, and how many lack a valid time.
     """
-    feed, settings = read_feed(spark, feed_dir), open_tables(spark, areas_dir or feed_dir)
-    # Stop times are needed twice, to choose the trains and to list their stops, but are parsed only once.
-    feed.stop_times = materialize(feed.stop_times.select(*REQUIRED_FEED_COLUMNS["stop_times"]))
-    folder = output_folder(spark, output_dir)
+    folder, totals = output_folder(spark, output_dir), Observation()
+    feed, settings = read_feed(spark, feed_dir, f"{folder}/quarantine"), open_tables(spark, areas_dir or feed_dir)
+    entries = observed_timetables(selected_trips(feed, settings, date), feed.stop_times, settings.stop_aliases, totals)
     expected = timetables.expected_timetables(settings.areas, settings.area_routes)
-    timetable_json.write_timetable_arrays(extracted_entries(feed, settings, date), expected, folder)
+    timetable_json.write_timetable_arrays(entries, expected, folder, totals=totals)
     return timetables.timetable_sizes(timetable_json.read_timetable_arrays(spark, folder))
 
 
+def read_damaged_feed(
+    spark: SparkSession, feed_dir: str, output_dir: str | None = None, table: str = "stop_times"
+) -> DataFrame:
+    """Read a CSV table with stray quotes and mixed line endings, keeping every good record and reporting bad lines.
+
+    A line that gives no record is listed as ``bad_line``, with null in all other columns. These and the lines with
+    a wrong number of fields are also published in ``output_dir``, with their line numbers.
+    """
+    quarantine = output_folder(spark, output_dir)
+    records = read_feed_table(spark, feed_dir, table, quarantine).select(*FEED_COLUMNS[table])
+    unreadable = quarantined_lines(spark, quarantine, table).where(F.col("fault") == BAD_QUOTING)
+    return records.unionByName(unreadable.select(F.col("line").alias("bad_line")), allowMissingColumns=True)
+
+
 def publish_timetables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, date: str = DEFAULT_DATE, days: int = 2
 ) -> DataFrame:
     """Publish each day's timetables at fixed addresses, with an index, so a viewer need not list folders.
 
     The last ``days`` up to ``date`` are published in turn, so the result says which timetables ``changed`` from
-    the day before. A daily run needs only one day. Entries are counted from the files that the index lists.
+    the day before. A daily run needs only one day. Entries are counted from the files that the index lists,
+    so a timetable that was published earlier but is no longer wanted has a row too, with none.
     """
     tables, folder = open_tables(spark, data_dir), output_folder(spark, output_dir)
     for back in reversed(range(days)):

@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from tripweave.operators import alias_checks, calendar, feed_checks, patterns, published_checks, run_times
 from tripweave.operators.calls import Calls
+from tripweave.operators.losses import timetable_losses
 from tripweave.operators.published import published_entries
-from tripweave.operators.timetables import BUS, RAIL
-from tripweave.plans.steps import DEFAULT_DATE, extracted_entries, output_folder, selected_trips, viewer_entries
+from tripweave.operators.timetables import BUS, RAIL, expected_timetables
+from tripweave.plans.steps import (
+    DEFAULT_DATE,
+    extracted_entries,
+    listed_trips,
+    output_folder,
+    selected_trips,
+    viewer_entries,
+)
 from tripweave.sources.tables import open_tables
 from tripweave.sources.versions import publish
 
@@ -67,6 +75,14 @@ def missing_aliases(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE
     return alias_checks.missing_aliases(selected, tables.stop_times, tables.stop_aliases, tables.stops)
 
 
+def extraction_losses(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
+    """Account for every trip and stop time on its way into each timetable, and say why some cannot be shown."""
+    tables = open_tables(spark, data_dir)
+    expected = expected_timetables(tables.areas, tables.area_routes)
+    listed, selected = listed_trips(tables.trips, tables.stop_times, tables), selected_trips(tables, tables, date)
+    return timetable_losses(expected, listed, selected, tables.stop_times, tables.stop_aliases, tables.areas)
+
+
 def timetable_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every published timetable file before a viewer loads it."""
     tables = open_tables(spark, data_dir)

@@ -51,11 +51,15 @@ def calls_on(tables: Tables, date: str) -> Calls:
     return Calls.of(tables.stop_times).on(trips_on(tables, date))
 
 
-def selected_trips(feed: Tables, settings: Tables, date: str) -> DataFrame:
-    """The trips of a date that belong in each area's bus and rail timetables."""
-    trips = trips_on(feed, date)
+def listed_trips(trips: DataFrame, stop_times: DataFrame, settings: Tables) -> DataFrame:
+    """Those of the trips that belong in each area's bus and rail timetables."""
     buses = trips_on_routes(trips, settings.area_routes)
-    return merge_timetables(buses, station_trips(feed.stop_times, trips, settings.areas))
+    return merge_timetables(buses, station_trips(stop_times, trips, settings.areas))
+
+
+def selected_trips(feed: Tables, settings: Tables, date: str) -> DataFrame:
+    """The :func:`listed_trips` of a date."""
+    return listed_trips(trips_on(feed, date), feed.stop_times, settings)
 
 
 def extracted_entries(feed: Tables, settings: Tables, date: str) -> DataFrame:

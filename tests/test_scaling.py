@@ -16,7 +16,7 @@ from tripweave.operators.positions import axis_segments
 from tripweave.plans import drawing, schedule, service, tracing
 from tripweave.plans.steps import viewer_entries
 from tripweave.scaling import ordering
-from tripweave.scaling.joins import SALTS, interval_join, join_first_after, likely_matches, lookup_join, pairs_within
+from tripweave.scaling.joins import SALTS, likely_matches, lookup_join, pairs_within
 from tripweave.scaling.scratch import LoopState, materialize
 from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING, has_large_groups, hot_key_shares
 from tripweave.sources.tables import open_tables
@@ -149,34 +149,6 @@ def test_sliced_windows_equal_whole_ones(spark):
     assert_same_rows(ordering.in_order(rows, ["key"], ["place"], split=True, **scans), whole)
 
 
-@pytest.mark.parametrize("bucket_s", [1, 7, 1000])
-def test_an_interval_join_does_not_depend_on_its_buckets(spark, bucket_s):
-    dice = random.Random(0)
-    points = [(dice.randrange(2), dice.randrange(-4, 130) / 2) for _ in range(80)]
-    intervals = [(dice.randrange(2), dice.randrange(60), dice.randrange(60)) for _ in range(40)]
-    matched = interval_join(
-        spark.createDataFrame([*points, (0, None), (0, float("nan")), (None, 5.0)], "key int, at double"),
-        spark.createDataFrame(intervals, "key int, start int, end int"),
-        ["key"],
-        *map(F.col, ("at", "start", "end")),
-        bucket_s=bucket_s,
-    )
-    expected = [
-        (key, at, start, end)
-        for key, at in points
-        for other, start, end in intervals
-        if key == other and start <= at < end
-    ]
-    assert_same_rows(matched, expected)
-
-
-def test_an_as_of_join_takes_the_first_row_strictly_after(spark):
-    points = spark.createDataFrame([(1, at) for at in (-99.0, 0.0, 9.5, 10.0, 9000.0, None)], "key int, at double")
-    timeline = spark.createDataFrame([(1, 0), (1, 10), (1, 9000), (2, 5)], "key int, time_s int")
-    matched = join_first_after(points, timeline, ["key"], F.col("at"), "left").select("at", "time_s")
-    assert_same_rows(matched, [(-99.0, 0), (0.0, 10), (9.5, 10), (10.0, 9000), (9000.0, None), (None, None)])
-
-
 def test_the_date_filter_reaches_the_scan(spark):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
     assert "EqualTo(date,20161201)" in physical_plan(tracing.services_on(session, shared_tables("sf0.001")))

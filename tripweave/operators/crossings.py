@@ -7,7 +7,8 @@ from tripweave.functions.clock import whole_periods
 from tripweave.operators.axes import locate_segments, with_area
 from tripweave.operators.published import PUBLISHED_KEYS
 from tripweave.operators.timetables import entry_segments, timed_stops
-from tripweave.scaling.joins import BUCKET_S, pairs_within, with_suffix
+from tripweave.scaling.intervals import BUCKET_S
+from tripweave.scaling.joins import pairs_within, with_suffix
 from tripweave.scaling.scratch import materialize
 
 DRAWING = ("area_id", "network")

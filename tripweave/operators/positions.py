@@ -15,7 +15,7 @@ from tripweave.operators.axes import MAP_EXTENT, by_network, locate_segments
 from tripweave.operators.calls import Calls
 from tripweave.operators.stops import stop_locations
 from tripweave.operators.timetables import entry_segments, timed_stops
-from tripweave.scaling.joins import interval_join
+from tripweave.scaling.intervals import interval_join
 
 # Direction labels: of a trip that starts at its network's origin, and of any other trip.
 BUS_FROM_HUB, BUS_OTHER = "E", "W"

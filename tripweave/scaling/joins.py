@@ -1,10 +1,10 @@
-"""Joins that stay parallel when one key holds much of the data, and joins on time."""
+"""Joins that stay parallel when one key holds much of the data."""
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,10 +23,6 @@ SALTS = 8
 # A tile pairs about this many rows with as many others.
 TILE_ROWS = 512
 
-# Widths of the time buckets: about one hop between stops, and about one wait for a departure.
-BUCKET_S = 300
-WAIT_BUCKET_S = 1800
-
 
 def _worth_shuffling(lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join needs each key once, so its repeats are dropped before the shuffle."""
@@ -43,7 +39,7 @@ def even_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return facts.join(_worth_shuffling(lookup, on, how).hint("merge"), list(on), how)
 
 
-def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+def key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     """A hash of the join key that is the same whether a side holds its numbers as ints or as bigints."""
     return F.xxhash64(
         *(F.col(name).cast("long") if isinstance(rows.schema[name].dataType, IntegralType) else name for name in on)
@@ -80,7 +76,7 @@ def lookup_join(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     copies = _worth_shuffling(lookup, on, how)
-    facts, copies = (rows.withColumn("_key_hash", _key_hash(rows, on)) for rows in (facts, copies))
+    facts, copies = (rows.withColumn("_key_hash", key_hash(rows, on)) for rows in (facts, copies))
     if not spread_by:
         return facts.join(copies, [*on, "_key_hash"], how).drop("_key_hash")
     salts = _salts_per_key(facts)
@@ -98,7 +94,7 @@ def likely_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Da
     words = max(1024, broadcast_limit(lookup.sparkSession) // 64)
 
     def word_and_bit(rows: DataFrame) -> tuple[Column, Column]:
-        key = _key_hash(rows, on)
+        key = key_hash(rows, on)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
         return F.pmod(F.shiftright(key, 6), F.lit(words)), bit
 
@@ -132,57 +128,6 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[st
     return left.hint("merge").join(right, tile).drop("_row", "_column")
 
 
-def interval_join(
-    points: DataFrame,
-    intervals: DataFrame,
-    on: Sequence[str],
-    at: Column,
-    start: Column,
-    end: Column,
-    how: str = "inner",
-    bucket_s: int = BUCKET_S,
-) -> DataFrame:
-    """Match each point with the intervals of its key for which ``start <= at < end``.
-
-    An interval is listed under every time bucket it touches and a point under its own, so this is an
-    equi-join that meets no pair twice and spreads a busy key over the buckets of the day.
-    """
-    buckets = F.when(start < end, F.sequence(F.floor(start / bucket_s), F.ceil(end / bucket_s) - 1))
-    listed = intervals.withColumns({"_start": start, "_end": end}).withColumn("_bucket", F.explode(buckets))
-    listed = listed.withColumnsRenamed({key: f"_{key}" for key in on})
-    matches = [
-        *(F.col(key) == F.col(f"_{key}") for key in on),
-        F.floor(F.col("_at") / bucket_s) == F.col("_bucket"),
-        F.col("_start") <= F.col("_at"),
-        F.col("_at") < F.col("_end"),
-    ]
-    points = points.withColumn("_at", at)
-    # Statistics do not see how far the intervals were multiplied, so that side is never broadcast.
-    points = F.broadcast(points) if how == "inner" and is_small(points) else points.hint("merge")
-    helpers = ["_at", "_start", "_end", "_bucket", *(f"_{key}" for key in on)]
-    return points.join(listed, matches, how).drop(*helpers)
-
-
-def join_first_after(
-    points: DataFrame,
-    timeline: DataFrame,
-    on: Sequence[str],
-    after: Column,
-    how: str = "inner",
-    *,
-    time: str = "time_s",
-) -> DataFrame:
-    """As-of join: match each point with its key's first ``timeline`` row strictly after ``after``.
-
-    ``timeline`` has one row per key and second of ``time``, which bounds the window over a key.
-    """
-    previous_s = F.lag(time, default=-1).over(Window.partitionBy(*on).orderBy(time))
-    waits = timeline.withColumn("_previous_s", previous_s)
-    at = F.when(after < 0, -1).otherwise(after)
-    matched = interval_join(points, waits, on, at, F.col("_previous_s"), F.col(time), how, WAIT_BUCKET_S)
-    return matched.drop("_previous_s")
-
-
 def with_suffix(rows: DataFrame, suffix: str, *, keep: Sequence[str] = ()) -> DataFrame:
     """Suffix all column names but ``keep``, to tell the two sides of a self-join apart."""
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))

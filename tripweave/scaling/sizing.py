@@ -37,9 +37,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's statistics put the rows within the :func:`broadcast_limit`."""
-    return not rows.isStreaming and _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def is_small(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether Spark's statistics put so many ``copies`` of the rows within the :func:`broadcast_limit`."""
+    return not rows.isStreaming and copies * _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def reads_without_shuffle(rows: DataFrame) -> bool:

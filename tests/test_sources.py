@@ -14,7 +14,7 @@ from tripweave.sources.appended_table import AppendedTable
 from tripweave.sources.keyed_table import KeyedTable
 from tripweave.sources.tables import open_tables, read_feed
 from tripweave.sources.timetable_json import read_timetable
-from tripweave.sources.versions import current_version, publish, published_versions
+from tripweave.sources.versions import GRACE_SETTING, current_version, publish, published_versions
 
 
 @pytest.mark.parametrize("headsign", ['A, "B"', "two\nlines"])
@@ -118,6 +118,22 @@ def test_an_appended_table_keeps_few_parts(spark, tmp_path):
     assert_same_rows(table.read(), [(batch_id,) for batch_id in range(10)])
 
 
+def test_a_long_running_writer_frees_only_its_own_superseded_versions(spark, tmp_path):
+    (tmp_path / "v0000000001").mkdir()
+    session = session_with(spark, {})
+    table = KeyedTable(session, str(tmp_path), "id long", ["id"], merges_per_snapshot=2)
+    table.merge(session.range(9))
+    earlier = table.read()
+    table.merge(session.range(9))
+    assert earlier.count() == 9
+
+    session.conf.set(GRACE_SETTING, "0")
+    for _ in range(4):
+        table.merge(session.range(20))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v0000000001", "v0000000010"]
+    assert table.read().count() == 20
+
+
 def test_a_loop_keeps_only_its_latest_table(spark):
     state = LoopState()
     first = state.store(spark.range(3))

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from typing import get_args
 
 from tripweave.plans.catalog import jobs
 from tripweave.session import build_session
@@ -19,7 +20,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
             command.add_argument(flag, action="store_true")
         elif option.default is None:
             # Without an output folder, what a job writes would be gone when the command ends.
-            command.add_argument(flag, required=option.name == "output_dir")
+            command.add_argument(flag, type=get_args(option.annotation)[0], required=option.name == "output_dir")
         else:
             command.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
     command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")

@@ -7,16 +7,22 @@ only the files that have arrived since.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.functions.clock import HOUR_S
 from tripweave.operators.published import PUBLISHED_KEYS
 from tripweave.plans.steps import DEFAULT_DATE, output_folder, trips_on, viewer_segments
 from tripweave.sources.tables import open_tables, stream_table
 from tripweave.streaming import feed, uploads, viewers
 
 
-def stream_vehicle_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer a stream of probes with the positions of the running vehicles."""
+def stream_vehicle_positions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness_s: int | None = None
+) -> DataFrame:
+    """Answer a stream of probes with the positions of the running vehicles.
+
+    With ``lateness_s`` the state stays bounded, and probes that come later than that are quarantined.
+    """
     probes, segments = stream_table(spark, data_dir, "probes"), viewer_segments(open_tables(spark, data_dir))
-    return viewers.answered_probes(probes, segments, output_folder(spark, output_dir)).catch_up()
+    return viewers.answered_probes(probes, segments, output_folder(spark, output_dir), lateness_s).catch_up()
 
 
 def stream_trip_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,6 +31,22 @@ def stream_trip_changes(spark: SparkSession, data_dir: str, output_dir: str | No
     return viewers.session_trip_changes(probes, segments, output_folder(spark, output_dir)).catch_up()
 
 
+def stream_live_trip_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness_s: int = 7 * HOUR_S,
+    idle_s: int = viewers.SESSION_IDLE_S,
+) -> DataFrame:
+    """Report the trips that start or stop running between frames, with a state that stays bounded for ever.
+
+    A session starts afresh after a pause of over ``idle_s``. Probes that come over ``lateness_s`` late are quarantined.
+    """
+    probes, segments = stream_table(spark, data_dir, "probes"), viewer_segments(open_tables(spark, data_dir))
+    folder = output_folder(spark, output_dir)
+    return viewers.session_trip_changes(probes, segments, folder, lateness_s, idle_s).catch_up()
+
+
 def stream_probe_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track which areas and hours viewers ask for, to choose the frames worth preparing."""
     probes = stream_table(spark, data_dir, "probes")

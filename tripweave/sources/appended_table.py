@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.sources.versions import publish, published_versions, version_folder
+from tripweave.sources.versions import free_superseded, publish, published_versions, version_folder
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,7 @@ class AppendedTable:
         with publish(self.spark, self.path, batch_id=batch_id, levels=levels) as version:
             rows.write.parquet(version.folder)
             levels[level].append(version.number)
+        free_superseded(self.spark, self.path, {number for level in levels for number in level})
 
     def read(self) -> DataFrame:
         """All batches so far."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tripweave import filesystem
 from tripweave.scaling.sizing import shuffle_partitions
-from tripweave.sources.versions import publish, published_versions, version_folder
+from tripweave.sources.versions import free_superseded, publish, published_versions, version_folder
 
 _BUCKET = "bucket_no"
 
@@ -55,7 +55,7 @@ class KeyedTable:
         return any(published_versions(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not show in the result."""
+        """The table as it stands now; later writes do not show, but may :func:`free_superseded` files."""
         buckets = self._buckets()
         return self._read(buckets, range(len(buckets)))
 
@@ -88,6 +88,8 @@ class KeyedTable:
             for name in filesystem.list_names(self.spark, version.folder):
                 if name.startswith(f"{_BUCKET}="):
                     buckets[int(name.partition("=")[2])][role].append(version.number)
+        in_use = {number for bucket in buckets for numbers in bucket.values() for number in numbers}
+        free_superseded(self.spark, self.path, in_use)
 
     def _read(self, buckets: list[dict], wanted: Sequence[int]) -> DataFrame:
         def folders(role: str) -> list[str]:

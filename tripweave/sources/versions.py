@@ -2,13 +2,15 @@
 
 A job never writes over a folder. Each run writes a new numbered version inside the output folder and
 then adds a manifest to it; readers look only at versions that have one. So a rerun replaces the
-output in one step, a failed run leaves the previous output standing, and nothing is ever deleted.
-An output folder has one writer at a time.
+output in one step, a failed run leaves the previous output standing, and nothing that an earlier run wrote
+is ever deleted. An output folder has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Iterator
+import time
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -20,7 +22,20 @@ from tripweave import filesystem
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v([0-9]{10})")
 
+GRACE_SETTING = "spark.tripweave.supersededGraceSeconds"
+DEFAULT_GRACE_S = 3600
+
+
+@dataclass
+class _OwnVersion:
+    """A version that this process made, and since when nothing refers to it."""
+
+    remove: Callable[[], None]
+    superseded_at: float | None = None
+
+
 _last_published: dict[str, int] = {}
+_own_versions: defaultdict[str, dict[int, _OwnVersion]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
@@ -63,11 +78,26 @@ def publish(spark: SparkSession, path: str, **manifest: Any) -> Iterator[Version
     """Give the block a new version to write into, and publish it if the block ends normally."""
     number = _newest_number(spark, path) + 1
     version = Version(number, version_folder(path, number), manifest)
+    _own_versions[path][number] = _OwnVersion(filesystem.claim_new_folder(spark, version.folder))
     yield version
     filesystem.write_text(spark, f"{version.folder}/{MANIFEST}", json.dumps(manifest))
     _last_published[path] = number
 
 
+def free_superseded(spark: SparkSession, path: str, in_use: Collection[int]) -> None:
+    """Remove the versions that this process made once they have not been ``in_use`` for ``GRACE_SETTING``.
+
+    That keeps a long-running writer's folder from growing with every write, and gives readers time to finish.
+    """
+    now, grace_s = time.monotonic(), float(spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_S)))
+    own = _own_versions[path]
+    for number in own.keys() - {*in_use, _last_published.get(path)}:
+        if own[number].superseded_at is None:
+            own[number].superseded_at = now
+        if now - own[number].superseded_at >= grace_s:
+            own.pop(number).remove()
+
+
 def published_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The finished versions of an output folder, newest first."""
     for number in _newest_first(spark, path):

@@ -1,16 +1,23 @@
 """What all the streaming jobs share: a stream, a checkpoint and the table that they maintain."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripweave.scaling.scratch import scratch_scope
+from tripweave.scaling.scratch import materialize, scratch_scope
+from tripweave.sources.appended_table import AppendedTable
 from tripweave.sources.keyed_table import KeyedTable
 
 
+def late_rows(spark: SparkSession, folder: str, schema: str) -> AppendedTable:
+    """Where a stream that runs :meth:`MaintainedTable.with_watermark` keeps the rows that came too late for it."""
+    return AppendedTable(spark, f"{folder}/late", schema)
+
+
 @dataclass(frozen=True)
 class MaintainedTable:
     """A stream whose batches are merged into a table.
@@ -29,6 +36,29 @@ class MaintainedTable:
         """Keep a streaming aggregation in a table, by upserting the groups that each batch changes."""
         return cls(totals, folder, lambda changed, batch_id: table.merge(changed), table.read)
 
+    def with_watermark(self, time: str, lateness_s: int) -> Self:
+        """Merge each distinct row once, unless its ``time`` is ``lateness_s`` or more behind that of earlier batches.
+
+        Spark counts the deliveries of each row, forgets it when the watermark passes it, and ignores rows that it
+        has already passed. The batch also gets every row as it came. So a row is new if all its deliveries are in
+        this batch, and late if Spark has no count for it. Late rows, and those without a time, go to
+        :func:`late_rows` instead of vanishing. That includes a repeat that comes too late to be recognised.
+        """
+        columns = self.stream.columns
+        quarantine = late_rows(self.stream.sparkSession, self.folder, self.stream.schema.toDDL())
+        watched = self.stream.where(F.col(time).isNotNull()).withWatermark(time, f"{lateness_s} seconds")
+        counted = watched.groupBy(*columns).agg(F.count("*").alias("_deliveries"))
+
+        def merge_timely(batch: DataFrame, batch_id: int) -> None:
+            is_new = F.max("_deliveries") == F.count_if(F.col("_deliveries").isNull())
+            rows = materialize(batch.groupBy(*columns).agg(is_new.alias("_is_new")))
+            for condition, merge in (("_is_new IS NULL", quarantine.append), ("_is_new", self.merge_batch)):
+                if not (chosen := rows.where(condition).drop("_is_new")).isEmpty():
+                    merge(chosen, batch_id)
+
+        both = counted.unionByName(self.stream, allowMissingColumns=True)
+        return replace(self, stream=both, merge_batch=merge_timely)
+
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with any Spark trigger, such as ``processingTime="1 minute"``."""
 

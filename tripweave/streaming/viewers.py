@@ -1,6 +1,6 @@
 """Following viewers' probes as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import DAY_S, HOUR_S, whole_periods
@@ -19,13 +19,20 @@ POSITIONS = (
     "probe_id long, file_id long, entry_no int, area_id long, network string, type string, "
     "trip_id string, direction string, pos double"
 )
-SESSIONS = "probe_id long, session_id long, sent_at timestamp, area_id long, probe_s double, previous_id long"
+SESSIONS = "probe_id long, session_id long, sent_at timestamp, area_id long, probe_s double, batch_id long"
 TRIP_CHANGES = "probe_id long, area_id long, trip_id string, session_id long, change string"
 DEMAND = "area_id long, sent_date date, service_hour int, requests long, sessions long, hovers long"
 
+SESSION_IDLE_S = 1800
 
-def answered_probes(probes: DataFrame, segments: DataFrame, folder: str) -> MaintainedTable:
-    """The running vehicles in every probe's frame. A probe delivered twice is answered once."""
+
+def answered_probes(
+    probes: DataFrame, segments: DataFrame, folder: str, lateness_s: int | None = None
+) -> MaintainedTable:
+    """The running vehicles in every probe's frame. A probe delivered twice is answered once.
+
+    With ``lateness_s``, probes are remembered only that long, and those that come later are quarantined.
+    """
     table = AppendedTable(probes.sparkSession, f"{folder}/positions", POSITIONS)
     segments = materialize(segments)
 
@@ -33,7 +40,9 @@ def answered_probes(probes: DataFrame, segments: DataFrame, folder: str) -> Main
         # Storing the batch shows its size: a small one is broadcast, and the segments are not shuffled.
         table.append(frames(segments, materialize(batch)), batch_id)
 
-    return MaintainedTable(probes.dropDuplicates(["probe_id"]), folder, merge_batch, table.read)
+    if lateness_s is None:
+        return MaintainedTable(probes.dropDuplicates(["probe_id"]), folder, merge_batch, table.read)
+    return MaintainedTable(probes, folder, merge_batch, table.read).with_watermark("sent_at", lateness_s)
 
 
 def _trip_changes(steps: DataFrame, spans: DataFrame) -> DataFrame:
@@ -44,36 +53,61 @@ def _trip_changes(steps: DataFrame, spans: DataFrame) -> DataFrame:
     return snapshot_diff(running, ["probe_id", "area_id", "trip_id"]).distinct()
 
 
-def session_trip_changes(probes: DataFrame, segments: DataFrame, folder: str) -> MaintainedTable:
+def remembered_probes(spark: SparkSession, folder: str) -> KeyedTable:
+    """The state of :func:`session_trip_changes`: the probes that a later one may follow or precede."""
+    return KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["probe_id"], bucket_by=["session_id"])
+
+
+def _out_of_reach(remembered: DataFrame, batch_id: int, reach_s: int) -> DataFrame:
+    """The probes that were sent over ``reach_s`` before one that the watermark has taken into account.
+
+    Spark judges a batch by the times of all batches before the previous one, also when it delivers it again.
+    """
+    sent_s = F.unix_seconds("sent_at")
+    newest_s = remembered.where(F.col("batch_id") < batch_id - 1).agg(F.max(sent_s)).first()[0]
+    return remembered.where(sent_s < F.lit(newest_s).cast("long") - reach_s)
+
+
+def session_trip_changes(
+    probes: DataFrame, segments: DataFrame, folder: str, lateness_s: int | None = None, idle_s: int = SESSION_IDLE_S
+) -> MaintainedTable:
     """The trips that start or stop running from each frame of a session to the next.
 
-    Every probe is stored with its predecessor. A batch recomputes only its own probes and those that
-    it gives a new predecessor, which is how a late probe takes its proper place.
+    A batch recomputes only its own probes and those that it gives a new predecessor, which is how a late probe
+    takes its proper place. For that, every probe is remembered.
+
+    With ``lateness_s``, probes that come later than that are quarantined, and a session starts afresh after a pause
+    of over ``idle_s``. A probe is then forgotten once no other that may still come can follow it.
     """
     spark = probes.sparkSession
     changes = KeyedTable(spark, f"{folder}/changes", TRIP_CHANGES, ["probe_id"], bucket_by=["session_id"])
-    sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["probe_id"], bucket_by=["session_id"])
+    sessions = remembered_probes(spark, folder)
     spans = materialize(segments.select("area_id", "trip_id", "start_s", "end_s").dropna().distinct())
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("session_id").distinct()
-        stored = lookup_join(sessions.read_near(touched), touched, ["session_id"], "left_semi", spread_by=["probe_id"])
+        near = sessions.read_near(touched)
+        stored = lookup_join(near, touched, ["session_id"], "left_semi", spread_by=["probe_id"])
         fresh = batch.drop("hover_trip_id").distinct().join(stored, "probe_id", "left_anti")
         known = materialize(stored.unionByName(fresh.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
         chained = ordering.in_order(
-            known.withColumn("view", F.struct("probe_id", "area_id", "probe_s")),
+            known.withColumn("view", F.struct("area_id", "probe_s", "sent_at", "is_new")),
             ["session_id"],
             PROBE_ORDER,
             split=has_large_groups(known, ["session_id"]),
             previous=ordering.previous("view"),
         )
-        predecessor = F.col("previous.probe_id")
-        steps = chained.where(F.col("is_new") | ~predecessor.eqNullSafe(F.col("previous_id")))
+        steps, forgotten = chained.where(F.col("is_new") | F.col("previous.is_new")), None
+        if lateness_s is not None:
+            pause_us = F.unix_micros("sent_at") - F.unix_micros("previous.sent_at")
+            steps = steps.withColumn("previous", F.when(pause_us <= idle_s * 1_000_000, F.col("previous")))
+            forgotten = _out_of_reach(near, batch_id, lateness_s + idle_s)
         # In this order: until the sessions are written, a repeated batch finds the same work to do.
         changes.merge(_trip_changes(steps, spans), cleared=steps.where(F.col("is_new").isNull()))
-        sessions.merge(steps.withColumn("previous_id", predecessor))
+        sessions.merge(known.where("is_new").withColumn("batch_id", F.lit(batch_id)), cleared=forgotten)
 
-    return MaintainedTable(probes, folder, merge_batch, changes.read)
+    table = MaintainedTable(probes, folder, merge_batch, changes.read)
+    return table if lateness_s is None else table.with_watermark("sent_at", lateness_s)
 
 
 def probe_demand(probes: DataFrame, folder: str, window: TimeAxis = WHOLE_DAY) -> MaintainedTable:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.parsing import parse_integer
+from tripweave.operators.calls import Calls
 from tripweave.scaling import ordering
-from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.joins import even_join, lookup_join
+from tripweave.scaling.scratch import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 CALL_KEYS = ("trip_id", "stop_sequence")
@@ -55,6 +57,12 @@ def corrected_trips(stop_times: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.select(*columns).union(upserts.select(*columns))
 
 
+def corrected_spans(spans: DataFrame, stop_times: DataFrame, latest: DataFrame) -> DataFrame:
+    """The trips' ``spans`` with the ``latest`` updates applied. Only the trips that these touch are read again."""
+    touched = Calls.of(materialize(corrected_trips(stop_times, latest)))
+    return even_join(spans, latest, ["trip_id"], "left_anti").unionByName(touched.spans())
+
+
 def entry_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """The entries that were ``added``, ``removed`` or ``changed``, with ``old_stops`` and ``new_stops``."""
     before = old.select(*keys, F.col("stops").alias("old_stops"))

@@ -1,10 +1,14 @@
 """How trips chain into the working day of a vehicle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.operators.stops import with_place
 from tripweave.scaling import ordering
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import has_large_groups
 
 TURNAROUND_S = 300
 
@@ -36,6 +40,39 @@ def block_layovers(block_spans: DataFrame, *, split: bool) -> DataFrame:
     )
 
 
+def carried_delays(spans: DataFrame, vehicle: Sequence[str], *, split: bool) -> DataFrame:
+    """Add each trip's ``position`` in its vehicle's day, and the ``delay_s`` with which the trips before make it leave.
+
+    ``cause_trip_id`` is the last trip before a delayed one that left on time. A trip leaves at the latest of all
+    earlier starts plus the running time since, so two running scans take the place of going trip by trip.
+    """
+    order = ["start_s", "trip_id"]
+    timed = spans.withColumn("duration_s", F.greatest(F.col("end_s") - F.col("start_s"), F.lit(0)))
+    scans = {"position": ordering.position(), "driven_s": ordering.running_total("duration_s")}
+    driven = ordering.in_order(timed, vehicle, order, split=split, **scans)
+    idle_s = F.col("start_s") - F.col("driven_s") + F.col("duration_s")
+    claims = driven.withColumn("claim", F.struct(idle_s.alias("idle_s"), "position", "trip_id"))
+    settled = ordering.in_order(claims, vehicle, order, split=split, punctual=ordering.running_max("claim"))
+    delay_s = F.col("punctual.idle_s") - idle_s
+    results = {
+        "position": F.col("position").cast("int"),
+        "delay_s": delay_s,
+        "cause_trip_id": F.when(delay_s > 0, F.col("punctual.trip_id")),
+    }
+    return settled.withColumns(results).select(*spans.columns, *results)
+
+
+def knock_on_delays(old_spans: DataFrame, new_spans: DataFrame, block_trips: DataFrame) -> DataFrame:
+    """The :func:`carried_delays` of each block's trips by their new spans, and the ``old_delay_s`` by the old."""
+    editions = old_spans.withColumn("is_new", F.lit(False)).unionByName(new_spans.withColumn("is_new", F.lit(True)))
+    spans = materialize(editions.select("trip_id", "is_new", "start_s", "end_s").join(block_trips, "trip_id"))
+    vehicle = ["block_id", "is_new"]
+    delays = materialize(carried_delays(spans, vehicle, split=has_large_groups(spans, vehicle)))
+    before = delays.where("NOT is_new").select("block_id", "trip_id", F.col("delay_s").alias("old_delay_s"))
+    compared = delays.where("is_new").join(before, ["block_id", "trip_id"], "left")
+    return compared.select("block_id", "trip_id", "position", "start_s", "delay_s", "cause_trip_id", "old_delay_s")
+
+
 def minimum_fleet(route_spans: DataFrame, turnaround_s: int = TURNAROUND_S) -> DataFrame:
     """The fewest ``vehicles`` that can run each route's trips without running empty.
 

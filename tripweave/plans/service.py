@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.operators import (
+    corrections,
     departures,
     fleet,
     overtaking,
@@ -16,6 +17,7 @@ from tripweave.operators.axes import with_area
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import Calls
 from tripweave.plans.steps import DEFAULT_DATE, calls_on, route_trips_on, trips_on
+from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import has_large_groups
 from tripweave.sources.tables import open_tables
 
@@ -109,6 +111,15 @@ def block_layovers(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE)
     return fleet.block_layovers(fleet.with_end_places(spans, tables.stops), split=split)
 
 
+def knock_on_delays(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
+    """Carry late running through each vehicle's later trips, before and after corrections, and name its cause."""
+    tables = open_tables(spark, data_dir)
+    spans = materialize(calls_on(tables, date).spans())
+    latest = materialize(corrections.latest_updates(tables.stop_time_updates))
+    corrected = corrections.corrected_spans(spans, tables.stop_times, latest)
+    return fleet.knock_on_delays(spans, corrected, distinct_trips(trips_on(tables, date), "block_id"))
+
+
 def minimum_fleet(
     spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE, turnaround_s: int = fleet.TURNAROUND_S
 ) -> DataFrame:

@@ -17,12 +17,14 @@ from tripweave.scaling.sizing import max_group_rows
 WAVES_PER_JOB = 5
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once in either direction."""
     proper = edges.where(F.col("src") != F.col("dst"))
     return proper.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")).distinct()
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their leaders, where the two columns of ``leaders`` give one."""
     matched = lookup_join(rows, leaders.toDF(column, "leader"), [column], "left")
     return matched.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
@@ -35,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     factor per pass and stars vanish at once. A hub is only ever pre-aggregated or looked up.
     """
     state = LoopState()
-    graph = state.store(_both_ways(edges))
+    graph = state.store(both_ways(edges))
     mergers = []
     while not graph.isEmpty():
         ticket = F.struct(F.xxhash64("dst", F.lit(len(mergers))).alias("draw"), F.col("dst").alias("node"))
@@ -43,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nearest = with_loops.groupBy("src").agg(F.min(ticket).alias("ticket")).toDF("dst", "ticket")
         offers = lookup_join(graph, nearest, ["dst"])
         leaders = materialize(offers.groupBy("src").agg(F.min("ticket")["node"].alias("leader")))
-        contracted = _relabel(_relabel(graph, "src", leaders), "dst", leaders)
+        contracted = relabel(relabel(graph, "src", leaders), "dst", leaders)
         graph = state.store(contracted.where(F.col("src") != F.col("dst")).distinct())
         mergers.append(leaders)
 
@@ -52,8 +54,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # From the smallest table to the largest, so that the table of all nodes is shuffled only once.
         final = mergers.pop()
         for leaders in reversed(mergers):
-            final = _relabel(leaders.toDF("node", "component"), "component", final).select("node", "component")
-        labelled = materialize(_relabel(labelled, "component", final))
+            final = relabel(leaders.toDF("node", "component"), "component", final).select("node", "component")
+        labelled = materialize(relabel(labelled, "component", final))
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
     return lookup_join(labelled, sizes, ["component"])
 
@@ -123,7 +125,7 @@ def _depths_within_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return graphs.select(*keys, F.inline(depths("links")))
 
 
-def _chain_heads(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def chain_heads(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node``'s ``head``, the nearest node at or before it without exactly one predecessor, and its ``steps``.
 
     Found by pointer jumping. On or after a cycle that nothing leads into, the head is null.
@@ -151,7 +153,7 @@ def _chain_heads(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _depths_by_peeling(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    heads = _chain_heads(edges, keys)
+    heads = chain_heads(edges, keys)
     own_heads = heads.where(F.col("steps") == 0).select(*keys, F.col("node").alias("dst"))
     merging = lookup_join(edges, own_heads, [*keys, "dst"], "left_semi").withColumnRenamed("src", "node")
     # A claim says that ``dst`` lies ``depth`` after ``head``, or at that depth once ``head`` is null.

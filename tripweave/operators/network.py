@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators import graphs
 from tripweave.operators.calls import Calls
+from tripweave.operators.cut_nodes import cut_nodes
 from tripweave.scaling import ordering
 from tripweave.scaling.scratch import materialize
 
@@ -24,6 +25,14 @@ def network_components(placed: Calls) -> DataFrame:
     return components.select("node", "component", "size").toDF("place", "component", "places")
 
 
+def critical_places(placed: Calls) -> DataFrame:
+    """Each ``place`` whose closure splits its component of so many ``places``, its ``pieces`` and what is ``cut_off``.
+
+    Places are linked by consecutive calls of a trip, and no vehicle passes through a closed one.
+    """
+    return cut_nodes(_moves(placed, "place")).toDF("place", "pieces", "places", "cut_off")
+
+
 def place_rank(placed: Calls, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``place``'s PageRank ``score``, with every movement of a vehicle as one vote."""
     return graphs.page_rank(_moves(placed, "place"), iterations, damping).toDF("place", "score")

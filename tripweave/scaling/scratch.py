@@ -76,12 +76,18 @@ class LoopState:
         return stored
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """:func:`materialize` a small result of large shuffles, and have Spark free their files at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task holds several copies of an Arrow batch outside the heap, and rows with texts or files are large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams accept rows however late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

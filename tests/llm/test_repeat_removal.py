@@ -6,6 +6,7 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -69,7 +70,11 @@ def test_repeated_bytes_go(spark, width, options):
 
 @pytest.mark.parametrize(
     "width, options",
-    [(13, {}), (13, {"block_bytes": 6000, "shard_words": 20, "broadcast_words": 0}), (2, {"block_bytes": 9000})],
+    [
+        (13, {"shard_words": 100, "section_words": 30}),
+        (13, {"block_bytes": 6000, "shard_words": 20, "broadcast": False}),
+        (2, {"block_bytes": 9000}),
+    ],
 )
 def test_repeated_words_go(spark, width, options):
     rows = odd_documents()
@@ -117,14 +122,20 @@ def test_merging_front_coded_runs_sorts_them_and_finds_common_prefixes(runs):
     assert list(prefixes) == [len(commonprefix(pair)) for pair in zip([b"", *merged], merged)]
 
 
-LETTERS = st.text("abc", max_size=12)
+RANKED_TEXTS = st.lists(st.tuples(st.integers(0, 4), st.text("abc", max_size=40)), min_size=1)
 
 
-@given(st.lists(st.tuples(st.integers(0, 3), LETTERS)).map(sorted), LETTERS, st.integers(0, 4))
-def test_matching_statistics_count_only_earlier_passages(passages, query, rank):
-    automaton = SuffixAutomaton((number, list(map(str.encode, text))) for number, text in passages)
-    earlier = ["", *(text for number, text in passages if number < rank)]
-    assert list(automaton.matching_statistics(map(str.encode, query), rank)) == [
-        max(length for length in range(end + 1) if any(query[end - length : end] in text for text in earlier))
-        for end in range(1, len(query) + 1)
+@given(RANKED_TEXTS.map(sorted), RANKED_TEXTS, st.sampled_from([1, 2, 4, 40]))
+def test_matching_statistics_count_only_earlier_passages(passages, queries, limit):
+    def as_words(texts):
+        ranks, letters = zip(*texts)
+        return pa.array(list("".join(letters)), pa.string()), offsets_of(list(map(len, letters))), np.array(ranks)
+
+    def longest(start, rank):
+        earlier = ["", *(text for number, text in passages if number < rank)]
+        return max(len(start) - at for at in range(len(start) + 1) if any(start[at:] in text for text in earlier))
+
+    automaton = SuffixAutomaton.from_bytes(SuffixAutomaton(*as_words(passages)).to_bytes())
+    assert automaton.matching_statistics(*as_words(queries), limit).tolist() == [
+        min(limit, longest(query[: end + 1], rank)) for rank, query in queries for end in range(len(query))
     ]

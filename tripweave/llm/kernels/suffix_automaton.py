@@ -1,73 +1,112 @@
 """A suffix automaton over words (Blumer et al. 1985) that knows in which document each string first occurs."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import pickle
+from itertools import chain, pairwise
+from typing import Self
 
-# Ends every passage. No word is empty, so no match runs from one passage into the next.
-_SEPARATOR = b""
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 
+from tripweave.llm.kernels.arrays import expand_spans
 
-class SuffixAutomaton:
-    """Recognises every word sequence within some passages, in space linear in their length."""
-
-    def __init__(self, passages: Iterable[tuple[int, Sequence[bytes]]]):
-        """Build it from ``(rank, words)`` pairs in ascending order of rank."""
-        self._moves: list[dict[bytes, int]] = [{}]
-        self._links = [-1]
-        self._lengths = [0]
-        self._first_ranks = [0]
-        last = 0
-        for rank, words in passages:
-            for word in (*words, _SEPARATOR):
-                last = self._extend(last, word, rank)
-
-    def _add_state(self, moves: dict[bytes, int], link: int, length: int, first_rank: int) -> int:
-        self._moves.append(moves)
-        self._links.append(link)
-        self._lengths.append(length)
-        self._first_ranks.append(first_rank)
-        return len(self._links) - 1
-
-    def _extend(self, state: int, word: bytes, rank: int) -> int:
-        moves, links, lengths = self._moves, self._links, self._lengths
-        added = self._add_state({}, 0, lengths[state] + 1, rank)
-        while state >= 0 and word not in moves[state]:
-            moves[state][word] = added
+_SYMBOL_BITS = 32
+# One symbol ends every passage, so that no match runs into the next. Another stands for all unknown words.
+_SEPARATOR, _UNKNOWN = 2**31 - 2, 2**31 - 1
+
+# How many times longer a lane is than the stretch that it has to read before its first word.
+_LANE_FACTOR = 8
+
+
+class _Builder:
+    """The automaton while it grows by one symbol at a time."""
+
+    def __init__(self):
+        self.moves: list[dict[int, int]] = [{}]
+        self.links, self.lengths, self.first_ranks = [-1], [0], [0]
+        self._last = 0
+
+    def _add_state(self, moves: dict[int, int], link: int, length: int, first_rank: int) -> int:
+        self.moves.append(moves)
+        self.links.append(link)
+        self.lengths.append(length)
+        self.first_ranks.append(first_rank)
+        return len(self.links) - 1
+
+    def extend(self, symbol: int, rank: int) -> None:
+        moves, links, lengths, state = self.moves, self.links, self.lengths, self._last
+        added = self._last = self._add_state({}, 0, lengths[state] + 1, rank)
+        while state >= 0 and symbol not in moves[state]:
+            moves[state][symbol] = added
             state = links[state]
         if state < 0:
-            return added
-        known = moves[state][word]
+            return
+        known = moves[state][symbol]
         if lengths[known] == lengths[state] + 1:
             links[added] = known
-            return added
-        clone = self._add_state(moves[known].copy(), links[known], lengths[state] + 1, self._first_ranks[known])
-        while state >= 0 and moves[state][word] == known:
-            moves[state][word] = clone
+            return
+        clone = self._add_state(moves[known].copy(), links[known], lengths[state] + 1, self.first_ranks[known])
+        while state >= 0 and moves[state][symbol] == known:
+            moves[state][symbol] = clone
             state = links[state]
         links[known] = links[added] = clone
-        return added
-
-    def matching_statistics(self, words: Iterable[bytes], rank: int) -> Iterator[int]:
-        """For each word, the length of the longest sequence ending there that occurs under a smaller rank."""
-        moves, links, lengths, first_ranks = self._moves, self._links, self._lengths, self._first_ranks
-        state = length = 0
-        for word in words:
-            while True:
-                following = moves[state].get(word)
-                if following is not None and first_ranks[following] < rank:
-                    state, length = following, length + 1
-                    break
-                if not state:
-                    break
-                state = links[state]
-                length = lengths[state]
-            yield length
-
-    def maximal_matches(self, words: Sequence[bytes], rank: int, min_length: int) -> Iterator[tuple[int, int]]:
-        """The half-open spans of the matches of at least ``min_length`` words that cannot be extended."""
-        before = 0
-        for end, length in enumerate(self.matching_statistics(words, rank)):
-            if length <= before >= min_length:
-                yield end - before, end
-            before = length
-        if before >= min_length:
-            yield len(words) - before, len(words)
+
+
+class SuffixAutomaton:
+    """Recognises every word sequence within some passages, in flat arrays that are linear in their length.
+
+    Texts are given as all their ``words``, of which text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+
+    def __init__(self, words: pa.Array, bounds: np.ndarray, ranks: np.ndarray):
+        """Build it from one or more passages in ascending order of their ``ranks``."""
+        encoded, builder = words.dictionary_encode(), _Builder()
+        symbols = encoded.indices.to_numpy().tolist()
+        for rank, (start, end) in zip(ranks.tolist(), pairwise(bounds.tolist())):
+            for symbol in (*symbols[start:end], _SEPARATOR):
+                builder.extend(symbol, rank)
+        states = np.repeat(np.arange(len(builder.moves)), list(map(len, builder.moves)))
+        keys = states << _SYMBOL_BITS | np.fromiter(chain.from_iterable(builder.moves), np.int64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, builder.moves)), np.int32)
+        self._vocabulary, self._keys, self._targets = encoded.dictionary, np.sort(keys), targets[np.argsort(keys)]
+        self._links, self._lengths = np.array([builder.links, builder.lengths], np.int32).clip(0)
+        self._first_ranks = np.array(builder.first_ranks)
+
+    def to_bytes(self) -> bytes:
+        """The automaton in a form to send to other tasks."""
+        return zstandard.compress(pickle.dumps(self), 1)
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Self:
+        """The reverse of :meth:`to_bytes`."""
+        return pickle.loads(zstandard.decompress(packed))
+
+    def matching_statistics(self, words: pa.Array, bounds: np.ndarray, ranks: np.ndarray, limit: int) -> np.ndarray:
+        """For each word, the longest sequence of up to ``limit`` that ends there and occurs under a smaller rank.
+
+        That depends only on the last ``limit`` words. So texts are cut into overlapping lanes, which all take a
+        step at once: along a move if there is one, and else along a suffix link.
+        """
+        symbols = pc.index_in(words, self._vocabulary).fill_null(_UNKNOWN).to_numpy()
+        lane_words = _LANE_FACTOR * limit
+        lanes = -(-np.diff(bounds) // lane_words)
+        rows = np.repeat(np.arange(len(lanes)), lanes)
+        firsts = bounds[rows] + lane_words * expand_spans(0 * lanes, lanes)
+        at, ends = np.maximum(firsts - limit + 1, bounds[rows]), np.minimum(firsts + lane_words, bounds[rows + 1])
+        ranks, states, lengths = ranks[rows], np.zeros_like(at), np.zeros_like(at)
+        statistics = np.zeros(len(symbols), np.int64)
+        while len(at):
+            symbol = symbols[at]
+            keys = states << _SYMBOL_BITS | symbol
+            moves = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+            following = self._targets[moves].astype(np.int64)
+            matches = (self._keys[moves] == keys) & (self._first_ranks[following] < ranks)
+            restarts = (states == 0) | (symbol == _UNKNOWN)
+            states = np.where(matches, following, self._links[states] * ~restarts)
+            lengths = np.where(matches, lengths + 1, self._lengths[states])
+            np.maximum.at(statistics, at, lengths * matches)
+            at = at + (matches | restarts)
+            if not (going := at < ends).all():
+                at, ends, ranks, states, lengths = (column[going] for column in (at, ends, ranks, states, lengths))
+        return statistics.clip(max=limit)

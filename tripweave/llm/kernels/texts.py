@@ -62,6 +62,11 @@ class Texts(NamedTuple):
         """The runs of anything but ASCII white space."""
         return self.tokens(IN_WORD.take(self.data))
 
+    def strings(self, tokens: Tokens) -> pa.Array:
+        """The tokens' bytes as a binary column."""
+        edges = np.concatenate([[0], np.column_stack([tokens.starts, tokens.ends]).ravel()])
+        return Texts(self.data, edges).to_arrow().take(np.arange(1, len(edges) - 1, 2))
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each span, read eight at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

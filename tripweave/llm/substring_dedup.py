@@ -1,22 +1,25 @@
-"""Removing repeated word sequences by streaming documents through suffix automata of reference shards.
+"""Removing repeated word sequences by streaming documents through broadcast suffix automata of reference shards.
 
-Streaming every document through every shard would take time quadratic in the corpus. So hashes first rule
-out the windows that are unique, and name for each other window the shard where it first occurs. A shard
-then keeps only the passages that someone repeats, and a passage visits only the shards named for it. The
-automata's matching statistics decide what is removed.
+Streaming every document through every shard would take time quadratic in the corpus. So hashes first rule out the
+windows that are unique, and name for each other window the part of the corpus where it first occurs. The passages
+that someone may repeat are packed into shards, part by part, and a document visits only the shards named for it.
+It is streamed through them from its first word to its last, and the matching statistics alone say what is removed.
 """
 
-import pickle
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripweave import filesystem
 from tripweave.llm.blocks import BLOCK_BYTES, SPANS, Block, Blocks, Inbox, KeyCounter, post, span_lists
 from tripweave.llm.kernels.arrays import (
     expand_spans,
@@ -30,14 +33,25 @@ from tripweave.llm.kernels.arrays import (
 from tripweave.llm.kernels.suffix_automaton import SuffixAutomaton
 from tripweave.llm.kernels.texts import Anchors, Texts, Tokens, find_anchors, rows_at, whole_windows
 from tripweave.scaling.joins import lookup_join
-from tripweave.scaling.scratch import materialize, materialize_and_release
+from tripweave.scaling.ordering import in_slices, running_total
+from tripweave.scaling.scratch import (
+    materialize,
+    materialize_and_release,
+    releasing_shuffles,
+    scratch_folder,
+    scratch_scope,
+)
+from tripweave.scaling.sizing import shuffle_partitions
 
 _CLAIMS = "to int, sender bigint, keys array<bigint>, ranks array<bigint>, parts array<int>, again array<boolean>"
-_HOLDERS = "to int, sender bigint, keys array<bigint>, shards array<bigint>, first array<boolean>"
-_PASSAGES = "shard bigint, is_reference boolean, block bigint, rank bigint, start bigint, n_words bigint, text binary"
+_HOLDERS = "to int, sender bigint, keys array<bigint>, parts array<bigint>, first array<boolean>"
+_TEXTS = "parts array<bigint>, is_reference boolean, block long, rank long, start long, n_words long, text binary"
 _MATCHES = "to int, sender bigint, starts array<bigint>, ends array<bigint>"
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text binary"
 
+_SHARDS_PER_BROADCAST = 8
+_BROADCASTS_AT_ONCE = 4
+
 
 def _hashed_words(block: Block) -> tuple[Tokens, np.ndarray]:
     words = block.texts.words()
@@ -46,14 +60,15 @@ def _hashed_words(block: Block) -> tuple[Tokens, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Routing:
-    """The steps that find out which passages belong in which reference shard, and which must visit it."""
+    """The steps that find out which passages a part of the corpus contributes, and which documents must visit it."""
 
     window: int
-    shard_words: int
+    part_words: int
+    section_words: int
     counter: KeyCounter
 
-    def _shards(self, block: int | np.ndarray, parts: np.ndarray) -> np.ndarray:
-        return parts.astype(np.int64) * self.counter.ranges + block
+    def _parts(self, block: int | np.ndarray, parts_of_block: np.ndarray) -> np.ndarray:
+        return parts_of_block.astype(np.int64) * self.counter.ranges + block
 
     def anchors(self, words: Tokens, hashes: np.ndarray) -> Anchors:
         return find_anchors(hashes, words.bounds, (self.window + 1) // 2, self.window)
@@ -72,12 +87,12 @@ class _Routing:
             block.number,
             keys=keys,
             ranks=ranks[first],
-            parts=(starts[first] // self.shard_words).astype(np.int32),
+            parts=(starts[first] // self.part_words).astype(np.int32),
             again=np.bincount(which, ranks > ranks[first][which], len(keys)) > 0,
         )
 
     def name_holders(self, number: int, inbox: Inbox) -> pa.Table:
-        """Tell the blocks that have a window of several documents which shard holds it first."""
+        """Tell the blocks that have a window of several documents which part holds it first."""
         order = np.lexsort((inbox.senders("keys"), inbox.items("ranks"), inbox.items("keys")))
         keys, ranks, parts, again = (inbox.items(name)[order] for name in ("keys", "ranks", "parts", "again"))
         senders = inbox.senders("keys")[order]
@@ -86,92 +101,153 @@ class _Routing:
         holder = np.flatnonzero(opens)[window]
         first = ranks == ranks[holder]
         repeated = np.bincount(window, again | ~first)[window] > 0
-        shards = self._shards(senders, parts)[holder]
-        return post(senders[repeated], number, keys=keys[repeated], shards=shards[repeated], first=first[repeated])
+        parts = self._parts(senders, parts)[holder]
+        return post(senders[repeated], number, keys=keys[repeated], parts=parts[repeated], first=first[repeated])
 
-    def cut_passages(self, block: Block, inbox: Inbox) -> pa.Table:
-        """Run the block's repeated windows together into passages, by shard."""
+    def route(self, block: Block, inbox: Inbox) -> pa.Table:
+        """The block's reference passages, each with its part, and its documents with the parts that they visit."""
         words, hashes = _hashed_words(block)
         order = np.argsort(inbox.items("keys"))
-        keys, shards, first = (inbox.items(name)[order] for name in ("keys", "shards", "first"))
+        keys, parts, first = (inbox.items(name)[order] for name in ("keys", "parts", "first"))
         starts = np.flatnonzero(whole_windows(words.bounds, self.window))
         found, key = find_keys(keys, window_hashes(hashes, self.window)[starts].view(np.int64))
-        starts, shards = starts[found], shards[key]
+        starts, parts = starts[found], parts[key]
         rows = rows_at(words.bounds, starts)
 
         first_here = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(first_here, key, block.ranks[rows])
         is_first = first[key] & (block.ranks[rows] == first_here[key])
-        wanted = ~is_first | (shards == self._shards(block.number, starts // self.shard_words))
-
-        groups = (shards * 2 + is_first) * len(block.ranks) + rows
-        groups, starts, ends = merge_spans(groups[wanted], starts[wanted], starts[wanted] + self.window)
-        roles, rows = np.divmod(groups, len(block.ranks))
-        spans = zip(words.starts[starts].tolist(), words.ends[ends - 1].tolist())
-        return pa.table(
-            {
-                "shard": roles // 2,
-                "is_reference": roles % 2 == 1,
-                "block": np.full(len(rows), block.number),
-                "rank": block.ranks[rows],
-                "start": starts,
-                "n_words": ends - starts,
-                "text": pa.array([block.texts.data[start:end].tobytes() for start, end in spans], pa.binary()),
-            }
-        )
+        held = is_first & (parts == self._parts(block.number, starts // self.part_words))
+        references = self._references(block, words, starts[held], parts[held])
+        return pa.concat_tables([references, self._visitors(block, words, starts[~is_first], parts[~is_first])])
+
+    def _references(self, block: Block, words: Tokens, starts: np.ndarray, parts: np.ndarray) -> pa.Table:
+        """Run windows together into passages of one document and part."""
+        owners = parts * len(block.ranks) + rows_at(words.bounds, starts)
+        owners, starts, ends = merge_spans(owners, starts, starts + self.window)
+        own_parts = pa.ListArray.from_arrays(np.arange(len(owners) + 1), owners // len(block.ranks))
+        return _excerpts(block, words, starts, ends, own_parts, is_reference=True)
+
+    def _visitors(self, block: Block, words: Tokens, starts: np.ndarray, parts: np.ndarray) -> pa.Table:
+        """The whole documents in which windows lie, or the sections of long ones, with the parts named for them."""
+        visits = np.stack([starts - (starts - words.bounds[rows_at(words.bounds, starts)]) % self.section_words, parts])
+        starts, parts = np.unique(visits[:, run_starts(*visits)], axis=1)
+        edges = np.flatnonzero(np.append(run_starts(starts), True))
+        starts = starts[edges[:-1]]
+        document_ends = words.bounds[rows_at(words.bounds, starts) + 1]
+        ends = np.minimum(starts + self.section_words + self.window - 1, document_ends)
+        return _excerpts(block, words, starts, ends, pa.ListArray.from_arrays(edges, parts), is_reference=False)
+
+
+def _excerpts(
+    block: Block, words: Tokens, starts: np.ndarray, ends: np.ndarray, parts: pa.Array, is_reference: bool
+) -> pa.Table:
+    spans = zip(words.starts[starts].tolist(), words.ends[ends - 1].tolist())
+    return pa.table(
+        {
+            "parts": parts,
+            "is_reference": np.full(len(starts), is_reference),
+            "block": np.full(len(starts), block.number),
+            "rank": block.ranks[rows_at(words.bounds, starts)],
+            "start": starts,
+            "n_words": ends - starts,
+            "text": pa.array([block.texts.data[start:end].tobytes() for start, end in spans], pa.binary()),
+        }
+    )
 
 
-def _automaton(references: pa.Table) -> SuffixAutomaton:
-    passages = sorted(set(zip(references["rank"].to_pylist(), references["text"].to_pylist())))
-    return SuffixAutomaton((rank, text.split()) for rank, text in passages)
+def _by_shard(routed: DataFrame, shard_words: int) -> tuple[DataFrame, DataFrame]:
+    """The references and the visitors of each ``shard``. A new shard starts after every ``shard_words``."""
+    listed = routed.withColumn("part", F.explode("parts")).drop("parts")
+    sizes = listed.where("is_reference").groupBy("is_reference", "part").agg(F.sum("n_words").alias("size"))
+    filled = in_slices(sizes, ["is_reference"], ["part"], F.shiftright("part", 16), filled=running_total("size"))
+    shards = materialize(filled.select("part", F.expr(f"(filled - size) DIV {shard_words}").alias("shard")))
+    references, visitors = (
+        lookup_join(listed.where(role), shards, ["part"], spread_by=["block", "start"])
+        for role in ("is_reference", "NOT is_reference")
+    )
+    return references, visitors
 
 
-def _stream(
-    passages: pa.Table | pa.RecordBatch, automaton_of: Callable[[int], SuffixAutomaton], window: int
-) -> pa.Table:
-    columns = (passages[name].to_pylist() for name in ("shard", "block", "rank", "start", "text"))
-    matches = [
-        (block, offset + start, offset + end)
-        for shard, block, rank, offset, text in zip(*columns)
-        for start, end in automaton_of(shard).maximal_matches(text.split(), rank, window)
-    ]
-    blocks, starts, ends = np.array(matches, np.int64).reshape(-1, 3).T
-    return post(blocks, 0, starts=starts, ends=ends)
+def _as_words(rows: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    texts = Texts.of(rows["text"])
+    words = texts.words()
+    return texts.strings(words), words.bounds, rows["rank"].to_numpy()
 
 
-def _match_by_broadcast(references: DataFrame, visitors: DataFrame, window: int) -> DataFrame:
+def _automata(references: DataFrame) -> DataFrame:
     def build(rows: pa.Table) -> pa.Table:
-        return pa.table({"shard": rows["shard"][:1], "automaton": [pickle.dumps(_automaton(rows))]})
+        automaton = SuffixAutomaton(*_as_words(rows.sort_by("rank")))
+        return pa.table({"shard": rows["shard"][:1], "automaton": [automaton.to_bytes()]})
+
+    spread = references.repartition(shuffle_partitions(references.sparkSession), "shard")
+    return spread.groupBy("shard").applyInArrow(build, "shard bigint, automaton binary")
 
-    built = references.groupBy("shard").applyInArrow(build, "shard bigint, automaton binary")
-    automata = references.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton_of = cache(lambda shard: pickle.loads(automata.value[shard]))
-        for batch in batches:
-            yield from _stream(batch, automaton_of, window).to_batches()
+def _stream(visitors: pa.Table | pa.RecordBatch, automaton: SuffixAutomaton, window: int) -> pa.Table:
+    """Tell the visitors' blocks the maximal spans in which the matching statistics reach the window."""
+    words, bounds, ranks = _as_words(visitors)
+    lasts = np.flatnonzero(automaton.matching_statistics(words, bounds, ranks, window) == window)
+    rows, starts, ends = merge_spans(rows_at(bounds, lasts), lasts + 1 - window, lasts + 1)
+    shifts = (visitors["start"].to_numpy() - bounds[:-1])[rows]
+    return post(visitors["block"].to_numpy()[rows], 0, starts=starts + shifts, ends=ends + shifts)
 
-    return visitors.mapInArrow(stream, _MATCHES)
 
+def _filed_by_broadcast(rows: DataFrame) -> Callable[[int], DataFrame]:
+    """Store rows so that those of one broadcast's shards can be read alone, given its number."""
+    spark, folder = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/rows"
+    numbered = rows.withColumn("broadcast", F.expr(f"shard DIV {_SHARDS_PER_BROADCAST}"))
+    with releasing_shuffles(spark):
+        numbered.sortWithinPartitions("broadcast", "shard").write.partitionBy("broadcast").parquet(folder)
 
-def _match_by_shard(references: DataFrame, visitors: DataFrame, window: int, lane_words: int) -> DataFrame:
-    """Bring each shard and its visitors together. A popular shard is copied to one lane per ``lane_words``."""
-    loads = visitors.groupBy("shard").agg(F.ceil(F.sum("n_words") / lane_words).alias("lanes"))
-    popular = materialize(loads.where(F.col("lanes") > 1))
-    lanes = F.coalesce("lanes", F.lit(1))
-    copies = lookup_join(references, popular, ["shard"], "left").withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+    def read(number: int) -> DataFrame:
+        paths = [f"{folder}/broadcast={number}"]
+        return spark.read.schema(rows.schema).parquet(*(path for path in paths if filesystem.exists(spark, path)))
+
+    return read
+
+
+def _match_by_broadcast(references: DataFrame, visitors: DataFrame, window: int, folder: str) -> None:
+    """Broadcast the automata a few at a time, and stream the visitors of each through them."""
+    spark = references.sparkSession
+    last_shard = references.agg(F.max("shard")).first()[0] or 0
+    automata_of = _filed_by_broadcast(_automata(references))
+    visitors_of = _filed_by_broadcast(visitors.hint("rebalance", "shard"))
+
+    @inheritable_thread_target(spark)
+    def match(number: int) -> None:
+        automata = spark.sparkContext.broadcast(dict(automata_of(number).collect()))
+
+        def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton_of = lru_cache(1)(lambda shard: SuffixAutomaton.from_bytes(automata.value[shard]))
+            for batch in batches:
+                shards = batch["shard"].to_numpy()
+                for start, end in pairwise(np.flatnonzero(np.append(run_starts(shards), True))):
+                    yield from _stream(batch[start:end], automaton_of(shards[start]), window).to_batches()
+
+        visitors_of(number).mapInArrow(stream, _MATCHES).write.parquet(f"{folder}/{number}")
+        automata.destroy()
+
+    with ThreadPoolExecutor(_BROADCASTS_AT_ONCE) as pool:
+        list(pool.map(match, range(last_shard // _SHARDS_PER_BROADCAST + 1)))
+
+
+def _match_by_shuffle(references: DataFrame, visitors: DataFrame, window: int, folder: str, lane_words: int) -> None:
+    """Bring each automaton and its visitors together. A popular one is copied to one lane per ``lane_words``."""
+    loads = materialize(visitors.groupBy("shard").agg(F.ceil(F.sum("n_words") / lane_words).alias("lanes")))
+    copies = lookup_join(_automata(references), loads, ["shard"]).withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     )
-    dealt = lookup_join(visitors, popular, ["shard"], "left", spread_by=["block", "start"]).withColumn(
-        "lane", F.pmod(F.xxhash64("block", "start"), lanes)
+    dealt = lookup_join(visitors, loads, ["shard"], spread_by=["block", "start"]).withColumn(
+        "lane", F.pmod(F.xxhash64("block", "start"), "lanes")
     )
 
     def stream(held: pa.Table, visiting: pa.Table) -> pa.Table:
-        automaton = _automaton(held)
-        return _stream(visiting, lambda shard: automaton, window)
+        return _stream(visiting, SuffixAutomaton.from_bytes(held["automaton"][0].as_py()), window)
 
     held, visiting = (rows.toDF(*rows.columns).groupBy("shard", "lane") for rows in (copies, dealt))
-    return held.cogroup(visiting).applyInArrow(stream, _MATCHES)
+    with releasing_shuffles(references.sparkSession):
+        held.cogroup(visiting).applyInArrow(stream, _MATCHES).write.parquet(f"{folder}/all")
 
 
 def _cut_matches(block: Block, inbox: Inbox) -> pa.Table:
@@ -181,9 +257,7 @@ def _cut_matches(block: Block, inbox: Inbox) -> pa.Table:
     sizes = np.diff(words.bounds)
     removed = np.bincount(rows, ends - starts, len(sizes)).astype(np.int64)
 
-    edges = np.concatenate([[0], np.column_stack([words.starts, words.ends]).ravel()])
-    gaps_and_words = Texts(block.texts.data, edges).to_arrow()
-    kept = gaps_and_words.take(2 * np.flatnonzero(outside_spans(len(words.starts), starts, ends)) + 1)
+    kept = block.texts.strings(words).filter(outside_spans(len(words.starts), starts, ends))
     by_document = pa.LargeListArray.from_arrays(offsets_of(sizes - removed), kept.cast(pa.binary()))
     return pa.table(
         {
@@ -201,8 +275,9 @@ def remove_repeated_words(
     min_words: int = 13,
     *,
     block_bytes: int = BLOCK_BYTES,
-    shard_words: int = 200_000,
-    broadcast_words: int = 200_000,
+    shard_words: int = 100_000,
+    section_words: int = 4096,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Remove every word covered by ``min_words`` consecutive words that also occur under a smaller ``doc_id``.
 
@@ -211,24 +286,28 @@ def remove_repeated_words(
     ``text`` the kept words with one space between them. Matches are judged on the input, not on what is left.
     A clash of two 64-bit hashes could make one window visit the wrong shard and stay; it cannot remove a word.
 
-    A null text has no words, and a text of fewer than ``min_words`` keeps them all. Rows with equal ids take
-    nothing from each other, a null id comes after all others, and other columns are ignored.
+    A null text has no words, and a text of fewer than ``min_words`` keeps them all. One of over ``section_words`` is
+    streamed in overlapping sections, so that its cost does not grow with the square of its length. Rows with equal ids
+    take nothing from each other, a null id comes after all others, and other columns are ignored. An empty table
+    gives an empty result.
 
-    A shard covers ``shard_words`` of a block, so a long document spans several. The automata are broadcast
-    if together they hold at most ``broadcast_words``; otherwise each goes only to the tasks that need it.
-    The sizes do not change the result.
+    A shard holds ``shard_words`` plus at most one part, the passages among as many words of the corpus. That bounds
+    every broadcast, but all automata pass through the Spark driver in turn. Where the repeated text is too much for
+    that, turn ``broadcast`` off to shuffle them to their visitors instead. No setting changes the result.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
-    blocks = Blocks.of(documents, block_bytes)
-    routing = _Routing(min_words, shard_words, KeyCounter(blocks.count))
+    if min(min_words, shard_words, section_words) < 1:
+        raise ValueError("min_words, shard_words and section_words must be positive")
+    spark, blocks = documents.sparkSession, Blocks.of(documents, block_bytes)
+    routing = _Routing(min_words, shard_words, section_words, KeyCounter(blocks.count))
     counts = routing.counter.count(blocks, lambda block: routing.anchors(*_hashed_words(block)).keys)
     holders = blocks.reduce(blocks.map_with(counts, routing.claim_windows, _CLAIMS), routing.name_holders, _HOLDERS)
-    passages = materialize_and_release(blocks.map_with(holders, routing.cut_passages, _PASSAGES))
-
-    references, visitors = passages.where("is_reference"), passages.where("NOT is_reference")
-    if (references.agg(F.sum("n_words")).first()[0] or 0) <= broadcast_words:
-        matches = _match_by_broadcast(references, visitors, min_words)
-    else:
-        matches = _match_by_shard(references, visitors, min_words, lane_words=shard_words)
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        routed = materialize_and_release(blocks.map_with(holders, routing.route, _TEXTS))
+        references, visitors = _by_shard(routed, shard_words)
+        if broadcast:
+            _match_by_broadcast(references, visitors, min_words, folder)
+        else:
+            _match_by_shuffle(references, visitors, min_words, folder, lane_words=10 * shard_words)
+    matches = spark.read.schema(_MATCHES).parquet(folder, recursiveFileLookup=True)
     return blocks.map_with(matches, _cut_matches, _RESULT).withColumn("text", F.col("text").cast("string"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,9 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import as_sorted, frame, odd_documents, prose, with_clashing_columns
-from tests.support import read_rows, shared_tables
+from tests.support import assert_same_rows, read_rows, shared_tables
 from tripweave.llm import jobs
-from tripweave.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, questions_and_answers
+from tripweave.llm.decontamination import (
+    LeakRule,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    questions_and_answers,
+)
 from tripweave.llm.kernels.arrays import scramble
 from tripweave.llm.kernels.bm25 import B, K1, Bm25Index
 from tripweave.llm.kernels.ngram_overlap import NgramOverlap
@@ -147,6 +154,65 @@ def test_a_large_benchmark_is_searched_in_several_indexes(spark, planted):
     items, rows = planted
     leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS), index_bytes=5000)
     assert as_sorted(leaks.select("doc_id", "item_id")) == LEAKS
+    assert_same_rows(leaks, find_leaks(frame(spark, rows), frame(spark, items, ITEMS)))
+
+
+def test_short_items_and_those_without_spaces_are_found(spark):
+    japanese, thai = "日本の首都はどこですか。理由も述べなさい。答えは東京です。", "เมืองหลวงของไทยคืออะไร"
+    items = list(enumerate([japanese, "Capital of France?", "Ready? Go!", "Photosynthesis", thai]))
+    leaking = [f"前の文{japanese.replace('。', '！')}後の文", "The capital of France is big.", "ready, go", "PHOTOSYNTHESIS."]
+    clean = ["日本の首都は大きいです。", "France, capital of cheese", "Go, ready or not", "Plants use photosynthesis."]
+    rows = list(enumerate([*leaking, f"คำถาม{thai}ครับ", *clean]))
+    leaks = find_leaks(frame(spark, rows), questions_and_answers(frame(spark, items, "item_id bigint, text string")))
+    assert as_sorted(leaks.select("doc_id", "item_id", "score")) == [(number, number, 1) for number in range(5)]
+
+
+def meets_the_rule(question, answer, words, ngrams, rule=LeakRule()):
+    """Every clause of the rule, tried without any index."""
+    fields, found = (question, answer), []
+    for field in fields:
+        width = min(rule.ngram_words, len(field))
+        starts = [at for at in range(len(field) - width + 1) if field[at : at + width] in ngrams]
+        found.append(len({at + step for at in starts for step in range(width)}))
+    item = question + answer
+    if len(item) < 2:
+        return item == words != ()
+    return (
+        sum(found) >= max(min(rule.min_words, len(item)), min(rule.min_overlap * len(item), rule.excerpt_words))
+        or any(n >= max(rule.min_words, rule.min_field_overlap * len(field)) for n, field in zip(found, fields))
+        or any(item[at : at + rule.run_words] in ngrams for at in range(len(item) - rule.run_words + 1))
+    )
+
+
+def leaks_by_brute_force(rows, items):
+    def words_of(text):
+        return tuple(re.findall(r"[^\W_]+", (text or "").lower()))
+
+    fields = {(item_id, words_of(question), words_of(answer)) for item_id, question, answer in items}
+    for doc_id, text in rows:
+        words = words_of(text)
+        ngrams = {words[at : at + width] for width in (1, 2, 3, 4, 13) for at in range(len(words))}
+        yield from ((doc_id, item_id) for item_id, *both in fields if meets_the_rule(*both, words, ngrams))
+
+
+def test_the_job_equals_the_whole_rule_on_edited_excerpts(spark, tmp_path):
+    dice = random.Random(14)
+    items = [
+        (number, prose(dice, dice.randint(3, 90)), prose(dice, dice.randint(1, 25)).replace(".", ""))
+        for number in range(40)
+    ]
+    rows = []
+    for doc_id in range(400):
+        words = " ".join(dice.choice(items)[1:]).split()
+        excerpt = words[dice.choice([0, dice.randrange(len(words))]) :][: dice.choice([12, 13, 25, 200])]
+        edited = [word if dice.random() > doc_id % 4 / 16 else "changed" for word in excerpt]
+        rows.append((doc_id, f"{prose(dice, dice.randrange(200))} {' '.join(edited)} {prose(dice, 30)}"))
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = [(number, f"{question}\n{answer}") for number, question, answer in items]
+    frame(spark, texts, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = jobs.benchmark_leaks(spark, str(tmp_path)).selectExpr("doc_id", "explode(leaks.item_id)")
+    expected = as_sorted(leaks_by_brute_force(rows, items))
+    assert as_sorted(found) == expected and 100 < len(expected) < 300
 
 
 def test_only_the_contaminated_rows_go(as_if_large, planted):

@@ -2,33 +2,34 @@
 
 The items go into a BM25 index, and every passage of every document is a query against it. Passages overlap
 by half, and longer items are indexed in parts of half a passage, so a copied part always lies whole in some
-passage. BM25 ignores word order, so each item retrieved is then verified by the n-grams that its question
-and answer share with the text around the passage.
+passage. Each item retrieved is then verified by the n-grams that its question and answer share with the text
+around the passage.
 
-A short verbatim run may hold too little of a part's score to be retrieved, so runs are also looked up by their hash.
+The index's terms are pairs of neighbouring words, or of characters where a script has no spaces. Unrelated texts
+share so few of these that the threshold can be low enough for any short verbatim run to retrieve its item.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.kernels.arrays import expand_spans, find_keys, offsets_of
-from tripweave.llm.kernels.bm25 import Bm25Index
-from tripweave.llm.kernels.ngram_overlap import NgramOverlap, RunIndex
-from tripweave.llm.kernels.texts import Texts, rows_at
+from tripweave.llm.kernels.arrays import expand_spans, find_keys, offsets_of, window_hashes
+from tripweave.llm.kernels.bm25 import Bm25Index, TermStatistics
+from tripweave.llm.kernels.ngram_overlap import NgramOverlap
+from tripweave.llm.kernels.plain_words import hashed_words
+from tripweave.llm.kernels.texts import rows_at, whole_windows
 from tripweave.llm.rows import map_texts, row_key, valid_text, with_results, without_rows
+from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.joins import even_join
 from tripweave.scaling.scratch import materialize
 
-_IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-
 _LEAK_FIELDS = {"item_id": pa.int64()} | dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
 _LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
@@ -39,8 +40,8 @@ class LeakRule:
 
     # The words in a passage.
     passage_words: int = 128
-    # The share of an item's BM25 score against itself that a passage must reach to retrieve it.
-    min_score: float = 0.4
+    # The share of an item's BM25 score against itself that retrieves it. That of any ``run_words`` does so too.
+    min_score: float = 0.3
     # An item's word is found if it lies in this many consecutive words that the document has too.
     ngram_words: int = 4
     # The share of an item's words, question and answer together, that must be found.
@@ -51,9 +52,13 @@ class LeakRule:
     min_field_overlap: float = 0.8
     # This many words are a leak however long the item is.
     excerpt_words: int = 64
-    # This many consecutive words of an item, question and answer together, are a leak whatever their score.
+    # This many consecutive words of an item, question and answer together, are a leak.
     run_words: int = 13
 
+    def __post_init__(self) -> None:
+        if not 1 < self.run_words <= self.passage_words // 2:
+            raise ValueError("run_words must be between 2 and half of passage_words")
+
     def is_met(self, found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each row, whether the words ``found`` of a question and an answer of these ``sizes`` make a leak."""
         total = sizes.sum(axis=1)
@@ -73,46 +78,78 @@ def questions_and_answers(items: DataFrame) -> DataFrame:
     return items.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
 
 
-def _hashed_terms(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lower-cased words without punctuation, and the bounds of each text's among them."""
-    texts = Texts.of(pc.utf8_lower(column))
-    in_term = _IN_TERM.take(texts.data)
-    # The lead bytes of U+0080 to U+00BF and U+2000 to U+2FFF: wide spaces, curly quotes, dashes and symbols.
-    for lead, width in ((0xC2, 2), (0xE2, 3)):
-        starts = np.flatnonzero(texts.data == lead)
-        in_term[expand_spans(starts, starts + width)] = False
-    starts, ends, bounds = texts.tokens(in_term)
-    return texts.hashes(starts, ends), bounds
+def _fields(items: pa.Table | pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The hashed words of each item's question and answer."""
+    columns = (hashed_words(items[name]) for name in ("question", "answer"))
+    return list(zip(*(np.split(words, bounds)[1:-1] for words, bounds in columns)))
+
+
+def _entries(fields: Sequence[np.ndarray], rule: LeakRule) -> Iterator[np.ndarray]:
+    """The terms of an item's parts, which overlap so that each run lies whole in one.
+
+    Fields that can each be a leak by themselves get parts of their own. A single word is its own term.
+    """
+    words, overlap = np.concatenate(fields), rule.run_words - 1
+    edges = (0, len(fields[0]), len(words)) if min(map(len, fields)) >= rule.min_words else (0, len(words))
+    for first, last in pairwise(edges):
+        cuts = np.linspace(first, last, ceil((last - first) / (rule.passage_words // 2 - overlap)) + 1, dtype=int)
+        parts = (words[start : end + overlap] for start, end in pairwise(cuts))
+        yield from (window_hashes(part, 2) for part in parts if len(part) > 1)
+    if len(words) == 1:
+        yield words
+
+
+def _shared_statistics(items: DataFrame, rule: LeakRule) -> Callable[[int], TermStatistics]:
+    """Count the terms of all items, and give a way to fetch the counts that one ``index`` of them needs."""
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_type = pa.struct({"index": pa.int64(), "length": pa.int64(), "terms": pa.list_(pa.int64())})
+        for batch in batches:
+            rows = [
+                (index, len(terms), np.unique(terms).view(np.int64))
+                for index, fields in zip(batch["index"].to_pylist(), _fields(batch))
+                for terms in _entries(fields, rule)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    prepare_workers(items.sparkSession)
+    entries = materialize(items.mapInArrow(list_entries, "index bigint, length bigint, terms array<bigint>"))
+    totals = entries.agg(F.count("*"), F.avg("length")).first()
+    by_term = entries.select("index", F.explode("terms").alias("term")).groupBy("term")
+    counts = materialize(by_term.agg(F.count("*").alias("holding"), F.collect_set("index").alias("by")))
+
+    def statistics_of(index: int) -> TermStatistics:
+        own = counts.where(F.array_contains("by", index)).drop("by").toArrow()
+        return TermStatistics(*totals, own["holding"].to_numpy()[np.argsort(own["term"].to_numpy().view(np.uint64))])
+
+    return statistics_of
 
 
 class _ItemIndex:
     """Some test items, ready to be searched for in texts."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: TermStatistics | None):
         self._rule = rule
         self._item_ids = items["item_id"].to_pylist()
-        columns = (_hashed_terms(items[name]) for name in ("question", "answer"))
-        by_item = list(zip(*(np.split(words, bounds[1:-1]) for words, bounds in columns)))
-        parts = [(item, part) for item, fields in enumerate(by_item) for part in self._parts(fields)]
-        self._item_of = np.array([item for item, _ in parts], np.int64)
-        self._index = Bm25Index([part for _, part in parts], rule.min_score) if parts else None
-        self._sizes = np.array([list(map(len, fields)) for fields in by_item])
-        self._overlap = NgramOverlap([field for fields in by_item for field in fields], rule.ngram_words)
-        self._runs = RunIndex(list(map(np.concatenate, by_item)), rule.run_words)
-
-    def _parts(self, fields: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-        """An item's entries in the index. Fields that can each be a leak by themselves are kept apart."""
-        rule = self._rule
-        for words in fields if min(map(len, fields)) >= rule.min_words else [np.concatenate(fields)]:
-            if len(words) >= rule.ngram_words:
-                yield from np.array_split(words, ceil(len(words) / (rule.passage_words // 2)))
+        by_item = _fields(items)
+        parts = [(item, terms) for item, fields in enumerate(by_item) for terms in _entries(fields, rule)]
+        self._index = None
+        if parts:
+            self._item_of = np.array([item for item, _ in parts])
+            self._index = Bm25Index([terms for _, terms in parts], rule.min_score, rule.run_words - 1, statistics)
+            self._sizes = np.array([list(map(len, fields)) for fields in by_item])
+            self._overlap = NgramOverlap([field for fields in by_item for field in fields], rule.ngram_words)
+            self._runs = NgramOverlap(list(map(np.concatenate, by_item)), rule.run_words)
 
     def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """For all that the passages retrieve: the text's row, the passage's first word, the item and the score."""
         stride = self._rule.passage_words // 2
         counts = np.maximum((np.diff(bounds) - 1) // stride, 1)
         first_passages = offsets_of(counts)
-        known, terms = find_keys(self._index.vocabulary, words)
+        paired, alone = np.flatnonzero(whole_windows(bounds, 2)), bounds[:-1][np.diff(bounds) == 1]
+        hashes = np.concatenate([window_hashes(words, 2)[paired], words[alone]])
+        found, terms = find_keys(self._index.vocabulary, hashes)
+        known = np.concatenate([paired, alone])[found]
         rows = rows_at(bounds, known)
         half = (known - bounds[rows]) // stride
         passages = np.concatenate([first_passages[rows] + np.clip(half - back, 0, counts[rows] - 1) for back in (0, 1)])
@@ -120,38 +157,24 @@ class _ItemIndex:
         rows = rows_at(first_passages, passages)
         return rows, bounds[rows] + (passages - first_passages[rows]) * stride, self._item_of[parts], scores
 
-    def _quoted(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Like :meth:`_retrieve`, for the passages in which a verbatim run of an item starts. Their score is 0."""
-        stride = self._rule.passage_words // 2
-        positions, items = self._runs.find(words)
-        rows = rows_at(bounds, positions)
-        firsts = positions - (positions - bounds[rows]) % stride
-        in_one_text = positions + self._rule.run_words <= bounds[rows + 1]
-        firsts, items = np.divmod(np.unique((firsts << 32 | items)[in_one_text]), 1 << 32)
-        return rows_at(bounds, firsts), firsts, items, np.zeros(len(items))
-
     def _verified(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:
         """The row, item and score of each leak, and the shares of its question and answer around the passage."""
-        candidates = zip(self._retrieve(words, bounds), self._quoted(words, bounds))
-        rows, firsts, items, scores = map(np.concatenate, candidates)
+        rows, firsts, items, scores = self._retrieve(words, bounds)
         sizes = self._sizes[items]
         starts = np.maximum(bounds[rows], firsts - sizes.sum(axis=1))
         ends = np.minimum(bounds[rows + 1], firsts + self._rule.passage_words + sizes.sum(axis=1))
         fields = expand_spans(2 * items, 2 * items + 2)
         found = self._overlap.words_found(fields, words, starts.repeat(2), ends.repeat(2)).reshape(-1, 2)
-        quoted = scores == 0
+        quoted = self._runs.words_found(items, words, starts, ends) >= self._rule.run_words
         leaked = quoted | self._rule.is_met(found, sizes)
         return zip(*(column[leaked].tolist() for column in (rows, items, scores, found / np.maximum(sizes, 1))))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """Each text's verified items, each with the measures of its best passage."""
         best: list[dict[int, tuple[float, ...]]] = [{} for _ in range(len(texts))]
-        for row, item, score, overlaps in self._verified(*_hashed_terms(texts)) if self._index else ():
+        for row, item, score, overlaps in self._verified(*hashed_words(texts)) if self._index else ():
             best[row][item] = max(best[row].get(item, ()), (round(score, 9), *overlaps))
-        rows = [
-            [(self._item_ids[item], score or None, *overlaps) for item, (score, *overlaps) in found.items()]
-            for found in best
-        ]
+        rows = [[(self._item_ids[item], *measures) for item, measures in found.items()] for found in best]
         return pa.array(rows, pa.list_(pa.struct(_LEAK_FIELDS)))
 
 
@@ -161,19 +184,20 @@ def find_leaks(
     """One row per document row and test item found in it, with the BM25 ``score`` and the two overlaps.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. An index holds about ``index_bytes`` of their text,
-    which bounds its broadcast. More items make several indexes, each with its own term statistics and its
-    own pass over the documents. The score is null where only a verbatim run shows the leak.
+    which bounds its broadcast. More items make several indexes, each with its own pass over the documents.
+    Terms are weighted over all items, so neither leaks nor scores depend on ``index_bytes``.
     """
     spark = documents.sparkSession
     fields = [valid_text(name).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *fields)
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()[0] or 1
     indexes = ceil(size / index_bytes)
+    items = items.distinct().withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(indexes)))
+    statistics_of = _shared_statistics(items, rule) if indexes > 1 else lambda _: None
 
     def search(number: int) -> DataFrame:
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number).toArrow()
-        distinct = share.group_by(items.columns).aggregate([]).sort_by([(name, "ascending") for name in items.columns])
-        index = spark.sparkContext.broadcast(_ItemIndex(distinct, rule))
+        share = items.where(F.col("index") == number).toArrow().sort_by([(name, "ascending") for name in items.columns])
+        index = spark.sparkContext.broadcast(_ItemIndex(share, rule, statistics_of(number)))
         found = map_texts(spark, valid_text(), lambda texts: index.value.leaks(texts), _LEAKS)
         leaks = materialize(documents.select("doc_id", row_key(), F.inline(found)))
         index.unpersist()
@@ -186,8 +210,9 @@ def flag_contaminated(documents: DataFrame, items: DataFrame, rule: LeakRule = L
     """Add to every document ``contaminated`` and its ``leaks``, the rows of :func:`find_leaks` by item.
 
     Case and punctuation do not matter. Texts of any length are searched whole, and null or empty ones are
-    clean. A null question or answer is empty. An item of fewer than ``rule.ngram_words`` words matches nothing,
-    and a repeated one counts once. Equal rows get equal results, and other columns are carried along.
+    clean. A null question or answer is empty, and a repeated item counts once. A short item must be found whole,
+    and one of a single word must be the whole text. Equal rows get equal results, and other columns are carried
+    along. An empty table gives an empty result, and without items all documents are clean.
     """
     leak = F.struct(*_LEAK_FIELDS)
     leaks = find_leaks(documents, items, rule).groupBy("row_key").agg(F.sort_array(F.collect_set(leak)).alias("found"))

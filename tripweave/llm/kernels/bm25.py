@@ -9,38 +9,78 @@ test takes these *optional* lists as matched, so a stop word does not make a que
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from tripweave.llm.kernels.arrays import expand_spans, find_keys, offsets_of, run_starts
+from tripweave.llm.kernels.texts import rows_at, whole_windows
 
 K1 = 1.2
 B = 0.75
 
 _BLOCK_ENTRIES = 4
 _CELLS_AT_ONCE = 1 << 16
+_ROUNDING = 1e-9
 
 # The share of the threshold that the maxima of a block's optional lists may add up to. It must be below 1.
 _OPTIONAL_SHARE = 0.25
 
 
-class Bm25Index:
-    """Entries of hashed words. A score is divided by the entry's score against itself, so it is at most 1."""
+class TermStatistics(NamedTuple):
+    """Of all entries: how many there are, their mean length, and how many are ``holding`` each of the sorted terms."""
+
+    n_entries: int
+    mean_length: float
+    holding: np.ndarray
+
+
+def _weakest_runs(postings: np.ndarray, weights: np.ndarray, lengths: np.ndarray, run_terms: int) -> np.ndarray:
+    """Each entry's least score of ``run_terms`` consecutive terms, or 1, given the posting at every place in them."""
+    places, order = np.arange(len(postings)), np.argsort(postings, kind="stable")
+    # How far back the same term last stood; it counts only once in a run.
+    gaps = np.empty_like(places)
+    gaps[order] = np.where(run_starts(postings[order]), run_terms, np.diff(order, prepend=0))
+    bounds = offsets_of(lengths)
+    starts = places[whole_windows(bounds, run_terms)]
+    scores = sum(weights[postings[starts + step]] * (gaps[starts + step] > step) for step in range(run_terms))
+    weakest = np.ones(len(lengths))
+    np.minimum.at(weakest, rows_at(bounds, starts), scores)
+    return weakest
 
-    def __init__(self, entries: Sequence[np.ndarray], threshold: float):
-        """Index one or more non-empty arrays of word hashes, for searches at a positive ``threshold``."""
+
+class Bm25Index:
+    """Entries of hashed terms. A score is divided by the entry's score against itself, so it is at most 1."""
+
+    def __init__(
+        self,
+        entries: Sequence[np.ndarray],
+        threshold: float,
+        run_terms: int | None = None,
+        statistics: TermStatistics | None = None,
+    ):
+        """Index one or more non-empty arrays of term hashes, for searches at a positive ``threshold``.
+
+        With ``run_terms``, an entry's threshold is lowered until any so many consecutive terms of it reach it. If
+        these entries are only some of all, ``statistics`` gives them the scores that they would have in one index.
+        """
         if threshold <= 0:
             raise ValueError("the threshold must be positive")
         count = len(entries)
         lengths = np.array([len(entry) for entry in entries])
         self.vocabulary, words = np.unique(np.concatenate(entries), return_inverse=True)
-        postings, frequencies = np.unique(words * count + np.repeat(np.arange(count), lengths), return_counts=True)
+        occurrences = words * count + np.repeat(np.arange(count), lengths)
+        postings, posting_at, frequencies = np.unique(occurrences, return_inverse=True, return_counts=True)
         terms, holders = np.divmod(postings, count)
-        holding = np.bincount(terms)[terms]
-        rarity = np.log1p((count - holding + 0.5) / (holding + 0.5))
-        weights = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * lengths[holders] / lengths.mean()))
-        self._threshold = threshold
-        self._weights = weights / np.bincount(holders, weights)[holders]
+        n_entries, mean_length, holding = statistics or (count, lengths.mean(), np.bincount(terms))
+        holding = holding[terms]
+        rarity = np.log1p((n_entries - holding + 0.5) / (holding + 0.5))
+        weights = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * lengths[holders] / mean_length))
+        weights /= np.bincount(holders, weights)[holders]
+        weakest = _weakest_runs(posting_at, weights, lengths, run_terms) if run_terms else np.ones(count)
+        # Raising an entry's weights has the effect of lowering its threshold, and leaves one threshold for all.
+        self._threshold, self._boosts = threshold, np.maximum(1, threshold / weakest * (1 + _ROUNDING))
+        self._weights = weights * self._boosts[holders]
 
         blocks, self._places = np.divmod(holders, _BLOCK_ENTRIES)
         firsts = np.flatnonzero(run_starts(terms, blocks))
@@ -76,7 +116,8 @@ class Bm25Index:
             cells, owners, lists = self._promising_cells(batch - (first << 32))
             for found, places, scores in self._walk(len(cells), owners, lists):
                 asking, blocks = np.divmod(cells[found], self._blocks)
-                hits.append((first + asking, blocks * _BLOCK_ENTRIES + places, scores))
+                entries = blocks * _BLOCK_ENTRIES + places
+                hits.append((first + asking, entries, scores / self._boosts[entries]))
         return tuple(map(np.concatenate, zip(*hits)))
 
     def _promising_cells(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

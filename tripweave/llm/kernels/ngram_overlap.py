@@ -49,21 +49,3 @@ class NgramOverlap:
             found, ngrams = find_keys(self._known, window_hashes(words, width)[positions])
             sightings.append(ngrams << 32 | positions[found])
         return np.sort(np.concatenate(sightings))
-
-
-class RunIndex:
-    """Every run of ``run_words`` consecutive words in one or more entries of hashed words."""
-
-    def __init__(self, entries: Sequence[np.ndarray], run_words: int):
-        runs = [np.unique(window_hashes(entry, run_words)) for entry in entries]
-        hashes = np.concatenate(runs)
-        self._run_words = run_words
-        self._known, counts = np.unique(hashes, return_counts=True)
-        self._bounds = offsets_of(counts)
-        self._holders = np.repeat(np.arange(len(runs)), list(map(len, runs)))[np.argsort(hashes)]
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a known run starts in ``words``, once for each entry that has it, and those entries."""
-        positions, runs = find_keys(self._known, window_hashes(words, self._run_words))
-        starts, ends = self._bounds[runs], self._bounds[runs + 1]
-        return np.repeat(positions, ends - starts), self._holders[expand_spans(starts, ends)]

@@ -1,8 +1,11 @@
 """Articles come out whole and alone from pages of different layouts. All pages are made up for these tests."""
 
 import html
+import math
 import random
 import re
+from collections import defaultdict
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -11,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import as_sorted, frame, prose, with_clashing_columns
 from tests.support import read_rows, shared_tables
 from tripweave.llm import jobs
-from tripweave.llm.html_extraction import extract_main_text, main_text
+from tripweave.llm.html_extraction import FURNITURE_NAMES, extract_main_text, main_text, scored_blocks
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -50,6 +53,98 @@ def test_layouts(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+def article_with(markup):
+    return f"<article><h1>Title</h1><p>{ONE}</p>{markup}<p>{TWO}</p></article>"
+
+
+@pytest.mark.parametrize(
+    "markup, kept",
+    [
+        ('<section id="related-work"><h2 id="related">Others</h2><p>Few.</section>', ["Others", "Few."]),
+        ('<h2 id="social-impact">Impact</h2>', ["Impact"]),
+        ('<h2><a href="#x">Next steps</a></h2>' * 3, ["Next steps"] * 3),
+        ('<p class="more"><a href="/r">The whole report, as printed</a>.', ["The whole report, as printed."]),
+        ('<div class="code"><pre>x = 1 <span class="comment"># one</span></pre></div>', ["x = 1 # one"]),
+        ("<div><h2>Wrapped</h2></div><div class=t><table><tr><td>1<td>2</table></div>", ["Wrapped", "1", "2"]),
+        (f"<div class=callout><p>{THREE}</div>", [THREE]),
+        ('<span class="ad">Buy now</span>', []),
+        ('<p><a class="share" href="/a">Tweet</a> <a class="share" href="/b">Mail</a>', []),
+        (f'<div class="responses"><p>{REMARK}</p></div>', []),
+        ('<div class="q7">Buy now, pay later.</div>', []),
+        (LINKS, []),
+    ],
+)
+def test_parts_of_an_article(markup, kept):
+    assert main_text(article_with(markup)).splitlines() == ["Title", ONE, *kept, TWO]
+
+
+@pytest.mark.parametrize("names", ["{}", "post tag-{}", "entry-content {}-enabled"])
+def test_no_word_in_a_class_removes_the_article(names):
+    for name in map(names.format, FURNITURE_NAMES):
+        inside = f'<nav>{LINKS}</nav><article class="{name}"><h2>Title</h2>{BODY}</article><p>Copyright, 2020.'
+        below = f'<div><h1>Title</h1><div class="{name}">{BODY}</div></div><div>Copyright, 2020.</div>'
+        assert main_text(inside) == main_text(below) == ARTICLE, name
+
+
+def test_a_short_article_beats_its_long_comments():
+    comments = f"<div class=comment><p>{REMARK}</div>" * 30
+    assert main_text(f"<article><h1>Title</h1><p>Closed today, sorry.</p>{comments}") == "Title\nClosed today, sorry."
+
+
+def test_nearly_all_generated_layouts_with_meaningless_names_come_out_exactly():
+    """The exceptions are unmarked notices inside an article that read like its paragraphs."""
+    dice, exact = random.Random(99), 0
+
+    def box(content, tag="div"):
+        return f"<{tag} class=c{dice.randrange(10**6)}>{content}</{tag}>"
+
+    def furniture():
+        notice, teaser = f"{prose(dice, 9)}.", f"<h3><a href=/s>{prose(dice, 6)}</a></h3><p>{prose(dice, 14)}"
+        return "".join(map(box, dice.choices([LINKS, notice, f"<p>{notice}", box(teaser) * 4], k=dice.randrange(4))))
+
+    for _ in range(500):
+        blocks = [("p", f"{prose(dice, dice.randint(25, 90))}.") for _ in range(dice.randint(2, 9))]
+        blocks.insert(dice.randrange(1, len(blocks)), (dice.choice(["h2", "blockquote"]), prose(dice, 4)))
+        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        content = f"<h1>Title</h1>{dice.choice([body, box(body)])}{furniture()}"
+        column = furniture() + box(content, dice.choice(["div", "article", "main"])) + furniture()
+        lines = main_text(furniture() + box(column) + furniture()).splitlines()
+        exact += lines == ["Title", *(text for _, text in blocks)]
+        assert {"Title", *(text for _, text in blocks)} <= set(lines)
+    assert exact >= 490
+
+
+def test_scores_equal_ratios_worked_out_path_by_path():
+    dice = random.Random(0)
+
+    def element(depth):
+        """Markup, and the path and text of its blocks. A ``div`` around several blocks is a step of its own."""
+        if depth == 0 or dice.random() < 0.5:
+            tag, text = dice.choice(["p", "h2", "div"]), prose(dice, dice.randint(1, 40))
+            return f"<{tag}>{text}</{tag}>", [((tag,), text)]
+        tag, children = dice.choice(["div", "blockquote"]), [element(depth - 1) for _ in range(dice.randint(1, 4))]
+        blocks = [block for _, inner in children for block in inner]
+        step = f"div#{dice.random()}" if tag == "div" and len(blocks) > 1 else tag
+        content = "".join(markup for markup, _ in children)
+        return f"<{tag}>{content}</{tag}>", [((step, *path), text) for path, text in blocks]
+
+    def fused(texts):
+        length, marks = len("".join(texts)), len(re.findall("[.,]", "".join(texts))) + 1
+        return math.prod([length, length / len(texts), marks, marks / len(texts)]) ** 0.25
+
+    def passed_on(source, target):
+        shared = len(commonprefix([source, target]))
+        up, down = " ".join(source[shared:]).count("div#"), " ".join(target[shared:]).count("div")
+        return 0.25 ** (up + down)
+
+    for markup, blocks in (element(4) for _ in range(200)):
+        paths = defaultdict(list)
+        for path, text in blocks:
+            paths[path].append(text)
+        smoothed = [max(fused(paths[source]) * passed_on(source, path) for source in paths) for path, _ in blocks]
+        assert [score for _, score in scored_blocks(markup)] == pytest.approx([one / max(smoothed) for one in smoothed])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -57,6 +152,7 @@ def test_layouts(layout):
         ("<P title='x > y'>a<script>s = '</p><p>no'</script>b<!-- <p>no -->c<STYLE>p{}</STYLE></P>", "abc"),
         ("<p>a <span hidden>no <span>no</span> no</span>b <svg><text>no</text></svg>c</p><p hidden>no<p>d", "a b c\nd"),
         ("<p><b>a<br><p>b</i></div></p><p>&nbsp;</p>", "a\nb"),
+        pytest.param(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd", id="long numbers"),
         ("no markup at all", "no markup at all"),
         ("<nav>Home</nav><div class=ad>Buy, now.</div><article></article><footer>Legal.</footer>", ""),
         ("<p>cut off<a href='x", "cut off"),

@@ -3,16 +3,20 @@
 After Wu et al., "Web News Extraction via Path Ratios" (2013) and "via Tag Path Feature Fusion" (2016). The
 paragraphs of an article share a path from the root, and that path has much text and punctuation, in total
 and per block; menus and notices have little. So paths are scored and judged, and a block follows its path.
-Each page is handled where it is read, without a shuffle.
+Links and names such as ``class="ad"`` lower a score but rule nothing out. Each page is handled where it is read,
+without a shuffle.
 """
 
 from collections import defaultdict
+from functools import lru_cache
+from itertools import chain, dropwhile, pairwise
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.kernels.tag_paths import FLOW_TAGS, Outline, outline
+from tripweave.llm.kernels.tag_paths import HEADING_TAGS, LAYOUT_TAGS, Outline, outline
 from tripweave.llm.rows import map_texts, valid_text, with_results
 
 THRESHOLD = 0.7
@@ -20,26 +24,48 @@ THRESHOLD = 0.7
 # Sentence punctuation in Latin, Chinese and Japanese, Arabic and Indic scripts.
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
-# Elements, and words in a class, id or role, by which pages mark what is not the article.
+# The elements that HTML defines for what is not the article, and the words by which pages name such parts.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
-    "widget".split()
+    "consent contentinfo cookie cookies footer header login masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo reactions related replies reply responses share sidebar signup social sponsor "
+    "sponsored subscribe widget".split()
+)
+# Words that name the article, and words that only say what shape or place a part has.
+CONTENT_NAMES = frozenset("article body content entry main post story".split())
+NEUTRAL_NAMES = CONTENT_NAMES | frozenset(
+    "area articles bar block bottom box buttons container form inline inner item items left links list page panel "
+    "posts primary reader right secondary section site slot stories text thread top unit user wrap wrapper".split()
 )
-# Words that turn such a name into a remark about the layout, as in "content with-sidebar".
-LAYOUT_REMARKS = frozenset("has no with without".split())
 
-# What is left of a score beyond a layout element, inside one that lies in the article, and outside the
-# article that a page declares.
+# What is left of a score under a name that says nothing but furniture, and under one that only mentions it.
+_NAMED, _MENTIONED = 0.02, 0.85
+# What is left for each link on a path that is all links, in running text and in a layout element.
+_PER_LINK, _PER_LAYOUT_LINK = 0.75, 0.5
+# What is left beyond a layout element, and outside the article that a page declares.
 _ACROSS_LAYOUT = 0.25
-_INTO_ARTICLE_PART = 0.8
 _OUTSIDE_ARTICLE = 0.05
+# A part of an article shares its score if its blocks are this dense, compared with the main paragraphs: among
+# these, and after their end.
+_LIKE_AMONG, _LIKE_AFTER = 0.3, 0.7
+# Elements whose text is short or without punctuation even in an article.
+_TERSE_TAGS = frozenset("blockquote figure pre table".split())
 # How much more a headline and the prose that follows it count. A byline has under this share of the best score.
 _HEADLINE_FACTOR = 4.0
 _LEAST_PROSE_SHARE = 0.2
-_MAX_LINK_SHARE = 0.5
+
+
+@lru_cache(maxsize=4096)
+def _name_credit(names: frozenset[tuple[str, ...]], heads_article: bool) -> float:
+    """What is left of a score under these names. ``ad-slot`` names furniture; ``related-work`` only mentions it."""
+    furniture = FURNITURE_NAMES - {"header"} if heads_article else FURNITURE_NAMES
+    suspect = [name for name in names if not furniture.isdisjoint(name)]
+    plain_words = furniture | NEUTRAL_NAMES
+    is_plain = any(all(word in plain_words or word.isdigit() for word in name) for name in suspect)
+    if is_plain and not any(map(CONTENT_NAMES.issuperset, names)):
+        return _NAMED
+    return _MENTIONED if suspect else 1.0
 
 
 class _PathTable:
@@ -48,57 +74,70 @@ class _PathTable:
     def __init__(self, page: Outline):
         self.page, self.parents, self.steps = page, page.parents, page.steps
         self.paths = range(len(page.steps))
-        self.blocks, self.chars, self.link_chars, self.marks = ([0] * len(page.steps) for _ in range(4))
-        for path, text, link_chars in page.blocks:
+        self.blocks, self.chars, self.links, self.link_chars, self.marks = ([0] * len(page.steps) for _ in range(5))
+        for path, text, links, link_chars in page.blocks:
             self.blocks[path] += 1
-            self.chars[path] += len(text)
-            self.link_chars[path] += 0 if self.steps[path].tag == "h1" else link_chars
+            self.chars[path] += len(text) - link_chars
+            self.links[path] += links
+            self.link_chars[path] += link_chars
             self.marks[path] += sum(map(text.count, PUNCTUATION))
+        self.in_heading = page.inherited([step.tag in HEADING_TAGS for step in self.steps])
+        self.in_headline = page.inherited([step.tag == "h1" for step in self.steps])
         self.in_article = page.inherited([step.tag == "article" for step in self.steps])
         self.declared = page.inherited([step.tag in ("article", "main") for step in self.steps])
-        self.eligible = [
-            chars > 0 and link_chars <= _MAX_LINK_SHARE * chars and not is_furniture
-            for chars, link_chars, is_furniture in zip(self.chars, self.link_chars, self._furniture())
-        ]
-
-    def _furniture(self) -> list[bool]:
-        prose = self.page.subtree_totals([chars - linked for chars, linked in zip(self.chars, self.link_chars)])
+        self.credits = self._credits()
+
+    def _wrappers(self) -> list[bool]:
+        """Which paths hold most of the page's prose together with its beginning, whatever they are called."""
+        in_order = [block.path for block in self.page.blocks]
+        firsts = {path for pair in pairwise(in_order) if self.in_headline[pair[0]] for path in pair}
+        firsts = firsts or {next(filter(self.declared.__getitem__, in_order), 0)}
+        beginnings = self.page.subtree_totals([path in firsts for path in self.paths])
+        prose = self.page.subtree_totals(self.chars.copy())
+        return [count > 0 and 2 * own > prose[0] for count, own in zip(beginnings, prose)]
+
+    def _credits(self) -> list[float]:
+        """What the least favourable element on each path leaves of its score."""
         headlines = self.page.subtree_totals([step.tag == "h1" for step in self.steps])
-
-        def is_furniture(path: int) -> bool:
-            tag, names = self.steps[path][:2]
-            if tag in FURNITURE_TAGS:
-                return True
-            # Some pages wrap everything in a form, or in an element named after one of its parts.
-            if headlines[path] and 2 * prose[path] > prose[0] and tag != "header":
-                return False
-            if tag == "form" or (not FURNITURE_NAMES.isdisjoint(names) and LAYOUT_REMARKS.isdisjoint(names)):
-                return True
-            heads_article = self.declared[path] or (headlines[path] and self.parents[path])
-            return "header" in (tag, *names) and not heads_article
-
-        return self.page.inherited(list(map(is_furniture, self.paths)))
+        credits = [1.0] * len(self.steps)
+        for path, (step, is_wrapper) in enumerate(zip(self.steps, self._wrappers())):
+            heads_article = self.declared[path] or bool(headlines[path] and self.parents[path])
+            own = max(_name_credit(step.names, heads_article), _MENTIONED * is_wrapper)
+            if step.tag in FURNITURE_TAGS or {"header": not heads_article, "form": not is_wrapper}.get(step.tag):
+                own = 0.0
+            credits[path] = min(credits[self.parents[path]], own)
+        return credits
+
+    def _density(self, path: int) -> float:
+        """The geometric mean of a path's text length and punctuation per block."""
+        return (self.chars[path] * (self.marks[path] + 1)) ** 0.5 / max(1, self.blocks[path])
+
+    def link_factor(self, path: int) -> float:
+        """What links leave of a score. A menu has many and little else; a heading may well be one."""
+        if self.in_heading[path] or self.link_chars[path] <= self.chars[path]:
+            return 1.0
+        excess = (self.link_chars[path] - self.chars[path]) / (self.link_chars[path] + self.chars[path])
+        per_link = _PER_LAYOUT_LINK if self.steps[path].tag in LAYOUT_TAGS or not path else _PER_LINK
+        return per_link ** (excess * self.links[path])
 
     def fused_scores(self) -> list[float]:
         """The geometric mean of each path's text length, punctuation, and the ratios of both to its blocks."""
-        has_declared = any(self.declared[path] and self.eligible[path] for path in self.paths)
-
-        def score(path: int) -> float:
-            length, marks, blocks = self.chars[path] - self.link_chars[path], self.marks[path] + 1, self.blocks[path]
-            fused = (length * (length / blocks) * marks * (marks / blocks)) ** 0.25
-            return fused * (_OUTSIDE_ARTICLE if has_declared and not self.declared[path] else 1)
-
-        return [score(path) if self.eligible[path] else 0.0 for path in self.paths]
+        has_declared = any(self.declared[path] and self.credits[path] > _NAMED for path in self.paths)
+        outside = _OUTSIDE_ARTICLE if has_declared else 1
+        factors = [self.credits[path] * (1 if self.declared[path] else outside) for path in self.paths]
+        return [self._density(path) * self.blocks[path] ** 0.5 * factors[path] for path in self.paths]
 
     def openings(self, scores: list[float]) -> dict[int, int]:
         """The paths of each headline and of the first prose after it, with the element that holds them both."""
         least, openings, headline = _LEAST_PROSE_SHARE * max(scores), {}, None
-        for path in (block.path for block in self.page.blocks if self.eligible[block.path]):
-            if self.steps[path].tag == "h1":
+        for path in (block.path for block in self.page.blocks if self.credits[block.path] > _NAMED):
+            if self.in_headline[path]:
                 headline = path
             elif headline is not None and scores[path] >= least:
-                holder, above = self.parents[headline], path
-                if self.steps[holder].tag in ("header", "hgroup") or "header" in self.steps[holder].names:
+                holder, above = headline, path
+                while self.in_headline[holder]:
+                    holder = self.parents[holder]
+                if self.steps[holder].tag in ("header", "hgroup") or "header" in chain(*self.steps[holder].names):
                     holder = self.parents[holder]
                 while above > holder:
                     above = self.parents[above]
@@ -116,27 +155,48 @@ class _PathTable:
             for path, score in enumerate(scores)
         ]
 
-    def _shares(self, path: int) -> tuple[float, float]:
+    def _likeness(self, best: int) -> list[float]:
+        """How much of an article's score each part of it earns by reading like its ``best`` path, up to 1."""
+        is_terse = self.page.inherited([step.tag in _TERSE_TAGS for step in self.steps])
+        densities = [inf if is_terse[path] or self.in_headline[path] else self._density(path) for path in self.paths]
+        for path in reversed(self.paths):
+            densities[self.parents[path]] = max(densities[self.parents[path]], densities[path])
+        in_order = [block.path for block in self.page.blocks]
+        before_end = set(dropwhile(best.__ne__, reversed(in_order)))
+        among = self.page.subtree_totals([path in before_end for path in self.paths])
+        prose = self.page.subtree_totals([self.blocks[path] * (not self.in_heading[path]) for path in self.paths])
+        usual = max(1.0, self._density(best))
+        return [
+            min(1.0, densities[path] / usual / (_LIKE_AMONG if among[path] else _LIKE_AFTER)) if prose[path] else 1.0
+            for path in self.paths
+        ]
+
+    def _shares(self, path: int, likeness: float) -> tuple[float, float]:
         """How much of a score passes from a path up to its parent, and from the parent down to it."""
-        tag, _, _, container_no = self.steps[path]
-        if tag in FLOW_TAGS or (tag == "td" and container_no is None):
-            return 1.0, 1.0
-        if self.in_article[self.parents[path]]:
-            return 1.0, 1.0 if tag == "section" else _INTO_ARTICLE_PART
-        return 1.0 if container_no is None else _ACROSS_LAYOUT, _ACROSS_LAYOUT
+        (tag, _, _, container_no), parent = self.steps[path], self.parents[path]
+        credit = self.credits[path] / (self.credits[parent] or 1)
+        if tag not in LAYOUT_TAGS or (tag == "td" and container_no is None):
+            return 1.0, credit
+        if self.in_article[parent]:
+            return 1.0, credit * (1.0 if tag == "section" else likeness)
+        return 1.0 if container_no is None else _ACROSS_LAYOUT, credit * _ACROSS_LAYOUT
 
     def smoothed(self, scores: list[float]) -> list[float]:
-        """Lift each path to the best score nearby, less what it loses at the layout elements between them.
+        """Lift each path to the best score nearby, less what it loses at the elements between them.
 
         So the short headings, list items and quotations among an article's paragraphs score as these do.
-        Siblings of one class are parts of one text and share their best score.
+        Siblings of one class, and sibling sections, are parts of one text and share their best score.
         """
-        scores, (up, down) = list(scores), zip(*map(self._shares, self.paths))
-        kinds = [
-            (parent, step.tag, step.names) if step.names or step.tag == "section" else path
-            for path, (parent, step) in enumerate(zip(self.parents, self.steps))
-        ]
-        best_of_kind = defaultdict(float)
+        likeness = self._likeness(scores.index(max(scores)))
+        scores, (up, down) = list(scores), zip(*map(self._shares, self.paths, likeness))
+
+        def kind_of(path: int) -> tuple | int:
+            tag, names = self.steps[path][:2]
+            if tag == "section" and (not names or (self.declared[path] and self.credits[path] > _NAMED)):
+                return self.parents[path], tag
+            return (self.parents[path], tag, names) if names else path
+
+        kinds, best_of_kind = list(map(kind_of, self.paths)), defaultdict(float)
         for path in reversed(self.paths):
             scores[self.parents[path]] = max(scores[self.parents[path]], scores[path] * up[path])
             best_of_kind[kinds[path]] = max(best_of_kind[kinds[path]], scores[path])
@@ -145,18 +205,24 @@ class _PathTable:
         return scores
 
 
-def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    """The blocks whose path's smoothed score reaches ``threshold`` times the page's best, one per line."""
+def scored_blocks(html: str) -> list[tuple[str, float]]:
+    """A page's blocks in order, each with its path's smoothed score as a share of the page's best."""
     page = outline(html)
     table = _PathTable(page)
     fused = table.fused_scores()
     openings = table.openings(fused)
     scores = table.smoothed(table.favour(openings, fused))
-    needed = threshold * max(scores)
+    # One character scores 1, so a page whose best is below that holds nothing but discounted text.
+    best = max(1.0, *scores)
     # A headline and a lead paragraph often stand just outside the element that holds the rest.
     for path in openings:
         scores[path] = max(scores[path], scores[openings[path]] / _ACROSS_LAYOUT)
-    return "\n".join(text for path, text, _ in page.blocks if table.eligible[path] and scores[path] >= needed)
+    return [(block.text, min(1.0, scores[block.path] / best) * table.link_factor(block.path)) for block in page.blocks]
+
+
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
+    """The :func:`scored_blocks` that reach the threshold, one per line."""
+    return "\n".join(text for text, score in scored_blocks(html) if score >= threshold)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -167,6 +233,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     ``html`` of any length and depth is read whole. If it is null, empty or holds no article, the text is empty.
     Paths with equal scores share one fate, equal rows get equal texts, and other columns are carried along.
+    An empty table gives an empty result.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

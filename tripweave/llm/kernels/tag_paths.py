@@ -7,17 +7,15 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Elements that start a new block of text. All others are inline and leave no step in a path.
+# Elements that start a new block of text. All others are inline, and are a step only around a whole block.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
-# Those of them that structure running text, as opposed to laying out the page.
-FLOW_TAGS = frozenset(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary "
-    "table tbody tfoot th thead tr ul".split()
-)
+# Those of them that lay out the page, as opposed to structuring running text.
+LAYOUT_TAGS = frozenset("article aside center div fieldset footer form header main menu nav section td".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements without an end tag, and elements whose text is not part of the page's prose.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
@@ -43,24 +41,27 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+# Any number of eight digits is beyond Unicode, and Python refuses to read one of thousands.
+_SURPLUS_DIGITS = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Step(NamedTuple):
-    """One element of a path: its tag, the words of its class, id and role, and whether it is out of sight."""
+    """One element of a path: its tag, the words of each of its classes, id and roles, and whether it is hidden."""
 
     tag: str
-    names: frozenset[str] = frozenset()
+    names: frozenset[tuple[str, ...]] = frozenset()
     hidden: bool = False
     # Tells a container, a layout element around several blocks, from its equals.
     container_no: int | None = None
 
 
 class TextBlock(NamedTuple):
-    """The text between two block boundaries, with how many of its characters lie in links."""
+    """The text between two block boundaries, with its number of links and of characters in them."""
 
     path: int
     text: str
+    links: int
     link_chars: int
 
 
@@ -94,9 +95,11 @@ class Outline:
 @lru_cache(maxsize=4096)
 def _step(tag: str, attributes: str) -> Step:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    # The id of a heading is an anchor made from its text.
+    naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    names = (_NAME_WORD.findall(name) for attribute in naming for name in values.get(attribute, "").split())
     hidden = tag in _UNREAD_TAGS or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return Step(tag, frozenset(map(str.lower, words)), hidden)
+    return Step(tag, frozenset(tuple(map(str.lower, words)) for words in names if words), hidden)
 
 
 class _Outliner:
@@ -107,23 +110,31 @@ class _Outliner:
         self._path = 0
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._links = self._link_chars = 0
         self._in_link = False
+        # The named inline element that is open, once more for each of its tag within it.
+        self._open_inline: list[Step] = []
+        # For each piece of the block that is not blank, the named inline element around it, if any.
+        self._wrappers: list[Step | None] = []
 
     def add_text(self, text: str) -> None:
         if not self.outline.steps[self._path].hidden:
-            self._pieces.append(unescape(text))
-            self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
+            self._pieces.append(unescape(_SURPLUS_DIGITS.sub(r"\1", text) if "&#" in text else text))
+            if visible := self._pieces[-1].strip():
+                self._link_chars += len(visible) if self._in_link else 0
+                self._wrappers.append(self._open_inline[0] if self._open_inline else None)
 
     def end_block(self) -> None:
         if self._pieces and not self.outline.steps[self._path].hidden:
             text = b" ".join("".join(self._pieces).encode().split()).decode()
-            if text and not text.isspace():
+            if self._wrappers:
+                leaf = self._wrappers[0] if all(self._wrappers) else None
                 # A list item that is all link has the link as its leaf, which tells menus from lists of prose.
-                is_menu_item = self._link_chars >= len(text) and self.outline.steps[self._path].tag == "li"
-                path = self._child(Step("a")) if is_menu_item else self._path
-                self.outline.blocks.append(TextBlock(path, text, min(self._link_chars, len(text))))
-            self._pieces, self._link_chars = [], 0
+                if self._link_chars >= len(text) and self.outline.steps[self._path].tag == "li":
+                    leaf = Step("a")
+                path = self._child(leaf) if leaf else self._path
+                self.outline.blocks.append(TextBlock(path, text, self._links, min(self._link_chars, len(text))))
+            self._pieces, self._wrappers, self._links, self._link_chars = [], [], 0, 0
 
     def _child(self, step: Step) -> int:
         return self.outline.add_path(self._path, step)
@@ -136,6 +147,8 @@ class _Outliner:
         self.end_block()
         tag = self.outline.steps[self._path].tag
         self._open_tags[tag] -= 1
+        if tag in _BLOCK_TAGS:
+            self._open_inline.clear()
         self._path, self._in_link = self.outline.parents[self._path], False
         return tag
 
@@ -144,21 +157,31 @@ class _Outliner:
             self.end_block()
             while self.outline.steps[self._path].tag in ("p", *_ENDS_SIBLINGS.get(tag, ())):
                 self._leave()
+            self._open_inline.clear()
             self._enter(_step(tag, attributes))
         elif tag in ("br", "hr"):
             self.end_block()
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+            self._links += self._in_link
+            self._start_inline(_step(tag, attributes) if "class" in attributes else Step(tag))
         elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith("/"):
             if self._open_tags[tag] or _step(tag, attributes).hidden:
                 self._enter(Step(tag, hidden=True))
+            else:
+                self._start_inline(_step(tag, attributes))
+
+    def _start_inline(self, step: Step) -> None:
+        if self._open_inline[0].tag == step.tag if self._open_inline else step.names:
+            self._open_inline.append(step)
 
     def end_tag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif self._open_tags[tag]:
+        self._in_link &= tag != "a"
+        if self._open_tags[tag]:
             while self._leave() != tag:
                 pass
+        elif self._open_inline and self._open_inline[0].tag == tag:
+            self._open_inline.pop()
 
     def finish(self) -> None:
         while self._path:
@@ -172,7 +195,7 @@ def _merge_equal_paths(elements: Outline) -> Outline:
     blocks_within = elements.subtree_totals([own_blocks[element] for element in range(len(elements.steps))])
     merged, known, paths = Outline(), {}, [0]
     for element, step in enumerate(elements.steps[1:], start=1):
-        if step.tag not in FLOW_TAGS and blocks_within[element] > 1:
+        if step.tag in LAYOUT_TAGS and blocks_within[element] > 1:
             step = step._replace(container_no=element)
         key = paths[elements.parents[element]], step
         if key not in known:

@@ -152,3 +152,25 @@ def test_hundreds_of_unequal_sources_stay_within_a_block_of_the_weights_given(sp
         assert (row.release, row.deadline) == (floor(before / share), ceil((before + 1) / share))
         assert row.weight == pytest.approx(float(share))
         served[row.source] += 1
+
+
+def test_the_mixture_holds_what_the_schedule_selects_without_a_shuffle_of_all_texts(spark):
+    documents = corpus(spark, {"a": 30, "b": 50, "c": 200, "unwanted": 5}).withColumn("text", F.col("doc_id") * 2)
+    weights = mixing.target_weights(documents, {"a": 3, "unwanted": 0}, others=1)
+    mixture = mixing.mix_sources(documents, weights, epochs=3, seed=7)
+    schedule = mixing.schedule_sources(documents, weights, epochs=3, seed=7)
+    assert physical_plan(mixture).count("Exchange hashpartitioning") == 1
+    assert as_sorted(mixture) == as_sorted(schedule.where("selected").select(*documents.columns))
+
+    rows = mixing.interleave(mixture).collect()
+    assert as_sorted(row[:-1] for row in rows) == as_sorted(mixture)
+    order = [source for _, source in sorted({(row.slot, row.source) for row in rows})]
+    assert len(order) == max(row.slot for row in rows) + 1
+    shares = {name: count / len(order) for name, count in Counter(order).items()}
+    assert all(abs(order[:end].count(name) - end * shares[name]) < 1 for end in range(len(order)) for name in shares)
+
+
+def test_the_job_takes_target_weights(spark):
+    rows = jobs.source_schedule(spark, shared_tables("sf0.001"), "src1=5,src2=2,*=1", epochs=4).collect()
+    assert {(row.source, round(25 * row.weight)) for row in rows if row.weight > 0.05} == {("src1", 5), ("src2", 2)}
+    assert_fair(rows)

@@ -4,10 +4,12 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import components
 from tests.llm.corpora import as_sorted, frame, odd_documents, with_clashing_columns
 from tests.plan_checks import physical_plan
 from tests.support import read_rows, shared_tables
@@ -94,3 +96,21 @@ def test_linked_documents_fill_up_the_shard_of_a_large_star_when_the_others_are_
     rows = shard_documents(spark.range(60).toDF("doc_id"), frame(spark, star + pairs, LINKS), 3, max_passes=2).collect()
     assert_even(rows, 3)
     assert cut(rows, star) == 0
+
+
+def test_the_stars_of_a_large_group_stay_linked(spark):
+    links = equal_key_links(spark.range(25).toDF("doc_id"), F.col("doc_id") < 23, max_group=5).collect()
+    assert len(links) == 23 and components(range(25), links) == {frozenset(range(23)), frozenset([23, 24])}
+
+
+@pytest.mark.parametrize(
+    "cliques",
+    [["012", "345", "678", "23", "56"], ["01", "02", "34", "45", "67"]],
+    ids=["chained triangles", "stars and a pair"],
+)
+def test_the_cut_is_the_least_that_an_exhaustive_search_finds(spark, cliques):
+    links = [pair for clique in cliques for pair in combinations(map(int, clique), 2)]
+    least = min(sum(shards[one] != shards[other] for one, other in links) for shards in set(permutations("aaabbbccc")))
+    rows = shard_documents(spark.range(9).toDF("doc_id"), frame(spark, links, LINKS), 3).collect()
+    assert_even(rows, 3)
+    assert cut(rows, links) == least

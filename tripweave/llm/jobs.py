@@ -57,10 +57,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.flag_contaminated(on_all_cores(_texts(spark, folder), "doc_id"), items).drop("text")
 
 
-def source_schedule(spark: SparkSession, folder: str, max_share: float = 0.05) -> DataFrame:
-    """Give every document its slot in a mixture in which no source dominates."""
+def source_schedule(
+    spark: SparkSession, folder: str, weights: str | None = None, epochs: int = 1, max_share: float = 0.05
+) -> DataFrame:
+    """Give every document its slot in a mixture of the sources at target weights.
+
+    ``weights`` reads like ``web=6,books=3,*=1``, where ``*`` stands for each source that is not named. Without it,
+    sources weigh as much as they hold, but none more than ``max_share`` of the corpus.
+    """
     documents = read_table(spark, folder, "documents").select("doc_id", "source")
-    return mixing.schedule_sources(documents, mixing.capped_weights(documents, max_share))
+    if weights is None:
+        return mixing.schedule_sources(documents, mixing.capped_weights(documents, max_share), epochs=epochs)
+    named = {name: float(weight) for name, _, weight in (pair.rpartition("=") for pair in weights.split(","))}
+    return mixing.schedule_sources(documents, mixing.target_weights(documents, named, named.get("*", 0)), epochs=epochs)
 
 
 def near_copies(spark: SparkSession, folder: str, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -78,7 +87,7 @@ def balanced_shards(spark: SparkSession, folder: str, n_shards: int = 40) -> Dat
         F.xxhash64(text_bytes()).alias("text_hash"),
     )
     documents = materialize(described)
-    # Only a group that no shard can hold is split, into stars that every shard can.
+    # Only a group that no shard can hold becomes a chain of stars that every shard can.
     each, extra = divmod(documents.count(), n_shards)
     max_group, star_size = max(2, each + (extra > 0)), max(2, each)
     links = sharding.equal_key_links(documents, F.struct("text_crc32", "text_hash"), max_group, star_size)

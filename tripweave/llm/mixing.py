@@ -9,14 +9,15 @@ from the releases and deadlines alone, so the result is the same as that of goin
 Everything here is built from DataFrame functions.
 """
 
+from collections.abc import Mapping
 from math import floor, log10
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.rows import in_drawn_order, with_results
-from tripweave.scaling.joins import lookup_join
-from tripweave.scaling.ordering import running_total
+from tripweave.scaling.joins import even_join, lookup_join
+from tripweave.scaling.ordering import top_rows
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
 
@@ -35,6 +36,16 @@ def _size(size: Column | None) -> Column:
     return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long").alias("size")
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id")
+
+
+def target_weights(documents: DataFrame, weights: Mapping[str, float], others: float = 0) -> DataFrame:
+    """A ``weight`` for each ``source``: the one given under its name, or else ``others``."""
+    named = (F.when(F.col("source") == name, float(weight)) for name, weight in weights.items())
+    return documents.select("source").distinct().withColumn("weight", F.coalesce(*named, F.lit(float(others))))
+
+
 def capped_weights(
     documents: DataFrame, max_share: float = 0.05, block_size: int = BLOCK_SIZE, size: Column | None = None
 ) -> DataFrame:
@@ -183,7 +194,7 @@ def schedule_sources(
 
     A null source is a source like any other. A document whose source has no weight, or 0, is listed once and
     not selected. A null size counts as 1. Texts are not looked at. Repeated rows each take a place, rows with
-    equal ids next to each other, and other columns are carried along.
+    equal ids next to each other, and other columns are carried along. An empty table gives an empty result.
     """
     if min(block_size, epochs, range_slots) < 1:
         raise ValueError("block_size, epochs and range_slots must be positive")
@@ -192,12 +203,12 @@ def schedule_sources(
     # Every range lists every source, so shorter ranges would make more rows than there are slots.
     slots = _slots(sources, epochs, max(range_slots, n_sources))
 
-    placed = in_drawn_order(sized, ["source"], F.xxhash64(F.lit(seed), "doc_id"), filled=running_total("size"))
+    placed = in_drawn_order(sized, ["source"], _draw(seed), size=F.col("size"))
     last_epoch = F.when(F.col("turns").isNull(), 0).otherwise(epochs - 1)
     blocks = (
-        lookup_join(placed, sources, ["source"], "left", spread_by=["filled"])
+        lookup_join(placed, sources, ["source"], "left", spread_by=["place"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("block", F.expr(f"epoch * blocks + (filled - size) DIV {block_size}"))
+        .withColumn("block", F.expr(f"epoch * blocks + (place - size) DIV {block_size}"))
     )
     blocks = lookup_join(blocks, slots, ["source", "block"], "left")
     timing = {
@@ -210,8 +221,37 @@ def schedule_sources(
     return with_results(blocks.withColumns(timing), "epoch", "block", *timing)
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, block_size: int = BLOCK_SIZE, **options: int) -> DataFrame:
-    """The documents that :func:`schedule_sources` selects, in its order and with exactly their own columns."""
-    packed = documents.select("doc_id", "source", F.struct("*").alias("document"))
-    mixture = schedule_sources(packed, weights, block_size, **options).where("selected")
-    return mixture.orderBy("slot", "doc_id").select("document.*")
+def mix_sources(
+    documents: DataFrame, weights: DataFrame, block_size: int = BLOCK_SIZE, *, seed: int = 0, **options: int
+) -> DataFrame:
+    """The documents that :func:`schedule_sources` selects, once per epoch and with exactly their own columns.
+
+    Only ids are scheduled. Where a source's last selected document lies in its drawn order then tells every other
+    document how often it is wanted, so no text is shuffled. :func:`interleave` gives the result an order.
+    """
+    schedule = schedule_sources(documents.select("doc_id", "source"), weights, block_size, seed=seed, **options)
+    taken = schedule.where("selected").groupBy(_source_key(), "epoch", _draw(seed).alias("draw")).count()
+    ends = materialize(taken.groupBy("source").agg(F.max(F.struct("epoch", "draw", "count")).alias("end")))
+    drawn = documents.select(_source_key(), _draw(seed).alias("draw"), F.struct("*").alias("row"))
+    rows = lookup_join(drawn, ends, ["source"], spread_by=["draw"])
+    times = F.col("end.epoch") + (F.col("draw") < F.col("end.draw")).cast("int")
+    tie = F.row_number().over(Window.partitionBy("source").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    last = rows.where(F.col("draw") == F.col("end.draw")).withColumn("tie", tie).where("tie <= end.count")
+    return rows.select(F.inline(F.array_repeat("row", times))).union(last.select("row.*"))
+
+
+def interleave(documents: DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+    """Add to every row its ``slot`` in a schedule of them all, in which each source has the share that it has here.
+
+    Only keys are scheduled, so the texts are shuffled once at most. Repeats of a row, as from several epochs, are
+    spread over the schedule. Nulls and other columns are treated as in :func:`schedule_sources`.
+    """
+    key = F.struct("doc_id", F.xxhash64(F.struct("*").cast("string")).alias("hash")).alias("key")
+    counts = materialize(documents.select(key, "source").groupBy("key", "source").count())
+    copies = counts.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    copies = copies.select("key", "source", F.xxhash64("key", "copy").alias("doc_id"))
+    schedule = schedule_sources(copies, capped_weights(copies, 1, block_size), block_size, seed=seed)
+    rows = documents.select(key, F.struct("*").alias("row"))
+    if not counts.where(F.col("count") > 1).isEmpty():
+        rows = top_rows(rows, ["key"], ["key"], 1)
+    return with_results(even_join(rows, materialize(schedule.select("key", "slot")), ["key"]), "slot")

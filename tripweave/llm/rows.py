@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.kernels.texts import in_pieces
 from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.joins import even_join
-from tripweave.scaling.ordering import Scan, in_slices, top_rows
+from tripweave.scaling.ordering import in_slices, running_total, top_rows
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
 
@@ -47,16 +47,23 @@ def with_results(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def in_drawn_order(
-    rows: DataFrame, keys: Sequence[str], draw: Column, first_by: Column | None = None, **scans: Scan
+    rows: DataFrame, keys: Sequence[str], draw: Column, first_by: Column | None = None, size: Column | None = None
 ) -> DataFrame:
-    """Scan each key's rows in the order of ``first_by`` and then of ``draw``, a 64-bit hash.
+    """Add each row's 1-based ``place`` among its key's rows, ordered by ``first_by`` and then ``draw``, a 64-bit hash.
 
-    The hash's leading bits cut every group into even slices, so no group has to fit a task.
+    With a ``size``, the place is the total size up to and including the row. The hash's leading bits cut every
+    group into even slices, whose totals are carried in two levels. So neither a group nor its slices must fit a task.
     """
-    slice_bits = shuffle_partitions(rows.sparkSession).bit_length()
-    drawn = rows.withColumns({"_first": F.lit(0) if first_by is None else first_by, "_draw": draw})
-    slice_of = F.struct("_first", F.shiftright("_draw", 64 - slice_bits).alias("_top"))
-    return in_slices(drawn, keys, ["_first", "_draw"], slice_of, **scans).drop("_first", "_draw")
+    bits = shuffle_partitions(rows.sparkSession).bit_length()
+    first_by, size = (F.lit(1) if column is None else column for column in (first_by, size))
+    drawn = rows.withColumns({"_key": F.struct(*keys), "_first": first_by, "_top": F.shiftright(draw, 64 - bits)})
+    in_slice = ["_key", "_first", "_top"]
+    totals = drawn.groupBy(*in_slice).agg(F.sum(size).alias("_total"))
+    coarse = F.struct("_first", F.shiftright("_top", bits // 2).alias("_top"))
+    carried = in_slices(totals, ["_key"], ["_first", "_top"], coarse, _through=running_total("_total"))
+    within = F.sum(size).over(Window.partitionBy(*in_slice).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0))
+    placed = drawn.join(carried, in_slice).withColumn("place", F.col("_through") - F.col("_total") + within)
+    return placed.drop(*in_slice, "_total", "_through")
 
 
 def map_texts(spark: SparkSession, texts: Column, function: Callable[[pa.Array], pa.Array], result: str) -> Column:

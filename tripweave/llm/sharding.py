@@ -1,39 +1,43 @@
 """Cutting a corpus into equal shards that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013). Linked
-documents are dealt out evenly. In each pass they ask to move to the shard that holds most of their
-neighbours, and quotas admit as many as keep every shard within its capacity, largest gain first. Documents
-without links fill the places that are left. Everything here is built from DataFrame functions.
+After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013). In each pass
+documents ask to move to the shard that holds most of their neighbours, and quotas admit as many as keep every shard
+within its capacity, largest gain first. The first pass starts from one of the most linked documents per shard, so
+that their neighbours find the shards empty. Those that it does not place are dealt out evenly for the later passes.
+Documents without links fill the places that are left. Everything here is built from DataFrame functions.
 """
 
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tripweave.llm.rows import in_drawn_order, with_results
 from tripweave.scaling.joins import lookup_join
-from tripweave.scaling.ordering import position
 from tripweave.scaling.scratch import LoopState, materialize
 
-# A star that takes more than this share of a shard would find too little room beside the documents dealt there.
-_CROWDING_SHARE = 0.8
+# The shard of a document that has none yet.
+_NOWHERE = -1
 
 
 def equal_key_links(documents: DataFrame, key: Column, max_group: int, star_size: int | None = None) -> DataFrame:
-    """Link documents with equal ``key`` as stars, from each one (``src``) to the smallest id among them (``dst``).
+    """Link documents with equal ``key`` as a star, from each one (``src``) to the smallest id among them (``dst``).
 
-    A group of over ``max_group`` is cut into stars of ``star_size``, by default as many, and one of the rest, so
-    that each can still fit a shard. A null key or id links nothing.
+    No shard could hold the star of a group of over ``max_group``, and nothing would keep its rest together. So such
+    a group is a chain of stars of ``star_size``, by default as many, each linked to the one before. Either way all
+    members of a group are connected. A null key or id links nothing.
     """
     keyed = documents.select(F.col("doc_id").alias("src"), key.alias("key")).dropna()
-    groups = materialize(keyed.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > 1))
-    ranked = in_drawn_order(lookup_join(keyed, groups, ["key"]), ["key"], F.xxhash64("src"), place=position())
-    star = F.when(F.col("members") > max_group, F.expr(f"(place - 1) DIV {star_size or max_group}")).otherwise(0)
-    members = materialize(ranked.select("src", "key", star.alias("star")))
-    centres = members.groupBy("key", "star").agg(F.min("src").alias("dst"))
-    return lookup_join(members, centres, ["key", "star"]).where(F.col("src") != F.col("dst")).select("src", "dst")
+    groups = keyed.groupBy("key").agg(F.count("*").alias("members"), F.min("src").alias("dst"))
+    members = materialize(lookup_join(keyed, materialize(groups.where(F.col("members") > 1)), ["key"]))
+    links, oversized = members.where(F.col("members") <= max_group), members.where(F.col("members") > max_group)
+    if not oversized.isEmpty():
+        ranked = in_drawn_order(oversized, ["key"], F.xxhash64("src"))
+        stars = materialize(ranked.selectExpr("src", "key", f"(place - 1) DIV {star_size or max_group} AS star"))
+        centres = stars.groupBy("key", "star").agg(F.min("src").alias("dst"))
+        chained = stars.union(centres.select("dst", "key", F.col("star") - 1))
+        links = links.unionByName(lookup_join(chained, centres, ["key", "star"]), allowMissingColumns=True)
+    return links.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
 def _per_shard(values: list[int]) -> Column:
@@ -58,42 +62,38 @@ def _edges(documents: DataFrame, links: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("doc_id", "neighbour")).distinct()
 
 
-def _large_stars(edges: DataFrame, degrees: DataFrame, capacities: list[int]) -> tuple[DataFrame, int]:
-    """A ``shard`` for each document that nearly fills one with its neighbours, and for them; and how many shards."""
-    size = F.col("degree") + 1
-    crowding = degrees.where((size > _CROWDING_SHARE * capacities[-1]) & (size <= capacities[0]))
-    centres = []
-    for centre in crowding.orderBy(F.desc("degree"), "doc_id").limit(len(capacities)).collect():
-        if centre.degree < capacities[len(centres)]:
-            centres.append(centre.doc_id)
-    listed = F.lit(centres).cast(ArrayType(edges.schema["doc_id"].dataType))
-    homes = edges.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(listed).alias("shard", "doc_id"))
-    ends = edges.join(F.broadcast(homes), "doc_id").select(F.explode(F.array("doc_id", "neighbour")), "shard")
-    return materialize(ends.toDF("doc_id", "shard").groupBy("doc_id").agg(F.min("shard").alias("shard"))), len(centres)
+def _in_turn(place: Column, room: list[int]) -> Column:
+    """The shard of each 1-based ``place`` when shards take turns until their ``room`` is used up.
 
-
-def _deal(edges: DataFrame, capacities: list[int]) -> DataFrame:
-    """Deal the linked documents out in turn, most linked first, so that large groups start in different shards.
-
-    The :func:`_large_stars` start whole in the first shards, which get more only when all others are full.
+    Those with under half of the most room wait until the others are full, those with under a quarter after them,
+    and so on, because a document needs room for its neighbours too.
     """
-    degrees = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree"), F.lit(0).alias("deck")))
-    settled, taken = _large_stars(edges, degrees, capacities)
-    loads = dict(settled.groupBy("shard").count().collect())
-    room_ends = _per_shard(list(accumulate(capacities[shard] - loads.get(shard, 0) for shard in range(taken))))
-    others = lookup_join(degrees, settled, ["doc_id"], "left_anti")
-    dealt = in_drawn_order(others, ["deck"], F.xxhash64("doc_id"), -F.col("degree"), place=position())
-    surplus = F.col("place") - sum(capacities[taken:])
-    in_turn = taken + (F.col("place") - 1) % max(1, len(capacities) - taken)
-    shard = F.when(surplus > 0, _count_below(room_ends, len(capacities), surplus)).otherwise(in_turn)
-    return dealt.select("doc_id", shard.cast("int").alias("shard")).unionByName(settled)
-
-
-def _wishes(edges: DataFrame, labels: DataFrame, number: int) -> DataFrame:
+    order, most = sorted(range(len(room)), key=room.__getitem__, reverse=True), max(room)
+    # Each stretch of places is shared by the shards at consecutive positions of ``order``.
+    firsts, counts, lengths = [], [], []
+    for _, alike in groupby(range(len(order)), lambda position: (most // max(1, room[order[position]])).bit_length()):
+        positions, filled = list(alike), 0
+        for count, position in reversed(list(enumerate(positions, start=1))):
+            firsts.append(positions[0])
+            counts.append(count)
+            lengths.append(count * (room[order[position]] - filled))
+            filled = room[order[position]]
+    ends = _per_shard(list(accumulate(lengths)))
+    stretch = _count_below(ends, len(lengths), place)
+    turn = F.pmod(place - 1 - ends[stretch], _per_shard(counts)[stretch])
+    return _per_shard(order)[_per_shard(firsts)[stretch] + turn].cast("int")
+
+
+def _loads(labels: DataFrame, n_shards: int) -> list[int]:
+    counts = dict(labels.groupBy("shard").count().collect())
+    return [counts.get(shard, 0) for shard in range(n_shards)]
+
+
+def _wishes(edges: DataFrame, labels: DataFrame, number: int | None) -> DataFrame:
     """Each linked document's ``shard``, and the ``target`` and ``gain`` of its best move if it is its turn.
 
     Neighbours that move at once would only trade places. So documents with mostly smaller neighbours move
-    in even passes and the others in odd ones.
+    in even passes and the others in odd ones. In the first pass, which has no ``number``, all may move.
     """
     around = lookup_join(edges, labels.toDF("neighbour", "shard"), ["neighbour"]).select(
         "doc_id", "shard", F.when(F.col("neighbour") < F.col("doc_id"), 1).otherwise(-1).alias("side")
@@ -109,16 +109,18 @@ def _wishes(edges: DataFrame, labels: DataFrame, number: int) -> DataFrame:
         (F.max("links") - F.max(F.when(F.col("home"), F.col("links")))).alias("gain"),
         F.sum("side").alias("side"),
     )
-    side = F.when(F.col("side") == 0, F.xxhash64("doc_id", F.lit(number // 2))).otherwise(F.col("side"))
-    moves = (F.col("gain") > 0) & ((side > 0) == (number % 2 == 0))
+    moves = F.col("gain") > 0
+    if number is not None:
+        side = F.when(F.col("side") == 0, F.xxhash64("doc_id", F.lit(number // 2))).otherwise(F.col("side"))
+        moves &= (side > 0) == (number % 2 == 0)
     return best.select("doc_id", "shard", F.when(moves, F.col("target")).alias("target"), "gain")
 
 
 def _loads_and_demand(wishes: DataFrame, n_shards: int) -> tuple[list[int], list[int]]:
     """How many linked documents each shard holds, and how many more ask to enter it."""
     counts = [[0] * n_shards, [0] * n_shards]
-    ends = wishes.select(F.posexplode(F.array("shard", "target")).alias("end", "shard")).dropna()
-    for end, shard, count in ends.groupBy("end", "shard").count().collect():
+    ends = wishes.select(F.posexplode(F.array("shard", "target")).alias("end", "shard"))
+    for end, shard, count in ends.where(F.col("shard") != _NOWHERE).groupBy("end", "shard").count().collect():
         counts[end][shard] = count
     return counts[0], counts[1]
 
@@ -138,32 +140,62 @@ def _quotas(wishes: DataFrame, room: list[int]) -> DataFrame:
 def _ration(wishes: DataFrame, quotas: DataFrame) -> DataFrame:
     """Withdraw the wishes beyond each quota, smallest gain first."""
     asking = wishes.where(F.col("target").isNotNull())
-    queued = in_drawn_order(asking, ["shard", "target"], F.xxhash64("doc_id"), -F.col("gain"), place=position())
+    queued = in_drawn_order(asking, ["shard", "target"], F.xxhash64("doc_id"), -F.col("gain"))
     judged = lookup_join(queued, quotas, ["shard", "target"], "left", spread_by=["doc_id"])
     granted = judged.withColumn("target", F.when(F.col("place") <= F.col("quota"), F.col("target")))
     return wishes.where(F.col("target").isNull()).unionByName(granted.select(*wishes.columns))
 
 
+def _admit(wishes: DataFrame, capacities: list[int]) -> DataFrame | None:
+    """Stored wishes without the moves that the quotas do not allow, or None if that leaves none."""
+    loads, demand = _loads_and_demand(wishes, len(capacities))
+    room = [capacity - load for capacity, load in zip(capacities, loads)]
+    if all(asked <= free for asked, free in zip(demand, room)):
+        return wishes if any(demand) else None
+    quotas = materialize(_quotas(wishes, room))
+    return None if quotas.isEmpty() else materialize(_ration(wishes, quotas))
+
+
+def _moved(wishes: DataFrame) -> DataFrame:
+    return wishes.select("doc_id", F.coalesce("target", "shard").alias("shard"))
+
+
+def _first_labels(edges: DataFrame, capacities: list[int]) -> DataFrame:
+    """Propagate once from the most linked documents, and deal out the others, again most linked first."""
+    degrees = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree"), F.lit(0).alias("deck")))
+    most_linked = F.desc("degree"), F.xxhash64("doc_id")
+    shard = F.row_number().over(Window.partitionBy("deck").orderBy(*most_linked)) - 1
+    seeds = materialize(degrees.orderBy(*most_linked).limit(len(capacities)).select("doc_id", shard.alias("shard")))
+    beside = lookup_join(edges, seeds.toDF("neighbour", "shard"), ["neighbour"], "left_semi")
+    beside = lookup_join(beside, seeds, ["doc_id"], "left_anti")
+    labels = seeds.union(beside.select("doc_id", F.lit(_NOWHERE)).distinct())
+    wishes = materialize(_wishes(beside, labels, number=None))
+    placed = _moved(_admit(wishes, capacities) or wishes.withColumn("target", F.col("shard")))
+    placed = placed.where(F.col("shard") != _NOWHERE)
+
+    room = [capacity - load for capacity, load in zip(capacities, _loads(placed, len(capacities)))]
+    others = lookup_join(degrees, placed, ["doc_id"], "left_anti")
+    dealt = in_drawn_order(others, ["deck"], F.xxhash64("doc_id"), -F.col("degree"))
+    return placed.union(dealt.select("doc_id", _in_turn(F.col("place"), room)))
+
+
 def _propagate(edges: DataFrame, capacities: list[int], max_passes: int) -> DataFrame:
-    """The ``shard`` of each linked ``doc_id``, once neither half of them can move or the passes are used up."""
-    state = LoopState()
-    labels = state.store(_deal(edges, capacities))
-    last_move = -1
+    """The ``shard`` of each linked ``doc_id``, once neither half of them can move or the passes are used up.
+
+    A pass looks only at the documents that could still gain in the pass before, or whose neighbours moved in it.
+    """
+    state, around, last_move = LoopState(), edges, -1
+    labels = state.store(_first_labels(edges, capacities))
     for number in range(max_passes):
-        if number - last_move > 2:
+        wishes = state.store(_wishes(around, labels, number))
+        labels, restless = wishes.select("doc_id", "shard"), wishes.where(F.col("gain") > 0).select("doc_id")
+        if number - last_move > 2 or restless.isEmpty():
             break
-        wishes = state.store(_wishes(edges, labels, number))
-        labels = wishes.select("doc_id", "shard")
-        loads, demand = _loads_and_demand(wishes, len(capacities))
-        if not any(demand):
-            continue
-        room = [capacity - load for capacity, load in zip(capacities, loads)]
-        if any(asked > free for asked, free in zip(demand, room)):
-            quotas = materialize(_quotas(wishes, room))
-            if quotas.isEmpty():
-                continue
-            wishes = state.store(_ration(wishes, quotas))
-        labels, last_move = wishes.select("doc_id", F.coalesce("target", "shard").alias("shard")), number
+        if admitted := _admit(wishes, capacities):
+            labels, last_move = _moved(admitted), number
+            beside = lookup_join(edges, admitted.dropna(subset=["target"]), ["doc_id"], "left_semi")
+            restless = restless.union(beside.select("neighbour"))
+        around = lookup_join(edges, materialize(restless.distinct()), ["doc_id"], "left_semi")
     return labels
 
 
@@ -184,10 +216,9 @@ def shard_documents(documents: DataFrame, links: DataFrame, n_shards: int, *, ma
     capacities = [each + (shard < extra) for shard in range(n_shards)]
     labels = _propagate(materialize(_edges(rows, links)), capacities, max_passes)
 
-    loads = dict(labels.groupBy("shard").count().collect())
-    room_ends = _per_shard(list(accumulate(size - loads.get(shard, 0) for shard, size in enumerate(capacities))))
+    room_ends = _per_shard(list(accumulate(size - load for size, load in zip(capacities, _loads(labels, n_shards)))))
     labelled = lookup_join(rows, labels.toDF("doc_id", "label"), ["doc_id"], "left")
-    queued = in_drawn_order(labelled, ["label"], F.xxhash64("doc_id"), place=position())
+    queued = in_drawn_order(labelled, ["label"], F.xxhash64("doc_id"))
     # Unlinked rows form one queue, which fills the last places of one shard after another.
     place = F.col("place")
     shard = F.coalesce("label", _count_below(room_ends, n_shards, place))

@@ -1,43 +1,75 @@
 """From raw documents to token files: quality rules, near copies, test items, the mix of sources, output.
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of tables.
-All but the last return some of their input rows with exactly their columns, whatever extra ones these have,
-and an empty table passes through every stage.
+All but the last return some of their input rows with exactly their columns, whatever extra ones these have
+and however those are named. An empty table passes through every stage.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.llm import decontamination, mixing, quality, simhash, token_files
-from tripweave.llm.tables import on_all_cores, read_table, stored_order, tokenizer_path
+from tripweave.llm.tables import on_all_cores, read_table, tokenizer_path
 from tripweave.scaling.scratch import materialize_and_release, scratch_folder
 
+MAX_SHARE = 0.05
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive, or unlike those labelled as good. Null texts go."""
+    """Drop the documents that are too short, repetitive, or unlike those labelled as good.
+
+    Null and empty texts go, and very long ones are judged whole. Repeated rows share one fate, and a score that ties
+    with the threshold stays.
+    """
     trusted = quality.trusted_documents(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_quality(on_all_cores(docs, "doc_id"), quality.fit_log_ratios(trusted, docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the smallest id. Null and empty texts are one group."""
+    """Keep one row of each group of near copies, that with the smallest id; a null id comes last.
+
+    Null and empty texts are one group, and very long ones are hashed whole. Of repeated rows, one stays.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the benchmark. Null and empty texts stay."""
+    """Drop every row that contains an item of the benchmark.
+
+    Null and empty texts stay, and very long ones are searched whole. Repeated rows share one fate.
+    """
     items = decontamination.questions_and_answers(read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, items)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, leaving out what a large one has beyond its weight. Null is a source too."""
-    return mixing.mix_sources(docs, mixing.capped_weights(docs))
+def mix_sources(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    weights: Mapping[str, float] | None = None,
+    epochs: int = 1,
+    max_share: float = MAX_SHARE,
+) -> DataFrame:
+    """Take from the sources at their target ``weights`` until one of them has been used ``epochs`` times.
+
+    Sources that ``weights`` does not name go. Without it, each weighs as much as it holds, but none more than
+    ``max_share`` of all, so 1 keeps everything; null is then a source too. Texts are not looked at, repeated rows
+    each take a place, and ties go by hash.
+    """
+    targets = mixing.capped_weights(docs, max_share) if weights is None else mixing.target_weights(docs, weights)
+    return mixing.mix_sources(docs, targets, epochs=epochs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all rows' token ids in their stored order, and list them as read back. A null text is just the end id."""
+    """Write all rows' token ids with their sources interleaved, and list them as read back.
+
+    A null or empty text is just the end id, and a very long one is encoded whole. Repeated rows are all written, and
+    the rows of one slot go by hash.
+    """
     path = output_dir or scratch_folder(spark)
-    token_files.write_tokens(docs, path, tokenizer_path(None), order=stored_order(docs))
+    ordered = mixing.interleave(docs.select("doc_id", "source", "text"))
+    token_files.write_tokens(ordered, path, tokenizer_path(None), order="slot")
     return token_files.token_checksums(spark, path)
 
 
@@ -50,13 +82,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    weights: Mapping[str, float] | None = None,
+    epochs: int = 1,
+    max_share: float = MAX_SHARE,
+) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result as Parquet for the next.
 
-    The token files go to ``output_dir``; without one they last only as long as the application.
+    The token files go to ``output_dir``; without one they last only as long as the application. The other settings
+    are those of :func:`mix_sources`.
     """
     *filters, (_, write) = STAGES
+    settings = {mix_sources: {"weights": weights, "epochs": epochs, "max_share": max_share}}
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in filters:
-        docs = materialize_and_release(stage(spark, docs, sf_dir))
+        docs = materialize_and_release(stage(spark, docs, sf_dir, **settings.get(stage, {})))
     return write(spark, docs, sf_dir, output_dir)

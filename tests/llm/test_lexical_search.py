@@ -41,10 +41,12 @@ def brute_force(rows, queries, k):
     total = sum(counts.total() for _, counts in documents)
     holders = Counter(term for _, counts in documents for term in counts)
 
+    def weight(term):
+        return math.floor(1000 * math.log((2 * len(documents) + 2) / (2 * holders[term] + 1)))
+
     def score(terms, counts):
         norm = 10 + 90 * counts.total() * len(documents) // total
-        weights = {term: math.floor(1000 * math.log((2 * len(documents) + 2) / (2 * holders[term] + 1))) for term in terms}
-        return sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + 8 * norm)) for term in terms)
+        return sum(weight(term) * (10**9 * counts[term] // (1000 * counts[term] + 8 * norm)) for term in terms)
 
     for item_id, text in set(queries):
         scored = sorted((-score(set(terms_of(text)), counts), doc_id is None, doc_id) for doc_id, counts in documents)

@@ -1,6 +1,7 @@
 """The stages keep their input's columns, survive odd and empty tables, and add up to the whole run."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -50,3 +51,12 @@ def test_the_run_writes_only_good_distinct_and_clean_documents(spark, tmp_path):
     sources = {row["doc_id"]: row["source"] for row in read_rows(folder, "documents")}
     blocks = [(source, len(list(block))) for source, block in groupby(sources[row.doc_id] for row in written)]
     assert sorted(blocks[:20]) == [(source, BLOCK_SIZE) for source in sorted(set(sources.values()))]
+
+
+def test_the_run_takes_target_weights_and_epochs(spark):
+    folder = shared_tables("sf0.001")
+    sources = {row["doc_id"]: row["source"] for row in read_rows(folder, "documents")}
+    written = corpus_pipeline.run(spark, folder, weights={"src1": 3, "src2": 1}, epochs=6).collect()
+    copies = Counter(row.doc_id for row in written)
+    assert {sources[doc_id] for doc_id in copies} == {"src1", "src2"}
+    assert all((count == 6) == (sources[doc_id] == "src1") for doc_id, count in copies.items())

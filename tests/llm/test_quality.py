@@ -84,4 +84,9 @@ def test_the_job_judges_every_document(spark):
     folder = shared_tables("sf0.001")
     verdicts = jobs.quality_verdicts(spark, folder)
     assert verdicts.columns == ["doc_id", *COUNTS, "kept", "score"]
-    assert verdicts.count() == read_table(spark, folder, "documents").count()
+    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
+    rows = verdicts.collect()
+    assert as_sorted(row[:7] for row in rows) == as_sorted((key, *base_counts(text)) for key, text in texts.items())
+    assert all(row.kept == (not row.base_failed and row.score >= -0.3) for row in rows)
+    good = {row.doc_id for row in read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0").collect()}
+    assert all(row.kept for row in rows if row.doc_id in good and not row.base_failed)

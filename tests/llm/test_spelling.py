@@ -46,7 +46,8 @@ def crowded_vocabulary():
 @pytest.mark.parametrize("large, bucket_pairs", [(False, 10**9), (True, 3)], ids=["whole buckets", "split buckets"])
 def test_groups_equal_those_of_comparing_all_pairs(spark, as_if_large, large, bucket_pairs):
     counts = crowded_vocabulary()
-    groups = spelling.group_spellings(occurrences(as_if_large if large else spark, counts), 1, bucket_pairs=bucket_pairs)
+    rows = occurrences(as_if_large if large else spark, counts)
+    groups = spelling.group_spellings(rows, min_length=1, bucket_pairs=bucket_pairs)
     assert as_sorted(groups) == brute_force(counts, 1)
 
 
@@ -84,7 +85,8 @@ def test_a_shared_beginning_does_not_bring_all_words_together(spark):
 def test_words_are_whole_runs_with_only_a_to_z_lowered(spark):
     rows = [(1, "ÉCOLIERS Stations2go short STRAßE×en zażółćabcdefg"), (2, None), (3, ""), *[(None, "x" * 10**5)] * 2]
     found = spelling.word_occurrences(with_clashing_columns(frame(spark, rows)))
-    assert as_sorted(found) == as_sorted([(1, word) for word in "Écoliers stations straße×en abcdefg".split()] + rows[3:])
+    first = [(1, word) for word in ("Écoliers", "stations", "straße×en", "abcdefg")]
+    assert as_sorted(found) == as_sorted(first + rows[3:])
 
 
 def test_an_empty_table_has_no_words(spark):

@@ -69,6 +69,14 @@ def test_a_broken_chain_is_not_passed_over_in_silence(spark, tmp_path):
     assert as_sorted(warc.read_warc(archives, split_bytes=100, strict=False).select("record_id")) == [("a",)]
 
 
+def test_a_url_that_no_header_can_hold_is_cut_and_marked(spark, tmp_path):
+    url = "http://example.org/" + "x" * 3_000_000
+    warc.write_warc(frame(spark, [(1, url, "body")], PAGES), str(tmp_path))
+    (row,) = warc.read_warc(warc.published_archives(spark, str(tmp_path))).collect()
+    assert row.url == f"{url[: warc.MAX_URI_BYTES]}#sha1={hashlib.sha1(url.encode()).hexdigest()}"
+    assert row.payload == b"body"
+
+
 def test_an_empty_table(spark, tmp_path):
     warc.write_warc(frame(spark, [], PAGES), str(tmp_path))
     records = warc.read_warc(warc.published_archives(spark, str(tmp_path)))

@@ -115,7 +115,8 @@ def judge_quality(documents: DataFrame, log_ratios: np.ndarray, threshold: float
     corpus scores about 0.
 
     A null or empty text has counts and score 0 and fails the base rules. Texts of any length are judged
-    whole, each row by itself, so equal rows get equal verdicts. Other columns are carried along.
+    whole, each row by itself, so equal rows get equal verdicts. Other columns are carried along, and an empty
+    table gives an empty result.
     """
     spark = documents.sparkSession
     model = spark.sparkContext.broadcast(log_ratios)

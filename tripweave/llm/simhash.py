@@ -148,7 +148,8 @@ def near_copy_groups(
     whatever ``tile_rows``, the number of fingerprints that a task compares with as many others.
 
     Texts of any length are hashed whole. Null and empty texts have fingerprint 0 and link like any other.
-    Repeated rows each get a row. A null id names a component only if it has no other. Other columns are ignored.
+    Repeated rows each get a row. A null id names a component only if it has no other. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     classified = _classify(documents, shingle_words, max_distance, tile_rows)
     return classified.select("row_key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -215,7 +215,7 @@ def remove_repeated_bytes(
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Rows with equal ids take nothing
     from each other, a null id comes after all others, and other columns are ignored. A task holds about
     ``block_bytes`` of text plus the longest document. Anchors that occur over ``hot_count`` times are spread
-    over all ranges. Neither setting changes the result.
+    over all ranges. Neither setting changes the result. An empty table gives an empty result.
     """
     if not 2 <= min_bytes <= 1000:
         raise ValueError("min_bytes must be between 2 and 1000")

@@ -8,6 +8,7 @@ finds them, first within each split and then, by joins, across a file's splits i
 
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
+from hashlib import sha1
 from itertools import chain
 from string import punctuation
 from urllib.parse import quote
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tripweave import filesystem
 from tripweave.llm.kernels.arrays import find_keys, jump_to_ends
 from tripweave.llm.kernels.files import create_file, new_file_name, open_file
-from tripweave.llm.kernels.warc_records import Split, format_record, parse_record
+from tripweave.llm.kernels.warc_records import MAX_HEADER_BYTES, Split, format_record, parse_record
 from tripweave.llm.rows import text_bytes
 from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.joins import even_join, lookup_join
@@ -31,6 +32,8 @@ from tripweave.scaling.sizing import shuffle_partitions
 from tripweave.sources.versions import current_version, publish
 
 # What the standard calls a revisit of an unchanged payload.
+MAX_URI_BYTES = MAX_HEADER_BYTES // 2
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _CANDIDATES = (
@@ -62,13 +65,18 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{page_id}/{digest}')}>"
 
 
+def _target_uri(url: bytes) -> str:
+    uri = quote(url, safe=punctuation)
+    return uri if len(uri) <= MAX_URI_BYTES else f"{uri[:MAX_URI_BYTES]}#sha1={sha1(url).hexdigest()}"
+
+
 def _page_record(page: dict, date: str, compressed: bool) -> bytes:
     is_revisit = page["original"] is not None
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", safe=punctuation),
+        "WARC-Target-URI": _target_uri(page["url"] or b"about:blank"),
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": f"sha1:{b32encode(bytes.fromhex(page['digest'])).decode()}",
         "WARC-Profile": REVISIT_PROFILE if is_revisit else None,
@@ -112,8 +120,9 @@ def write_warc(
     A file ends with the record that brings it to ``file_bytes``.
 
     Repeated rows each give a record, and a null id is smaller than any other. Characters that a URI may not
-    hold are percent-encoded, and a missing ``url`` becomes ``about:blank``. Other columns are ignored, and an
-    empty table gives no files.
+    hold are percent-encoded, and a missing ``url`` becomes ``about:blank``. Readers bound the size of a header,
+    so a URI of over ``MAX_URI_BYTES`` ends there with ``#sha1=`` and the digest of the whole ``url``. Other columns
+    are ignored, and an empty table gives no files.
     """
     spark = pages.sparkSession
     prepare_workers(spark)

@@ -74,13 +74,22 @@ class SuffixAutomaton:
         self._first_ranks = np.array(builder.first_ranks)
 
     def to_bytes(self) -> bytes:
-        """The automaton in a form to send to other tasks."""
-        return zstandard.compress(pickle.dumps(self), 1)
+        """The automaton in a form to send to other tasks. Its numbers compress far better one byte plane at a time."""
+        planes = {
+            name: numbers.view(np.uint8).reshape(len(numbers), -1).T.copy()
+            for name, numbers in vars(self).items()
+            if isinstance(numbers, np.ndarray)
+        }
+        return zstandard.compress(pickle.dumps((self._vocabulary, planes)), 1)
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Self:
         """The reverse of :meth:`to_bytes`."""
-        return pickle.loads(zstandard.decompress(packed))
+        automaton = cls.__new__(cls)
+        automaton._vocabulary, planes = pickle.loads(zstandard.decompress(packed))
+        for name, by_plane in planes.items():
+            setattr(automaton, name, by_plane.T.copy().view(f"i{len(by_plane)}").ravel())
+        return automaton
 
     def matching_statistics(self, words: pa.Array, bounds: np.ndarray, ranks: np.ndarray, limit: int) -> np.ndarray:
         """For each word, the longest sequence of up to ``limit`` that ends there and occurs under a smaller rank.

@@ -49,7 +49,8 @@ _TEXTS = "parts array<bigint>, is_reference boolean, block long, rank long, star
 _MATCHES = "to int, sender bigint, starts array<bigint>, ends array<bigint>"
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text binary"
 
-_SHARDS_PER_BROADCAST = 8
+# Together these bound the automata that the Spark driver holds at any time.
+_SHARDS_PER_BROADCAST = 4
 _BROADCASTS_AT_ONCE = 4
 
 
@@ -216,7 +217,7 @@ def _match_by_broadcast(references: DataFrame, visitors: DataFrame, window: int,
 
     @inheritable_thread_target(spark)
     def match(number: int) -> None:
-        automata = spark.sparkContext.broadcast(dict(automata_of(number).collect()))
+        automata = spark.sparkContext.broadcast(dict(zip(*automata_of(number).toArrow().to_pydict().values())))
 
         def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton_of = lru_cache(1)(lambda shard: SuffixAutomaton.from_bytes(automata.value[shard]))

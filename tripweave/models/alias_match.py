@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.geometry import distance_m
+from tripweave.models.fitted import without_summary
 from tripweave.models.holdout import is_held_out
 from tripweave.operators.stops import stop_locations, stop_match_keys
 from tripweave.operators.timetables import winning_aliases
@@ -60,7 +61,8 @@ def _labelled(examples: DataFrame) -> DataFrame:
 
 def fit_alias_matches(examples: DataFrame) -> LogisticRegressionModel:
     """A logistic regression of ``same_stop`` on distance and on how alike the feed's names are."""
-    return LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4, family="binomial").fit(_labelled(examples))
+    regression = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4, family="binomial")
+    return without_summary(examples.sparkSession, regression.fit(_labelled(examples)))
 
 
 def predict_alias_matches(examples: DataFrame) -> DataFrame:

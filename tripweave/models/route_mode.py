@@ -6,6 +6,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripweave.models.fitted import without_summary
 from tripweave.models.holdout import is_held_out
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import Calls
@@ -65,7 +66,7 @@ def fit_route_modes(examples: DataFrame) -> PipelineModel:
         RandomForestClassifier(numTrees=40, maxDepth=8, maxBins=64, featureSubsetStrategy="0.6", seed=0),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
     ]
-    return Pipeline(stages=stages).fit(types.transform(examples))
+    return without_summary(examples.sparkSession, Pipeline(stages=stages).fit(types.transform(examples)))
 
 
 def predict_route_modes(examples: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.plan_checks import check_plan, checking_written_plans
+from tests.small_feeds import area
 from tests.support import session_with, shared_tables, write_tables
 from tripweave.plans import catalog
 from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING
@@ -41,6 +42,12 @@ def as_if_large(spark):
     return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "3"})
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job, given its name, on a few tables and the usual small area."""
+    return lambda job, tables: catalog.jobs()[job](spark, write_tables(tmp_path / job, {"areas": [area()], **tables}))
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))

@@ -3,6 +3,7 @@
 A trip is written as ``"a 08:00, b 08:10"``, and every stop's id is also its name.
 """
 
+import datetime
 import json
 from collections.abc import Iterable, Mapping
 
@@ -63,3 +64,20 @@ def upload(file_id: int, network: str, trips: Mapping[str, str]) -> dict:
         for name, trip in trips.items()
     ]
     return {"file_id": file_id, "area_id": 1, "network": network, "body": json.dumps(entries)}
+
+
+def probes(*clocks: str, hover: str | None = None) -> list[dict]:
+    """One session's requests for area 1, numbered from 1."""
+    common = {"session_id": 1, "area_id": 1, "sent_at": datetime.datetime(2016, 12, 1), "hover_trip_id": hover}
+    return [common | {"probe_id": number, "probe_s": at(clock)} for number, clock in enumerate(clocks, start=1)]
+
+
+def table(columns: str, *rows: str) -> list[dict]:
+    """Rows of text with spaces between their values. Those left out at the end are null."""
+    return [dict(zip(columns.split(), row.split())) for row in rows]
+
+
+PUBLISHED = [
+    upload(1, "bus", {"out": "Hub 08:00, Centre 08:20", "back": "Centre 08:00, Mill 08:05, Mill 08:15, Hub 08:20"}),
+    upload(2, "rail", {"up": "South 07:50, Hub 08:10"}),
+]

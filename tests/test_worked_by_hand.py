@@ -2,30 +2,8 @@
 
 import datetime
 
-import pytest
-
-from tests.small_feeds import aliases, area, at, feed, upload
-from tests.support import assert_same_rows, write_tables
-from tripweave.plans import catalog
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda name, tables: catalog.jobs()[name](spark, write_tables(tmp_path, {"areas": [area()], **tables}))
-
-
-def probes(*clocks):
-    sent_at = datetime.datetime(2016, 12, 1)
-    return [
-        {"probe_id": number, "session_id": 1, "area_id": 1, "sent_at": sent_at, "probe_s": at(clock)}
-        for number, clock in enumerate(clocks, start=1)
-    ]
-
-
-PUBLISHED = [
-    upload(1, "bus", {"out": "Hub 08:00, Centre 08:20", "back": "Centre 08:00, Mill 08:05, Mill 08:15, Hub 08:20"}),
-    upload(2, "rail", {"up": "South 07:50, Hub 08:10"}),
-]
+from tests.small_feeds import PUBLISHED, aliases, at, feed, probes, upload
+from tests.support import assert_same_rows
 
 
 def test_vehicle_map_points(run):

@@ -39,10 +39,12 @@ def split_every(spark, size):
     return session_with(spark, {"spark.sql.files.maxPartitionBytes": str(size), MAX_GROUP_ROWS_SETTING: "50"})
 
 
-def test_damage_stays_on_its_line(spark, tmp_path):
+@pytest.mark.parametrize("columns", [None, ["name", "absent"]])
+def test_damage_stays_on_its_line(spark, tmp_path, columns):
     for name, (content, _, _) in FILES.items():
         (tmp_path / name.replace(" ", "-")).write_bytes((HEADER + content).encode())
-    records, faults = read_csv(spark, str(tmp_path), max_record_lines=5)
+    records, faults = read_csv(spark, str(tmp_path), columns, max_record_lines=5)
+    assert records.columns == (["name"] if columns else HEADER.split(","))
     assert_same_rows(records.select("name"), [(name,) for _, names, _ in FILES.values() for name in names])
     expected = [
         (name.replace(" ", "-"), line_no, fault, content.splitlines()[line_no - 1])
@@ -77,6 +79,13 @@ def test_one_line_break_leaves_a_large_file_to_many_tasks_and_unshuffled(spark,
     assert "Exchange hashpartitioning" not in physical_plan(records)
 
 
+def test_a_column_that_is_left_out_still_decides_where_records_end(as_if_large, tmp_path):
+    (tmp_path / "table.txt").write_text(f'{HEADER}\n1,"a\n2,b,9\n\nc",8\n3,"open,10\n4,d,11\n')
+    records, faults = read_csv(as_if_large, str(tmp_path / "table.txt"), ["time", "id"])
+    assert_same_rows(records.select("id", "time"), [("1", "8"), ("4", "11")])
+    assert_same_rows(faults, [("table.txt", 6, BAD_QUOTING, '3,"open,10')])
+
+
 def test_compressed_files_and_repeated_names_are_read(spark, tmp_path):
     (tmp_path / "0.csv").write_text("")
     (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"a,b,a,\n1,2,3,\n"))

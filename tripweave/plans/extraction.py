@@ -14,7 +14,7 @@ from tripweave.operators.losses import observed_timetables
 from tripweave.operators.timetables import ROUTE_ENTRY_KEYS
 from tripweave.plans.steps import DEFAULT_DATE, output_folder, publish_date, selected_trips, stored_as_lines, trips_on
 from tripweave.scaling.scratch import materialize
-from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
+from tripweave.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
 from tripweave.sources.csv_records import BAD_QUOTING
 from tripweave.sources.dated_table import DatedTable
@@ -47,7 +47,9 @@ def extract_timetables(
     trips and stop times were lost to missing aliases, and how many lack a valid time.
     """
     folder, totals = output_folder(spark, output_dir), Observation()
-    feed, settings = read_feed(spark, feed_dir, f"{folder}/quarantine"), open_tables(spark, areas_dir or feed_dir)
+    needed = {name: REQUIRED_FEED_COLUMNS[name] for name in ("stop_times", "trips", "calendar_dates")}
+    feed = read_feed(spark, feed_dir, f"{folder}/quarantine", **needed)
+    settings = open_tables(spark, areas_dir or feed_dir)
     entries = observed_timetables(selected_trips(feed, settings, date), feed.stop_times, settings.stop_aliases, totals)
     expected = timetables.expected_timetables(settings.areas, settings.area_routes)
     timetable_json.write_timetable_arrays(entries, expected, folder, totals=totals)

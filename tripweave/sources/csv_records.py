@@ -1,7 +1,8 @@
 """Reading CSV files of any size with many tasks, so that a damaged line costs only itself.
 
 Files are always read by lines, and each line is parsed where it is read, as if it were a whole record. For a tidy
-file that one scan is all. Otherwise the few *irregular* lines get a second look, while the others stay where they are.
+file that one scan is all, and only the wanted columns are kept. Otherwise the few *irregular* lines get a second look,
+while the others stay where they are.
 
 A record spans several lines if the first one ends inside a quoted field, and all lines up to the next with an odd
 number of quotes make one well-formed record of the header's width. A line can close one such record and seem to open
@@ -11,7 +12,7 @@ part of no such record stands alone, which is why a quote that is never closed s
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -39,6 +40,7 @@ _TOLERANT_FIELD = rf'({_OPEN_QUOTE}"|(?!")[^,]*+),'
 _AROUND_NAMES = ' "\N{BYTE ORDER MARK}'
 _HEADER_BYTES = 1 << 16
 _LINE = ["file", "line_no"]
+_RUN = ["file", "mark", "first", "last"]
 
 
 class CsvTable(NamedTuple):
@@ -55,14 +57,14 @@ def _fields(text: Column) -> Column:
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
 
 
-def _values(width: int) -> dict[str, Column]:
-    """The decoded ``fields`` by position, under names that no header can clash with."""
+def _values(positions: Iterable[int]) -> dict[str, Column]:
+    """The decoded ``fields`` at some positions, under names that no header can clash with."""
 
     def decoded(field: Column) -> Column:
         unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
-    return {f"value_{index}": decoded(F.get("fields", index)) for index in range(width)}
+    return {f"value_{index}": decoded(F.get("fields", index)) for index in positions}
 
 
 def _has_odd_quotes(text: Column) -> Column:
@@ -90,31 +92,37 @@ def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     return [], "\n"
 
 
-def _parsed_lines(spark: SparkSession, path: str, names: Sequence[str], separator: str) -> DataFrame:
-    """Every line with its values. Its ``id`` counts up within its ``split`` of a ``file``.
-
-    The ``text`` is kept only where a second look may need it and could not rebuild it from the values.
-    """
+def _raw_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Every line's ``text`` and ``ending``. Its ``id`` counts up within its ``split`` of a ``file``."""
     ended = F.concat("value", F.lit(separator))
     mixed = F.col("value").contains("\r" if separator == "\n" else "\n")
     pieces = F.when(mixed, F.regexp_extract_all(ended, F.lit(r"([^\r\n]*+(?:\r\n?|\n))"))).otherwise(F.array(ended))
     origin = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("split")
-    raw, text = F.col("raw"), F.col("text")
+    raw = F.col("raw")
     ending = F.when(raw.endswith("\r\n"), "\r\n").when(raw.endswith("\n"), "\n").otherwise("\r")
-    values = _values(len(names))
-    lines = (
+    return (
         spark.read.text(path, lineSep=separator)
         .select(*origin, F.explode_outer(pieces).alias("raw"))
         .withColumns({"id": F.monotonically_increasing_id(), "text": F.rtrim(raw, F.lit("\r\n")), "ending": ending})
-        .withColumns({"fields": _fields(text), "has_quotes": text.contains('"'), "is_blank": F.trim(text) == ""})
-        .withColumns({"width": F.array_size("fields"), **values})
+        .drop("raw")
+    )
+
+
+def _parsed(raw_lines: DataFrame, names: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """Every line with the wanted ``values``. One that looks like a record loses its ``text``."""
+    text = F.col("text")
+    same_names = (
+        F.btrim(F.coalesce(value, F.lit("")), F.lit(_AROUND_NAMES)) == name
+        for value, name in zip(_values(range(len(names))).values(), names)
+    )
+    is_regular = F.equal_null("width", F.lit(len(names))) & ~(text.contains('"') & _has_odd_quotes(text))
+    return (
+        raw_lines.withColumns({"fields": _fields(text), "is_blank": F.trim(text) == ""})
+        .withColumns({"width": F.array_size("fields"), "is_header": reduce(and_, same_names), **values})
+        .withColumn("is_regular", is_regular | F.col("is_blank"))
+        .withColumn("text", F.when(~F.col("is_regular") | F.col("is_blank"), text))
+        .drop("fields")
     )
-    same_names = (F.btrim(F.nvl(value, F.lit("")), F.lit(_AROUND_NAMES)) == name for value, name in zip(values, names))
-    quoted = F.col("has_quotes")
-    is_regular = F.equal_null("width", F.lit(len(names))) & ~(quoted & _has_odd_quotes(text))
-    needs_text = ~F.col("is_regular") | (quoted & _ends_in_quotes(_from_inside_quotes(text)))
-    judged = lines.withColumns({"is_header": reduce(and_, same_names), "is_regular": is_regular | F.col("is_blank")})
-    return judged.withColumn("text", F.when(needs_text | F.col("is_blank"), text)).drop("raw", "fields")
 
 
 def _has_irregular_lines(lines: DataFrame, path: str) -> bool:
@@ -142,36 +150,45 @@ def _scan(rows: DataFrame, line: str, **scans: ordering.Scan) -> DataFrame:
     return ordering.in_slices(rows, ["file"], [line], slice_of, **scans)
 
 
-def _possible_records(numbered: DataFrame, irregular: DataFrame, width: int, max_lines: int) -> DataFrame:
-    """The ``fields`` of each well-formed run of lines from a ``first`` to a ``last`` with odd quotes.
+def _lines_of_runs(irregular: DataFrame, max_lines: int) -> DataFrame:
+    """Every ``line_no`` from a ``first`` that opens a quote to the next with odd quotes, a ``last`` that closes it.
 
-    The first is its file's ``mark``-th such line. ``regular_ids`` are the lines between that look like records.
+    The first is its file's ``mark``-th line with odd quotes.
     """
     text = F.col("text")
     marks = irregular.where(_has_odd_quotes(text)).select(
         *_LINE, _ends_in_quotes(text).alias("opens"), _is_well_formed(_from_inside_quotes(text)).alias("closes")
     )
     following = {"last": ordering.following("line_no"), "closed": ordering.following("closes")}
-    run = ["file", "mark", "first", "last"]
-    wanted = (
+    return (
         _scan(marks, "line_no", mark=ordering.position(), **following)
         .withColumnRenamed("line_no", "first")
         .where(F.col("opens") & F.col("closed") & (F.col("last") - F.col("first") < max_lines))
-        .select(*run, F.explode(F.sequence("first", "last")).alias("line_no"))
-    )
-    found = materialize(even_join(wanted, irregular.select(*_LINE, "text", "ending"), _LINE, "left"))
-    rebuilt = F.when(~F.col("has_quotes"), F.array_join(F.array(*_values(width)), ",", ""))
-    between = even_join(numbered, materialize(found.where(text.isNull()).drop("text", "ending")), _LINE).select(
-        *run, "line_no", F.coalesce(text, rebuilt).alias("text"), "ending", "id"
+        .select(*_RUN, F.explode(F.sequence("first", "last")).alias("line_no"))
     )
+
+
+def _with_texts(wanted: DataFrame, kept: DataFrame, numbered: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Add to some lines their ``text`` and ``ending``, and the ``id`` of those that look like records.
+
+    The texts of these were not ``kept``, so in the rare case that there are any, the files are read again.
+    """
+    found = materialize(even_join(wanted, kept.select(*_LINE, "text", "ending"), _LINE, "left"))
+    lacking = found.where(F.col("text").isNull()).drop("text", "ending")
+    if lacking.isEmpty():
+        return found.withColumn("id", F.lit(None).cast("long"))
+    identified = materialize(even_join(numbered.select(*_LINE, "id"), lacking, _LINE))
+    # Another scan may be split differently, so only its line numbers agree with the first one's.
+    reread = _numbered(materialize(raw_lines)).select(*_LINE, "text", "ending")
+    return even_join(reread, identified, _LINE).unionByName(found.dropna(subset="text"), allowMissingColumns=True)
+
+
+def _possible_records(lines: DataFrame, width: int) -> DataFrame:
+    """The ``fields`` of each run that is a well-formed record. ``regular_ids`` are its lines that look like one."""
+    text = F.col("text")
     piece = F.concat(text, F.when(F.col("line_no") < F.col("last"), F.col("ending")).otherwise(""))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", piece.alias("piece"))))["piece"], "")
-    runs = (
-        found.where(text.isNotNull())
-        .unionByName(between, allowMissingColumns=True)
-        .groupBy(*run)
-        .agg(F.when(F.every(text.isNotNull()), joined).alias("text"), F.collect_list("id").alias("regular_ids"))
-    )
+    runs = lines.groupBy(*_RUN).agg(joined.alias("text"), F.collect_list("id").alias("regular_ids"))
     parsed = runs.where(_is_well_formed(text)).withColumn("fields", _fields(text)).drop("text")
     return parsed.where(F.size("fields") == width)
 
@@ -188,16 +205,19 @@ def _started_outside_quotes(possible: DataFrame) -> DataFrame:
     return scanned.where((F.col("mark") - F.col("chain")) % 2 == 0).select(*possible.columns)
 
 
-def _second_look(lines: DataFrame, width: int, max_lines: int) -> CsvTable:
+def _second_look(
+    raw_lines: DataFrame, lines: DataFrame, values: dict[str, Column], width: int, max_lines: int
+) -> CsvTable:
     numbered = _numbered(lines)
-    irregular = materialize(numbered.where("NOT is_regular").select(*_LINE, "id", "text", "ending", "width"))
-    possible = materialize(_possible_records(numbered, irregular, width, max_lines))
+    kept = materialize(numbered.dropna(subset="text").select(*_LINE, "text", "ending", "width", "is_regular"))
+    irregular = kept.where("NOT is_regular")
+    in_runs = _with_texts(_lines_of_runs(irregular, max_lines), kept, numbered, raw_lines)
+    possible = materialize(_possible_records(in_runs, width))
     spanning = materialize(_started_outside_quotes(possible))
     covered = spanning.select("file", F.explode(F.sequence("first", "last")).alias("line_no"))
     alone = materialize(irregular.join(covered.hint("merge"), _LINE, "left_anti"))
     swallowed = materialize(spanning.select(F.explode("regular_ids").alias("id")))
 
-    values = _values(width)
     regular = even_join(lines.where("is_regular AND NOT is_blank AND NOT is_header"), swallowed, ["id"], "left_anti")
     readable = alone.where(F.col("width").isNotNull() & (F.col("line_no") > 1))
     others = spanning.select("fields").union(readable.select(_fields(F.col("text")))).withColumns(values)
@@ -207,8 +227,13 @@ def _second_look(lines: DataFrame, width: int, max_lines: int) -> CsvTable:
     return CsvTable(regular.select(*values).union(others.select(*values)), faults)
 
 
-def read_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES) -> CsvTable:
-    """Read a UTF-8 file, or a folder of files with the same header, as text. The files are scanned once.
+def read_csv(
+    spark: SparkSession, path: str, columns: Collection[str] | None = None, max_record_lines: int = MAX_RECORD_LINES
+) -> CsvTable:
+    """Read a UTF-8 file, or a folder of files with the same header, as text.
+
+    With ``columns``, only those of them that the header names are decoded and stored; the records and faults are the
+    same. The files are scanned once, unless a line within a quoted field could pass for a record.
 
     Lines may end in LF, CRLF or CR, in any mixture, and a quoted line break is kept as it was written. Nothing is
     trimmed. An empty field is null, and ``""`` is the empty string. Blank lines and repeats of the header are
@@ -220,10 +245,11 @@ def read_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_
     names, separator = _header(spark, path)
     if not names:
         return CsvTable(spark.range(0).select(), None)
-    lines = materialize(_parsed_lines(spark, path, names, separator))
+    wanted = {name: names.index(name) for name in names if name and (columns is None or name in columns)}
+    raw_lines, values = _raw_lines(spark, path, separator), _values(wanted.values())
+    lines = materialize(_parsed(raw_lines, names, values))
     if _has_irregular_lines(lines, path):
-        records, faults = _second_look(lines, len(names), max_record_lines)
+        records, faults = _second_look(raw_lines, lines, values, len(names), max_record_lines)
     else:
         records, faults = lines.where("NOT is_blank AND NOT is_header"), None
-    named = (F.col(f"value_{names.index(name)}").alias(name) for name in dict.fromkeys(names) if name)
-    return CsvTable(records.select(*named), faults)
+    return CsvTable(records.select(*values).toDF(*wanted), faults)

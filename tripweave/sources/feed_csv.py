@@ -1,6 +1,7 @@
 """Feed tables as CSV with headers: ``NAME.txt`` is one file, or a folder of such files."""
 
 import warnings
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,21 @@ class DamagedFeedWarning(UserWarning):
     """Some lines of a feed table are not well-formed records."""
 
 
-def read_feed_table(spark: SparkSession, folder: str, name: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Read one table as text, binding columns by header name; see :func:`read_csv` for the dialect.
+def read_feed_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    quarantine_dir: str | None = None,
+    columns: Collection[str] | None = None,
+) -> DataFrame:
+    """Read one table, or some of its ``columns``, as text and by header name; see :func:`read_csv` for the dialect.
 
     A missing optional column is null, and a missing required one is an error. Damaged lines stop nothing. They are
     counted in a warning, and published in ``quarantine_dir`` in place of those of an earlier run.
     """
     path = f"{folder}/{name}.txt"
-    rows, faults = read_csv(spark, path)
-    missing = [column for column in FEED_COLUMNS[name] if column not in rows.columns]
+    rows, faults = read_csv(spark, path, columns)
+    missing = [column for column in columns or FEED_COLUMNS[name] if column not in rows.columns]
     if required := [column for column in missing if column in REQUIRED_FEED_COLUMNS[name]]:
         raise ValueError(f"{path} has no column {', '.join(required)}")
     counts = {} if faults is None else dict(faults.groupBy("fault").count().collect())

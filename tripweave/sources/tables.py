@@ -1,11 +1,12 @@
 """Opening a folder of input tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave import filesystem
+from tripweave.scaling.concurrency import side_by_side
 from tripweave.schemas import FEED_COLUMNS, SCHEMAS
 from tripweave.sources.feed_csv import read_feed_table
 from tripweave.sources.sorted_table import SortedTable
@@ -48,9 +49,18 @@ class Tables:
         return self._load(name)
 
 
-def read_feed(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> Tables:
-    """The tables of an unpacked GTFS feed; see :func:`read_feed_table`."""
-    return Tables(lambda name: read_feed_table(spark, folder, name, quarantine_dir))
+def read_feed(spark: SparkSession, folder: str, quarantine_dir: str | None = None, **needed: Collection[str]) -> Tables:
+    """The tables of an unpacked GTFS feed; see :func:`read_feed_table`.
+
+    A job that knows its ``needed`` columns names them by table, as in ``trips=["trip_id"]``. These tables are read
+    at once and side by side, with only those columns.
+    """
+
+    def read(name: str) -> DataFrame:
+        return read_feed_table(spark, folder, name, quarantine_dir, needed.get(name))
+
+    ready = side_by_side(spark, read, needed)
+    return Tables(lambda name: ready[name] if name in ready else read(name))
 
 
 def sorted_table(spark: SparkSession, folder: str, name: str) -> SortedTable:

@@ -18,7 +18,7 @@ from tripweave.operators.timetables import ENTRY_KEYS, ROUTE_ENTRY_KEYS, expecte
 from tripweave.plans import drawing, extraction, quality
 from tripweave.plans.steps import DEFAULT_DATE, extracted_entries, selected_trips
 from tripweave.scaling.scratch import materialize
-from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
+from tripweave.schemas import FEED_COLUMNS, ROUTE_ENTRIES, STOPS_TYPE, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
 from tripweave.sources.dated_table import DatedTable
 from tripweave.sources.feed_csv import read_feed_table, write_feed_table
@@ -60,7 +60,7 @@ def test_a_large_timetable_spans_several_arrays(spark, odd_folder, tmp_path):
     expected = expected_timetables(tables.areas, tables.area_routes)
     timetable_json.write_timetable_arrays(extracted_entries(tables, tables, DEFAULT_DATE), expected, str(tmp_path), 5)
 
-    files = list(Path(current_version(spark, str(tmp_path)).folder).glob("*/*/part-*"))
+    files = list(Path(current_version(spark, str(tmp_path)).folder).glob("area_id=*/timetable=*/*"))
     arrays = [json.loads(file.read_text(encoding="utf-8")) for file in files]
     assert [] in arrays and len(files) > len({file.parent for file in files}) == expected.count()
     assert all(stop.keys() == {"stop", "time"} for array in arrays for entry in array for stop in entry["stops"])
@@ -68,6 +68,27 @@ def test_a_large_timetable_spans_several_arrays(spark, odd_folder, tmp_path):
     assert_as_stated(entries, odd_folder, "extracted_entries")
 
 
+def test_arrays_are_found_through_their_catalogue_whatever_their_ids(spark, tmp_path):
+    routes = ["r", "", "../r", "a b", "a+b", "%2A", "*", "é=1"]
+    rows = [(1, "bus", route_id, f"trip {route_id}", [("Hub", "08:00:00")]) for route_id in routes]
+    schema = f"area_id long, network string, selection string, trip_id string, stops {STOPS_TYPE}"
+    entries = materialize(spark.createDataFrame(rows, schema))
+    timetable_json.write_timetable_arrays(entries, entries.select(*TIMETABLE_KEYS), str(tmp_path))
+    version = Path(current_version(spark, str(tmp_path)).folder)
+    # Made up for the test: what an attempt leaves when its executor is lost in the middle of a file.
+    (version / "area_id=1/timetable=bus-r/.lost.part").write_text('[{"trip_id":')
+
+    read = timetable_json.read_timetable_arrays(spark, str(tmp_path))
+    assert_same_rows(read.select(*TIMETABLE_KEYS, F.inline("entries")), rows)
+    assert_same_rows(spark.read.json(str(version)).select("trip_id"), [row[3:4] for row in rows])
+
+    (version / "area_id=1/timetable=bus-r/part-0.json").unlink()
+    one = timetable_json.read_timetable_arrays(spark, str(tmp_path), area_id=1, selection="*")
+    assert_same_rows(one.select("entries.trip_id"), [(["trip *"],)])
+    with pytest.raises(Exception, match="part-0.json"):
+        read.collect()
+
+
 def test_one_timetable_is_retrieved_from_one_folder(spark, odd_folder, tmp_path):
     everything = extraction.route_timetable(spark, odd_folder, str(tmp_path)).collect()
     area_id, route_id = everything[0][:2]

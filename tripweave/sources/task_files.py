@@ -1,12 +1,20 @@
 """Single files as tasks reach them, through PyArrow: on a shared mount, HDFS, S3 or GCS."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import Self
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from tripweave import filesystem
+from tripweave.scaling.shipping import ship_package
+from tripweave.scaling.sizing import shuffle_partitions
 
 
 @lru_cache(maxsize=64)
@@ -20,6 +28,12 @@ class Folder:
 
     uri: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self:
+        """The folder at a path as Spark understands it, ready for use in the session's tasks."""
+        ship_package(spark)
+        return cls(filesystem.absolute_uri(spark, path))
+
     def _locate(self, path: str) -> tuple[FileSystem, str]:
         store, root = _connect(self.uri)
         return store, f"{root}/{path}"
@@ -54,3 +68,40 @@ class Folder:
         store, file = self._locate(target)
         store.create_dir(file.rpartition("/")[0])
         store.move(self._locate(source)[1], file)
+
+    def put(self, path: str, content: bytes) -> None:
+        """Write a file under a hidden name of this attempt's own, and then rename it to ``path``."""
+        store, file = self._locate(path)
+        parent = file.rpartition("/")[0]
+        store.create_dir(parent)
+        with store.open_output_stream(pending := f"{parent}/.{uuid4().hex}.part", compression=None) as stream:
+            stream.write(content)
+        store.move(pending, file)
+
+
+def write_files(files: DataFrame, folder: Folder, catalogue: str) -> None:
+    """Write each row's ``value`` to its ``path``, and list the other columns in a Parquet ``catalogue``.
+
+    The tasks put their own files in place, so the Spark driver neither renames nor lists them. A repeated attempt
+    replaces whole files with equal ones.
+    """
+
+    def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, value in zip(batch["path"].to_pylist(), batch["value"]):
+                folder.put(path, value.as_buffer().to_pybytes())
+            yield batch.drop_columns("value")
+
+    files.mapInArrow(put_all, files.drop("value").schema).write.parquet(catalogue)
+
+
+def read_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add to each row the ``body`` of the text file at its ``path``. A task holds one file at a time."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                yield batch.slice(row, 1).append_column("body", pa.array([folder.read(path)], pa.string()))
+
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "path")
+    return spread.mapInArrow(fetch, f"{files.schema.toDDL()}, body string")

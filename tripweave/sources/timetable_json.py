@@ -14,11 +14,15 @@ from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
 from tripweave.schemas import ENTRY_TYPE, TIMETABLE_KEYS
 from tripweave.sources.json_arrays import SPLIT_BYTES, array_pieces
+from tripweave.sources.task_files import Folder, read_files, write_files
 from tripweave.sources.versions import current_version, publish
 
 ENTRIES_PER_FILE = 5000
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# The underscore hides it from a reader of the whole folder.
+_CATALOGUE = "_catalogue/files"
+
 
 def read_numbered_entries(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The ``file``, 1-based ``entry_no``, ``trip_id`` and ``stops`` of every entry in loose files of one array each.
@@ -72,26 +76,36 @@ def write_timetable_arrays(
 ) -> None:
     """Publish the :func:`timetable_arrays` of each timetable in a folder ``area_id=ID/timetable=NETWORK-SELECTION``.
 
-    Any ``totals`` that the entries are observed for go into the manifest.
+    A catalogue lists the files, since a national feed has too many folders to list. Any ``totals`` that the entries are
+    observed for go into the manifest.
     """
-    arrays = timetable_arrays(entries, timetables.withColumn("min_files", F.lit(1)), entries_per_file).select(
-        "area_id", F.concat_ws("-", "network", F.url_encode("selection")).alias("timetable"), "value"
-    )
-    with publish(entries.sparkSession, path, totals=totals and totals.get) as version:
-        arrays.write.partitionBy("area_id", "timetable").option("maxRecordsPerFile", 1).text(version.folder)
+    spark = entries.sparkSession
+    arrays = timetable_arrays(entries, timetables.withColumn("min_files", F.lit(1)), entries_per_file)
+    selection = F.replace(F.url_encode("selection"), F.lit("*"), F.lit("%2A"))
+    address = F.format_string("area_id=%d/timetable=%s-%s/part-%d.json", "area_id", "network", selection, "file_no")
+    with publish(spark, path, totals=totals and totals.get) as version:
+        files = arrays.select(*TIMETABLE_KEYS, address.alias("path"), "value")
+        write_files(files, Folder.at(spark, version.folder), f"{version.folder}/{_CATALOGUE}")
+
+
+def read_listed_arrays(files: DataFrame, folder: str) -> DataFrame:
+    """Replace each row's ``path`` in a folder by that file's ``entries``. A missing or broken one fails the read."""
+    fetched = read_files(files, Folder.at(files.sparkSession, folder))
+    entries = F.from_json("body", f"array<{ENTRY_TYPE}>", {"mode": "FAILFAST"})
+    return fetched.withColumn("entries", entries).drop("path", "body")
 
 
-def read_timetable_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file of :func:`write_timetable_arrays`: its timetable's keys and its ``entries``."""
+def read_timetable_arrays(spark: SparkSession, path: str, **wanted: Any) -> DataFrame:
+    """One row per file of :func:`write_timetable_arrays`: its timetable's keys and its ``entries``.
+
+    With ``wanted`` keys, such as ``area_id=7``, only the files of those timetables are opened.
+    """
     folder = current_version(spark, path).folder
-    files = spark.read.schema("value string, area_id long, timetable string").text(folder)
-    name = F.split("timetable", "-", 2)
-    return files.select(
-        "area_id",
-        name[0].alias("network"),
-        F.url_decode(name[1]).alias("selection"),
-        F.from_json("value", f"array<{ENTRY_TYPE}>", {"mode": "FAILFAST"}).alias("entries"),
-    )
+    listed = spark.read.schema("area_id long, network string, selection string, path string")
+    files = listed.parquet(f"{folder}/{_CATALOGUE}")
+    for name, value in wanted.items():
+        files = files.where(F.col(name) == value)
+    return read_listed_arrays(files, folder)
 
 
 def _folder_of(key: Column, shards: int | None) -> Column:

@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from tripweave import filesystem
 from tripweave.scaling.scratch import materialize, scratch_scope
-from tripweave.scaling.shipping import ship_package
 from tripweave.scaling.sizing import shuffle_partitions
-from tripweave.schemas import ENTRY_TYPE, TIMETABLE_KEYS
+from tripweave.schemas import TIMETABLE_KEYS
 from tripweave.sources.task_files import Folder
-from tripweave.sources.timetable_json import ENTRIES_PER_FILE, timetable_arrays
+from tripweave.sources.timetable_json import ENTRIES_PER_FILE, read_listed_arrays, timetable_arrays
 
 INDEX, NEXT_INDEX = "index.jsonl", "index.next.jsonl"
 _INDEX_SCHEMA = (
@@ -40,11 +39,6 @@ _INDEX_SCHEMA = (
 )
 
 
-def _open_site(spark: SparkSession, folder: str) -> Folder:
-    ship_package(spark)
-    return Folder(filesystem.absolute_uri(spark, folder))
-
-
 def _address() -> Column:
     """A file's relative path. The hash keeps apart ids that differ only in case or in characters unfit for a path."""
     legible = F.substring(F.regexp_replace("selection", "[^A-Za-z0-9]", ""), 1, 24)
@@ -132,7 +126,7 @@ def publish_site(
     day again gives the same folder. A file whose content stays the same is not touched, and stays valid in caches.
     """
     spark, staging = entries.sparkSession, f"staging-{uuid4().hex}"
-    site = _open_site(spark, folder)
+    site = Folder.at(spark, folder)
     with scratch_scope(), ExitStack() as cleanup:
         cleanup.callback(filesystem.make_temporary_folder(spark, f"{folder}/{staging}"))
         listed = materialize(_to_be_listed(timetables, folder, day))
@@ -145,16 +139,6 @@ def publish_site(
 
 def read_site(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file that the index lists: its timetable's line of the index, and its ``entries``."""
-    site = _open_site(spark, folder)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, path in enumerate(batch["path"].to_pylist()):
-                yield batch.slice(row, 1).append_column("body", pa.array([site.read(path)], pa.string()))
-
     index = spark.read.schema(_INDEX_SCHEMA).json(f"{folder}/{INDEX}", mode="FAILFAST")
     files = index.drop("digest", "earlier_digest", "file_count").withColumn("path", F.explode("files"))
-    files = files.repartition(shuffle_partitions(spark), "path")
-    fetched = files.mapInArrow(fetch, f"{files.schema.toDDL()}, body string")
-    entries = F.from_json("body", f"array<{ENTRY_TYPE}>", {"mode": "FAILFAST"})
-    return fetched.withColumn("entries", entries).drop("path", "body")
+    return read_listed_arrays(files, folder)

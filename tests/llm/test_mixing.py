@@ -14,6 +14,7 @@ from tests.llm.corpora import as_sorted, frame, with_clashing_columns
 from tests.plan_checks import physical_plan
 from tests.support import read_rows, shared_tables
 from tripweave.llm import jobs, mixing
+from tripweave.scaling.scratch import materialize
 
 SOURCES = "doc_id bigint, source string"
 WEIGHTS = "source string, weight double"
@@ -163,13 +164,26 @@ def test_the_mixture_holds_what_the_schedule_selects_without_a_shuffle_of_all_te
     assert as_sorted(mixture) == as_sorted(schedule.where("selected").select(*documents.columns))
 
     rows = mixing.interleave(mixture).collect()
-    assert as_sorted(row[:-1] for row in rows) == as_sorted(mixture)
+    assert as_sorted(row[:-2] for row in rows) == as_sorted(mixture)
     order = [source for _, source in sorted({(row.slot, row.source) for row in rows})]
     assert len(order) == max(row.slot for row in rows) + 1
     shares = {name: count / len(order) for name, count in Counter(order).items()}
     assert all(abs(order[:end].count(name) - end * shares[name]) < 1 for end in range(len(order)) for name in shares)
 
 
+def test_interleaved_rows_fill_their_blocks_and_are_sorted_by_one_shuffle(spark):
+    sizes = {"hot": 601, "web": 250, None: 38, "rare": 1}
+    ordered = mixing.interleave(materialize(corpus(spark, sizes))).orderBy("stretch", "slot")
+    assert re.findall(r"- Exchange (\w+)", physical_plan(ordered)) == ["rangepartitioning"]
+    rows = ordered.collect()
+    assert sorted(row.doc_id for row in rows) == list(range(sum(sizes.values())))
+    assert [row.slot for row in rows] == sorted(row.slot for row in rows)
+    for source, size in sizes.items():
+        full, rest = divmod(size, mixing.BLOCK_SIZE)
+        blocks = Counter(row.slot for row in rows if row.source == source)
+        assert list(blocks.values()) == [mixing.BLOCK_SIZE] * full + [rest]
+
+
 def test_the_job_takes_target_weights(spark):
     rows = jobs.source_schedule(spark, shared_tables("sf0.001"), "src1=5,src2=2,*=1", epochs=4).collect()
     assert {(row.source, round(25 * row.weight)) for row in rows if row.weight > 0.05} == {("src1", 5), ("src2", 2)}

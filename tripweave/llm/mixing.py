@@ -26,6 +26,9 @@ BLOCK_SIZE = 4
 # Weights are held as whole decimals. Their total takes this many of the 38 digits, and a slot's number the rest.
 _WEIGHT_DIGITS = 24
 
+# Several, so that ranges of whole stretches come out about equal.
+_STRETCHES_PER_PARTITION = 4
+
 
 def _source_key() -> Column:
     """The source in a form that joins even where it is null."""
@@ -240,18 +243,50 @@ def mix_sources(
     return rows.select(F.inline(F.array_repeat("row", times))).union(last.select("row.*"))
 
 
+def _in_stretches(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Move rows to the ``stretch`` of consecutive slots that holds their ``source`` and ``draw``, and add the ``slot``.
+
+    A source's slots rise with its draws. So the first draw of each source in each stretch routes all rows without a
+    join on their keys, and the first draw of each slot travels along to name the slot of the rows behind it.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    # The leading bits of a draw leave only a few stretches to choose from.
+    cell = F.shiftright("draw", 64 - partitions.bit_length()).alias("cell")
+    starts = materialize(schedule.groupBy("source", cell, "slot").agg(F.min("draw").alias("draw")))
+    length = (starts.agg(F.max("slot")).first()[0] or 0) // (_STRETCHES_PER_PARTITION * partitions) + 1
+    starts = starts.withColumn("stretch", F.expr(f"slot DIV {length}"))
+    firsts = starts.groupBy("source", "cell", "stretch").agg(F.min("draw").alias("draw"))
+    routes = firsts.groupBy("source", "cell").agg(F.collect_list(F.struct("stretch", "draw")).alias("firsts"))
+
+    routed = lookup_join(rows.withColumn("cell", cell), materialize(routes), ["source", "cell"], "left")
+    stretch = F.array_max(F.filter("firsts", lambda first: first["draw"] <= F.col("draw")))["stretch"]
+    routed = routed.select(stretch.alias("stretch"), "source", "draw", "row")
+    moved = routed.unionByName(starts.drop("cell"), allowMissingColumns=True).repartitionByRange("stretch")
+    in_source = Window.partitionBy("stretch", "source").orderBy("draw", F.asc_nulls_last("slot"))
+    slot = F.max("slot").over(in_source.rowsBetween(Window.unboundedPreceding, 0))
+    return moved.withColumn("slot", slot).where(F.col("row").isNotNull())
+
+
 def interleave(documents: DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
     """Add to every row its ``slot`` in a schedule of them all, in which each source has the share that it has here.
 
-    Only keys are scheduled, so the texts are shuffled once at most. Repeats of a row, as from several epochs, are
-    spread over the schedule. Nulls and other columns are treated as in :func:`schedule_sources`.
+    Only keys are scheduled. The texts are then shuffled into ranges of ``stretch``, which numbers runs of slots, so
+    sorting the result by ``stretch`` and ``slot`` moves them no further. Repeats of a row, as from several epochs, are
+    spread over the schedule, at the cost of one more shuffle. Nulls, other columns and an empty table are treated as
+    in :func:`schedule_sources`.
     """
-    key = F.struct("doc_id", F.xxhash64(F.struct("*").cast("string")).alias("hash")).alias("key")
-    counts = materialize(documents.select(key, "source").groupBy("key", "source").count())
-    copies = counts.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    copies = copies.select("key", "source", F.xxhash64("key", "copy").alias("doc_id"))
+
+    def one_per_copy(counted: DataFrame) -> DataFrame:
+        copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+        return copies.withColumn("doc_id", F.xxhash64("key", "copy"))
+
+    key = F.struct("doc_id", F.xxhash64(F.struct("*").cast("string")).alias("hash"), "source").alias("key")
+    counts = materialize(documents.select(key).groupBy("key").count())
+    copies = one_per_copy(counts).select("doc_id", "key.source")
     schedule = schedule_sources(copies, capped_weights(copies, 1, block_size), block_size, seed=seed)
-    rows = documents.select(key, F.struct("*").alias("row"))
+    rows = documents.select(key, F.col("source"), F.lit(1).alias("count"), F.struct("*").alias("row"))
     if not counts.where(F.col("count") > 1).isEmpty():
-        rows = top_rows(rows, ["key"], ["key"], 1)
-    return with_results(even_join(rows, materialize(schedule.select("key", "slot")), ["key"]), "slot")
+        rows = even_join(top_rows(rows.drop("count"), ["key"], ["key"], 1), counts, ["key"])
+    drawn = _source_key(), _draw(seed).alias("draw")
+    placed = _in_stretches(one_per_copy(rows).select(*drawn, "row"), schedule.select(*drawn, "slot"))
+    return with_results(placed, "stretch", "slot")

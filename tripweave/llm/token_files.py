@@ -6,7 +6,7 @@ seek table at the end has each frame's sizes and checksum. A Parquet catalogue l
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -59,13 +59,14 @@ def write_tokens(
     tokenizer_file: str,
     end_id: int = 0,
     *,
-    order: Column | str = "doc_id",
+    order: Column | str | Sequence[Column | str] = "doc_id",
     file_tokens: int = 1 << 27,
 ) -> None:
     """Encode every ``text`` whole, append ``end_id``, and publish the ids in ascending ``order``.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file that only this process needs to see. ``path`` must be shared
-    by all executors. A file ends with the document that brings it to ``file_tokens``.
+    by all executors. A file ends with the document that brings it to ``file_tokens``. Documents that are already
+    partitioned by ranges of the first column of ``order`` are not shuffled.
 
     A null or empty text gives just the end id. Repeated rows are all written, ties go by a hash of the
     text, and nulls come first. Other columns are ignored. An empty table gives an empty catalogue.
@@ -91,8 +92,10 @@ def write_tokens(
             for number, first in enumerate(encoded):
                 yield _write_file(folder, new_file_name(number, ".zst"), chain([first], encoded), len(end), file_tokens)
 
-        rows = documents.select(F.col("doc_id").cast("long"), "text", order).toDF("doc_id", "text", "place")
-        ordered = rows.orderBy("place", F.xxhash64("text")).select("doc_id", valid_text().alias("text"))
+        keys = [order] if isinstance(order, Column | str) else order
+        places = [f"place_{number}" for number in range(len(keys))]
+        rows = documents.select(F.col("doc_id").cast("long"), "text", *keys).toDF("doc_id", "text", *places)
+        ordered = rows.orderBy(*places, F.xxhash64("text")).select("doc_id", valid_text().alias("text"))
         files = materialize_and_release(ordered.mapInArrow(write, _FILES).withColumn("version", F.lit(version.number)))
         summed = in_slices(files, ["version"], ["file"], F.substring("file", 1, 5), through=running_total("n_tokens"))
         catalogue = summed.select(*files.columns, (F.col("through") - F.col("n_tokens")).alias("start"))

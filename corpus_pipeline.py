@@ -69,7 +69,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output_
     """
     path = output_dir or scratch_folder(spark)
     ordered = mixing.interleave(docs.select("doc_id", "source", "text"))
-    token_files.write_tokens(ordered, path, tokenizer_path(None), order="slot")
+    token_files.write_tokens(ordered, path, tokenizer_path(None), order=["stretch", "slot"])
     return token_files.token_checksums(spark, path)
 
 

@@ -69,6 +69,14 @@ def test_rankings_equal_those_of_scoring_every_document(spark, k, segments, bloc
     assert as_sorted(ranked) == as_sorted(brute_force(ROWS, QUERIES, k))
 
 
+def test_counts_around_the_limit_of_a_byte_and_texts_of_several_pieces_score_exactly(spark):
+    repeated = [(count, "echo " * count + "end") for count in (1, 254, 255, 256, 70_000, 250_000)]
+    rows = [*repeated[:5], (2, LONG), repeated[5], (3, "end " + LONG)]
+    queries = [(1, "echo"), (2, "end " + LONG[:200])]
+    ranked = search(build_index(frame(spark, rows).coalesce(1)), frame(spark, queries, ITEMS))
+    assert as_sorted(ranked) == as_sorted(brute_force(rows, queries, 10))
+
+
 def test_indexes_of_two_corpora_can_be_put_together(spark):
     halves = [materialize(build_index(frame(spark, ROWS[half::2]))) for half in (0, 1)]
     ranked = search(halves[0].union(halves[1]), frame(spark, QUERIES, ITEMS))

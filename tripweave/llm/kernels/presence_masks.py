@@ -11,6 +11,10 @@ from tripweave.llm.kernels.texts import Texts, in_pieces
 # Each byte as it stands in a term, or 0 if it separates terms, as all ASCII but letters and digits does.
 _TERM_BYTES = np.array([byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in bytes(range(256)).lower()], "u1")
 
+# A segment has at most 2 ** 16 documents.
+PLACE_BITS = 16
+
+_INVERTED_AT_ONCE_BYTES = 1 << 20
 _WORD_BITS = 64
 # After this many terms masks are numbered anew, so that a query of any length fits into 64 bits.
 _TERMS_PER_NUMBERING = 40
@@ -38,6 +42,42 @@ def term_lists(texts: pa.Array) -> TermLists:
     return TermLists(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), np.concatenate(lengths))
 
 
+class Postings(NamedTuple):
+    """Each term of the ``vocabulary`` has the next ``holders`` of the ``places``, ascending, and their ``counts``."""
+
+    vocabulary: pa.Array
+    holders: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+
+
+def invert(texts: pa.ChunkedArray) -> tuple[Postings, np.ndarray]:
+    """The postings of a segment's texts, and how many terms each text has.
+
+    Occurrences take many times the memory of the postings, so they are counted a piece of the texts at a time.
+    """
+    vocabularies, keys, counts, lengths = [], [], [], []
+    n_texts = 0
+    for piece in (piece for chunk in texts.chunks for piece in in_pieces(chunk, _INVERTED_AT_ONCE_BYTES)):
+        terms = term_lists(piece)
+        places = np.repeat(np.arange(n_texts, n_texts + len(piece)), terms.lengths)
+        distinct, repeats = np.unique(terms.numbers.astype(np.int64) << PLACE_BITS | places, return_counts=True)
+        vocabularies.append(terms.vocabulary)
+        keys.append(distinct)
+        counts.append(repeats.astype(np.uint32))
+        lengths.append(terms.lengths)
+        n_texts += len(piece)
+
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    renumbered = np.split(merged.indices.to_numpy(), np.cumsum([len(vocabulary) for vocabulary in vocabularies])[:-1])
+    for own_keys, numbers in zip(keys, renumbered):
+        own_keys[:] = numbers[own_keys >> PLACE_BITS].astype(np.int64) << PLACE_BITS | own_keys.astype(np.uint16)
+    keys = np.concatenate(keys)
+    holders, order = np.bincount(keys >> PLACE_BITS), np.argsort(keys)
+    postings = Postings(merged.dictionary, holders, keys.astype("<u2")[order], np.concatenate(counts)[order])
+    return postings, np.concatenate(lengths)
+
+
 class MaskSearch:
     """The postings of some terms in one segment, with a bitmap of each term's documents."""
 

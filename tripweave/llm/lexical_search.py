@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm.kernels.arrays import expand_spans, offsets_of
-from tripweave.llm.kernels.presence_masks import MaskSearch, term_lists
+from tripweave.llm.kernels.presence_masks import PLACE_BITS, MaskSearch, invert, term_lists
 from tripweave.llm.rows import text_bytes
 from tripweave.llm.workers import prepare_workers
 from tripweave.scaling.ordering import top_rows
@@ -27,54 +27,57 @@ from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import shuffle_partitions
 
 # A segment's documents, its terms with how many of them hold each, and term by term those documents' 16-bit
-# places in the segment and 32-bit counts.
+# places in the segment and 8-bit counts. The few counts that do not fit are listed apart, in the same order.
 _SEGMENTS = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<binary>, holders array<bigint>, "
-    "places binary, counts binary"
+    "places binary, counts binary, large_counts binary"
 )
-_PLACE_BITS = 16
+_LARGE_COUNT = 255
 
 _HITS = pa.schema(dict.fromkeys(("query", "item_id", "doc_id", "score"), pa.int64()))
 
 
-def _invert(rows: pa.Table) -> pa.RecordBatch:
-    vocabulary, numbers, lengths = term_lists(rows["text"].cast(pa.large_binary()).combine_chunks())
-    occurrences = numbers.astype(np.int64) << _PLACE_BITS | np.repeat(np.arange(len(lengths)), lengths)
-    postings, counts = np.unique(occurrences, return_counts=True)
-    lists = {
-        "doc_ids": rows["doc_id"].combine_chunks(),
-        "lengths": lengths,
-        "terms": vocabulary,
-        "holders": np.bincount(postings >> _PLACE_BITS),
+def _segment(rows: pa.Table) -> pa.RecordBatch:
+    (terms, holders, places, counts), lengths = invert(rows["text"])
+    lists = {"doc_ids": rows["doc_id"].combine_chunks(), "lengths": lengths, "terms": terms, "holders": holders}
+    packed = {
+        "places": [places.tobytes()],
+        "counts": [np.minimum(counts, _LARGE_COUNT).astype(np.uint8).tobytes()],
+        "large_counts": [counts[counts >= _LARGE_COUNT].astype("<u4").tobytes()],
     }
-    packed = {"places": [postings.astype("<u2").tobytes()], "counts": [counts.astype("<u4").tobytes()]}
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()} | packed)
 
 
+def _counts_of(segment: pa.StructScalar) -> np.ndarray:
+    counts = np.frombuffer(segment["counts"].as_buffer(), np.uint8).astype(np.uint32)
+    counts[counts == _LARGE_COUNT] = np.frombuffer(segment["large_counts"].as_buffer(), "<u4")
+    return counts
+
+
 def build_index(documents: DataFrame, *, segment_rows: int = 4096, segment_bytes: int = 16 << 20) -> DataFrame:
     """Invert every whole ``text``, giving one row per segment. Store the result, since a search reads it thrice.
 
     A segment ends with the document that brings it to ``segment_rows`` or ``segment_bytes``. Segments hold no
     statistics of the corpus, so the union of two indexes is the index of both corpora.
     """
-    if not 0 < segment_rows <= 1 << _PLACE_BITS:
-        raise ValueError(f"segment_rows must be between 1 and {1 << _PLACE_BITS}")
+    if not 0 < segment_rows <= 1 << PLACE_BITS:
+        raise ValueError(f"segment_rows must be between 1 and {1 << PLACE_BITS}")
     prepare_workers(documents.sparkSession)
 
-    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows, size = [], 0, 0
         for batch in batches:
             first = 0
             for end, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), start=1):
                 rows, size = rows + 1, size + length
                 if rows == segment_rows or size >= segment_bytes:
-                    yield _invert(pa.Table.from_batches([*held, batch[first:end]]))
+                    yield _segment(pa.Table.from_batches([*held, batch[first:end]]))
                     held, rows, size, first = [], 0, 0, end
             held.append(batch[first:])
         if rows:
-            yield _invert(pa.Table.from_batches(held))
+            yield _segment(pa.Table.from_batches(held))
 
-    return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(invert, _SEGMENTS)
+    return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(cut, _SEGMENTS)
 
 
 def _known_terms(terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +142,7 @@ class _QueryBlock:
         starts = offsets_of(holders)
         postings = expand_spans(starts[found], starts[found + 1])
         places = np.frombuffer(segment["places"].as_buffer(), "<u2")[postings]
-        counts = np.frombuffer(segment["counts"].as_buffer(), "<u4")[postings].astype(np.int64)
+        counts = _counts_of(segment)[postings].astype(np.int64)
         norms = np.array([10 + 90 * length * self.n_documents // self.n_terms for length in segment["lengths"].as_py()])
         saturations = 1_000_000_000 * counts // (1000 * counts + 8 * norms[places])
         gains = np.repeat(self.weights[numbers], holders[found]) * saturations

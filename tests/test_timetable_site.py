@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.small_feeds import aliases, area, feed
 from tests.support import assert_as_stated, assert_same_rows, named_rows, run_sql, write_tables
+from tripweave.filesystem import absolute_uri
 from tripweave.operators.timetables import expected_timetables
 from tripweave.plans import catalog, drawing, extraction
 from tripweave.plans.steps import DEFAULT_DATE, extracted_entries
 from tripweave.schemas import TIMETABLE_KEYS
-from tripweave.sources import timetable_site
 from tripweave.sources.tables import open_tables
 from tripweave.sources.task_files import Folder
 from tripweave.sources.timetable_site import INDEX, NEXT_INDEX, publish_site
@@ -95,6 +95,14 @@ class FailingFolder(Folder):
             super().rename(source, target)
 
 
+def fail_at(monkeypatch, site, step):
+    def open_folder(spark, path):
+        uri = absolute_uri(spark, path)
+        return FailingFolder(uri, step) if path == str(site) else Folder(uri)
+
+    monkeypatch.setattr(Folder, "at", open_folder)
+
+
 def publish_day(spark, site, day, **trips_by_route):
     """Publish so many trips of each route, two to a file. Those of route ``same`` do not vary by day."""
     route = F.explode(F.lit(list(trips_by_route)))
@@ -127,7 +135,7 @@ def two_days(spark, tmp_path_factory):
 
 def interrupted(spark, monkeypatch, site, step):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(timetable_site, "Folder", lambda uri: FailingFolder(uri, step if str(site) in uri else ""))
+        fail_at(patch, site, step)
         publish_day(spark, site, 2, **SECOND_DAY)
 
 
@@ -157,7 +165,7 @@ def test_another_day_takes_over_the_addresses_of_an_interrupted_one(spark, two_d
 def test_unchanged_files_are_left_alone_and_renaming_twice_is_harmless(spark, two_days, tmp_path, monkeypatch):
     site = shutil.copytree(two_days[0], tmp_path / "site")
     inodes = {file: file.stat().st_ino for file in site.glob("1/*")}
-    monkeypatch.setattr(timetable_site, "Folder", lambda uri: FailingFolder(uri, "after each rename"))
+    fail_at(monkeypatch, site, "after each rename")
     for _ in range(2):
         publish_day(spark, site, 2, **SECOND_DAY)
         assert contents(site) == contents(two_days[1])

@@ -11,7 +11,8 @@ from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_as_stated, assert_same_rows, read_rows, stated
 from tripweave import filesystem
 from tripweave.plans import streams
-from tripweave.sources.tables import stream_table
+from tripweave.plans.steps import DEFAULT_DATE, trips_on
+from tripweave.sources.tables import open_tables, stream_table
 from tripweave.streaming import feed, uploads
 
 STREAMED_TABLES = {
@@ -91,3 +92,12 @@ def test_unreadable_uploads_are_quarantined_whole(spark, odd_folder, tmp_path):
     readable = stated(odd_folder, "readable_files")["file_id"].to_pylist()
     expected = [row for row in read_rows(odd_folder, "timetable_files") if row["file_id"] not in readable]
     assert_same_rows(uploads.quarantined_uploads(spark, str(tmp_path)).read(), expected)
+
+
+def test_stop_frequencies_keep_no_departure_in_the_state_store(spark, odd_folder, tmp_path):
+    trips = trips_on(open_tables(spark, odd_folder), DEFAULT_DATE)
+    frequencies = feed.stop_frequencies(stream_table(spark, odd_folder, "stop_times"), trips, str(tmp_path))
+    query = frequencies.start(availableNow=True)
+    query.awaitTermination()
+    assert query.recentProgress and not any(progress.stateOperators for progress in query.recentProgress)
+    assert_as_stated(frequencies.read(), odd_folder, "stream_stop_frequency")

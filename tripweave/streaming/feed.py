@@ -7,13 +7,15 @@ from tripweave.functions.clock import clock_label, whole_periods
 from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.corrections import CALL_KEYS, valid_updates, with_validity
 from tripweave.operators.timetables import ROUTE_ENTRY_KEYS, route_timetable, with_service_seconds
-from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.joins import likely_matches, lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import has_large_groups
 from tripweave.schemas import ROUTE_ENTRIES
+from tripweave.sources.appended_table import AppendedTable
 from tripweave.sources.keyed_table import KeyedTable
 from tripweave.streaming.maintain import MaintainedTable
 
+DEPARTURES = "trip_id string, stop_id string, time_s int, batch_id long"
 FREQUENCIES = "stop_id string, window_s int, label string, trips long, first_s int, last_s int"
 HISTORY = (
     "update_id long, trip_id string, stop_sequence int, action string, stop_id string, "
@@ -33,23 +35,29 @@ def live_route_timetable(
 def stop_frequencies(stop_times: DataFrame, trips: DataFrame, folder: str, window_s: int = 600) -> MaintainedTable:
     """How many different ``trips`` leave each stop in each window of the service day, and from when to when.
 
-    Each departure is stated as two facts, its trip and its second, which are deduplicated before they
-    are aggregated. That counts exactly without holding a busy stop's trips in one state row.
+    No row is too late, so an exact count has to remember every departure. They are appended to a table, since
+    Spark's state store would pay for each one singly. A batch counts the windows that it touches afresh from there.
     """
-    keys = ["stop_id", "window_s"]
-    table = KeyedTable(stop_times.sparkSession, f"{folder}/frequencies", FREQUENCIES, keys)
-    running = stop_times.join(materialize(distinct_trips(trips)), "trip_id", "left_semi")
-    departures = with_service_seconds(running, "departure_time").dropna(subset=["stop_id", "time_s"])
-    facts = departures.select(
-        "stop_id",
-        (whole_periods("time_s", window_s) * window_s).alias("window_s"),
-        F.stack(F.lit(2), "trip_id", F.lit(None), F.lit(None), "time_s").alias("trip_id", "time_s"),
-    )
-    counts = facts.distinct().groupBy(*keys).agg(
-        F.count("trip_id").alias("trips"), F.min("time_s").alias("first_s"), F.max("time_s").alias("last_s")
-    )
-    labelled = counts.withColumn("label", clock_label("window_s", with_seconds=False))
-    return MaintainedTable.of_totals(labelled, folder, table)
+    spark, keys = stop_times.sparkSession, ["stop_id", "window_s"]
+    table = KeyedTable(spark, f"{folder}/frequencies", FREQUENCIES, keys)
+    seen = AppendedTable(spark, f"{folder}/departures", DEPARTURES)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        known = seen.read().withColumn("window_s", whole_periods("time_s", window_s) * window_s)
+        if table.exists():
+            touched = materialize(known.where(F.col("batch_id") == batch_id).select(*keys).distinct())
+            known = lookup_join(likely_matches(known, touched, keys), touched, keys, "left_semi")
+        counts = known.groupBy(*keys).agg(
+            F.count_distinct("trip_id").alias("trips"),
+            F.min("time_s").alias("first_s"),
+            F.max("time_s").alias("last_s"),
+        )
+        table.merge(counts.withColumn("label", clock_label("window_s", with_seconds=False)))
+
+    timed = with_service_seconds(stop_times, "departure_time").select("trip_id", "stop_id", "time_s").dropna()
+    departures = timed.join(materialize(distinct_trips(trips)), "trip_id", "left_semi")
+    return MaintainedTable(departures, folder, merge_batch, table.read)
 
 
 def call_history(updates: DataFrame, folder: str) -> MaintainedTable:

@@ -56,3 +56,7 @@ def shuffles_per_call(unbroadcast, town):
 
 def test_hub_arrivals_are_not_shuffled_once_per_shift(shuffles_per_call):
     assert shuffles_per_call("hub_sync_shifts") < 6
+
+
+def test_the_passes_of_a_timed_search_shuffle_no_calls(shuffles_per_call):
+    assert shuffles_per_call("earliest_arrivals") < 3

@@ -11,19 +11,25 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import SERVICE_DAY_LIMIT_S
 from tripweave.operators.calls import Calls
-from tripweave.operators.stops import with_place
+from tripweave.operators.stops import as_places, with_place
 from tripweave.operators.timetables import station_stops
+from tripweave.scaling import ordering
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import LoopState, materialize
+from tripweave.scaling.sizing import has_large_groups
 
 # Longer trips are ridden in several pieces, which bounds every window. Changing is free, so that can
 # cost a pass but never alters a result.
 HOPS_PER_RIDE = 4096
 
+# Rides over the same stops fill one row after another with about so many times.
+TIMES_PER_BUNDLE = 16_384
 
-def busiest_place(placed: Calls) -> DataFrame:
+
+def busiest_place(calls: Calls, stops: DataFrame) -> DataFrame:
     """The one ``place`` with the most calls."""
-    counts = placed.distinct().groupBy("place").count()
+    by_stop = calls.distinct().groupBy(F.col("stop_id").alias("place")).count()
+    counts = as_places(by_stop, stops, "place").groupBy("place").agg(F.sum("count").alias("count"))
     return counts.orderBy(F.desc("count"), "place").limit(1).select("place")
 
 
@@ -40,7 +46,37 @@ def _unbroken_rides(hops: DataFrame, line: str, seq: str, usable: Column) -> Dat
     return hops.withColumn("breaks", breaks).where(usable).withColumn("ride", ride).drop("breaks")
 
 
-def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s: int = SERVICE_DAY_LIMIT_S) -> DataFrame:
+def _bundles(calls: Calls, stops: DataFrame, usable: Column) -> tuple[DataFrame, DataFrame]:
+    """The unbroken rides over ``usable`` hops, gathered by their sequence of stops, and an index of these by place.
+
+    A ``bundle`` has its ``places`` and an array of times for each of its ``rides``. The second table has a row per
+    bundle and ``index`` into its places, with that ``place`` and the ``last_s`` at which a ride is there.
+    """
+    state = LoopState()
+    hops = _unbroken_rides(calls.hops(stop="stop_id"), "trip_id", "segment_no", usable)
+    ordered = F.sort_array(F.collect_list(F.struct("segment_no", "from_stop", "from_s", "to_stop", "to_s")))
+    rides = state.store(
+        hops.groupBy("trip_id", "ride")
+        .agg(ordered.alias("hops"))
+        .select(*(F.concat(F.slice(f"hops.from_{end}", 1, 1), f"hops.to_{end}") for end in ("stop", "s")))
+        .toDF("stop_ids", "times")
+    )
+    split = has_large_groups(rides, ["stop_ids"])
+    numbered = ordering.in_order(rides, ["stop_ids"], ["times"], split=split, number=ordering.position())
+    part = F.floor(F.col("number") * F.size("times") / TIMES_PER_BUNDLE).alias("part")
+    gathered = numbered.groupBy("stop_ids", part).agg(F.collect_list("times").alias("rides"))
+    bundles = state.store(gathered.withColumn("bundle", F.monotonically_increasing_id()))
+
+    last_s = F.array_max(F.transform("rides", lambda times: times[F.col("index")])).alias("last_s")
+    visits = bundles.select("*", F.posexplode("stop_ids").alias("index", "place"))
+    visits = materialize(as_places(visits.select("bundle", "index", "place", last_s), stops, "place"))
+    places = F.sort_array(F.collect_list(F.struct("index", "place")))["place"].alias("places")
+    return state.store(bundles.select("bundle", "rides").join(visits.groupBy("bundle").agg(places), "bundle")), visits
+
+
+def earliest_arrivals(
+    calls: Calls, stops: DataFrame, sources: DataFrame, leave_s: int, until_s: int = SERVICE_DAY_LIMIT_S
+) -> DataFrame:
     """The earliest ``arrive_s`` at every ``place`` that can be reached by ``until_s``.
 
     Travellers stand at the places of ``sources`` at ``leave_s``; any other columns of it tell separate
@@ -48,26 +84,30 @@ def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s:
     """
     search = [name for name in sources.columns if name != "place"]
     usable = F.col("from_s").between(leave_s, F.col("to_s")) & (F.col("to_s") <= until_s)
-    rides = _unbroken_rides(placed.hops(place="place"), "trip_id", "segment_no", usable)
-    hops = materialize(rides.select("ride", "segment_no", "from_place", "from_s", "to_place", "to_s"))
-    departures = hops.select("ride", "segment_no", F.col("from_place").alias("place"), "from_s")
+    bundles, visits = _bundles(calls, stops, usable)
 
     # ``known_s`` is the arrival before the last pass: departures from then on were already tried.
+    def catches_ride(start: Column) -> Column:
+        return F.col("times")[start["index"]].between(start["arrive_s"], start["known_s"] - 1)
+
     never = F.lit(SERVICE_DAY_LIMIT_S)
-    improved = F.col("arrive_s") < F.col("known_s")
-    state, boarded = LoopState(), LoopState()
+    state, improved, waiting = LoopState(), LoopState(), LoopState()
     reached = state.store(sources.select(*search, "place", F.lit(leave_s).alias("arrive_s"), never.alias("known_s")))
-    while True:
-        boardings = (
-            lookup_join(departures, reached.where(improved), ["place"], spread_by=["ride"])
-            .where((F.col("arrive_s") <= F.col("from_s")) & (F.col("from_s") < F.col("known_s")))
-            .groupBy(*search, "ride")
-            .agg(F.min("segment_no").alias("boarded"))
+    frontier = reached
+    while not frontier.isEmpty():
+        starts = (
+            lookup_join(visits, frontier, ["place"], spread_by=["bundle"])
+            .where(F.col("arrive_s") <= F.col("last_s"))
+            .groupBy(*search, "bundle")
+            .agg(F.collect_list(F.struct("index", "arrive_s", "known_s")).alias("starts"))
         )
         arrivals = (
-            lookup_join(hops, boarded.store(boardings), ["ride"])
-            .where(F.col("segment_no") >= F.col("boarded"))
-            .select(*search, "to_place", "to_s", never)
+            lookup_join(bundles, waiting.store(starts), ["bundle"])
+            .withColumn("times", F.explode("rides"))
+            .withColumn("boarded", F.array_min(F.filter("starts", catches_ride)["index"]))
+            .select("*", F.posexplode("times").alias("index", "to_s"))
+            .where(F.col("index") > F.col("boarded"))
+            .select(*search, F.col("places")[F.col("index")], "to_s", never)
         )
         merged = (
             reached.withColumn("known_s", F.col("arrive_s"))
@@ -76,8 +116,8 @@ def earliest_arrivals(placed: Calls, sources: DataFrame, leave_s: int, until_s:
             .agg(F.min("arrive_s").alias("arrive_s"), F.min("known_s").alias("known_s"))
         )
         reached = state.store(merged)
-        if reached.where(improved).isEmpty():
-            return reached.drop("known_s")
+        frontier = improved.store(reached.where(F.col("arrive_s") < F.col("known_s")))
+    return reached.drop("known_s")
 
 
 def fewest_rides(placed: Calls, sources: DataFrame) -> DataFrame:

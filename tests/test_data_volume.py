@@ -1,11 +1,15 @@
 """Where no table is small enough to broadcast, jobs still move each stop time only a few times."""
 
+from itertools import zip_longest
+
 import pytest
 
 from tests.small_feeds import aliases, area, feed, table
-from tests.support import assert_as_stated, session_with, write_tables
+from tests.support import assert_as_stated, assert_same_rows, session_with, write_tables
 from tests.volume import with_shuffled_rows
 from tripweave.plans import catalog
+from tripweave.plans.steps import DEFAULT_DATE, calls_on
+from tripweave.sources.tables import open_tables
 
 # A made-up town with one bus line and one railway, each served all morning.
 LINES = {
@@ -60,3 +64,12 @@ def test_hub_arrivals_are_not_shuffled_once_per_shift(shuffles_per_call):
 
 def test_the_passes_of_a_timed_search_shuffle_no_calls(shuffles_per_call):
     assert shuffles_per_call("earliest_arrivals") < 3
+
+
+def test_links_between_places_take_one_shuffle_of_the_calls(unbroadcast, town):
+    tables = open_tables(unbroadcast, town)
+    moves, shuffled = with_shuffled_rows(lambda: calls_on(tables, DEFAULT_DATE).moves(tables.stops))
+    places = [[f"{stop}-station" for stop in stops] for stops in LINES.values()]
+    pairs = [pair for line in places for pair in zip_longest(line, line[1:])]
+    assert_same_rows(moves, [(place, onward, RUNS, onward and 120) for place, onward in pairs])
+    assert shuffled < 1.5 * CALLS

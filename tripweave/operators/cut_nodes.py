@@ -43,18 +43,21 @@ def _subtrees(forest: DataFrame, roots: DataFrame) -> DataFrame:
     The walk leaves a node towards the neighbour after the one that it came from. It comes down to a node at step
     ``enter``, goes back up at step ``leave``, and enters exactly the node's descendants in between.
     """
-    arcs = materialize(both_ways(forest))
-    scans = {"next": ordering.following("dst"), "first": ordering.first("dst")}
+    # Ranking the walk takes many passes, so its arcs go by number: 2 * edge from ``src``, and one more back.
+    edges = materialize(both_ways(forest).where("src < dst").withColumn("edge", F.monotonically_increasing_id()))
+    number = 2 * F.col("edge")
+    arcs = edges.select(F.stack(F.lit(2), "src", "dst", number, "dst", "src", number + 1).alias("src", "dst", "arc"))
+    scans = {"next": ordering.following("arc"), "first": ordering.first("arc")}
     around = ordering.in_order(arcs, ["src"], ["dst"], split=has_large_groups(arcs, ["src"]), **scans)
     marks = roots.select(F.col("node").alias("src"), F.lit(True).alias("is_root"))
     marked = lookup_join(around, marks, ["src"], "left")
     onward = F.coalesce("next", F.when(F.col("is_root").isNull(), F.col("first")))
-    walk = marked.select(F.array("dst", "src"), F.when(onward.isNotNull(), F.array("src", onward))).toDF("src", "dst")
-    steps = chain_heads(walk, [])
-    down = F.min_by("node", "steps")
+    steps = chain_heads(marked.select(F.col("arc").bitwiseXOR(1), onward).toDF("src", "dst"), [])
     bounds = F.min("steps").alias("enter"), F.max("steps").alias("leave")
-    tree_edges = steps.groupBy(F.sort_array("node").alias("edge"))
-    return tree_edges.agg(down[1].alias("node"), down[0].alias("parent"), *bounds).drop("edge")
+    downward = (F.min_by("node", "steps") % 2 == 0).alias("downward")
+    walked = steps.groupBy(F.shiftright("node", 1).alias("edge")).agg(downward, *bounds).join(edges, "edge")
+    down = F.when(F.col("downward"), F.array("src", "dst")).otherwise(F.array("dst", "src"))
+    return walked.select(down[1].alias("node"), down[0].alias("parent"), "enter", "leave")
 
 
 def _reach(tree: DataFrame, placed_arcs: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ def _moves(calls: Calls, column: str) -> DataFrame:
     return ordered.select("trip_id", F.col(column).alias("src"), F.nullif("onward", column).alias("dst"))
 
 
+def _links(calls: Calls, stops: DataFrame) -> DataFrame:
+    """How many ``calls`` lead from a place ``src`` to another, ``dst``; that is null if they lead to no other."""
+    return calls.moves(stops).select("place", F.nullif("next_place", "place"), "calls").toDF("src", "dst", "calls")
+
+
 def network_components(placed: Calls) -> DataFrame:
     """Each ``place`` with its connected ``component`` and the number of ``places`` in it."""
     # Tying every call to its trip's first place links the same places over far shorter paths.
@@ -25,12 +30,12 @@ def network_components(placed: Calls) -> DataFrame:
     return components.select("node", "component", "size").toDF("place", "component", "places")
 
 
-def critical_places(placed: Calls) -> DataFrame:
+def critical_places(calls: Calls, stops: DataFrame) -> DataFrame:
     """Each ``place`` whose closure splits its component of so many ``places``, its ``pieces`` and what is ``cut_off``.
 
     Places are linked by consecutive calls of a trip, and no vehicle passes through a closed one.
     """
-    return cut_nodes(_moves(placed, "place")).toDF("place", "pieces", "places", "cut_off")
+    return cut_nodes(_links(calls, stops)).toDF("place", "pieces", "places", "cut_off")
 
 
 def place_rank(placed: Calls, iterations: int = 20, damping: float = 0.85) -> DataFrame:

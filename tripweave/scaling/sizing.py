@@ -1,5 +1,6 @@
 """Size checks that choose between plans. They change how a job runs, never what it returns."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Into how many pieces to shuffle a stored table, so that a task's share does not grow with it."""
+    return max(2, rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

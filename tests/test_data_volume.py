@@ -73,3 +73,7 @@ def test_links_between_places_take_one_shuffle_of_the_calls(unbroadcast, town):
     pairs = [pair for line in places for pair in zip_longest(line, line[1:])]
     assert_same_rows(moves, [(place, onward, RUNS, onward and 120) for place, onward in pairs])
     assert shuffled < 1.5 * CALLS
+
+
+def test_rides_are_counted_without_shuffling_calls_by_stop(shuffles_per_call):
+    assert shuffles_per_call("fewest_rides") < 3

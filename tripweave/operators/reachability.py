@@ -120,18 +120,17 @@ def earliest_arrivals(
     return reached.drop("known_s")
 
 
-def fewest_rides(placed: Calls, sources: DataFrame) -> DataFrame:
+def fewest_rides(calls: Calls, stops: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``rides`` from the places of ``sources`` to every ``place``, whatever the times."""
     visits = materialize(
-        placed.patterns("place")
+        with_place(calls.patterns("stop_id"), stops)
         .groupBy("pattern_id", "place")
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
-    state = LoopState()
-    reached = state.store(sources.select("place", F.lit(0).alias("rides")))
+    state, improved, boarded = LoopState(), LoopState(), LoopState()
+    frontier = reached = state.store(sources.select("place", F.lit(0).alias("rides")))
     for rides in itertools.count(1):
-        frontier = reached.where(F.col("rides") == rides - 1)
-        boardings = (
+        boardings = boarded.store(
             lookup_join(visits, frontier, ["place"], "left_semi", spread_by=["pattern_id"])
             .groupBy("pattern_id")
             .agg(F.min("first_seq").alias("boarded"))
@@ -139,7 +138,8 @@ def fewest_rides(placed: Calls, sources: DataFrame) -> DataFrame:
         onward = visits.join(boardings, "pattern_id").where(F.col("last_seq") > F.col("boarded"))
         merged = reached.union(onward.select("place", F.lit(rides))).groupBy("place").agg(F.min("rides").alias("rides"))
         reached = state.store(merged)
-        if reached.where(F.col("rides") == rides).isEmpty():
+        frontier = improved.store(reached.where(F.col("rides") == rides))
+        if frontier.isEmpty():
             return reached
 
 

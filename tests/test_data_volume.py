@@ -7,6 +7,7 @@ import pytest
 from tests.small_feeds import aliases, area, feed, table
 from tests.support import assert_as_stated, assert_same_rows, session_with, write_tables
 from tests.volume import with_shuffled_rows
+from tripweave.operators import timetables
 from tripweave.plans import catalog
 from tripweave.plans.steps import DEFAULT_DATE, calls_on
 from tripweave.sources.tables import open_tables
@@ -77,3 +78,12 @@ def test_links_between_places_take_one_shuffle_of_the_calls(unbroadcast, town):
 
 def test_rides_are_counted_without_shuffling_calls_by_stop(shuffles_per_call):
     assert shuffles_per_call("fewest_rides") < 3
+
+
+def test_losses_are_counted_without_shuffling_calls_by_stop(shuffles_per_call):
+    assert shuffles_per_call("extraction_losses") < 3
+
+
+def test_an_area_with_too_many_aliases_for_a_map_loses_none(unbroadcast, town, monkeypatch):
+    monkeypatch.setattr(timetables, "MAX_MAPPED_ALIASES", 3)
+    assert_as_stated(catalog.jobs()["extraction_losses"](unbroadcast, town), town, "extraction_losses")

@@ -28,6 +28,13 @@ def _calls_with_aliases(selected: DataFrame, stop_times: DataFrame, aliases: Dat
     return lookup_join(calls, aliases, ALIAS_KEYS, "left", spread_by=["trip_id"])
 
 
+def _trips_with_aliases(selected: DataFrame, stop_times: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The :func:`aliased_trips` of a stored selection."""
+    if not is_small(selected):
+        stop_times = likely_matches(stop_times, selected, ["trip_id"])
+    return timetables.aliased_trips(selected, stop_times, aliases)
+
+
 def observed_timetables(
     selected: DataFrame, stop_times: DataFrame, stop_aliases: DataFrame, totals: Observation
 ) -> DataFrame:
@@ -67,13 +74,18 @@ def timetable_losses(
     selected = materialize(selected)
     aliases = with_area(timetables.winning_aliases(stop_aliases), areas, "left", spread_by="stop_id")
     on_axis = F.array_contains("axis", F.col("stop")).eqNullSafe(True).alias("on_axis")
-    calls = _calls_with_aliases(selected, stop_times, materialize(aliases.select(*ALIAS_KEYS, "alias_id", on_axis)))
-    applies = (F.col("alias_id").isNull(), _lacks_time("departure_time"), ~F.col("on_axis"), F.lit(True))
-    fated = calls.withColumn("fate", F.coalesce(*map(F.when, applies, FATES)))
-    by_trip = fated.groupBy(*ENTRY_KEYS).agg(
-        F.sign(F.count("alias_id")).cast("int").alias("entries"),
-        F.count("*").alias("calls"),
-        *(F.count_if(F.col("fate") == fate).alias(fate) for fate in FATES),
+    trips = _trips_with_aliases(selected, stop_times, materialize(aliases.select(*ALIAS_KEYS, "alias_id", on_axis)))
+
+    def fate_of(call: Column) -> Column:
+        alias = call["stop"]
+        applies = (alias["alias_id"].isNull(), _lacks_time(call["time"]), ~alias["on_axis"], F.lit(True))
+        return F.coalesce(*map(F.when, applies, FATES))
+
+    calls = F.size("fates")
+    by_trip = (
+        trips.withColumn("fates", F.transform("stops", fate_of))
+        .withColumns({"calls": calls, **{fate: calls - F.size(F.array_remove("fates", fate)) for fate in FATES}})
+        .select(*ENTRY_KEYS, (F.col("unaliased") < F.col("calls")).cast("int").alias("entries"), "calls", *FATES)
     )
     steps = timetables.merge_timetables(
         expected, listed.withColumn("listed_trips", F.lit(1)), selected.withColumn("active_trips", F.lit(1)), by_trip

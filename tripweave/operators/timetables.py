@@ -26,6 +26,9 @@ ENTRY_KEYS = (*TIMETABLE_KEYS, "trip_id")
 ROUTE_ENTRY_KEYS = ("area_id", "route_id", "trip_id")
 ALIAS_KEYS = ("area_id", "network", "stop_id")
 
+# An area's aliases for one network are searched as one map if there are at most so many.
+MAX_MAPPED_ALIASES = 2000
+
 _STOPS_PER_BLOCK = 256
 
 
@@ -56,6 +59,8 @@ def station_stops(areas: DataFrame) -> DataFrame:
 
 def calls_at(stop_times: DataFrame, area_stops: DataFrame) -> DataFrame:
     """The stop times at the given ``area_id`` and ``stop_id`` pairs, whatever their dates."""
+    if not is_small(area_stops):
+        stop_times = likely_matches(stop_times, area_stops, ["stop_id"])
     return lookup_join(stop_times, area_stops, ["stop_id"], spread_by=["trip_id"])
 
 
@@ -107,6 +112,35 @@ def nest_timetable(
     return stop_times.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
 
 
+def _in_columns(entries: DataFrame) -> DataFrame:
+    """Replace ``stops`` by the arrays ``stop_ids`` and ``times``, which take less room in a shuffle."""
+    return entries.withColumns({"stop_ids": F.col("stops.stop"), "times": F.col("stops.time")}).drop("stops")
+
+
+def _as_stops(names: Column | str) -> Column:
+    return F.zip_with(names, "times", lambda name, time: F.struct(name.alias("stop"), time.alias("time")))
+
+
+def aliased_trips(selected: DataFrame, stop_times: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The selected trips that have stop times, with all of these in order as ``stops``.
+
+    ``aliases`` has one row per ``ALIAS_KEYS``. A ``stop`` is a struct of its other columns, or null without an alias.
+    Where they are too many to broadcast, whole trips are taken to a map of their area's aliases. That spares the stop
+    times a shuffle by stop and another back by trip, unless some area has too many aliases for one row.
+    """
+    *listing, key = ALIAS_KEYS
+    keys, rows = ["trip_id", *TIMETABLE_KEYS], stop_times_for(stop_times, selected)
+    few = is_small(aliases)
+    aliases = aliases.select(*ALIAS_KEYS, F.struct(*aliases.drop(*ALIAS_KEYS).columns).alias("stop"))
+    if few or not aliases.groupBy(*listing).count().where(F.col("count") > MAX_MAPPED_ALIASES).isEmpty():
+        return nest_timetable(lookup_join(rows, aliases, ALIAS_KEYS, "left", spread_by=["trip_id"]), keys, "type")
+    by_id = F.map_from_entries(F.collect_list(F.struct(key, "stop"))).alias("aliases")
+    maps = aliases.dropna(subset=key).groupBy(*listing).agg(by_id)
+    trips = nest_timetable(rows.withColumn("stop", F.col(key)), keys, "type")
+    stops = _as_stops(F.transform("stop_ids", lambda stop_id: F.try_element_at("aliases", stop_id)))
+    return lookup_join(_in_columns(trips), maps, listing, "left").select(*keys, "type", stops.alias("stops"))
+
+
 def area_timetables(selected: DataFrame, stop_times: DataFrame, stop_aliases: DataFrame) -> DataFrame:
     """The entries of selected trips; a trip that calls at none of its area's stops has none.
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.plan_checks import physical_plan
 from tests.support import assert_same_rows, session_with, shared_tables
+from tests.volume import with_shuffled_rows
 from tripweave.operators import graphs, patterns
 from tripweave.operators.calls import Calls
 from tripweave.operators.positions import axis_segments
 from tripweave.plans import drawing, schedule, service, tracing
 from tripweave.plans.steps import viewer_entries
 from tripweave.scaling import ordering
-from tripweave.scaling.joins import SALTS, likely_matches, lookup_join, pairs_within
+from tripweave.scaling.joins import SALTS, exact_matches, likely_matches, lookup_join, pairs_within
 from tripweave.scaling.scratch import LoopState, materialize
 from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING, has_large_groups, hot_key_shares
 from tripweave.sources.tables import open_tables
@@ -62,6 +63,14 @@ def test_likely_matches_keep_every_match_and_little_else(as_if_large):
     assert {row.id for row in kept} >= set(range(0, 20_000, 40)) and len(kept) < 1000
 
 
+def test_exact_matches_are_exact_and_shuffle_few_facts(as_if_large):
+    facts = as_if_large.range(200_000).selectExpr("id", "nullif(id div 10, 0) AS key")
+    lookup = as_if_large.range(0, 20_000, 2).selectExpr("nullif(id, 0) AS key")
+    kept, shuffled = with_shuffled_rows(lambda: exact_matches(facts, lookup, ["key"]))
+    assert sorted(kept["id"].to_pylist()) == [n for n in range(10, 200_000) if n // 10 % 2 == 0]
+    assert shuffled < 200_000 / 2
+
+
 def test_the_pairs_of_a_crowded_key_are_spread_over_tasks(spark):
     rows = session_with(spark, NO_BROADCAST).range(2010).withColumn("key", F.greatest(F.col("id"), F.lit(1999)))
     pairs = pairs_within(rows, ["key"], spread_by=["id"])

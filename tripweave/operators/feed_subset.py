@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.calendar import trip_ids
 from tripweave.operators.timetables import station_stops
-from tripweave.scaling.joins import even_join, lookup_join
+from tripweave.scaling.joins import even_join, exact_matches, likely_matches, lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.sources.tables import Tables
 
@@ -21,14 +21,11 @@ def area_feed(feed: Tables, areas: DataFrame, area_routes: DataFrame) -> dict[st
     Trips are kept whole and on all their dates. Rows are unchanged, repeats included.
     """
     on_routes = _used_by(feed.trips, area_routes, "route_id", "trip_id")
-    at_stations = _used_by(feed.stop_times, station_stops(areas), "stop_id", "trip_id")
+    stations = station_stops(areas)
+    at_stations = _used_by(likely_matches(feed.stop_times, stations, ["stop_id"]), stations, "stop_id", "trip_id")
     wanted = trip_ids(on_routes).union(trip_ids(at_stations)).distinct()
     chosen = materialize(even_join(wanted, trip_ids(feed.trips), ["trip_id"], "left_semi"))
-
-    def of_chosen_trips(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, chosen, ["trip_id"], "left_semi").select(*rows.columns)
-
-    trips, stop_times = of_chosen_trips(feed.trips), of_chosen_trips(feed.stop_times)
+    trips, stop_times = (exact_matches(rows, chosen, ["trip_id"]) for rows in (feed.trips, feed.stop_times))
     served = _used_by(feed.stops, stop_times, "stop_id")
     with_parents = served.select(F.explode(F.array("stop_id", "parent_station")).alias("stop_id"))
     return {

@@ -143,8 +143,9 @@ def area_feed_extract(spark: SparkSession, data_dir: str, output_dir: str | None
             write_feed_table(rows, version.folder, name)
 
     def written_ids(name: str) -> DataFrame:
-        rows = read_feed_table(spark, version.folder, name)
-        return rows.select(F.lit(name).alias("table_name"), F.col(FEED_COLUMNS[name][0]).alias("id"))
+        key = FEED_COLUMNS[name][0]
+        rows = read_feed_table(spark, version.folder, name, columns=[key])
+        return rows.select(F.lit(name).alias("table_name"), F.col(key).alias("id"))
 
     ids = reduce(DataFrame.union, map(written_ids, subset))
     return ids.groupBy("table_name", "id").agg(F.count("*").alias("row_count"))

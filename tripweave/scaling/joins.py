@@ -85,11 +85,7 @@ def lookup_join(
     return facts.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def likely_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most facts whose key the lookup lacks, and none whose key it has.
-
-    The lookup's keys are hashed into a bitmap that fits the broadcast limit however many they are.
-    """
+def _bitmap_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     # A word of the bitmap takes about 64 bytes in a broadcast table.
     words = max(1024, broadcast_limit(lookup.sparkSession) // 64)
 
@@ -102,7 +98,30 @@ def likely_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Da
     bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     word, bit = word_and_bit(facts)
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
+    return facts.join(F.broadcast(bitmap), is_set, how)
+
+
+def likely_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most facts whose key the lookup lacks, and none whose key it has.
+
+    The lookup's keys are hashed into a bitmap that fits the broadcast limit however many they are.
+    """
+    return _bitmap_join(facts, lookup, on, "left_semi")
+
+
+def exact_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi join for a stored table of wide facts, most of which it leaves where they are read.
+
+    The keys that pass :func:`likely_matches` wrongly are found from the keys alone. Only the facts that a second
+    bitmap cannot tell from those are shuffled.
+    """
+    if is_small(lookup):
+        return lookup_join(facts, lookup, on, "left_semi").select(*facts.columns)
+    likely = likely_matches(facts.dropna(subset=list(on)), lookup, on)
+    keys = likely.select(*on, F.lit(False).alias("_listed")).union(lookup.select(*on, F.lit(True)))
+    strays = materialize(keys.groupBy(*on).agg(F.some("_listed").alias("_listed")).where("NOT _listed").select(*on))
+    doubtful = lookup_join(likely_matches(likely, strays, on), strays, on, "left_anti")
+    return _bitmap_join(likely, strays, on, "left_anti").unionByName(doubtful)
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from tests.volume import with_shuffled_rows
 from tripweave.operators import timetables
 from tripweave.plans import catalog
 from tripweave.plans.steps import DEFAULT_DATE, calls_on
+from tripweave.sources.feed_csv import write_feed_table
 from tripweave.sources.tables import open_tables
 
 # A made-up town with one bus line and one railway, each served all morning.
@@ -87,3 +88,13 @@ def test_losses_are_counted_without_shuffling_calls_by_stop(shuffles_per_call):
 def test_an_area_with_too_many_aliases_for_a_map_loses_none(unbroadcast, town, monkeypatch):
     monkeypatch.setattr(timetables, "MAX_MAPPED_ALIASES", 3)
     assert_as_stated(catalog.jobs()["extraction_losses"](unbroadcast, town), town, "extraction_losses")
+
+
+def test_a_compressed_feed_is_extracted_without_shuffling_calls_by_stop(unbroadcast, town, tmp_path):
+    for name in ("stop_times", "trips", "calendar_dates"):
+        write_feed_table(getattr(open_tables(unbroadcast, town), name), str(tmp_path), name, compressed=True)
+    extract = catalog.jobs()["extract_timetables"]
+    sizes, shuffled = with_shuffled_rows(lambda: extract(unbroadcast, str(tmp_path), areas_dir=town))
+    # The buses call at the station too, so each has an entry of one stop in its timetable.
+    assert_same_rows(sizes, [(1, "bus", "bus", RUNS, CALLS // 2), (1, "rail", "station", 2 * RUNS, CALLS // 2 + RUNS)])
+    assert shuffled < 3 * CALLS

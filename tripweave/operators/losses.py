@@ -7,7 +7,7 @@ from tripweave.functions.parsing import is_time
 from tripweave.operators import timetables
 from tripweave.operators.axes import with_area
 from tripweave.operators.timetables import ALIAS_KEYS, ENTRY_KEYS
-from tripweave.scaling.joins import likely_matches, lookup_join
+from tripweave.scaling.joins import likely_matches
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import is_small
 from tripweave.schemas import TIMETABLE_KEYS
@@ -20,14 +20,6 @@ def _lacks_time(text: Column | str) -> Column:
     return ~is_time(text).eqNullSafe(True)
 
 
-def _calls_with_aliases(selected: DataFrame, stop_times: DataFrame, aliases: DataFrame) -> DataFrame:
-    """All stop times of a stored selection of trips; ``alias_id`` is null at a stop that has none."""
-    if not is_small(selected):
-        stop_times = likely_matches(stop_times, selected, ["trip_id"])
-    calls = timetables.stop_times_for(stop_times, selected)
-    return lookup_join(calls, aliases, ALIAS_KEYS, "left", spread_by=["trip_id"])
-
-
 def _trips_with_aliases(selected: DataFrame, stop_times: DataFrame, aliases: DataFrame) -> DataFrame:
     """The :func:`aliased_trips` of a stored selection."""
     if not is_small(selected):
@@ -44,9 +36,9 @@ def observed_timetables(
     those the ``unaliased`` and the ``untimed``. They are taken after the last shuffle, where Spark counts a retried
     task only once.
     """
-    calls = _calls_with_aliases(materialize(selected), stop_times, timetables.winning_aliases(stop_aliases))
-    aliased = F.col("alias_id").isNotNull()
-    trips = timetables.nest_timetable(calls, ["trip_id", *TIMETABLE_KEYS], "type", only=aliased, calls=F.count("*"))
+    names = timetables.winning_aliases(stop_aliases).dropna(subset="alias_id").drop("alias_id")
+    trips = _trips_with_aliases(materialize(selected), stop_times, names)
+    trips = trips.withColumn("calls", F.size("stops")).withColumn("stops", timetables.named_stops())
     counts = {
         "entries": (F.size("stops") > 0).cast("int"),
         "unaliased_trips": (F.size("stops") == 0).cast("int"),

@@ -141,6 +141,12 @@ def aliased_trips(selected: DataFrame, stop_times: DataFrame, aliases: DataFrame
     return lookup_join(_in_columns(trips), maps, listing, "left").select(*keys, "type", stops.alias("stops"))
 
 
+def named_stops() -> Column:
+    """Those ``stops`` of :func:`aliased_trips` that have an alias, under its name."""
+    aliased = F.filter("stops", lambda call: call["stop"].isNotNull())
+    return F.transform(aliased, lambda call: F.struct(call["stop"]["stop"].alias("stop"), call["time"].alias("time")))
+
+
 def area_timetables(selected: DataFrame, stop_times: DataFrame, stop_aliases: DataFrame) -> DataFrame:
     """The entries of selected trips; a trip that calls at none of its area's stops has none.
 

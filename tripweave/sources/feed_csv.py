@@ -18,6 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzip file is read by a single task.
+_RECORDS_PER_GZIP = 500_000
+
 
 class DamagedFeedWarning(UserWarning):
     """Some lines of a feed table are not well-formed records."""
@@ -55,6 +58,7 @@ def quarantined_lines(spark: SparkSession, quarantine_dir: str, name: str) -> Da
     return spark.read.schema(FAULTS).parquet(current_version(spark, f"{quarantine_dir}/{name}").folder)
 
 
-def write_feed_table(rows: DataFrame, folder: str, name: str) -> None:
-    """Write one table, with all its columns, as a new ``NAME.txt`` folder of CSV files."""
-    rows.write.options(lineSep="\n", **_DIALECT).csv(f"{folder}/{name}.txt")
+def write_feed_table(rows: DataFrame, folder: str, name: str, *, compressed: bool = False) -> None:
+    """Write one table, with all its columns, as a new ``NAME.txt`` folder of CSV files, plain or in gzip."""
+    packing = {"compression": "gzip", "maxRecordsPerFile": _RECORDS_PER_GZIP} if compressed else {}
+    rows.write.options(lineSep="\n", **_DIALECT, **packing).csv(f"{folder}/{name}.txt")

@@ -52,8 +52,10 @@ def timetable_arrays(entries: DataFrame, timetables: DataFrame, entries_per_file
     text = F.to_json(F.struct("trip_id", "stops"), _KEEP_NULLS)
     entries = materialize(entries.select(*keys, "trip_id", text.alias("entry")))
     sizes = entries.groupBy(*keys).agg(F.ceil(F.count("*") / entries_per_file).alias("files"))
-    dealt = lookup_join(entries, sizes, keys, spread_by=["trip_id"]).select(
-        *keys, F.pmod(F.xxhash64("trip_id"), "files").alias("file_no"), "entry"
+    # Few timetables need several files, so the entries can usually look that up without a shuffle.
+    several = materialize(sizes.where(F.col("files") > 1))
+    dealt = lookup_join(entries.dropna(subset=keys), several, keys, "left", spread_by=["trip_id"]).select(
+        *keys, F.pmod(F.xxhash64("trip_id"), F.coalesce("files", F.lit(1))).alias("file_no"), "entry"
     )
     counts = sizes.union(timetables.select(*keys, "min_files"))
     required = counts.select(*keys, F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file_no"))

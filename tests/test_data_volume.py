@@ -7,7 +7,7 @@ import pytest
 from tests.small_feeds import aliases, area, feed, table
 from tests.support import assert_as_stated, assert_same_rows, session_with, write_tables
 from tests.volume import with_shuffled_rows
-from tripweave.operators import timetables
+from tripweave.operators import feed_checks, timetables
 from tripweave.plans import catalog
 from tripweave.plans.steps import DEFAULT_DATE, calls_on
 from tripweave.sources.feed_csv import write_feed_table
@@ -98,3 +98,11 @@ def test_a_compressed_feed_is_extracted_without_shuffling_calls_by_stop(unbroadc
     # The buses call at the station too, so each has an entry of one stop in its timetable.
     assert_same_rows(sizes, [(1, "bus", "bus", RUNS, CALLS // 2), (1, "rail", "station", 2 * RUNS, CALLS // 2 + RUNS)])
     assert shuffled < 3 * CALLS
+
+
+def test_validation_gives_a_task_a_fixed_number_of_calls(unbroadcast, town, monkeypatch):
+    monkeypatch.setattr(feed_checks, "CALLS_PER_TASK", 100)
+    tables = open_tables(unbroadcast, town)
+    calls = feed_checks.validate_stop_times(tables.stop_times, tables.trips, tables.stops)
+    sizes = calls.rdd.glom().map(len).collect()
+    assert sum(sizes) == CALLS and max(sizes) < 300

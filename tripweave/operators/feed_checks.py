@@ -10,11 +10,13 @@ from tripweave.operators.calendar import distinct_trips
 from tripweave.operators.calls import distinct_per_trip, has_oversized_trips
 from tripweave.scaling import ordering
 from tripweave.scaling.joins import lookup_join
-from tripweave.scaling.sizing import has_large_groups
+from tripweave.scaling.sizing import has_large_groups, partitions_for
 
 OK = "ok"
 RAW_CALL = ("trip_id", "stop_sequence", "stop_id", "departure_time")
 
+CALLS_PER_TASK = 500_000
+
 
 def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str, *spread_by: str) -> DataFrame:
     """Add ``flag``: whether ``table`` holds the row's ``key``."""
@@ -39,9 +41,12 @@ def validate_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFram
     if split:
         calls = with_presence(rows.groupBy(*rows.columns).agg(copies), trips, "trip_id", "known_trip")
     else:
-        # One shuffle by trip serves the count, the join and the window.
-        known = distinct_trips(trips).withColumn("known_trip", F.lit(True))
-        calls = rows.repartition("trip_id").groupBy(*rows.columns).agg(copies).join(known, "trip_id", "left")
+        # One shuffle by trip serves the count, the join and the window. Each of them holds all of a task's rows, so
+        # the partitions are sized by rows; adaptive execution would size them by their few compressed bytes.
+        partitions = partitions_for(stop_times, CALLS_PER_TASK)
+        known = distinct_trips(trips.repartition(partitions, "trip_id")).withColumn("known_trip", F.lit(True))
+        by_trip = rows.repartition(partitions, "trip_id")
+        calls = by_trip.groupBy(*rows.columns).agg(copies).join(known, "trip_id", "left")
     fault = (
         F.when(F.col("trip_id").isNull() | F.col("stop_id").isNull(), "missing_id")
         .when(F.col("seq").isNull(), "bad_sequence")

@@ -106,3 +106,7 @@ def test_validation_gives_a_task_a_fixed_number_of_calls(unbroadcast, town, monk
     calls = feed_checks.validate_stop_times(tables.stop_times, tables.trips, tables.stops)
     sizes = calls.rdd.glom().map(len).collect()
     assert sum(sizes) == CALLS and max(sizes) < 300
+
+
+def test_a_backfill_does_not_shuffle_calls_by_stop(shuffles_per_call):
+    assert shuffles_per_call("backfill_route_timetables") < 2.3

@@ -157,8 +157,13 @@ def area_timetables(selected: DataFrame, stop_times: DataFrame, stop_aliases: Da
     selected = materialize(selected)
     if not is_small(selected):
         stop_times = likely_matches(stop_times, stop_aliases, ["stop_id"])
-    rows = stop_times_for(stop_times, selected)
-    return nest_timetable(resolve_stops(rows, stop_aliases), ["trip_id", *TIMETABLE_KEYS], "type")
+    names = winning_aliases(stop_aliases).drop("alias_id")
+    if stop_times.isStreaming or is_small(names):
+        rows = stop_times_for(stop_times, selected)
+        return nest_timetable(resolve_stops(rows, stop_aliases), ["trip_id", *TIMETABLE_KEYS], "type")
+    # A generator drops the empty trips, because a filter would name their stops a second time.
+    trips = aliased_trips(selected, stop_times, names)
+    return trips.withColumn("stops", F.explode(F.filter(F.array(named_stops()), lambda stops: F.size(stops) > 0)))
 
 
 def route_timetable(

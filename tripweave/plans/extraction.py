@@ -13,6 +13,7 @@ from tripweave.operators.feed_subset import area_feed
 from tripweave.operators.losses import observed_timetables
 from tripweave.operators.timetables import ROUTE_ENTRY_KEYS
 from tripweave.plans.steps import DEFAULT_DATE, output_folder, publish_date, selected_trips, stored_as_lines, trips_on
+from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS, ROUTE_ENTRIES, TIMETABLE_KEYS
 from tripweave.sources import timetable_json
@@ -172,10 +173,13 @@ def backfill_route_timetables(
     if pending:
         calendars = calendar.shared_calendars(tables.trips, tables.calendar_dates, ["route_id", "trip_id"])
         entries = timetables.route_timetable(tables.trips, tables.stop_times, tables.area_routes, tables.stop_aliases)
-        entries = materialize(entries.join(calendars.members, ["route_id", "trip_id"]))
-        calendars = calendars._replace(dates=materialize(calendars.dates))
+        days = calendars.dates.groupBy("calendar_id").agg(F.collect_list("service_date").alias("days"))
+        running = lookup_join(calendars.members, days, ["calendar_id"]).drop("calendar_id")
+        # A route's entries are much alike, so every date's copy of them is smaller where they lie together.
+        dated = entries.join(running, ["route_id", "trip_id"]).hint("rebalance", "route_id")
+        dated = materialize(dated.sortWithinPartitions(*ROUTE_ENTRY_KEYS))
         for dates in itertools.batched(sorted(pending), dates_per_commit):
-            store.write(calendars.on_each_date(entries, spread_by=["trip_id"]).drop("calendar_id"), dates)
+            store.write(dated.withColumn("service_date", F.explode("days")).drop("days"), dates)
     return (
         store.read()
         .groupBy("service_date", "area_id", "route_id")

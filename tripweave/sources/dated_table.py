@@ -1,14 +1,18 @@
 """A Parquet table whose service dates are written, and rewritten, independently of each other."""
 
 import datetime
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.scaling.concurrency import side_by_side
 from tripweave.sources.versions import publish, published_versions
 
+_DATES_AT_ONCE = 7
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -27,10 +31,19 @@ class DatedTable:
         return {datetime.date.fromisoformat(day) for version in versions for day in version.manifest["dates"]}
 
     def write(self, rows: DataFrame, dates: Sequence[datetime.date]) -> None:
-        """Make ``rows`` the content of ``dates``, all at once or not at all."""
+        """Make ``rows`` the content of ``dates``, all at once or not at all.
+
+        The rows are read once per date, so they should come from a stored table without a shuffle. Writing all dates
+        in one job would sort, and so spill, every date's copy of them.
+        """
         with publish(self.spark, self.path, dates=[day.isoformat() for day in dates]) as version:
-            covered = rows.where(F.col("service_date").isin(list(dates)))
-            covered.write.partitionBy("service_date").parquet(version.folder)
+
+            def write_date(day: datetime.date) -> None:
+                of_day = rows.where(F.col("service_date") == day).drop("service_date")
+                of_day.write.parquet(f"{version.folder}/service_date={day.isoformat()}", compression="zstd")
+
+            for days in itertools.batched(dict.fromkeys(dates), _DATES_AT_ONCE):
+                side_by_side(self.spark, write_date, days)
 
     def read(self) -> DataFrame:
         """All finished dates. A filter on ``service_date`` reads only those dates' files."""

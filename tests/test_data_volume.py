@@ -110,3 +110,7 @@ def test_validation_gives_a_task_a_fixed_number_of_calls(unbroadcast, town, monk
 
 def test_a_backfill_does_not_shuffle_calls_by_stop(shuffles_per_call):
     assert shuffles_per_call("backfill_route_timetables") < 2.3
+
+
+def test_catchments_are_found_without_shuffling_calls_by_stop(shuffles_per_call):
+    assert shuffles_per_call("station_catchments") < 2

@@ -14,7 +14,7 @@ from tripweave.operators.calls import Calls
 from tripweave.operators.stops import as_places, with_place
 from tripweave.operators.timetables import station_stops
 from tripweave.scaling import ordering
-from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.joins import likely_matches, lookup_join
 from tripweave.scaling.scratch import LoopState, materialize
 from tripweave.scaling.sizing import has_large_groups
 
@@ -143,20 +143,15 @@ def fewest_rides(calls: Calls, stops: DataFrame, sources: DataFrame) -> DataFram
             return reached
 
 
-def nearest_targets(placed: Calls, targets: DataFrame) -> DataFrame:
+def nearest_targets(calls: Calls, stops: DataFrame, targets: DataFrame) -> DataFrame:
     """For every ``place``, the least ``ride_s`` to any of ``targets`` and that target's ``area_id``.
 
     A hop costs the fastest run that any trip makes between its two places, and waiting is free.
     """
     hop = ["place", "next_place"]
-    run_s = F.col("to_s") - F.col("from_s")
-    fastest = (
-        placed.hops(place="place")
-        .where(run_s >= 0)
-        .groupBy(F.col("from_place").alias("place"), F.col("to_place").alias("next_place"))
-        .agg(F.min(run_s).alias("cost_s"))
-    )
-    costed = lookup_join(placed.patterns("place"), fastest, hop, "left", spread_by=["pattern_id"])
+    fastest = calls.moves(stops).select(*hop, F.col("fastest_s").alias("cost_s"))
+    patterns = as_places(calls.patterns("stop_id").toDF("pattern_id", "seq", *hop), stops, *hop)
+    costed = lookup_join(patterns, fastest, hop, "left")
     rides = _unbroken_rides(costed, "pattern_id", "seq", F.col("cost_s").isNotNull())
     elapsed_s = F.sum("cost_s").over(Window.partitionBy("ride").orderBy("seq"))
     hops = materialize(rides.select("ride", "seq", *hop, "cost_s", elapsed_s.alias("elapsed_s")))
@@ -172,8 +167,10 @@ def nearest_targets(placed: Calls, targets: DataFrame) -> DataFrame:
         # Costs are counted from the start of the ride, so the best place to get off is a running minimum.
         getting_off = label(F.col("elapsed_s") + F.col("label.ride_s"), F.col("label.area_id"))
         from_here = label(F.col("exit.ride_s") - F.col("elapsed_s") + F.col("cost_s"), F.col("exit.area_id"))
+        exits = frontier.toDF("next_place", "label")
+        touched = likely_matches(hops, likely_matches(hops, exits, ["next_place"]), ["ride"])
         offers = (
-            lookup_join(hops, frontier.toDF("next_place", "label"), ["next_place"], "left", spread_by=["ride"])
+            lookup_join(touched, exits, ["next_place"], "left", spread_by=["ride"])
             .withColumn("exit", F.min(F.when(F.col("label").isNotNull(), getting_off)).over(rest_of_ride))
             .where(F.col("exit").isNotNull())
             .select("place", from_here.alias("label"))

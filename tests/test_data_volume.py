@@ -114,3 +114,7 @@ def test_a_backfill_does_not_shuffle_calls_by_stop(shuffles_per_call):
 
 def test_catchments_are_found_without_shuffling_calls_by_stop(shuffles_per_call):
     assert shuffles_per_call("station_catchments") < 2
+
+
+def test_stop_names_are_looked_up_once_per_sequence_of_stops(shuffles_per_call):
+    assert shuffles_per_call("network_timetable") < 2

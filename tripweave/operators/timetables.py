@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.parsing import parse_integer, parse_time
 from tripweave.operators.calendar import distinct_trips, trip_ids
 from tripweave.operators.stops import stop_names
-from tripweave.scaling.joins import even_join, likely_matches, lookup_join
+from tripweave.scaling.joins import even_join, likely_matches, lookup_each, lookup_join
 from tripweave.scaling.scratch import materialize
 from tripweave.scaling.sizing import is_small
 from tripweave.schemas import TIMETABLE_KEYS
@@ -196,10 +196,15 @@ def timetable_sizes(files: DataFrame) -> DataFrame:
 
 
 def network_timetable(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """The entries of ``trips`` on every route, under the stop names of the feed itself."""
-    named = lookup_join(stop_times, stop_names(stops), ["stop_id"], spread_by=["trip_id"])
-    entries = nest_timetable(even_join(named, trip_ids(trips), ["trip_id"], "left_semi"), ["trip_id"])
-    return even_join(entries, distinct_trips(trips, "route_id"), ["trip_id"]).select("route_id", "trip_id", "stops")
+    """The entries of ``trips`` on every route, under the stop names of the feed itself.
+
+    Stop times are shuffled only by trip, and names are looked up once per sequence of stops.
+    """
+    rows = stop_times_for(stop_times, distinct_trips(trips, "route_id")).withColumn("stop", F.col("stop_id"))
+    entries = _in_columns(nest_timetable(rows, ["trip_id", "route_id"]))
+    named = lookup_each(entries, "stop_ids", stop_names(stops), "names").where(F.exists("names", F.isnotnull))
+    known = F.filter(_as_stops("names"), lambda call: call["stop"].isNotNull())
+    return named.select("route_id", "trip_id", known.alias("stops"))
 
 
 def drop_empty_trips(entries: DataFrame) -> DataFrame:

@@ -118,3 +118,7 @@ def test_catchments_are_found_without_shuffling_calls_by_stop(shuffles_per_call)
 
 def test_stop_names_are_looked_up_once_per_sequence_of_stops(shuffles_per_call):
     assert shuffles_per_call("network_timetable") < 2
+
+
+def test_quiet_boards_are_not_numbered_minute_by_minute(shuffles_per_call):
+    assert shuffles_per_call("departure_boards") < 4

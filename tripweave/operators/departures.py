@@ -14,7 +14,10 @@ from tripweave.functions.clock import DAY_S, HOUR_S, SERVICE_DAY_LIMIT_S, clock_
 from tripweave.functions.parsing import service_day
 from tripweave.operators.calendar import trip_dates
 from tripweave.operators.calls import Calls
+from tripweave.operators.stops import as_places, with_place
 from tripweave.scaling import ordering
+from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import hot_key_shares
 
 BUNCHED_BELOW_S = 120
 BOARD_SLICE_S = 60
@@ -23,16 +26,18 @@ BOARD_SLICE_S = 60
 def departure_boards(calls: Calls, stops: DataFrame) -> DataFrame:
     """Every place's departures by ``position`` in the day, each with its trip's ``destination``.
 
-    A national interchange has far too many for one task, so boards are numbered minute by minute.
+    A national interchange has far too many for one task, so crowded boards are numbered minute by minute.
     """
-    ordered = calls.with_places(stops).in_order(
-        destination=ordering.last("place"), next_s=ordering.following("time_s")
-    )
+    leaving = calls.in_order(next_s=ordering.following("time_s")).where(F.col("next_s").isNotNull()).drop("next_s")
+    destinations = as_places(calls.spans().select("trip_id", "destination"), stops, "destination")
+    placed = materialize(with_place(calls.join_trips(leaving, destinations), stops, spread_by=["trip_id", "time_s"]))
+    key = F.xxhash64("place")
+    is_crowded = key.isin(list(hot_key_shares(placed.select(key))))
     boards = ordering.in_slices(
-        ordered.where(F.col("next_s").isNotNull()),
+        placed,
         ["place"],
         ["time_s", "trip_id", "stop_sequence", "stop_id"],
-        whole_periods("time_s", BOARD_SLICE_S),
+        F.when(is_crowded, whole_periods("time_s", BOARD_SLICE_S)).otherwise(0),
         position=ordering.position(),
     )
     label = clock_label("time_s", with_seconds=False).alias("label")

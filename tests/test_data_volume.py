@@ -122,3 +122,9 @@ def test_stop_names_are_looked_up_once_per_sequence_of_stops(shuffles_per_call):
 
 def test_quiet_boards_are_not_numbered_minute_by_minute(shuffles_per_call):
     assert shuffles_per_call("departure_boards") < 4
+
+
+def test_places_are_ranked_without_shuffling_calls_by_stop(unbroadcast, town):
+    scores, shuffled = with_shuffled_rows(lambda: catalog.jobs()["stop_rank"](unbroadcast, town, iterations=2))
+    assert sum(scores["score"].to_pylist()) == pytest.approx(1)
+    assert shuffled < 2 * CALLS

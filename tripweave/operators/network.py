@@ -38,9 +38,9 @@ def critical_places(calls: Calls, stops: DataFrame) -> DataFrame:
     return cut_nodes(_links(calls, stops)).toDF("place", "pieces", "places", "cut_off")
 
 
-def place_rank(placed: Calls, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def place_rank(calls: Calls, stops: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``place``'s PageRank ``score``, with every movement of a vehicle as one vote."""
-    return graphs.page_rank(_moves(placed, "place"), iterations, damping).toDF("place", "score")
+    return graphs.page_rank(_links(calls, stops), iterations, damping, weight="calls").toDF("place", "score")
 
 
 def route_axes(calls: Calls, directed_trips: DataFrame) -> DataFrame:

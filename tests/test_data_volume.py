@@ -128,3 +128,7 @@ def test_places_are_ranked_without_shuffling_calls_by_stop(unbroadcast, town):
     scores, shuffled = with_shuffled_rows(lambda: catalog.jobs()["stop_rank"](unbroadcast, town, iterations=2))
     assert sum(scores["score"].to_pylist()) == pytest.approx(1)
     assert shuffled < 2 * CALLS
+
+
+def test_components_are_found_without_shuffling_calls_by_stop(shuffles_per_call):
+    assert shuffles_per_call("network_components") < 2

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripweave.operators import graphs
 from tripweave.operators.calls import Calls
 from tripweave.operators.cut_nodes import cut_nodes
+from tripweave.operators.stops import as_places
 from tripweave.scaling import ordering
 from tripweave.scaling.scratch import materialize
 
@@ -21,11 +22,11 @@ def _links(calls: Calls, stops: DataFrame) -> DataFrame:
     return calls.moves(stops).select("place", F.nullif("next_place", "place"), "calls").toDF("src", "dst", "calls")
 
 
-def network_components(placed: Calls) -> DataFrame:
+def network_components(calls: Calls, stops: DataFrame) -> DataFrame:
     """Each ``place`` with its connected ``component`` and the number of ``places`` in it."""
     # Tying every call to its trip's first place links the same places over far shorter paths.
-    ordered = placed.in_order(anchor=ordering.first("place"))
-    edges = materialize(ordered.select(F.col("place").alias("src"), F.col("anchor").alias("dst")).distinct())
+    ties = calls.in_order(dst=ordering.first("stop_id")).select(F.col("stop_id").alias("src"), "dst").distinct()
+    edges = materialize(as_places(ties, stops, "src", "dst").distinct())
     components = graphs.connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)
     return components.select("node", "component", "size").toDF("place", "component", "places")
 

@@ -132,3 +132,7 @@ def test_places_are_ranked_without_shuffling_calls_by_stop(unbroadcast, town):
 
 def test_components_are_found_without_shuffling_calls_by_stop(shuffles_per_call):
     assert shuffles_per_call("network_components") < 2
+
+
+def test_isochrones_take_one_shuffle_of_the_calls(shuffles_per_call):
+    assert shuffles_per_call("station_isochrones") < 2

@@ -136,3 +136,7 @@ def test_components_are_found_without_shuffling_calls_by_stop(shuffles_per_call)
 
 def test_isochrones_take_one_shuffle_of_the_calls(shuffles_per_call):
     assert shuffles_per_call("station_isochrones") < 2
+
+
+def test_locations_are_looked_up_once_per_sequence_of_stops(shuffles_per_call):
+    assert shuffles_per_call("geo_positions") < 2

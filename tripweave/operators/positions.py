@@ -16,6 +16,8 @@ from tripweave.operators.calls import Calls
 from tripweave.operators.stops import stop_locations
 from tripweave.operators.timetables import entry_segments, timed_stops
 from tripweave.scaling.intervals import interval_join
+from tripweave.scaling.joins import lookup_each
+from tripweave.scaling.sizing import is_small
 
 # Direction labels: of a trip that starts at its network's origin, and of any other trip.
 BUS_FROM_HUB, BUS_OTHER = "E", "W"
@@ -91,9 +93,26 @@ def with_map_xy(positions: DataFrame, extent: float = MAP_EXTENT, lane_offset: f
     return positions.withColumns({"x": by_network(along, lane), "y": by_network(hub_y + lane, along)})
 
 
+def _located_hops(calls: Calls, locations: DataFrame) -> DataFrame:
+    """The hops between located calls. Locations too many to broadcast are looked up once per sequence of stops."""
+    if calls.split or is_small(locations):
+        return calls.with_stop_facts(locations).hops(stop="stop_id", location="location")
+
+    def located(call: Column) -> Column:
+        stop = F.struct(call["stop_ids"].alias("id"), call["locations"].alias("location"))
+        return F.struct(stop.alias("stop"), call["times"].alias("time_s"))
+
+    trips = calls.lists().select("trip_id", "calls.stop_id", "calls.time_s").toDF("trip_id", "stop_ids", "times")
+    known = F.filter(F.arrays_zip("stop_ids", "locations", "times"), lambda call: call["locations"].isNotNull())
+    hops = entry_segments(lookup_each(trips, "stop_ids", locations, "locations"), F.transform(known, located))
+    kept = ("trip_id", "from_s", "to_s", "lo_s", "start_s", "end_s")
+    ends = hops.select(*kept, "stop.*", "to_stop.*")
+    return ends.toDF(*kept, "from_stop", "from_location", "to_stop", "to_location")
+
+
 def geo_positions(calls: Calls, stops: DataFrame, grid: TimeGrid = TEN_MINUTE_GRID) -> DataFrame:
     """Each running trip's ``lat`` and ``lon`` at every mark; stops without a location are skipped."""
-    hops = calls.with_stop_facts(stop_locations(stops)).hops(stop="stop_id", location="location")
+    hops = _located_hops(calls, stop_locations(stops))
     degrees = [
         interpolate("probe_s", f"from_location.{part}", f"to_location.{part}").alias(part)
         for part in ("lat", "lon")

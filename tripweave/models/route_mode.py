@@ -34,7 +34,7 @@ def route_examples(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, ro
     """One row per route with stop times: its listed ``route_type``, ``held_out`` and the ``FEATURES``."""
     route_trips = distinct_trips(trips, "route_id")
     calls = Calls.of(stop_times)
-    hops = measured_hops(calls, stops).withColumn("run_s", F.when(F.col("run_s") > 0, F.col("run_s")))
+    hops = measured_hops(calls, stops, route_trips).withColumn("run_s", F.when(F.col("run_s") > 0, F.col("run_s")))
     trip_count = F.count_if(F.col("segment_no") == 1)
     measures = (
         F.percentile_approx("distance_m", 0.5, 100),
@@ -48,7 +48,7 @@ def route_examples(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, ro
         F.max("from_s") - F.min("from_s"),
     )
     features = [measure.cast("double").alias(name) for name, measure in zip(FEATURES, measures, strict=True)]
-    schedules = calls.join_trips(hops, route_trips).groupBy("route_id").agg(*features)
+    schedules = hops.groupBy("route_id").agg(*features)
     served = route_trips.join(distinct_trips(stop_times), "trip_id", "left_semi").select("route_id").distinct()
     return (
         served.join(schedules, "route_id", "left")

@@ -28,20 +28,40 @@ STEPS_PER_LOG_METRE = 50
 
 def hop_examples(calls: Calls, trips: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
     """The hops that have a route, two locations and a ``run_s`` of 0 or more, with what is known of them."""
-    hops = measured_hops(calls, stops).where((F.col("run_s") >= 0) & F.col("distance_m").isNotNull())
     described = lookup_join(trip_routes(trips), route_details(routes), ["route_id"], "left", spread_by=["trip_id"])
     mode = F.when(F.col("route_type").isin(*MODES), F.col("route_type")).otherwise(OTHER_MODE)
     modes = described.select("trip_id", mode.alias("mode"), is_held_out("route_id").alias("held_out"))
-    return calls.join_trips(hops, modes).withColumn("hour", whole_periods("from_s", HOUR_S) % 24).drop("from_s")
+    hops = measured_hops(calls, stops, modes).where((F.col("run_s") >= 0) & F.col("distance_m").isNotNull())
+    return hops.withColumn("hour", whole_periods("from_s", HOUR_S) % 24).drop("from_s")
+
+
+def _curve(log_m: Column) -> list[Column]:
+    return [log_m, *(F.greatest(log_m - F.log1p(F.lit(bend)), F.lit(0.0)) for bend in BENDS_M)]
 
 
 def _features(log_m: Column) -> list[Column]:
-    curve = [log_m, *(F.greatest(log_m - F.log1p(F.lit(bend)), F.lit(0.0)) for bend in BENDS_M)]
+    curve = _curve(log_m)
     by_mode = [F.when(F.col("mode") == mode, term).otherwise(0.0) for mode in MODES for term in (F.lit(1.0), *curve)]
     by_hour = [(F.col("hour") == hour).cast("double") for hour in range(24)]
     return [*curve, *by_mode, *by_hour]
 
 
+def _weighted_features(weights: list[float], log_m: Column) -> list[Column]:
+    """Those of the :func:`_features` that apply to a row's mode and hour, each times its weight.
+
+    A term for every mode and hour would make generated code too long for the JVM to compile.
+    """
+    curve, hour = _curve(log_m), F.col("hour")
+    of_mode = [F.lit(1.0), *curve]
+    by_mode = F.lit([0.0] * len(of_mode) + weights[len(curve) : -24])
+    first = F.coalesce(F.array_position(F.lit(list(MODES)), F.col("mode")), F.lit(0)).cast("int") * len(of_mode)
+    return [
+        *(weight * term for weight, term in zip(weights, curve)),
+        *(F.get(by_mode, first + offset) * term for offset, term in enumerate(of_mode)),
+        F.when(~hour.between(0, 23), 0.0).otherwise(F.get(F.lit(weights[-24:]), hour)),
+    ]
+
+
 @dataclass(frozen=True)
 class RunTimeModel:
     """A regression of log time on log distance, mode and hour, and the longest hop it saw of each mode."""
@@ -59,7 +79,7 @@ class RunTimeModel:
         longest = F.map_from_arrays(F.lit(list(self.longest_log_m)), F.lit(list(self.longest_log_m.values())))
         bounded = hops.withColumn("seen_log_m", F.least(log_m, longest[F.col("mode")]))
         # A plain sum stays in generated code, where Spark ML would build a vector for every hop.
-        terms = (weight * feature for weight, feature in zip(self.weights, _features(F.col("seen_log_m"))) if weight)
+        terms = _weighted_features(self.weights, F.col("seen_log_m"))
         seconds = F.expm1(sum(terms, self.intercept) + log_m - F.col("seen_log_m"))
         within_a_day = F.least(F.greatest(seconds, F.lit(0.0)), F.lit(float(SERVICE_DAY_LIMIT_S)))
         return bounded.select(*hops.columns, within_a_day.alias("predicted_s"))
@@ -72,7 +92,8 @@ def fit_run_times(examples: DataFrame) -> RunTimeModel | None:
     """
     step = (F.round(F.log1p("distance_m") * STEPS_PER_LOG_METRE) / STEPS_PER_LOG_METRE).alias("log_m")
     label = F.log1p(F.percentile_approx("run_s", 0.5, 100)).alias("label")
-    pools = materialize(examples.groupBy("mode", "hour", step).agg(label, F.count("*").alias("hops")))
+    # Spark sorts the hops to pool them, which is quickest if the first key has the most values.
+    pools = materialize(examples.groupBy(step, "mode", "hour").agg(label, F.count("*").alias("hops")))
     longest_log_m = dict(pools.groupBy("mode").max("log_m").collect())
     if not longest_log_m:
         return None

@@ -11,8 +11,9 @@ from tripweave.functions.geometry import distance_m
 from tripweave.operators.calls import Calls
 from tripweave.operators.routes import route_details
 from tripweave.operators.stops import stop_location_claims, stop_locations
-from tripweave.scaling.joins import lookup_join
+from tripweave.scaling.joins import lookup_each, lookup_join
 from tripweave.scaling.scratch import materialize
+from tripweave.scaling.sizing import is_small
 
 PAIR = ("from_stop", "to_stop")
 TIMES = ("from_s", "to_s")
@@ -31,16 +32,37 @@ def stop_hops(calls: Calls) -> DataFrame:
     return calls.hops(stop="stop_id").select("trip_id", "segment_no", *PAIR, *TIMES, run_s)
 
 
-def measured_hops(calls: Calls, stops: DataFrame) -> DataFrame:
+def _shortest_m(here: Column | str, there: Column | str) -> Column:
+    return F.least(*(distance_m(F.get(here, a), F.get(there, b)) for a in (0, 1) for b in (0, 1)))
+
+
+def _hop_lengths_m(claims: Column) -> Column:
+    hops = F.size(claims) - 1
+    return F.zip_with(F.slice(claims, 1, hops), F.slice(claims, 2, hops), _shortest_m)
+
+
+def measured_hops(calls: Calls, stops: DataFrame, trips: DataFrame) -> DataFrame:
     """Every hop with its ``from_s``, ``run_s`` and straight ``distance_m``, null without both locations.
 
-    Where a stop's rows disagree on its location the shortest distance is taken, since a wrong location
-    is nearly always a distant one.
+    A hop comes once for each row of ``trips`` with its ``trip_id``, and has that row's columns. Where a stop's rows
+    disagree on its location the shortest distance is taken, since a wrong location is nearly always a distant one.
+
+    In a large feed the calls are shuffled only by trip, and each sequence of stops is measured once.
     """
-    hops = calls.with_stop_facts(stop_location_claims(stops), "left").hops(claims="claims")
-    distances = [distance_m(F.get("from_claims", a), F.get("to_claims", b)) for a in (0, 1) for b in (0, 1)]
-    run_s = (F.col("to_s") - F.col("from_s")).alias("run_s")
-    return hops.select("trip_id", "segment_no", "from_s", run_s, F.least(*distances).alias("distance_m"))
+    claims = stop_location_claims(stops)
+    columns = ["trip_id", "segment_no", "from_s", (F.col("to_s") - F.col("from_s")).alias("run_s"), "distance_m"]
+    if calls.split or is_small(calls.rows):
+        hops = calls.with_stop_facts(claims, "left").hops(claims="claims")
+        measured = hops.withColumn("distance_m", _shortest_m("from_claims", "to_claims"))
+        return calls.join_trips(measured.select(*columns), trips)
+    listed = calls.lists().select("trip_id", "calls.stop_id", "calls.time_s").toDF("trip_id", "stop_ids", "times")
+    return (
+        lookup_each(calls.join_trips(listed, trips), "stop_ids", claims, "lengths", _hop_lengths_m)
+        .select("*", F.posexplode("lengths").alias("index", "distance_m"))
+        .withColumn("segment_no", F.col("index") + 1)
+        .withColumns({"from_s": F.get("times", "index"), "to_s": F.get("times", "segment_no")})
+        .select(*columns, *trips.drop("trip_id").columns)
+    )
 
 
 def run_time_spread(hops: DataFrame) -> DataFrame:

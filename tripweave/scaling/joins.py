@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,18 +85,21 @@ def lookup_join(
     return facts.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_each(rows: DataFrame, keys: str, lookup: DataFrame, values: str) -> DataFrame:
+def lookup_each(
+    rows: DataFrame, keys: str, lookup: DataFrame, values: str, derive: Callable[[Column], Column] = lambda found: found
+) -> DataFrame:
     """Add the array ``values``: for each element of the non-empty array ``keys``, its value in the lookup or null.
 
     The lookup has two columns, a unique key and its value. Equal arrays are looked up once, and no row is taken
-    apart, which pays where many rows share an array, as trips share their stops.
+    apart, which pays where many rows share an array, as trips share their stops. ``derive`` turns an array of values
+    into what the rows get instead, and likewise runs once for equal arrays.
     """
     rows = materialize(rows)
     arrays = materialize(rows.select(keys).distinct().withColumn("_array", F.monotonically_increasing_id()))
     elements = arrays.select("_array", F.posexplode(keys).alias("_index", "_key"))
     found = lookup_join(elements, lookup.toDF("_key", "_value"), ["_key"], "left")
     ordered = F.sort_array(F.collect_list(F.struct("_index", "_key", "_value")))
-    answers = found.groupBy("_array").agg(ordered["_key"].alias(keys), ordered["_value"].alias(values))
+    answers = found.groupBy("_array").agg(ordered["_key"].alias(keys), derive(ordered["_value"]).alias(values))
     return lookup_join(rows, answers, [keys])
 
 

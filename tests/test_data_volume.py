@@ -4,10 +4,11 @@ from itertools import zip_longest
 
 import pytest
 
-from tests.small_feeds import aliases, area, feed, table
+from tests.small_feeds import aliases, area, at, feed, table
 from tests.support import assert_as_stated, assert_same_rows, session_with, write_tables
 from tests.volume import with_shuffled_rows
 from tripweave.operators import feed_checks, timetables
+from tripweave.operators.calls import Calls
 from tripweave.plans import catalog
 from tripweave.plans.steps import DEFAULT_DATE, calls_on
 from tripweave.sources.feed_csv import write_feed_table
@@ -140,3 +141,20 @@ def test_isochrones_take_one_shuffle_of_the_calls(shuffles_per_call):
 
 def test_locations_are_looked_up_once_per_sequence_of_stops(shuffles_per_call):
     assert shuffles_per_call("geo_positions") < 2
+
+
+def test_isochrones_shuffle_only_the_trips_of_their_hour(shuffles_per_call):
+    assert shuffles_per_call("station_isochrones") < 0.8
+
+
+def test_trips_that_just_touch_a_span_of_time_are_kept_whole(unbroadcast, tmp_path):
+    trips = {
+        "early": "a 07:00, b 08:00",
+        "edges": "a 07:00, b 08:00, c 09:00, d 10:00",
+        "back": "a 08:10, b 11:00, c 08:20",
+        "late": "a 09:00, b 09:01",
+        "unlisted": "a 08:10, b 08:20",
+    }
+    tables = open_tables(unbroadcast, write_tables(tmp_path, feed(trips)))
+    calls = Calls.of(tables.stop_times).during(tables.trips.where("trip_id != 'unlisted'"), at("08:00"), at("09:00"))
+    assert_same_rows(calls.rows.groupBy("trip_id").count(), [("edges", 4), ("back", 3)])

@@ -16,7 +16,13 @@ def scale_slot(slot: Column, slots: Column, extent: float) -> Column:
     return F.when(slots > 1, slot * float(extent) / (slots - 1)).when(slot.isNotNull(), extent / 2)
 
 
-def interpolate(at_s: Column | str, start: Column | str, end: Column | str) -> Column:
+def interpolate(
+    at_s: Column | str,
+    start: Column | str,
+    end: Column | str,
+    from_s: Column | str = "from_s",
+    to_s: Column | str = "to_s",
+) -> Column:
     """The value at ``at_s`` of something that goes from ``start`` at ``from_s`` to ``end`` at ``to_s``."""
-    progress = (as_column(at_s) - F.col("from_s")) / (F.col("to_s") - F.col("from_s"))
+    progress = (as_column(at_s) - as_column(from_s)) / (as_column(to_s) - as_column(from_s))
     return as_column(start) + progress * (as_column(end) - as_column(start))

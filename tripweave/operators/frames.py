@@ -6,20 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import clock_label
-from tripweave.operators.axes import LEFT, RIGHT, with_area
+from tripweave.operators.axes import LEFT, RIGHT, sectioned_axis, with_area
 from tripweave.operators.positions import (
     axis_segments,
+    grid_positions,
     map_layout,
-    segments_on_grid,
     starts_at_origin,
     vehicle_positions,
     with_direction,
     with_map_xy,
-    with_position,
 )
 from tripweave.operators.published import PUBLISHED_KEYS, explode_entries
-from tripweave.operators.timetables import ENTRY_KEYS, merge_timetables, timed_stops
-from tripweave.operators.trajectories import trip_paths
+from tripweave.operators.timetables import ENTRY_KEYS, timed_stops
+from tripweave.operators.trajectories import side_path, trip_paths
 from tripweave.scaling import ordering
 from tripweave.scaling.joins import lookup_join
 from tripweave.scaling.scratch import materialize
@@ -118,25 +117,18 @@ def hovered_trips(entries: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def site_drawings(files: DataFrame, areas: DataFrame) -> DataFrame:
-    """All that a viewer draws of each entry in a published folder's files: direction, both lines and positions."""
-    keys = [*ENTRY_KEYS, "type"]
-    bodies = files.select("area_id", "network", "selection", "type", "entries")
-    entries = materialize(explode_entries(with_area(bodies, areas, spread_by="selection")))
-    first = F.get(timed_stops(), 0)
-    directed = with_direction(entries, starts_at_origin(first["stop"]))
-    placed = with_position(segments_on_grid(axis_segments(entries, ENTRY_KEYS)))
-    parts = merge_timetables(
-        directed.select(*keys, F.when(first.isNotNull(), F.col("direction")).alias("direction")),
-        trip_paths(entries).select(*keys, "side", "points"),
-        placed.select(*keys, F.struct("probe_s", "pos").alias("position")),
-    )
-
-    def path_on(side: str) -> Column:
-        return F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("points"))))
+    """All that a viewer draws of each entry in a published folder's files: direction, both lines and positions.
 
-    return parts.groupBy(*keys).agg(
-        F.max("direction").alias("direction"),
-        path_on(LEFT).alias("path_a"),
-        path_on(RIGHT).alias("path_b"),
-        F.sort_array(F.collect_list("position")).alias("positions"),
+    An entry is drawn within its own row, so its times are parsed once and nothing has to be gathered again.
+    """
+    bodies = with_area(files.select("area_id", "network", "selection", "type", "entries"), areas, spread_by="selection")
+    entries = explode_entries(bodies.withColumn("diagram_axis", sectioned_axis())).withColumn("timed", timed_stops())
+    first = F.get("timed", 0)
+    return with_direction(entries, starts_at_origin(first["stop"])).select(
+        *ENTRY_KEYS,
+        "type",
+        F.when(first.isNotNull(), F.col("direction")).alias("direction"),
+        side_path("timed", LEFT).alias("path_a"),
+        side_path("timed", RIGHT).alias("path_b"),
+        grid_positions("timed").alias("positions"),
     )

@@ -75,6 +75,31 @@ def with_position(matched: DataFrame) -> DataFrame:
     return matched.withColumn("pos", interpolate("probe_s", "from_slot", "to_slot"))
 
 
+def grid_positions(timed: str, grid: TimeGrid = TEN_MINUTE_GRID) -> Column:
+    """An entry's ``probe_s`` and ``pos`` at each mark while it runs, given the column of its :func:`timed_stops`.
+
+    These are its :func:`segments_on_grid`, each :func:`with_position`, as one array in the order of time.
+    """
+
+    def first_ahead(mark: Column) -> Column:
+        later = F.transform(timed, lambda stop: stop["time_s"] > mark)
+        return F.struct(mark.alias("probe_s"), (F.array_position(later, True) - 1).cast("int").alias("index"))
+
+    def segment(ahead: Column) -> Column:
+        ends = {"from": F.get(timed, ahead["index"] - 1), "to": F.get(timed, ahead["index"])}
+        times = (stop["time_s"].alias(f"{end}_s") for end, stop in ends.items())
+        slots = (slot_of(stop["stop"], "axis").alias(f"{end}_slot") for end, stop in ends.items())
+        return F.struct(ahead["probe_s"].alias("probe_s"), *times, *slots)
+
+    def position(on: Column) -> Column:
+        pos = interpolate(on["probe_s"], on["from_slot"], on["to_slot"], on["from_s"], on["to_s"])
+        return F.struct(on["probe_s"].alias("probe_s"), pos.alias("pos"))
+
+    start_s, end_s = (F.get(timed, index)["time_s"] for index in (0, F.size(timed) - 1))
+    marks = F.when(F.size(timed) > 1, grid.marks_within(start_s + 1, end_s))
+    return F.coalesce(F.transform(F.transform(F.transform(marks, first_ahead), segment), position), F.array())
+
+
 def vehicle_positions(segments: DataFrame, probes: DataFrame, on: Sequence[str] = ("area_id",)) -> DataFrame:
     """One row per probe and running vehicle, with its ``direction`` and ``pos``."""
     return with_position(segment_at(segments, probes, on))

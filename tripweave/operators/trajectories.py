@@ -48,10 +48,10 @@ def stops_in_section(stops: Column | str, names: Column) -> Column:
     return F.filter(stops, lambda stop: F.array_contains(names, stop["stop"]))
 
 
-def diagram_key(stop: Column) -> Column:
-    """The key under which a stop is drawn on the row's ``side``; a bus has one key at the centre."""
+def diagram_key(stop: Column, side: str | None = None) -> Column:
+    """The key under which a stop is drawn on a ``side``, by default the row's; a bus has one key at the centre."""
     at_centre = (F.col("network") == BUS) & (stop == F.col("centre_stop"))
-    return F.when(at_centre, stop).otherwise(side_key(stop, F.col("side")))
+    return F.when(at_centre, stop).otherwise(side_key(stop, side or F.col("side")))
 
 
 def with_time_coordinate(events: DataFrame, time_axis: TimeAxis = WHOLE_DAY) -> DataFrame:
@@ -73,27 +73,45 @@ def trajectory_points(entries: DataFrame, time_axis: TimeAxis = WHOLE_DAY) -> Da
     return with_time_coordinate(points, time_axis)
 
 
+def _named(timed: Column | str) -> Column:
+    return F.filter(timed, lambda stop: stop["stop"].isNotNull())
+
+
+def _stops_on_side(drawn: Column, section: str) -> Column:
+    return by_network(drawn, stops_in_section(drawn, F.col(section)))
+
+
 def _side_entries(entries: DataFrame) -> DataFrame:
     """One row per entry and ``side``, whose ``stops`` are those drawn there, with ``seq`` and ``time_s``."""
 
     def on_side(side: str, section: str) -> Column:
-        stops = by_network(F.col("drawn"), stops_in_section("drawn", F.col(section)))
-        return F.struct(F.lit(side).alias("side"), stops.alias("stops"))
+        return F.struct(F.lit(side).alias("side"), _stops_on_side(F.col("drawn"), section).alias("stops"))
 
-    drawn = F.filter(timed_stops(), lambda stop: stop["stop"].isNotNull())
-    prepared = entries.withColumns({"drawn": drawn, "diagram_axis": sectioned_axis()}).drop("stops")
+    prepared = entries.withColumns({"drawn": _named(timed_stops()), "diagram_axis": sectioned_axis()}).drop("stops")
     sides = F.array(on_side(LEFT, "left_stops"), on_side(RIGHT, "right_stops"))
     return drop_empty_trips(prepared.select("*", F.inline(sides)))
 
 
-def _x(stop: Column) -> Column:
-    return slot_of(diagram_key(stop["stop"]), "diagram_axis").cast("double")
+def _x(stop: Column, side: str | None = None) -> Column:
+    return slot_of(diagram_key(stop["stop"], side), "diagram_axis").cast("double")
+
+
+def _points(stops: Column | str, time_axis: TimeAxis, side: str | None = None) -> Column:
+    return F.transform(stops, lambda stop: F.struct(_x(stop, side).alias("x"), time_axis.y(stop["time_s"]).alias("y")))
 
 
 def trip_paths(entries: DataFrame, time_axis: TimeAxis = WHOLE_DAY) -> DataFrame:
     """One row per entry and ``side`` that it has a stop on, with its ``points`` in timetable order."""
-    points = F.transform("stops", lambda stop: F.struct(_x(stop).alias("x"), time_axis.y(stop["time_s"]).alias("y")))
-    return _side_entries(entries).withColumn("points", points)
+    return _side_entries(entries).withColumn("points", _points("stops", time_axis))
+
+
+def side_path(timed: str, side: str, time_axis: TimeAxis = WHOLE_DAY) -> Column:
+    """An entry's points of :func:`trip_paths` on one side, given the column of its :func:`timed_stops`.
+
+    The row needs its area's ``diagram_axis``. A side without stops gives an empty array.
+    """
+    stops = _stops_on_side(_named(timed), "left_stops" if side == LEFT else "right_stops")
+    return F.coalesce(_points(stops, time_axis, side), F.array())
 
 
 def line_tiles(

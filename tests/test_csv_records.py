@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.small_feeds import aliases, area
 from tests.support import assert_same_rows, session_with, write_tables
 from tripweave.plans import extraction
 from tripweave.scaling.sizing import MAX_GROUP_ROWS_SETTING
+from tripweave.sources import csv_records
 from tripweave.sources.csv_records import BAD_QUOTING, EXTRA_FIELDS, MISSING_FIELDS, read_csv
 from tripweave.sources.feed_csv import DamagedFeedWarning, quarantined_lines
 from tripweave.sources.versions import current_version
@@ -79,6 +81,22 @@ def test_one_line_break_leaves_a_large_file_to_many_tasks_and_unshuffled(spark,
     assert "Exchange hashpartitioning" not in physical_plan(records)
 
 
+@pytest.mark.parametrize("count", [500, 5000])
+def test_a_task_parses_no_more_of_a_larger_file(spark, tmp_path, monkeypatch, count):
+    rows = [(f"{number:04}", "abc", "8") for number in range(count)]
+    (tmp_path / "table.txt").write_text("\n".join([HEADER, *map(",".join, rows), 'x,"a\n1,b,9\nc",8']))
+    parser = mock.Mock(wraps=csv_records._parsed)
+    monkeypatch.setattr(csv_records, "_parsed", parser)
+    monkeypatch.setattr(csv_records, "MAX_SPLIT_BYTES", 400 * len("0000,abc,8\n"), raising=False)
+    session = split_every(spark, "2g")
+    records, faults = read_csv(session, str(tmp_path / "table.txt"))
+    shares = parser.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in shares.collect()) <= 400
+    assert_same_rows(records, [*rows, ("x", "a\n1,b,9\nc", "8")])
+    assert records.sparkSession is faults.sparkSession is session
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "2g"
+
+
 def test_a_column_that_is_left_out_still_decides_where_records_end(as_if_large, tmp_path):
     (tmp_path / "table.txt").write_text(f'{HEADER}\n1,"a\n2,b,9\n\nc",8\n3,"open,10\n4,d,11\n')
     records, faults = read_csv(as_if_large, str(tmp_path / "table.txt"), ["time", "id"])

@@ -61,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_in(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """:func:`materialize` the rows of any session of the application as a table of this one."""
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 class LoopState:
     """A table that each pass of a loop computes from the one before, which is then removed."""
 

@@ -34,6 +34,15 @@ def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
     return max(2, rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
 
 
+def with_splits_up_to(spark: SparkSession, size: int) -> SparkSession:
+    """A session like this one that cuts files into splits of at most ``size`` bytes. The given one is not changed."""
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= size:
+        return spark
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

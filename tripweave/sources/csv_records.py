@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tripweave import filesystem
 from tripweave.scaling import ordering
 from tripweave.scaling.joins import even_join, lookup_join
-from tripweave.scaling.scratch import materialize
-from tripweave.scaling.sizing import max_group_rows
+from tripweave.scaling.scratch import materialize, materialize_in
+from tripweave.scaling.sizing import max_group_rows, with_splits_up_to
 
 # What can be wrong with a line. Only the first costs its record.
 BAD_QUOTING, MISSING_FIELDS, EXTRA_FIELDS = "bad_quoting", "missing_fields", "extra_fields"
@@ -32,6 +32,9 @@ FAULTS = "file string, line_no bigint, fault string, line string"
 
 MAX_RECORD_LINES = 1000
 
+# The most text that one task parses. Left to Spark, its share grows with the file up to the session's split size.
+MAX_SPLIT_BYTES = 16 << 20
+
 # RFC 4180. Within a single line, a quote that does not start a field is tolerated as an ordinary character.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _STRICT_FIELDS = rf'(?:(?:{_OPEN_QUOTE}"|[^",]*+),)*+'
@@ -93,7 +96,10 @@ def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
 
 
 def _raw_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Every line's ``text`` and ``ending``. Its ``id`` counts up within its ``split`` of a ``file``."""
+    """Every line's ``text`` and ``ending``. Its ``id`` counts up within its ``split`` of a ``file``.
+
+    The rows may belong to a session of their own, so store them with :func:`materialize_in`.
+    """
     ended = F.concat("value", F.lit(separator))
     mixed = F.col("value").contains("\r" if separator == "\n" else "\n")
     pieces = F.when(mixed, F.regexp_extract_all(ended, F.lit(r"([^\r\n]*+(?:\r\n?|\n))"))).otherwise(F.array(ended))
@@ -101,7 +107,8 @@ def _raw_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
     raw = F.col("raw")
     ending = F.when(raw.endswith("\r\n"), "\r\n").when(raw.endswith("\n"), "\n").otherwise("\r")
     return (
-        spark.read.text(path, lineSep=separator)
+        with_splits_up_to(spark, MAX_SPLIT_BYTES)
+        .read.text(path, lineSep=separator)
         .select(*origin, F.explode_outer(pieces).alias("raw"))
         .withColumns({"id": F.monotonically_increasing_id(), "text": F.rtrim(raw, F.lit("\r\n")), "ending": ending})
         .drop("raw")
@@ -179,7 +186,7 @@ def _with_texts(wanted: DataFrame, kept: DataFrame, numbered: DataFrame, raw_lin
         return found.withColumn("id", F.lit(None).cast("long"))
     identified = materialize(even_join(numbered.select(*_LINE, "id"), lacking, _LINE))
     # Another scan may be split differently, so only its line numbers agree with the first one's.
-    reread = _numbered(materialize(raw_lines)).select(*_LINE, "text", "ending")
+    reread = _numbered(materialize_in(kept.sparkSession, raw_lines)).select(*_LINE, "text", "ending")
     return even_join(reread, identified, _LINE).unionByName(found.dropna(subset="text"), allowMissingColumns=True)
 
 
@@ -247,7 +254,7 @@ def read_csv(
         return CsvTable(spark.range(0).select(), None)
     wanted = {name: names.index(name) for name in names if name and (columns is None or name in columns)}
     raw_lines, values = _raw_lines(spark, path, separator), _values(wanted.values())
-    lines = materialize(_parsed(raw_lines, names, values))
+    lines = materialize_in(spark, _parsed(raw_lines, names, values))
     if _has_irregular_lines(lines, path):
         records, faults = _second_look(raw_lines, lines, values, len(names), max_record_lines)
     else:
